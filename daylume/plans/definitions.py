@@ -4,7 +4,30 @@ import re
 from graphlib import TopologicalSorter
 from pathlib import Path
 
+# Notions that many definitions need. ``name(column)`` in a definition stands for the expression here.
+SHORTHANDS = {
+    "trimmed": r"trim({0}, E' \t\r\n')",
+    "as_number": r"CASE WHEN regexp_full_match({0}, '[ \t\r\n]*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?[ \t\r\n]*')"
+    " AND isfinite(try_cast({0} AS DOUBLE)) THEN try_cast({0} AS DOUBLE) END",
+    "as_integer": r"CASE WHEN regexp_full_match({0}, '[ \t\r\n]*[-+]?\d+[ \t\r\n]*') THEN try_cast({0} AS BIGINT) END",
+    "as_minute": "CASE WHEN strftime(try_strptime({0}, '%Y-%m-%d %H:%M'), '%Y-%m-%d %H:%M') = {0}"
+    " THEN try_strptime({0}, '%Y-%m-%d %H:%M') END",
+    "as_hour": "CASE WHEN strftime(try_strptime({0}, '%Y-%m-%d %H'), '%Y-%m-%d %H') = {0}"
+    " THEN try_strptime({0}, '%Y-%m-%d %H') END",
+    "as_hour_ending": r"CASE WHEN regexp_full_match({0}, '\d{{8}}([01]\d|2[0-4])')"
+    " THEN try_strptime(left({0}, 8), '%Y%m%d') + to_hours(try_cast(right({0}, 2) AS INT)) END",
+    "minute_text": "strftime({0}, '%Y-%m-%d %H:%M')",
+    "hour_text": "strftime({0}, '%Y-%m-%d %H')",
+    "local_time": "date_trunc('second', make_timestamp(epoch_us({0}))) + INTERVAL 9 HOUR",
+    "season_of": "(substr({0}, 6, 2)::INT + 9) % 12 // 3",
+    "is_clear_day": "(left({0}, 10) IN (SELECT clear_date::VARCHAR FROM clear_days))::INT",
+    "pm10_level_of": "1 + ({0} > 30)::INT + ({0} > 80)::INT + ({0} > 150)::INT",
+    "pm25_level_of": "1 + ({0} > 15)::INT + ({0} > 35)::INT + ({0} > 75)::INT",
+    "folder_of": "regexp_extract({0}, '(?s)^(.*)/', 1)",
+}
+
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_SHORTHAND = re.compile(rf"\b({'|'.join(SHORTHANDS)})\(([^()]+)\)")
 
 
 def definition_files() -> dict[str, Path]:
@@ -14,11 +37,16 @@ def definition_files() -> dict[str, Path]:
 
 def sql_definition(name: str) -> str:
     """One DuckDB statement over the archive's tables. Definitions named on a ``-- uses:`` line become its CTEs."""
-    texts = {stem: path.read_text(encoding="utf-8") for stem, path in definition_files().items()}
-    uses, pending = {}, [name]
+    files = definition_files()
+    texts, uses, pending = {}, {}, [name]
     while pending:
-        current = pending.pop()
-        uses[current] = [used for line in _USES.findall(texts[current]) for used in line.split(", ")]
-        pending += [used for used in uses[current] if used not in uses]
+        step = pending.pop()
+        texts[step] = _SHORTHAND.sub(_expand, files[step].read_text(encoding="utf-8"))
+        uses[step] = [used for line in _USES.findall(texts[step]) for used in line.split(", ")]
+        pending += [used for used in uses[step] if used not in uses]
     steps = ",\n".join(f"{step} AS MATERIALIZED (\n{texts[step]})" for step in TopologicalSorter(uses).static_order())
     return f"WITH {steps}\nSELECT * FROM {name}"
+
+
+def _expand(call: re.Match) -> str:
+    return f"({SHORTHANDS[call[1]].format(f'({call[2]})')})"
