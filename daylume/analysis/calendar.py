@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daylume.functions import clock, timetext
-from daylume.functions.grades import season, season_of_day
+from daylume.functions.grades import season, season_of_date, season_of_day
 
 
 def with_calendar(rows: DataFrame, day_no: Column, clear_days: DataFrame) -> DataFrame:
@@ -39,6 +39,20 @@ def with_datetime_parts(rows: DataFrame, column: str = "datetime") -> DataFrame:
     )
 
 
+def matching_keys(datetime: Column) -> list[Column]:
+    """From ``yyyy-MM-dd HH:mm:ss``, the text keys under which the minutely, slotted and hourly tables file it."""
+    minute = timetext.drop_seconds(datetime)
+    time = timetext.time_part(minute)
+    return [
+        minute.alias("minute"),
+        timetext.clock_slot(time, 10).alias("slot_10min"),
+        timetext.clock_slot(time, 30).alias("slot_30min"),
+        timetext.hour_of_datetime(minute).alias("hour"),
+        timetext.join_datehour(timetext.date_part(minute), time).alias("datehour"),
+        season_of_date(minute).alias("season"),
+    ]
+
+
 def local_time_keys(instant: Column) -> list[Column]:
     """A capture time as local keys, slots of ten and thirty minutes, and its place in the forecast issue cycle."""
     minute = clock.local_minute(instant)

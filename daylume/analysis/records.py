@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daylume.analysis.flat_names import FLAT_NAMES, FLAT_TEXT_KEYS
-from daylume.analysis.spectra import SUMMARY_BANDS, UV_QUANTITIES, VISIBLE_QUANTITIES, latest_per_minute, quantity
+from daylume.analysis.spectra import UV_QUANTITIES, VISIBLE_QUANTITIES, bands_behind, latest_per_minute, quantity
 from daylume.functions import rowwise
-from daylume.functions.arrays import let
+from daylume.functions.arrays import filled_entries, let
 from daylume.functions.numbers import plain_decimal, to_number, to_text
 from daylume.functions.spectra import band_integrals
 from daylume.functions.text import file_name, first_word
@@ -34,32 +34,34 @@ DOCUMENT_FAMILIES = {
 _FLAT_PRECEDENCE = ("uv", "results", "measurement_conditions", "general_information")
 
 
-def with_families(sections: DataFrame, curves: ActionCurves = PUBLISHED_CURVES) -> DataFrame:
+def with_families(
+    sections: DataFrame, curves: ActionCurves = PUBLISHED_CURVES, only: Sequence[str] | None = None
+) -> DataFrame:
     """Add ``spectrum`` and the five families, each a map of text, with everything derived from the file in place.
 
     Detector temperatures lose their unit, the general information gains the file's path and name, the results gain
-    the wavelength ratios, and ``uv`` holds the UV quantities. A query pays only for the families it selects.
+    the wavelength ratios, and ``uv`` holds the UV quantities. A query pays only for the families it selects and,
+    with ``only``, just for the attributes and derived quantities of those names.
     """
+    wanted = [name for name in (*VISIBLE_QUANTITIES, *UV_QUANTITIES) if only is None or name in only]
     integrated = sections.withColumn("spectrum", spectrum()).withColumn(
-        "integrals", band_integrals(F.col("spectrum"), SUMMARY_BANDS, curves)
+        "integrals", band_integrals(F.col("spectrum"), bands_behind(wanted), curves)
     )
 
     def derived(names: Sequence[str]) -> dict[str, Column]:
-        return {name: to_text(quantity(name, lambda band: F.col(f"integrals.{band}"))) for name in names}
+        return {name: to_text(quantity(name, F.col("integrals").getField)) for name in names if name in wanted}
 
     path = F.col("file_path")
     temperatures = {key: first_word(attribute("measurement_conditions", key)) for key in DETECTOR_TEMPERATURES}
-    uv = F.map_from_arrays(F.lit(list(UV_QUANTITIES)), F.array(*derived(UV_QUANTITIES).values()))
+    location = {"file_abs_path": path, "file_name": file_name(path)}
     wavelengths = F.transform("spectrum.wl", plain_decimal)
     return integrated.withColumns(
         {
-            "measurement_conditions": attributes("measurement_conditions", temperatures),
-            "results": attributes("results", derived(VISIBLE_QUANTITIES)),
-            "general_information": attributes(
-                "general_information", {"file_abs_path": path, "file_name": file_name(path)}
-            ),
+            "measurement_conditions": attributes("measurement_conditions", temperatures, only),
+            "results": attributes("results", derived(VISIBLE_QUANTITIES), only),
+            "general_information": attributes("general_information", location, only),
             "sp_ird": F.map_from_arrays(wavelengths, F.col("spectrum.ird").cast("array<string>")),
-            "uv": F.map_filter(uv, lambda _, value: F.isnotnull(value)),
+            "uv": F.map_from_entries(filled_entries(derived(UV_QUANTITIES))),
         }
     )
 

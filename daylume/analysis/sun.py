@@ -1,12 +1,12 @@
 """The sun's daily times and its height at any minute, from the captured almanac pages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daylume.functions import clock
 from daylume.functions.angles import solar_zenith
 from daylume.operators.latest import latest_per_key
-from daylume.operators.timeline import each_day
+from daylume.operators.timeline import each_day, each_tick
 from daylume.sources.sun_pages import TIME_SPANS, parse_hourly_pages, parse_minutely_pages, parse_riseset_pages
 
 
@@ -34,6 +34,26 @@ def page_backlog(riseset_pages: DataFrame, first_date: str, last_date: str) -> D
     )
 
 
+def minute_backlog(minutely_pages: DataFrame) -> DataFrame:
+    """The minutes without a readable page between the first and last one that a station-day's crawl asked for."""
+    fetched = (
+        parse_minutely_pages(minutely_pages)
+        .rows.where(F.isnotnull("minute_no"))
+        .groupBy("station_code", "minute_no")
+        .agg(F.count("*").alias("attempts"), F.bool_or(F.isnull("reason")).alias("loaded"))
+        .withColumnRenamed("minute_no", "asked")
+    )
+    asked = F.col("asked")
+    day = Window.partitionBy("station_code", clock.day_of_minute(asked)).orderBy(asked)
+    was_asked = F.col("minute_no") == asked
+    return (
+        fetched.withColumn("until", F.coalesce(F.lead(asked).over(day) - 1, asked))
+        .withColumn("minute_no", each_tick(asked, F.col("until")))
+        .where(~(was_asked & F.col("loaded")))
+        .select("station_code", clock.minute_column(), (F.col("attempts") * was_asked.cast("int")).alias("attempts"))
+    )
+
+
 def with_sun_position(rows: DataFrame, minutely_pages: DataFrame, hourly_pages: DataFrame) -> DataFrame:
     """Add the sun's ``altitude`` and ``solar_zenith`` at each row's station and ``minute_no``, and their ``source``.
 

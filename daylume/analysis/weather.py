@@ -184,18 +184,18 @@ def coverage_estimates(archive_rows: DataFrame) -> DataFrame:
     The archive is read once into a fixed-size sketch per month. Years and the whole are unions of those.
     """
     month = F.substring("datetime", 1, 7)
-    identities = {"station_minutes": F.col("datetime"), "station_days": F.substring("datetime", 1, 10)}
+    times = {"station_minutes": F.col("datetime"), "station_days": F.substring("datetime", 1, 10)}
     sketches = (
-        F.hll_sketch_agg(F.xxhash64("station_code", time), _SKETCH_BITS).alias(name) for name, time in identities.items()
+        F.hll_sketch_agg(F.xxhash64("station_code", time), _SKETCH_BITS).alias(name) for name, time in times.items()
     )
     months = screen_keys(archive_rows).accepted.groupBy(month.alias("month")).agg(F.count("*").alias("rows"), *sketches)
     periods = (
         months.withColumn("period", F.explode(F.array("month", F.substring("month", 1, 4), F.lit("all"))))
         .groupBy("period")
-        .agg(F.sum("rows").alias("readings"), *(F.hll_union_agg(name).alias(name) for name in identities))
+        .agg(F.sum("rows").alias("readings"), *(F.hll_union_agg(name).alias(name) for name in times))
     )
     # An unmerged sketch's estimate depends on the order of its rows. A union with itself removes that.
-    return periods.withColumns({name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in identities})
+    return periods.withColumns({name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in times})
 
 
 def _day_no() -> Column:

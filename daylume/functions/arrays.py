@@ -1,7 +1,7 @@
 """Helpers for arrays that stay inside their row, such as the lines of a file or the points of a spectrum."""
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,12 @@ def rest(items: Column) -> Column:
     return F.slice(items, 2, F.array_size(items))
 
 
+def filled_entries(texts: Mapping[str, Column]) -> Column:
+    """The named texts that are not null, as an array of ``key`` and ``value``."""
+    entries = F.array(*(F.struct(F.lit(key), text.alias("value")) for key, text in texts.items()))
+    return F.filter(entries.cast("array<struct<key:string,value:string>>"), lambda entry: F.isnotnull(entry["value"]))
+
+
 def last_wins(entries: Column, key: str) -> Column:
     """An array of structs with one entry per ``key``: a repeated key keeps its first position and its last entry.
 

@@ -1,6 +1,6 @@
 """Fields of single CSV lines.
 
-Spark's CSV reader judges a line only by the columns a query happens to select, and takes one layout for all
+Spark's CSV reader checks a line only by the columns a query happens to select, and takes one layout for all
 files. Splitting lines here lets a loader check every line against the header of its own file.
 """
 

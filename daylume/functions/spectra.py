@@ -1,11 +1,13 @@
 """Functions of one spectrum: an array of points with wavelength ``wl`` (nm) and irradiance ``ird`` (W/m²/nm)."""
 
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daylume.functions.arrays import last_wins, let, rest
+from daylume.functions.arrays import constant, last_wins, let, rest
 from daylume.functions.numbers import is_finite
 from daylume.functions.weights import PUBLISHED_CURVES, WEIGHTINGS, ActionCurves
 
@@ -36,6 +38,11 @@ class Band:
         """Whether a step that starts at ``wl`` belongs to the band."""
         return (wl >= self.left) & (wl < self.right)
 
+    def covers(self, other: "Band") -> bool:
+        """Whether the other integral is a part of this one."""
+        same_kind = (self.weighting, self.rule) == (other.weighting, other.rule)
+        return same_kind and self.left <= other.left and other.right <= self.right
+
     def area(self, width: Column, start_height: Column, end_height: Column) -> Column:
         """The area under one step, by the band's rule."""
         return width * start_height if self.rule == "rect" else width * (start_height + end_height) / 2
@@ -56,17 +63,13 @@ def spectrum_from_lines(point_lines: Column) -> Column:
     return last_wins(points, "wl")
 
 
-def step_ends(spectrum: Column, include_last: bool = False) -> tuple[Column, Column]:
-    """The points at which the steps of a spectrum start, and those at which they end, in the spectrum's order.
-
-    The last step is left out by default, as it is in the tables that already exist.
-    """
-    count = F.greatest(F.array_size(spectrum) - (1 if include_last else 2), F.lit(0))
-    return F.slice(spectrum, 1, count), F.slice(spectrum, 2, count)
+def step_count(spectrum: Column, include_last: bool = False) -> Column:
+    """How many steps of a spectrum count. By default the last is left out, as in the tables that already exist."""
+    return F.greatest(F.array_size(spectrum) - (1 if include_last else 2), F.lit(0))
 
 
 def band_integrals(
-    spectrum: Column, bands: dict[str, Band], curves: ActionCurves = PUBLISHED_CURVES, include_last: bool = False
+    spectrum: Column, bands: Mapping[str, Band], curves: ActionCurves = PUBLISHED_CURVES, include_last: bool = False
 ) -> Column:
     """A struct with the integral over each named band, in W/m²; null for an empty spectrum.
 
@@ -74,26 +77,39 @@ def band_integrals(
     row, which suits rows that go on to carry their spectrum. Where only the integrals are kept,
     :func:`daylume.operators.integration.integrate_bands` is faster.
     """
+    pieces = _disjoint_pieces(bands.values())
+    edges = sorted({float(edge) for piece in pieces for edge in (piece.left, piece.right)})
 
     def step(start: Column, end: Column) -> Column:
-        return F.struct(start["wl"].alias("wl"), start["ird"].alias("ird"), end.alias("end"))
+        fields = {"wl": start["wl"], "ird": start["ird"], "end_wl": end["wl"], "end_ird": end["ird"]}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    def integral(steps: Column, band: Band) -> Column:
-        def height(point: Column) -> Column:
-            return point["ird"] * curves.weight(band.weighting, point["wl"])
+    def integral(steps: Column, piece: Band) -> Column:
+        def area(item: Column) -> Column:
+            low, high = (item[f"{end}ird"] * curves.weight(piece.weighting, item[f"{end}wl"]) for end in ("", "end_"))
+            return piece.area(item["end_wl"] - item["wl"], low, high)
 
-        return F.aggregate(
-            F.filter(steps, lambda item: band.holds(item["wl"])),
-            F.lit(0.0),
-            lambda total, item: total + band.area(item["end"]["wl"] - item["wl"], height(item), height(item["end"])),
-        )
+        return F.aggregate(steps, F.lit(0.0), lambda total, item: total + area(item))
+
+    def piece_integrals(steps: Column) -> Column:
+        # Sorted by their start, a piece's steps are one slice. Sorting the edges in among them shows where it lies.
+        def slices(merged: Column) -> Column:
+            first = {edge: (F.array_position(merged, edge) - at).cast("int") for at, edge in enumerate(edges)}
+            cut = {piece: F.slice(steps, first[piece.left], first[piece.right] - first[piece.left]) for piece in pieces}
+            return F.array(*(integral(own_steps, piece) for piece, own_steps in cut.items()))
 
-    def integrals(steps: Column) -> Column:
-        return F.struct(*(integral(steps, band).alias(name) for name, band in bands.items()))
+        return let(F.sort_array(F.concat(steps["wl"], constant(edges))), slices)
 
-    steps = F.zip_with(*step_ends(spectrum, include_last), step)
-    clean_steps = F.filter(steps, lambda item: (item["ird"] >= 0) & (item["end"]["ird"] >= 0))
-    return F.when(F.array_size(spectrum) > 0, let(clean_steps, integrals))
+    def totals(parts: Column) -> Column:
+        def total(band: Band) -> Column:
+            return sum((parts[at] for at, piece in enumerate(pieces) if band.covers(piece)), F.lit(0.0))
+
+        return F.struct(*(total(band).alias(name) for name, band in bands.items()))
+
+    count = step_count(spectrum, include_last)
+    steps = F.zip_with(F.slice(spectrum, 1, count), F.slice(spectrum, 2, count), step)
+    clean_steps = F.filter(steps, lambda item: (item["ird"] >= 0) & (item["end_ird"] >= 0))
+    return F.when(F.array_size(spectrum) > 0, let(let(F.sort_array(clean_steps), piece_integrals), totals))
 
 
 def weighted_spectrum(spectrum: Column, weighting: str, curves: ActionCurves = PUBLISHED_CURVES) -> Column:
@@ -137,3 +153,12 @@ def resample(spectrum: Column, grid: range) -> Column:
 
     stretches = let(F.sort_array(spectrum), lambda points: F.zip_with(points, rest(points), stretch))
     return F.flatten(F.transform(F.filter(stretches, lambda item: item["first"] <= item["last"]), grid_points))
+
+
+def _disjoint_pieces(bands: Collection[Band]) -> list[Band]:
+    """Overlapping bands cut at each other's edges, so that no step is weighed twice."""
+    pieces = []
+    for kind in dict.fromkeys((band.weighting, band.rule) for band in bands):
+        edges = {edge for band in bands if (band.weighting, band.rule) == kind for edge in (band.left, band.right)}
+        pieces += [Band(left, right, *kind) for left, right in pairwise(sorted(edges))]
+    return [piece for piece in pieces if any(band.covers(piece) for band in bands)]

@@ -17,7 +17,13 @@ from daylume.sources.air_final import (
     screen_workbook_rows,
 )
 from daylume.sources.files import Source, read_export_files
-from daylume.sources.replies import AIR_ITEM_SCHEMA, AIR_READING_SCHEMA, air_items, latest_air_item
+from daylume.sources.replies import (
+    AIR_ITEM_SCHEMA,
+    AIR_READING_SCHEMA,
+    REPLY_REJECTS_SCHEMA,
+    air_items,
+    latest_air_item,
+)
 from daylume.sources.stations import ALL_STATIONS, StationSelector, for_stations
 from daylume.sources.tables import read_as, read_replies
 
@@ -65,20 +71,25 @@ def backfill_air_log(
     captured = for_stations(read_replies(spark, replies, "air"), stations, station_list)
     if term is not None:
         captured = captured.where(F.col("term") == term)
-    screened = air_items(captured).narrowed(AIR_ITEM_SCHEMA)
-    return write_screened(screened, lambda rows: write_log(rows, log, AIR_ITEM_SCHEMA, mode), rejects_path(log), mode)
+    logged = write_log(air_items(captured).accepted, log, AIR_ITEM_SCHEMA, mode)
+    # Comparing ids with the log finds the replies that gave nothing without parsing any payload again.
+    barren = captured.drop("payload").join(logged.select("reply_id").distinct(), "reply_id", "left_anti")
+    write_log(barren.withColumn("reason", F.lit("no usable items")), rejects_path(log), REPLY_REJECTS_SCHEMA, mode)
+    return logged
 
 
-def publish_air_history(spark: SparkSession, replies: str, table: SqlTable, if_exists: IfExists = "replace") -> None:
+def publish_air_history(
+    spark: SparkSession, replies: str, sql_table: SqlTable, if_exists: IfExists = "replace"
+) -> None:
     """Write every hour of the daily and longer realtime replies to a SQL table."""
     longer = read_replies(spark, replies, "air").where(F.col("term") != "hourly")
-    table.write(conform(air_items(longer).accepted, AIR_READING_SCHEMA), if_exists)
+    sql_table.write(conform(air_items(longer).accepted, AIR_READING_SCHEMA), if_exists)
 
 
-def publish_air_hours(spark: SparkSession, replies: str, table: SqlTable, if_exists: IfExists = "append") -> None:
+def publish_air_hours(spark: SparkSession, replies: str, sql_table: SqlTable, if_exists: IfExists = "append") -> None:
     """Write the latest hour of each hourly realtime reply to a SQL table."""
     hourly = read_replies(spark, replies, "air").where(F.col("term") == "hourly")
-    table.write(conform(latest_air_item(hourly).accepted, AIR_READING_SCHEMA), if_exists)
+    sql_table.write(conform(latest_air_item(hourly).accepted, AIR_READING_SCHEMA), if_exists)
 
 
 def merge_best_known_air(

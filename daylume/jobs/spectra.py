@@ -43,6 +43,20 @@ def summarize_spectra(spark: SparkSession, source: Source, output: str, curves:
     return write_table(summary, output, spectra.SUMMARY_SCHEMA)
 
 
+def integrate_band(
+    spark: SparkSession,
+    source: Source,
+    left: float,
+    right: float,
+    weighting: str = "none",
+    rule: str = "rect",
+    curves: str | None = None,
+) -> DataFrame:
+    """Integrate every spectrum from ``left`` to ``right`` nm, with any weighting and by either rule."""
+    files, band = read_spectro_files(spark, source), {f"{left:g}-{right:g}": (left, right)}
+    return spectra.band_table(files, band, [weighting], [rule], read_action_curves(spark, curves))
+
+
 def build_flat_records(spark: SparkSession, source: Source, output: str, curves: str | None = None) -> DataFrame:
     """Write one wide row per measurement, with a typed column for every known attribute."""
     flat = records.flat_records(read_spectro_files(spark, source), read_action_curves(spark, curves))

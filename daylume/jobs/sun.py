@@ -16,25 +16,35 @@ SUN_TIMES_SCHEMA = "station_code bigint, datetime string, rise string, culminati
 
 
 def load_sun_times(
-    spark: SparkSession, pages: str, table: SqlTable, rejects: str, first: str | None = None, last: str | None = None
+    spark: SparkSession,
+    pages: str,
+    sql_table: SqlTable,
+    rejects: str,
+    first: str | None = None,
+    last: str | None = None,
 ) -> DataFrame:
     """Append sunrise, culmination and sunset to a SQL table, optionally from a ``first`` to a ``last`` date."""
     chosen = _between(read_pages(spark, pages, "riseset"), F.col("page_date"), first, last)
-    return _append(sun_pages.parse_riseset_pages(chosen), sun_pages.RISESET_SCHEMA, table, rejects)
+    return _append(sun_pages.parse_riseset_pages(chosen), sun_pages.RISESET_SCHEMA, sql_table, rejects)
 
 
-def load_hourly_sun_positions(spark: SparkSession, pages: str, table: SqlTable, rejects: str) -> DataFrame:
+def load_hourly_sun_positions(spark: SparkSession, pages: str, sql_table: SqlTable, rejects: str) -> DataFrame:
     """Append each day's hourly sun positions to a SQL table."""
     screened = sun_pages.parse_hourly_pages(read_pages(spark, pages, "hourly"))
-    return _append(screened, sun_pages.POSITION_SCHEMA, table, rejects)
+    return _append(screened, sun_pages.POSITION_SCHEMA, sql_table, rejects)
 
 
 def load_minutely_sun_positions(
-    spark: SparkSession, pages: str, table: SqlTable, rejects: str, first: str | None = None, last: str | None = None
+    spark: SparkSession,
+    pages: str,
+    sql_table: SqlTable,
+    rejects: str,
+    first: str | None = None,
+    last: str | None = None,
 ) -> DataFrame:
     """Append minutely sun positions to a SQL table, optionally from a ``first`` to a ``last`` minute."""
     chosen = _between(read_pages(spark, pages, "minutely"), sun_pages.asked_minute(), first, last)
-    return _append(sun_pages.parse_minutely_pages(chosen), sun_pages.POSITION_SCHEMA, table, rejects)
+    return _append(sun_pages.parse_minutely_pages(chosen), sun_pages.POSITION_SCHEMA, sql_table, rejects)
 
 
 def export_sun_times(spark: SparkSession, pages: str, output: str) -> None:
@@ -54,9 +64,9 @@ def _between(pages: DataFrame, asked: Column, first: str | None, last: str | Non
     return pages if last is None else pages.where(asked <= last)
 
 
-def _append(screened: Screened, schema: str, table: SqlTable, rejects: str) -> DataFrame:
+def _append(screened: Screened, schema: str, sql_table: SqlTable, rejects: str) -> DataFrame:
     def append(rows: DataFrame) -> DataFrame:
-        table.append_missing(conform(rows, schema), "page_id")
-        return table.read(rows.sparkSession)
+        sql_table.append_missing(conform(rows, schema), "page_id")
+        return sql_table.read(rows.sparkSession)
 
     return write_screened(screened.narrowed(schema), append, rejects)

@@ -58,7 +58,7 @@ def spectrum_features(timed: DataFrame) -> DataFrame:
 
 
 def detect_anomalies(sunlit_features: DataFrame, model_folder: str) -> DataFrame:
-    """Learn and save the norms of these files, then judge the same files by them."""
+    """Learn and save the norms of these files, then score the same files against them."""
     features = materialize(sunlit_features, "spectrum-features")
     learn_norms(features).write.parquet(f"{model_folder}/norms", mode="overwrite")
     return flag_anomalies(features, model_folder)

@@ -14,8 +14,8 @@ from daylume.models.reports import load_json, report_quality, save_json
 from daylume.workspace import materialize
 
 MEASURES = ("solar_radiation", "solar_rad_time", "humidity")
-# A day is judged by its minutes from 09:00 to 14:59, if enough of them have a radiation total.
-JUDGED_MINUTES = (9 * 60, 15 * 60 - 1)
+# A day is rated by its minutes from 09:00 to 14:59, if enough of them have a radiation total.
+MIDDAY_MINUTES = (9 * 60, 15 * 60 - 1)
 MIN_READINGS = 120
 
 # The middle of the network, where the sun culminates at about 12:30. The model only needs the sun's rough height.
@@ -35,7 +35,7 @@ def day_features(series: DataFrame) -> DataFrame:
         return F.try_divide(F.max_by(total, read_at) - F.min_by(total, read_at), F.max(read_at) - F.min(read_at))
 
     days = (
-        series.where(minute_of_day.between(*JUDGED_MINUTES) & F.isnotnull("solar_radiation"))
+        series.where(minute_of_day.between(*MIDDAY_MINUTES) & F.isnotnull("solar_radiation"))
         .withColumn("day_no", clock.day_of_minute(F.col("minute_no")))
         .groupBy("station_code", "day_no")
         .agg(

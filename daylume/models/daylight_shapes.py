@@ -60,7 +60,8 @@ def principal_components(vectors: DataFrame, count: int = 3) -> DataFrame:
     features = materialize(vectors.select("vector"), "vectors").select(array_to_vector("vector").alias("features"))
     rows = []
     if not features.isEmpty():
-        summary = features.agg(Summarizer.metrics("mean", "variance", "min", "max").summary(F.col("features"))).first()[0]
+        metrics = Summarizer.metrics("mean", "variance", "min", "max")
+        summary = features.agg(metrics.summary(F.col("features"))).first()[0]
         if summary["min"] != summary["max"]:
             model = PCA(k=count, inputCol="features").fit(features)
             total = summary["variance"].toArray().sum()

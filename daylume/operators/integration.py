@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daylume.functions.spectra import Band, step_ends
+from daylume.functions.spectra import Band, step_count
 from daylume.functions.weights import PUBLISHED_CURVES, ActionCurves
 
 
@@ -20,11 +20,12 @@ def integrate_bands(
     per spectrum is shuffled.
     """
     identity = [name for name in spectra.columns if name != "spectrum"]
-    starts, ends = step_ends(F.col("spectrum"), include_last)
-    steps = spectra.select(
+    following = F.col("position") + 1
+    steps = spectra.select("*", F.posexplode_outer("spectrum").alias("position", "start")).select(
         *identity,
         F.array_size("spectrum").alias("point_count"),
-        F.inline_outer(F.arrays_zip(starts.alias("start"), ends.alias("end"))),
+        "start",
+        F.when(following <= step_count(F.col("spectrum"), include_last), F.get("spectrum", following)).alias("end"),
     )
     heights = {
         f"{side}_{weighting}": F.col(f"{side}.ird") * curves.weight(weighting, F.col(f"{side}.wl"))

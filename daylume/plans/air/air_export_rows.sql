@@ -2,7 +2,8 @@
 WITH numbered AS (
     SELECT file_path, unnest(texts) AS line, generate_subscripts(texts, 1) AS line_no
     FROM (
-        SELECT file_path, regexp_split_to_array(regexp_replace(decode(content, 'replace'), '^\x{feff}', ''), '\r?\n') AS texts
+        SELECT file_path,
+            regexp_split_to_array(regexp_replace(decode(content, 'replace'), '^\x{feff}', ''), '\r?\n') AS texts
         FROM export_files WHERE kind = 'air'
     )
 ), split AS (

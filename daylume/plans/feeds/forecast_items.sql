@@ -4,7 +4,8 @@ WITH lists AS (
     FROM api_replies WHERE feed = 'forecast'
 ), items AS (
     SELECT reply_id, station_code, fetched_at, unnest(items) AS item, generate_subscripts(items, 1) AS position
-    FROM (SELECT *, list_append(json_extract(listed, '$[*]'), NULL) AS items FROM lists WHERE json_type(listed) = 'ARRAY')
+    FROM (SELECT *, list_append(json_extract(listed, '$[*]'), NULL) AS items FROM lists)
+    WHERE json_type(listed) = 'ARRAY'
 )
 SELECT * EXCLUDE (item), (item ->> 'baseDate') || ' ' || (item ->> 'baseTime') AS issued,
     (item ->> 'fcstDate') || ' ' || (item ->> 'fcstTime') AS due, item ->> 'category' AS category,

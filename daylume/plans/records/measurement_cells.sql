@@ -9,8 +9,10 @@ WITH derived AS (
             regexp_extract(value, '[^ \t\r]+'), value) AS value
     FROM spectro_attributes
     UNION ALL SELECT 2, file_path, 'general_information', 'file_abs_path', file_path FROM spectral_summary
-    UNION ALL SELECT 2, file_path, 'general_information', 'file_name', split_part(file_path, '/', -1) FROM spectral_summary
-    UNION ALL SELECT 2, file_path, if(key IN ('swr', 'mwr', 'lwr', 'narr'), 'results', 'uv'), key, value::TEXT FROM derived
+    UNION ALL SELECT 2, file_path, 'general_information', 'file_name', split_part(file_path, '/', -1)
+        FROM spectral_summary
+    UNION ALL SELECT 2, file_path, if(key IN ('swr', 'mwr', 'lwr', 'narr'), 'results', 'uv'), key, value::TEXT
+        FROM derived
     UNION ALL SELECT 2, file_path, 'sp_ird', wl::TEXT, ird::TEXT FROM spectro_points
 )
 SELECT file_path, family, key, arg_max(value, turn) AS value FROM listed GROUP BY ALL

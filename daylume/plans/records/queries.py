@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylume.analysis import records
+from daylume.analysis.calendar import matching_keys
 from daylume.archive import Archive
 from daylume.jobs import spectra as jobs
 from daylume.operators.latest import latest_per_key
 from daylume.sinks.documents import FieldPath, Scalar, append_documents
 from daylume.sinks.minute_store import CELL_KEY, cells_at
+from daylume.sources.spectrometer import measurements
 from daylume.workspace import scratch_path
 
 COMMON_ATTRIBUTES = ("CCT", "Photometric", "IntegrationTime", "Serial", "Comment", "UVA", "uva", "swr", "550", "Ozone")
@@ -29,6 +31,12 @@ def spectral_flat_record(spark: SparkSession, folder: str) -> DataFrame:
     return records.flat_records(archive.spectro_files(), archive.curves())
 
 
+def measurement_time_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Each timed measurement's minute, slots, hour and season, by which exports are matched to other sources."""
+    timed = measurements(Archive(spark, folder).spectro_files()).where("timed")
+    return timed.select("file_path", "station_code", *matching_keys(F.col("datetime")))
+
+
 def colour_rendering_row_stats(
     spark: SparkSession, folder: str, indices: Sequence[str] = records.STANDARD_RENDERING_INDICES
 ) -> DataFrame:

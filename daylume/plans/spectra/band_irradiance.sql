@@ -5,7 +5,8 @@ sums AS (
     FROM spectrum_steps JOIN bands ON "left" <= wl AND wl < "right" GROUP BY ALL
 ), wanted AS (
     SELECT *, unnest(['none', 'ery', 'vitd', 'actinic_uv']) AS weighting
-    FROM (SELECT file_path, if(has_points, 0, NULL) AS nothing, unnest(['uvb', 'uva', 'visible']) AS band FROM measurements)
+    FROM (SELECT file_path, if(has_points, 0, NULL) AS nothing, unnest(['uvb', 'uva', 'visible']) AS band
+        FROM measurements)
 )
 SELECT file_path, band, weighting, unnest(['rect', 'trapezoid']) AS rule,
     unnest([coalesce(rect, nothing), coalesce(trapezoid, nothing)]) AS irradiance

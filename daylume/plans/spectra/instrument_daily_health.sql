@@ -1,7 +1,8 @@
 -- uses: measurements, spectro_attributes, spectro_points, spectral_summary
 WITH reported AS (
     SELECT file_path,
-        max(regexp_extract(value, '[^ \t\r]+')) FILTER (family = 'measurement_conditions' AND key = 'CCDTemperature') AS ccd,
+        max(regexp_extract(value, '[^ \t\r]+'))
+            FILTER (family = 'measurement_conditions' AND key = 'CCDTemperature') AS ccd,
         max(as_number(value)) FILTER (family = 'results' AND key = 'UVA') AS own_uva
     FROM spectro_attributes GROUP BY file_path
 ), noise AS (

@@ -39,3 +39,8 @@ def sun_page_backlog(
 ) -> DataFrame:
     """The station-days whose sunrise page still has to be fetched, so that an interrupted crawl can resume."""
     return sun.page_backlog(Archive(spark, folder).pages("riseset"), first_date, last_date)
+
+
+def sun_minute_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """The holes in each station-day's crawl of minutely sun positions, as the minutes to fetch again."""
+    return sun.minute_backlog(Archive(spark, folder).pages("minutely"))

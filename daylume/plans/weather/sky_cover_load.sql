@@ -3,7 +3,8 @@ WITH numbered AS (
     FROM (SELECT *, string_split(decode(content, 'replace'), E'\n') AS texts FROM export_files WHERE kind = 'sky')
 ), sectioned AS (
     SELECT *, string_split(line, ',') AS fields,
-        arg_max(regexp_extract(line, 'Start : (\d{6})', 1), line_no) FILTER (contains(line, 'Start')) OVER so_far AS month
+        arg_max(regexp_extract(line, 'Start : (\d{6})', 1), line_no)
+            FILTER (contains(line, 'Start')) OVER so_far AS month
     FROM numbered WINDOW so_far AS (PARTITION BY file_path ORDER BY line_no)
     QUALIFY NOT bool_or(regexp_full_match(line, '[, \t\r]*')) OVER so_far
 ), read AS (

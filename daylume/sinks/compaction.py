@@ -1,5 +1,6 @@
 """Rewriting a log at its own path without risking its data."""
 
+import logging
 from collections.abc import Sequence
 from uuid import uuid4
 
@@ -10,6 +11,8 @@ from daylume.storage import StoragePath
 _COMPACTED = ".compacted-"
 _REPLACED = ".replaced-"
 
+_log = logging.getLogger(__name__)
+
 
 def compact_log(
     spark: SparkSession,
@@ -38,6 +41,7 @@ def compact_log(
 
     log.rename(replaced)
     compacted.rename(log)
+    _log.info("compacted %s; its old files are kept in %s", log, replaced)
     return str(replaced)
 
 

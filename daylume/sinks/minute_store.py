@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daylume.functions.clock import HOUR_PATTERN, MINUTE_PATTERN, format_minute
 from daylume.functions.text import matches
 from daylume.operators.evaluation import cached
-from daylume.operators.latest import latest_per_key, latest_value
+from daylume.operators.latest import latest_per_key
 from daylume.operators.reshape import absent_from, conform
 from daylume.sinks.period_table import Grain, PeriodTable
 from daylume.sources.tables import SCHEMAS
@@ -35,6 +35,7 @@ class MinuteStore:
         families = StoragePath(spark, path) / "_families"
         if not families.exists():
             families.write_text("\n".join(FAMILIES))
+        self._loads = StoragePath(spark, path) / "_loads"
         self.table = PeriodTable(spark, path, f"{SCHEMAS['minute_cells']}, load_no int", F.col("rowkey"), grain)
 
     def import_cells(self, cells: DataFrame) -> None:
@@ -45,23 +46,18 @@ class MinuteStore:
         """Overwrite or add cells and keep all others. Cells that an earlier put left with the same value are skipped.
 
         ``minutes`` has one row per ``station_code`` and ``rowkey``, with ``written_at`` and a map from qualifier to
-        text for each family. It is regrouped by period while still one row per minute; cells are never shuffled
-        unless their period was put to before.
+        text for each family. The first load, which is the bulk of an archive, is grouped by period while still one
+        row per minute, so its cells are never shuffled.
         """
-        by_family = F.map_from_arrays(F.lit(list(FAMILIES)), F.array(*FAMILIES))
+        # The load's number is taken before any cell is written, so a rerun knows to look for those of a stopped one.
+        load_no = len(self._loads.names()) + 1
+        (self._loads / str(load_no)).write_text("")
+        if load_no == 1:
+            self.table.append(_as_cells(self.table.cluster(minutes), load_no), clustered=True)
+            return
         with cached(minutes):
-            stored = self.table.read(self.table.periods_of(minutes))
-            last_load = latest_value(stored, "load_no") or 0
-            cells = (
-                minutes.withColumn("period", self.table.period)
-                .hint("rebalance", "period")
-                .select("*", F.explode(by_family).alias("family", "cells"))
-                .select("*", F.explode("cells").alias("qualifier", "cell_value"))
-                .select(*CELL_KEY, "cell_value", "written_at", F.lit(last_load + 1).alias("load_no"))
-            )
-            if last_load:
-                cells = absent_from(cells, _current(stored.where(F.col("load_no") > 0)), [*CELL_KEY, "cell_value"])
-            self.table.append(cells, clustered=not last_load)
+            put_before = _current(self.table.read(self.table.periods_of(minutes)).where(F.col("load_no") > 0))
+            self.table.append(absent_from(_as_cells(minutes, load_no), put_before, [*CELL_KEY, "cell_value"]))
 
     def versions(self) -> DataFrame:
         """Every stored version of every cell."""
@@ -100,5 +96,14 @@ def cells_at(cells: DataFrame, key: str, family: str) -> DataFrame:
     return cells.where((F.col("rowkey") == key) & (F.col("family") == family))
 
 
+def _as_cells(minutes: DataFrame, load_no: int) -> DataFrame:
+    by_family = F.map_from_arrays(F.lit(list(FAMILIES)), F.array(*FAMILIES))
+    return (
+        minutes.select("*", F.explode(by_family).alias("family", "cells"))
+        .select("*", F.explode("cells").alias("qualifier", "cell_value"))
+        .select(*CELL_KEY, "cell_value", "written_at", F.lit(load_no).alias("load_no"))
+    )
+
+
 def _current(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions, CELL_KEY, ["load_no", "written_at"])

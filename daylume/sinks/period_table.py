@@ -71,8 +71,16 @@ class PeriodTable:
             return empty_table(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Add ``period`` and group the rows by it, spreading large periods over several tasks.
+
+        Every task would otherwise write a file for every period. Years are so few that this does no harm.
+        """
+        labelled = rows.withColumn("period", self.period)
+        return labelled if self._grain == "year" else labelled.hint("rebalance", "period")
+
     def append(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Add rows. Unless already ``clustered`` by period they are regrouped, large periods over several tasks."""
+        """Add rows, which may be ``clustered`` already."""
         self._finish_pending()
         self._writer(rows, clustered).parquet(str(self._root), mode="append")
 
@@ -129,8 +137,9 @@ class PeriodTable:
         return grain
 
     def _writer(self, rows: DataFrame, clustered: bool) -> DataFrameWriter:
-        labelled = conform(rows, self._schema).withColumn("period", self.period)
-        return (labelled if clustered else labelled.hint("rebalance", "period")).write.partitionBy("period")
+        stored = conform(rows, self._schema)
+        labelled = stored.withColumn("period", self.period) if clustered else self.cluster(stored)
+        return labelled.write.partitionBy("period")
 
     def _folders(self) -> dict[str, str]:
         folders = _partitions(self._root)

@@ -37,6 +37,7 @@ UVI_LOG_SCHEMA = f"reply_id bigint, position int, station_code bigint, {_texts('
 FORECAST_LOG_SCHEMA = (
     f"reply_id bigint, station_code bigint, {_texts('datehour', *map(str.lower, FORECAST_CATEGORIES))}"
 )
+REPLY_REJECTS_SCHEMA = "reply_id bigint, term string, station_code bigint, fetched_at timestamp, reason string"
 
 _AIR_PAYLOAD = f"struct<parm struct<stationName string>, list array<struct<{_texts('dataTime', *AIR_FIELDS)}>>>"
 _UVI_PAYLOAD = f"struct<timeseries array<struct<{_texts('uvb_date', 'site_code', 'tuvi')}>>>"

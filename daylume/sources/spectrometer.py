@@ -5,12 +5,12 @@ a query that needs the time and one attribute never builds the attribute maps or
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daylume.functions.arrays import last_wins
+from daylume.functions.arrays import filled_entries, last_wins
 from daylume.functions.clock import format_second, parse_twelve_hour_time
 from daylume.functions.numbers import DECIMAL_CHARACTERS
 from daylume.functions.spectra import SPECTRUM_TYPE, spectrum_from_lines
@@ -88,19 +88,16 @@ def attribute(section: str, key: str) -> Column:
     return F.try_element_at(values, F.lit(-1))
 
 
-def attributes(section: str, added: Mapping[str, Column] | None = None) -> Column:
+def attributes(section: str, added: Mapping[str, Column] | None = None, only: Sequence[str] | None = None) -> Column:
     """A section as a map from keys, without their units, to text. The last repeat wins.
 
-    ``added`` values that are not null count as further lines at the section's end.
+    ``added`` texts that are not null count as further lines at the section's end. ``only`` limits the keys read.
     """
-    pattern = F.lit(rf"\n{BLANKS}{_KEY}{_UNIT_AND_VALUE}")
+    key = _KEY if only is None else f"({'|'.join(map(re.escape, only))})"
+    pattern = F.lit(rf"\n{BLANKS}{key}{_UNIT_AND_VALUE}")
     keys, values = (F.regexp_extract_all(f"{section}_text", pattern, group) for group in (1, 2))
     entries = F.arrays_zip(keys.alias("key"), values.alias("value"))
-    if added:
-        further = F.arrays_zip(F.lit(list(added)).alias("key"), F.array(*added.values()).alias("value"))
-        further = further.cast("array<struct<key:string,value:string>>")
-        entries = F.concat(entries, F.filter(further, lambda entry: F.isnotnull(entry["value"])))
-    return F.map_from_entries(last_wins(entries, "key"))
+    return F.map_from_entries(last_wins(F.concat(entries, filled_entries(added)) if added else entries, "key"))
 
 
 def spectrum() -> Column:

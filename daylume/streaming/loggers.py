@@ -35,23 +35,23 @@ class Logger:
         of_feed = captured.where(F.col("feed") == self.feed)
         return of_feed if self.term is None else of_feed.where(F.col("term") == self.term)
 
-    def append(self, batch: DataFrame, log: str, token: str, table: SqlTable | None = None) -> None:
+    def append(self, batch: DataFrame, log: str, token: str, sql_table: SqlTable | None = None) -> None:
         """Log a batch of this logger's replies and report the unusable ones. Repeating a ``token`` adds nothing."""
         screened = self.parse(spread(batch, "reply_id")).narrowed(self.schema)
         with cached(screened.rows):
             entries = conform(screened.accepted, self.schema)
             append_once(entries, log, token)
             append_once(screened.rejected, rejects_path(log), token)
-            if table is not None:
-                table.append_missing(entries, "reply_id")
+            if sql_table is not None:
+                sql_table.append_missing(entries, "reply_id")
 
-    def follow(self, stream: DataFrame, log: str, run: StreamRun, table: SqlTable | None = None) -> DataFrame:
+    def follow(self, stream: DataFrame, log: str, run: StreamRun, sql_table: SqlTable | None = None) -> DataFrame:
         """Log a stream of replies, and return the log as it stands when the run ends."""
         spark = stream.sparkSession
         writer_id = _writer_id(StoragePath(spark, run.checkpoint))
         run.process(
             self.select(stream),
-            lambda batch, number: self.append(batch, log, f"{writer_id}-{number}", table),
+            lambda batch, number: self.append(batch, log, f"{writer_id}-{number}", sql_table),
             self.interval,
         )
         return read_log(spark, log, self.schema)
@@ -75,10 +75,10 @@ def log_air_hours(
     run: StreamRun,
     stations: StationSelector = ALL_STATIONS,
     station_list: str | None = None,
-    table: SqlTable | None = None,
+    sql_table: SqlTable | None = None,
 ) -> DataFrame:
     """Append the latest hour of each hourly air reply to a log, and to a SQL table if one is given."""
-    return AIR_LOGGER.follow(for_stations(run.replies(spark, landing), stations, station_list), log, run, table)
+    return AIR_LOGGER.follow(for_stations(run.replies(spark, landing), stations, station_list), log, run, sql_table)
 
 
 def log_uvi_slots(

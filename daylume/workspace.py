@@ -9,13 +9,26 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from daylume.session import is_local
+from daylume.storage import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder that each application has made in each shared folder.
+_run_folders: dict[tuple[str, str], OwnFolder] = {}
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path not used before, in this application's folder below ``spark.checkpoint.dir``."""
-    return f"{_shared_folder(spark)}/daylume-{spark.sparkContext.applicationId}/{label}-{uuid4().hex[:12]}"
+    """A path not used before, in this run's own folder below ``spark.checkpoint.dir``."""
+    key = spark.sparkContext.applicationId, _shared_folder(spark)
+    if key not in _run_folders:
+        _run_folders[key] = OwnFolder(spark, f"{key[1]}/{_unique('daylume')}")
+    return f"{_run_folders[key]}/{_unique(label)}"
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders that this run made. Results that still read from them become unusable."""
+    for key in [key for key in _run_folders if key[0] == spark.sparkContext.applicationId]:
+        _run_folders.pop(key).remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -29,6 +42,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _unique(label: str) -> str:
+    return f"{label}-{uuid4().hex[:12]}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from daylume.session import build_session
+from tests.odd_rows import odd_tables
+from tests.support import write_archive
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +33,13 @@ def data_dir() -> Path:
 @pytest.fixture(scope="session")
 def archive(data_dir) -> str:
     return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_archive(tmp_path_factory) -> str:
+    return write_archive(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(params=["archive", "odd_archive"])
+def any_archive(request) -> str:
+    return request.getfixturevalue(request.param)

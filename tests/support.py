@@ -3,12 +3,16 @@
 import datetime
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -146,3 +150,51 @@ def riseset_html(rise: str = "06시 41분", culmination: str = "12시 30분", su
 def position_html(*rows: Sequence[str]) -> str:
     body = "".join("<tr>" + "".join(f"<td>{cell}</td>" for cell in row) + "</tr>" for row in rows)
     return f'<div id="sun-height-table"><table><tbody>{body}</tbody></table></div>'
+
+
+def distance_km(place: Sequence[float], other: Sequence[float]) -> float:
+    (lat, lon), (other_lat, other_lon) = place, other
+    along, across = (math.sin(math.radians(degrees) / 2) for degrees in (other_lat - lat, other_lon - lon))
+    haversine = along**2 + math.cos(math.radians(lat)) * math.cos(math.radians(other_lat)) * across**2
+    return 2 * 6371 * math.asin(math.sqrt(haversine))
+
+
+def least_connected(edges: Iterable[Sequence]) -> dict:
+    """For each node that is not the least of its component, that least node."""
+    parent = {}
+
+    def root(node):
+        while node in parent:
+            node = parent[node]
+        return node
+
+    for edge in edges:
+        low, high = sorted(map(root, edge))
+        if low != high:
+            parent[high] = low
+    return {node: root(node) for node in parent}
+
+
+class Stopped(Exception):
+    """Stands for the process being stopped."""
+
+
+@contextmanager
+def stopping_at(owner: type, method: str, call: int = 1) -> Iterator[None]:
+    """Within the block, the given call of a method raises :class:`Stopped` instead of running."""
+    original, calls = getattr(owner, method), count(1)
+
+    def interrupted(*arguments, **options):
+        if next(calls) == call:
+            raise Stopped("Stopped for the test")
+        return original(*arguments, **options)
+
+    with mock.patch.object(owner, method, interrupted), pytest.raises(Exception, match="Stopped for the test"):
+        yield
+
+
+def sunlit_minutes(folder: str) -> list[dict]:
+    """The defined light minutes at which the sun stands less than 80 degrees from the zenith."""
+    zeniths = {(row["station_code"], row["minute"]): row for row in defined(folder, "measurement_sun_position")}
+    joined = (row | zeniths[row["station_code"], row["minute"]] for row in defined(folder, "spectral_minute_series"))
+    return [row for row in joined if row["solar_zenith"] is not None and 0 <= row["solar_zenith"] < 80]
