@@ -1 +1 @@
-"""The archive's analyses as functions from DataFrames to a DataFrame. None reads a path or writes a result."""
+"""The archive's analyses as functions from DataFrames to a DataFrame. Where rows lie is their caller's business."""

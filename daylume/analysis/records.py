@@ -12,13 +12,13 @@ from daylume.analysis.flat_names import FLAT_NAMES, FLAT_TEXT_KEYS
 from daylume.analysis.spectra import UV_QUANTITIES, VISIBLE_QUANTITIES, bands_behind, latest_per_minute, quantity
 from daylume.functions import rowwise
 from daylume.functions.arrays import filled_entries, let
+from daylume.functions.clock import format_rowkey
 from daylume.functions.numbers import plain_decimal, to_number, to_text
 from daylume.functions.spectra import band_integrals
 from daylume.functions.text import file_name, first_word
 from daylume.functions.weights import PUBLISHED_CURVES, ActionCurves
 from daylume.operators.reshape import stack
-from daylume.sinks.minute_store import FAMILIES, rowkey
-from daylume.sources.spectrometer import attribute, attributes, measurements, spectrum
+from daylume.sources.spectrometer import FAMILIES, attribute, attributes, measurements, spectrum
 
 # Conditions that the instrument writes with a unit after the figure.
 DETECTOR_TEMPERATURES = ("CCDTemperature", "DCCCDTemperature")
@@ -69,9 +69,8 @@ def with_families(
 def store_rows(files: DataFrame, curves: ActionCurves = PUBLISHED_CURVES) -> DataFrame:
     """What to put in the minute store: the families of the latest timed file of each station and minute."""
     winners = latest_per_minute(measurements(files).where(F.isnotnull("second_no")))
-    return with_families(winners, curves).select(
-        "station_code", rowkey(F.col("minute_no")).alias("rowkey"), F.col("landed_at").alias("written_at"), *FAMILIES
-    )
+    rowkey, written_at = format_rowkey(F.col("minute_no")).alias("rowkey"), F.col("landed_at").alias("written_at")
+    return with_families(winners, curves).select("station_code", rowkey, written_at, *FAMILIES)
 
 
 def number_or_text(value: Column) -> list[Column]:

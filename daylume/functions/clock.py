@@ -136,6 +136,11 @@ def format_minute(minute_no: Column) -> Column:
     return F.concat(format_date(day_of_minute(minute_no)), F.lit(" "), format_clock(minute_no))
 
 
+def format_rowkey(minute_no: Column) -> Column:
+    """A minute as ``yyyy-MM-dd HHmm``, the key of the minute store."""
+    return F.replace(format_minute(minute_no), F.lit(":"))
+
+
 def format_second(second_no: Column) -> Column:
     """A second as ``yyyy-MM-dd HH:mm:ss``."""
     return F.timestamp_add("SECOND", second_no, _epoch()).cast("string")

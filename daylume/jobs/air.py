@@ -74,7 +74,7 @@ def backfill_air_log(
     logged = write_log(air_items(captured).accepted, log, AIR_ITEM_SCHEMA, mode)
     # Comparing ids with the log finds the replies that gave nothing without parsing any payload again.
     barren = captured.drop("payload").join(logged.select("reply_id").distinct(), "reply_id", "left_anti")
-    write_log(barren.withColumn("reason", F.lit("no usable items")), rejects_path(log), REPLY_REJECTS_SCHEMA, mode)
+    write_table(barren.withColumn("reason", F.lit("no usable items")), rejects_path(log), REPLY_REJECTS_SCHEMA, mode)
     return logged
 
 
@@ -111,5 +111,6 @@ def merge_best_known_air(
     if replies is not None:
         merge(air.provisional_series(air_items(read_replies(spark, replies, "air")).accepted), "realtime", "fetched_at")
     if workbook_rows is not None:
-        merge(air.hourly_series(read_as(spark, workbook_rows, "air_hourly"), AIR_MEASURES), "final", "issued_at")
+        confirmed = air.hourly_series(read_as(spark, workbook_rows, "air_hourly"), AIR_MEASURES)
+        merge(confirmed.withColumn("reply_id", F.lit(None)), "final", "issued_at")
     return conform(best_known.read(), BEST_KNOWN_SCHEMA)

@@ -1,10 +1,11 @@
 """Flagging faulty spectra for review, by comparing each with what is normal at its sun height."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daylume.functions import clock
-from daylume.functions.arrays import let, rest
+from daylume.functions.arrays import constant, let, rest
+from daylume.models.reports import load_json, save_json
 from daylume.operators.evaluation import compute_once
 from daylume.sources.spectrometer import spectrum
 from daylume.workspace import materialize
@@ -12,10 +13,11 @@ from daylume.workspace import materialize
 # Each feature, with the least spread it is credited with: smaller differences are no fault however steady the light.
 MIN_SPREADS = {"spike": 0.03, "brightness": 0.25, "tilt": 0.05, "bend": 0.02, "uv_share": 0.05}
 ZENITH_BIN_DEGREES = 10
+TWILIGHT_ZENITH = 88
 MIN_BIN_FILES = 20
 FLAG_ABOVE = 5.0
 
-_UNKNOWN_BIN = -1
+_ANY_BIN = 180 // ZENITH_BIN_DEGREES + 1
 _QUARTILE_RANGE_IN_SDS = 1.349
 
 
@@ -60,55 +62,55 @@ def spectrum_features(timed: DataFrame) -> DataFrame:
 def detect_anomalies(sunlit_features: DataFrame, model_folder: str) -> DataFrame:
     """Learn and save the norms of these files, then score the same files against them."""
     features = materialize(sunlit_features, "spectrum-features")
-    learn_norms(features).write.parquet(f"{model_folder}/norms", mode="overwrite")
+    save_json(features.sparkSession, model_folder, "norms", learn_norms(features))
     return flag_anomalies(features, model_folder)
 
 
-def learn_norms(sunlit_features: DataFrame) -> DataFrame:
-    """The quartiles of each feature per ``zenith_bin``. Bins with few files borrow those of all files together.
+def learn_norms(sunlit_features: DataFrame) -> list[dict]:
+    """The quartiles of each feature for each zenith bin in turn, and last for an unknown zenith.
 
-    Quartiles are hardly moved by the faults they are meant to reveal, and come from mergeable sketches.
+    Quartiles are hardly moved by the faults they are meant to reveal, and come from mergeable sketches. A bin with
+    few files borrows from the nearest that has enough. An unknown zenith gets those of all files together.
     """
-    per_bin = (
-        sunlit_features.withColumn("zenith_bin", _zenith_bin())
-        .rollup("zenith_bin")
-        .agg(
-            F.count("brightness").alias("files"),
-            F.struct(*(F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(name) for name in MIN_SPREADS)).alias(
-                "quartiles"
-            ),
-        )
+    quartiles = (F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(name) for name in MIN_SPREADS)
+    bins = (
+        sunlit_features.withColumn("zenith_bin", F.explode(F.array_distinct(F.array(_zenith_bin(), F.lit(_ANY_BIN)))))
+        .groupBy("zenith_bin")
+        .agg(F.count("brightness").alias("files"), F.struct(*quartiles).alias("quartiles"))
+        .where((F.col("files") >= MIN_BIN_FILES) | (F.col("zenith_bin") == _ANY_BIN))
     )
-    overall = F.first("quartiles").over(Window.partitionBy(F.col("files") >= 0).orderBy("zenith_bin"))
-    return per_bin.withColumn(
-        "quartiles", F.when(F.col("files") >= MIN_BIN_FILES, F.col("quartiles")).otherwise(overall)
-    ).where(F.isnotnull("zenith_bin"))
+    learned = {row.zenith_bin: row.quartiles.asDict() for row in bins.collect()}
+    overall = learned.pop(_ANY_BIN, {})
+    nearest = (min(sorted(learned), key=lambda other: abs(other - own), default=None) for own in range(_ANY_BIN))
+    return [*(learned.get(number, overall) for number in nearest), overall]
 
 
 def flag_anomalies(sunlit_features: DataFrame, model_folder: str) -> DataFrame:
     """Each file's ``score``, its largest deviation from the saved norms in robust standard deviations.
 
     Above ``FLAG_ABOVE`` the file is ``flagged`` and ``fault`` names the likely cause: ``spike``, ``shading``,
-    ``glare``, ``drift`` of the spectrum's shape, or ``dark`` for no visible light while the sun is up.
+    ``glare``, ``drift`` of the spectrum's shape, or ``dark`` for no visible light. Twilight is too weak and
+    changes too fast for any of these but spikes to be told.
     """
-    norms = sunlit_features.sparkSession.read.parquet(f"{model_folder}/norms")
+    norms = constant(load_json(sunlit_features.sparkSession, model_folder, "norms"), "array<map<string,array<double>>>")
 
     def deviation(name: str) -> Column:
-        low, middle, high = (F.get(f"quartiles.{name}", at) for at in range(3))
+        low, middle, high = (F.get(F.col("quartiles")[name], at) for at in range(3))
         return (F.col(name) - middle) / F.greatest((high - low) / _QUARTILE_RANGE_IN_SDS, F.lit(MIN_SPREADS[name]))
 
-    evidence = {
-        "spike": deviation("spike"),
+    by_day = {
         "shading": -deviation("brightness"),
         "glare": deviation("brightness"),
         "drift": F.greatest(*(F.abs(deviation(name)) for name in ("tilt", "bend", "uv_share"))),
-        "dark": F.when(F.isnull("brightness") & (F.col("solar_zenith") < 90), 2 * FLAG_ABOVE).otherwise(0.0),
+        "dark": F.when(F.isnull("brightness") & F.isnotnull("solar_zenith"), 2 * FLAG_ABOVE).otherwise(0.0),
     }
+    is_twilight = F.col("solar_zenith") >= TWILIGHT_ZENITH
+    evidence = {name: F.when(is_twilight, 0.0).otherwise(size) for name, size in by_day.items()}
+    evidence["spike"] = deviation("spike")
     worst = F.greatest(*(F.struct(size.alias("score"), F.lit(name).alias("fault")) for name, size in evidence.items()))
     flagged = F.col("worst.score") > FLAG_ABOVE
     return (
-        sunlit_features.withColumn("zenith_bin", _zenith_bin())
-        .join(norms, "zenith_bin", "left")
+        sunlit_features.withColumn("quartiles", F.get(norms, _zenith_bin()))
         .withColumn("worst", worst)
         .select(
             "file_path",
@@ -124,5 +126,4 @@ def flag_anomalies(sunlit_features: DataFrame, model_folder: str) -> DataFrame:
 
 def _zenith_bin() -> Column:
     zenith = F.col("solar_zenith")
-    known = clock.coarsen(zenith, ZENITH_BIN_DEGREES) * ZENITH_BIN_DEGREES
-    return F.when(zenith.between(0, 180), known).otherwise(_UNKNOWN_BIN)
+    return F.when(zenith.between(0, 180), clock.coarsen(zenith, ZENITH_BIN_DEGREES).cast("int")).otherwise(_ANY_BIN)

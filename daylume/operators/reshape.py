@@ -12,7 +12,8 @@ from daylume.functions.arrays import constant
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Exactly the columns of a DDL ``schema``, in its order and with its types."""
-    return rows.to(StructType.fromDDL(schema))
+    fields = StructType.fromDDL(schema)
+    return rows.select(*fields.names).to(fields)
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

@@ -13,7 +13,7 @@ from daylume.functions.grades import PARTICULATE_LIMITS, particulate_grade, part
 from daylume.jobs import air as jobs
 from daylume.sinks.sql import TableExistsError, scratch_table
 from daylume.sources.replies import air_items
-from daylume.workspace import scratch_path
+from daylume.workspace import materialize, scratch_path
 
 
 def air_final_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +42,7 @@ def air_sql_table_publish(spark: SparkSession, folder: str) -> DataFrame:
     jobs.publish_air_hours(spark, replies, table, "append")
     with suppress(TableExistsError):
         jobs.publish_air_hours(spark, replies, table, "fail")
-    return table.read(spark)
+    return table.read(spark, split_by="datehour")
 
 
 def air_grades(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +106,9 @@ def air_realtime_vs_final(spark: SparkSession, folder: str) -> DataFrame:
 def air_neighbour_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's hourly PM10 next to an estimate from its three nearest neighbours."""
     archive = Archive(spark, folder)
-    return air.neighbour_estimates(archive.air_hours(["pm10"]), stations.nearest(archive.located_stations()))
+    # Written out, the neighbours have a known size, so Spark can join them without shuffling the series by station.
+    neighbours = materialize(stations.nearest(archive.located_stations()), "neighbours")
+    return air.neighbour_estimates(archive.air_hours(["pm10"]), neighbours)
 
 
 def air_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,28 +2,23 @@
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daylume.functions.clock import HOUR_PATTERN, MINUTE_PATTERN, format_minute
+from daylume.functions.clock import HOUR_PATTERN, MINUTE_PATTERN
 from daylume.functions.text import matches
 from daylume.operators.evaluation import cached
 from daylume.operators.latest import latest_per_key
 from daylume.operators.reshape import absent_from, conform
 from daylume.sinks.period_table import Grain, PeriodTable
+from daylume.sources.spectrometer import FAMILIES
 from daylume.sources.tables import SCHEMAS
 from daylume.storage import StoragePath
 
-FAMILIES = ("measurement_conditions", "results", "general_information", "sp_ird", "uv")
 CELL_KEY = ("station_code", "rowkey", "family", "qualifier")
 OVERSIZED_ABOVE = 2000
 
 
-def rowkey(minute_no: Column) -> Column:
-    """A minute as the store's key, ``yyyy-MM-dd HHmm``."""
-    return F.replace(format_minute(minute_no), F.lit(":"))
-
-
 class MinuteStore:
     """Cells in a table partitioned by the date of their row key. Opening a store creates it if it is absent.
 

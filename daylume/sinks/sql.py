@@ -1,8 +1,11 @@
 """SQL tables, in a database reached by JDBC or in the session's catalog."""
 
+import operator
+import string
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Literal
 from uuid import uuid4
 
@@ -10,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daylume.operators.reshape import union_all
 from daylume.session import is_local
 from daylume.workspace import scratch_path
 
@@ -52,8 +56,8 @@ class SqlTable(ABC):
         self.write(rows if stored.isEmpty() else rows.exceptAll(stored))
 
     @abstractmethod
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table's rows."""
+    def read(self, spark: SparkSession, split_by: str | None = None) -> DataFrame:
+        """The table's rows. ``split_by`` names a text column whose last digit can share the reading among tasks."""
 
     @abstractmethod
     def _save(self, rows: DataFrame, mode: str) -> None: ...
@@ -71,11 +75,18 @@ class JdbcTable(SqlTable):
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.jdbc(self.url, self.name, properties=self._options())
+    def read(self, spark: SparkSession, split_by: str | None = None) -> DataFrame:
+        rows = spark.read.jdbc(self.url, self.name, properties=self._options())
+        if split_by is None:
+            return rows
+        # Spark turns each filter into a query of its own, in the database's dialect.
+        shares = [F.col(split_by).endswith(digit) for digit in string.digits]
+        others = F.isnull(split_by) | ~reduce(operator.or_, shares)
+        return union_all([rows.where(share) for share in (*shares, others)])
 
     def _save(self, rows: DataFrame, mode: str) -> None:
-        rows.write.jdbc(self.url, self.name, mode, self._options())
+        # Left to limit the connections itself, Spark would also run all the work before the write in that few tasks.
+        rows.repartition(self.connections).write.jdbc(self.url, self.name, mode, self._options())
 
     def _read_between(self, spark: SparkSession, column: str, lowest: int, highest: int) -> DataFrame:
         readers = min(self.connections, 1 + (highest - lowest) // _IDS_PER_READ)
@@ -83,7 +94,7 @@ class JdbcTable(SqlTable):
         return stored.where(F.col(column).between(lowest, highest))
 
     def _options(self) -> dict[str, str]:
-        return {"numPartitions": str(self.connections), "batchsize": "10000", "fetchsize": "10000", **self.properties}
+        return {"batchsize": "10000", "fetchsize": "10000", **self.properties}
 
 
 @dataclass(frozen=True)
@@ -93,7 +104,7 @@ class CatalogTable(SqlTable):
     name: str
     path: str | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, split_by: str | None = None) -> DataFrame:
         spark.catalog.refreshTable(self.name)
         return spark.table(self.name)
 

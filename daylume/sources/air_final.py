@@ -46,20 +46,22 @@ def parse_air_exports(files: DataFrame) -> Screened:
         .drop("content")
         .withColumn("fields", csv_fields(F.col("line")))
     )
-    field = {name: csv_value(F.col("fields"), F.get("positions", at)) for at, name in enumerate(EXPORT_COLUMNS)}
-    typed = compute_once(split, keep=["fields"], hour_no=parse_compact_hour(field["datetime"], allow_24=True))
-    typed = typed.withColumns(
-        {
-            **field,
-            **{name: to_number(field[name]) for name in AIR_MEASURES},
-            "station_code": to_integer(field["station_code"], "bigint"),
-        }
+    named = compute_once(
+        split,
+        field_count=F.array_size("fields"),
+        **{name: csv_value(F.col("fields"), F.get("positions", at)) for at, name in enumerate(EXPORT_COLUMNS)},
+    )
+    typed = compute_once(
+        named,
+        hour_no=workbook_hour(),
+        station_code=to_integer(F.col("station_code"), "bigint"),
+        **{name: to_number(F.col(name)) for name in AIR_MEASURES},
     )
     faults = {
         "unreadable file": F.isnull("width"),
         "unexpected columns": ~has_layout,
         "no lines": F.isnull("line"),
-        "wrong number of fields": F.array_size("fields") != F.col("width"),
+        "wrong number of fields": F.col("field_count") != F.col("width"),
         "unreadable hour": F.isnull("hour_no"),
     }
     return Screened.by(typed, faults, ["file_path", "line"])

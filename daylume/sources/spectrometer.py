@@ -27,6 +27,8 @@ SECTION_TITLES = {
     "data": "Data",
 }
 ATTRIBUTE_SECTIONS = ("measurement_conditions", "results", "general_information")
+# The groups in which a whole measurement is stored: its attribute sections, its spectrum and its derived UV values.
+FAMILIES = (*ATTRIBUTE_SECTIONS, "sp_ird", "uv")
 
 MEASUREMENT_SCHEMA = (
     "file_path string, station_code bigint, valid boolean, timed boolean, datetime string, "

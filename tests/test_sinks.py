@@ -1,7 +1,9 @@
 """Sinks keep their promises when they are repeated, or stopped halfway and run again."""
 
 import json
+import math
 import shutil
+from itertools import cycle, product
 from pathlib import Path
 from unittest import mock
 from uuid import uuid4
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from daylume import workspace
 from daylume.sinks.compaction import compact_log
+from daylume.sinks.csv_files import from_folder_label, read_csv, to_folder_label, write_csv
 from daylume.sinks.documents import append_documents, find_documents, read_collection, text_field
 from daylume.sinks.period_table import PeriodTable
 from daylume.sinks.sql import CatalogTable, JdbcTable, TableExistsError
@@ -72,6 +75,16 @@ def test_insert_missing_treats_nulls_as_equal(spark, monthly):
     assert_same_rows(monthly.read(), [*STORED, ("2018-01-01", None)])
 
 
+def test_csv_round_trip_loses_no_text_and_no_digits(spark, tmp_path):
+    texts = ["".join(letters) for letters in product('a ,"\\#\r\t한', repeat=3)] + [" ", '"', "null", None]
+    numbers = cycle([0.1 + 0.2, -1e-300, 2e23, math.inf, None])
+    rows = list(zip(texts, numbers, cycle(["", "007", "a/b=c%2F 한"])))
+    schema = "text string, number double, folder string"
+    labelled = table(spark, rows, schema).withColumn("folder", to_folder_label(F.col("folder")))
+    write_csv(labelled, str(tmp_path), file_per="folder")
+    assert_same_rows(read_csv(spark, str(tmp_path), schema).withColumn("folder", from_folder_label("folder")), rows)
+
+
 def test_no_rows_write_nothing(spark, tmp_path):
     log, rows = str(tmp_path / "log"), table(spark, STORED, SCHEMA)
     assert write_log(rows.limit(0), log, SCHEMA).isEmpty()
@@ -121,7 +134,7 @@ def sql_table(request, tmp_path):
 
 
 def test_sql_write_modes(spark, sql_table):
-    values = [(1, ""), (2, None), (3, " 한글 ")]
+    values = [(1, ""), (2, None), (3, " 한글 "), (4, "07"), (5, "10")]
     rows = table(spark, values, "id bigint, set string")
     sql_table.write(rows, "fail")
     sql_table.write(rows, "append")
@@ -129,7 +142,7 @@ def test_sql_write_modes(spark, sql_table):
         sql_table.write(rows, "fail")
     assert_same_rows(sql_table.read(spark), values * 2)
     sql_table.write(rows, "replace")
-    assert_same_rows(sql_table.read(spark), values)
+    assert_same_rows(sql_table.read(spark, split_by="set"), values)
 
 
 def test_sql_append_adds_only_what_is_missing(spark, sql_table):
