@@ -48,19 +48,19 @@ class Band:
         return width * start_height if self.rule == "rect" else width * (start_height + end_height) / 2
 
 
-def spectrum_from_lines(point_lines: Column) -> Column:
-    """Lines that start with a wavelength and end with an irradiance, separated by tabs, as a spectrum.
-
-    Lines where either is no finite number are left out. A repeated wavelength keeps its first position and its
-    last irradiance.
-    """
+def points_from_lines(point_lines: Column) -> Column:
+    """The lines that start with a wavelength and end with an irradiance, finite and separated by tabs, as points."""
 
     def point(line: Column) -> Column:
         wl, ird = (F.substring_index(line, "\t", side).try_cast("double") for side in (1, -1))
         return F.struct(wl.alias("wl"), ird.alias("ird"))
 
-    points = F.filter(F.transform(point_lines, point), lambda p: is_finite(p["wl"]) & is_finite(p["ird"]))
-    return last_wins(points, "wl")
+    return F.filter(F.transform(point_lines, point), lambda p: is_finite(p["wl"]) & is_finite(p["ird"]))
+
+
+def spectrum_from_lines(point_lines: Column) -> Column:
+    """Those points as a spectrum: a repeated wavelength keeps its first position and its last irradiance."""
+    return last_wins(points_from_lines(point_lines), "wl")
 
 
 def step_count(spectrum: Column, include_last: bool = False) -> Column:

@@ -11,7 +11,7 @@ from daylume.archive import Archive
 from daylume.functions.clock import format_date
 from daylume.functions.grades import PARTICULATE_LIMITS, particulate_grade, particulate_level
 from daylume.jobs import air as jobs
-from daylume.sinks.sql import TableExistsError, scratch_table
+from daylume.sinks.sql import SqlTable, TableExistsError, scratch_table
 from daylume.sources.replies import air_items
 from daylume.workspace import materialize, scratch_path
 
@@ -31,13 +31,13 @@ def air_realtime_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.backfill_air_log(spark, Archive(spark, folder).path("api_replies"), scratch_path(spark, "air-backfill"))
 
 
-def air_sql_table_publish(spark: SparkSession, folder: str) -> DataFrame:
+def air_sql_table_publish(spark: SparkSession, folder: str, sql_table: SqlTable | None = None) -> DataFrame:
     """A SQL table of realtime air: replaced by the longer replies' hours, then appended to with the hourly ones.
 
     Publishing the hourly ones once more in mode ``fail`` is refused, and leaves the table as it was.
     """
     replies = Archive(spark, folder).path("api_replies")
-    table = scratch_table(spark, "air_realtime", prefer_jdbc=True)
+    table = sql_table or scratch_table(spark, "air_realtime", prefer_jdbc=True)
     jobs.publish_air_history(spark, replies, table, "replace")
     jobs.publish_air_hours(spark, replies, table, "append")
     with suppress(TableExistsError):

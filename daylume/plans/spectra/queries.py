@@ -1,9 +1,13 @@
 """Parsing, integrals, weights and exports of single spectra."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from daylume.analysis import monitoring, spectra
 from daylume.archive import Archive
+from daylume.functions.spectra import RULES
+from daylume.functions.weights import WEIGHTINGS
 from daylume.jobs import spectra as jobs
 from daylume.operators.reshape import conform
 from daylume.sources.portable import PORTABLE_SCHEMA, parse_portable
@@ -46,10 +50,16 @@ def action_weights(spark: SparkSession, folder: str) -> DataFrame:
     return spectra.weight_table(archive.spectro_files(), archive.curves())
 
 
-def band_irradiance(spark: SparkSession, folder: str) -> DataFrame:
-    """Every spectrum integrated over UVB, UVA and visible light, with each weighting and by each rule."""
+def band_irradiance(
+    spark: SparkSession,
+    folder: str,
+    bands: Mapping[str, tuple[float, float]] = spectra.STANDARD_BANDS,
+    weightings: Sequence[str] = WEIGHTINGS,
+    rules: Sequence[str] = RULES,
+) -> DataFrame:
+    """Every spectrum integrated over each band, by default UVB, UVA and visible, with each weighting and rule."""
     archive = Archive(spark, folder)
-    return spectra.band_table(archive.spectro_files(), curves=archive.curves())
+    return spectra.band_table(archive.spectro_files(), bands, weightings, rules, archive.curves())
 
 
 def weighted_spectra(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,25 +5,25 @@ from pyspark.sql import DataFrame, SparkSession
 from daylume.analysis import sun
 from daylume.archive import Archive
 from daylume.jobs import sun as jobs
-from daylume.sinks.sql import scratch_table
+from daylume.sinks.sql import SqlTable, scratch_table
 from daylume.workspace import scratch_path
 
 
-def sun_riseset_load(spark: SparkSession, folder: str) -> DataFrame:
+def sun_riseset_load(spark: SparkSession, folder: str, sql_table: SqlTable | None = None) -> DataFrame:
     """A SQL table after every readable page's sunrise, culmination and sunset is appended to it."""
-    table, rejects = scratch_table(spark, "sun_times"), scratch_path(spark, "page-rejects")
+    table, rejects = sql_table or scratch_table(spark, "sun_times"), scratch_path(spark, "page-rejects")
     return jobs.load_sun_times(spark, Archive(spark, folder).path("sun_pages"), table, rejects)
 
 
-def sun_angle_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
+def sun_angle_hourly_load(spark: SparkSession, folder: str, sql_table: SqlTable | None = None) -> DataFrame:
     """A SQL table after all hourly sun positions are appended to it in decimal degrees."""
-    table, rejects = scratch_table(spark, "sun_hourly"), scratch_path(spark, "page-rejects")
+    table, rejects = sql_table or scratch_table(spark, "sun_hourly"), scratch_path(spark, "page-rejects")
     return jobs.load_hourly_sun_positions(spark, Archive(spark, folder).path("sun_pages"), table, rejects)
 
 
-def sun_angle_minutely_load(spark: SparkSession, folder: str) -> DataFrame:
+def sun_angle_minutely_load(spark: SparkSession, folder: str, sql_table: SqlTable | None = None) -> DataFrame:
     """A SQL table after all minutely sun positions are appended to it in decimal degrees."""
-    table, rejects = scratch_table(spark, "sun_minutely"), scratch_path(spark, "page-rejects")
+    table, rejects = sql_table or scratch_table(spark, "sun_minutely"), scratch_path(spark, "page-rejects")
     return jobs.load_minutely_sun_positions(spark, Archive(spark, folder).path("sun_pages"), table, rejects)
 
 

@@ -10,6 +10,7 @@ from daylume.storage import StoragePath
 
 _COMPACTED = ".compacted-"
 _REPLACED = ".replaced-"
+_ABOUT_OLD_FILES = ("_SUCCESS", "_temporary", "_metadata", "_common_metadata", "_spark_metadata")
 
 _log = logging.getLogger(__name__)
 
@@ -40,7 +41,7 @@ def compact_log(
         raise RuntimeError(f"{log} was written to during compaction and is left as it is")
 
     log.rename(replaced)
-    compacted.rename(log)
+    _put_in_place(compacted, replaced, log)
     _log.info("compacted %s; its old files are kept in %s", log, replaced)
     return str(replaced)
 
@@ -54,5 +55,13 @@ def recover_log(spark: SparkSession, path: str) -> None:
     for name in siblings:
         run = name.removeprefix(log.name + _COMPACTED)
         if run != name and f"{log.name}{_REPLACED}{run}" in siblings:
-            (log.parent / name).rename(log)
+            _put_in_place(log.parent / name, log.parent / f"{log.name}{_REPLACED}{run}", log)
             return
+
+
+def _put_in_place(compacted: StoragePath, replaced: StoragePath, log: StoragePath) -> None:
+    """Hand on the hidden entries in which the log's writers keep their state, then give the new log its name."""
+    for name in replaced.names():
+        if name.startswith("_") and name not in _ABOUT_OLD_FILES:
+            (replaced / name).rename(compacted / name)
+    compacted.rename(log)

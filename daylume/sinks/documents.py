@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from daylume.operators.evaluation import compute_once
 from daylume.operators.reshape import empty_table
+from daylume.sinks.tables import isolated_writer
 from daylume.storage import StoragePath
 
 FieldPath = str | Sequence[str]
@@ -16,7 +17,7 @@ Scalar = str | float | bool
 
 def append_documents(documents: DataFrame, root: str) -> None:
     """Append each JSON ``document`` to the collection of its ``category``. Stored documents stay."""
-    documents.select("category", "document").write.partitionBy("category").mode("append").text(root)
+    isolated_writer(documents.select("category", "document")).partitionBy("category").mode("append").text(root)
 
 
 def read_collection(spark: SparkSession, root: str, category: str) -> DataFrame:

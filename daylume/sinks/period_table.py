@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from daylume.operators.evaluation import cached
 from daylume.operators.latest import latest_per_key
 from daylume.operators.reshape import absent_from, conform, empty_table
+from daylume.sinks.tables import isolated_writer
 from daylume.storage import OwnFolder, StoragePath
 
 Grain = Literal["day", "month", "year"]
@@ -139,7 +140,7 @@ class PeriodTable:
     def _writer(self, rows: DataFrame, clustered: bool) -> DataFrameWriter:
         stored = conform(rows, self._schema)
         labelled = stored.withColumn("period", self.period) if clustered else self.cluster(stored)
-        return labelled.write.partitionBy("period")
+        return isolated_writer(labelled).partitionBy("period")
 
     def _folders(self) -> dict[str, str]:
         folders = _partitions(self._root)

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylume.operators.reshape import union_all
-from daylume.session import is_local
-from daylume.workspace import scratch_path
+from daylume.session import is_local, session_settings
+from daylume.sinks.tables import own_temporary_folder
+from daylume.workspace import materialize, scratch_path
 
 JDBC_URL_SETTING = "spark.daylume.jdbc.url"
 
@@ -53,7 +54,8 @@ class SqlTable(ABC):
         if lowest is None:
             return
         stored = self._read_between(rows.sparkSession, id_column, lowest, highest).select(*rows.columns)
-        self.write(rows if stored.isEmpty() else rows.exceptAll(stored))
+        # The difference is fixed first: computed again after a lost executor, it would see the write's own rows.
+        self.write(rows if stored.isEmpty() else materialize(rows.exceptAll(stored), "missing-rows"))
 
     @abstractmethod
     def read(self, spark: SparkSession, split_by: str | None = None) -> DataFrame:
@@ -109,8 +111,10 @@ class CatalogTable(SqlTable):
         return spark.table(self.name)
 
     def _save(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.option("path", self.path) if self.path else rows.write
-        writer.saveAsTable(self.name, format="parquet", mode=mode)
+        location = {"path": self.path} if self.path else {}
+        # Options would be stored with the table and reused, so this write's setting goes through the session.
+        with session_settings(rows.sparkSession, own_temporary_folder()):
+            rows.write.saveAsTable(self.name, format="parquet", mode=mode, **location)
 
 
 def scratch_table(spark: SparkSession, label: str, prefer_jdbc: bool = False) -> SqlTable:

@@ -1,9 +1,10 @@
 """Plain Parquet tables and logs."""
 
+import secrets
 from collections.abc import Callable
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from daylume.operators.evaluation import cached
 from daylume.operators.reshape import conform, empty_table
@@ -13,9 +14,23 @@ from daylume.storage import StoragePath
 WriteMode = Literal["append", "overwrite"]
 
 
+def own_temporary_folder() -> dict[str, str]:
+    """The Hadoop setting that gives one write a temporary folder of its own inside the output.
+
+    By default all writes to a path share one, so an append would also commit the finished tasks of an earlier one
+    that was killed, and with them rows that it is writing again.
+    """
+    return {"mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**30))}
+
+
+def isolated_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that commits nothing but its own tasks."""
+    return rows.write.options(**own_temporary_folder())
+
+
 def write_table(rows: DataFrame, path: str, schema: str, mode: WriteMode = "overwrite") -> DataFrame:
     """Write the columns of a declared ``schema`` and return the table as it then stands."""
-    conform(rows, schema).write.parquet(path, mode=mode)
+    isolated_writer(conform(rows, schema)).parquet(path, mode=mode)
     return rows.sparkSession.read.schema(schema).parquet(path)
 
 
@@ -38,17 +53,15 @@ def rejects_path(output: str) -> str:
     return f"{output.rstrip('/')}.rejects"
 
 
-def write_rejects(screened: Screened, path: str, mode: WriteMode = "overwrite") -> None:
+def write_rejects(screened: Screened, path: str) -> None:
     """Store the rejected rows with their reasons."""
-    screened.rejected.write.parquet(path, mode=mode)
+    screened.rejected.write.parquet(path, mode="overwrite")
 
 
-def write_screened(
-    screened: Screened, write: Callable[[DataFrame], DataFrame], rejects: str, mode: WriteMode = "overwrite"
-) -> DataFrame:
+def write_screened(screened: Screened, write: Callable[[DataFrame], DataFrame], rejects: str) -> DataFrame:
     """Store the rejected rows at ``rejects`` and hand the accepted ones to ``write``, parsing the input once."""
     with cached(screened.rows):
-        write_rejects(screened, rejects, mode)
+        write_rejects(screened, rejects)
         return write(screened.accepted)
 
 

@@ -68,23 +68,25 @@ def read_folders(spark: SparkSession, folders: Sequence[str], list_unreadable: b
     files = name_binary_files(scan)
     if not list_unreadable:
         return files
-    uri_as_path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     listed = spark.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri string")
-    unreadable = listed.select(_without_file_system(uri_as_path).alias("file_path")).join(
+    unreadable = listed.select(_path_of(F.col("uri")).alias("file_path")).join(
         files.where(F.octet_length("content") >= 0), "file_path", "left_anti"
     )
     return files.unionByName(unreadable, allowMissingColumns=True)
 
 
 def name_binary_files(scan: DataFrame) -> DataFrame:
-    """Give the rows of Spark's ``binaryFile`` source the archive's column names."""
-    return scan.select(
-        _without_file_system(F.col("path")).alias("file_path"), F.col("modificationTime").alias("landed_at"), "content"
-    )
+    """Give the rows of Spark's ``binaryFile`` source the archive's column names.
+
+    The path comes from the file's metadata, so a filter on it skips files before they are opened.
+    """
+    path = _path_of(F.col("_metadata.file_path"))
+    return scan.select(path.alias("file_path"), F.col("modificationTime").alias("landed_at"), "content")
 
 
-def _without_file_system(path: Column) -> Column:
-    return F.regexp_replace(path, r"\A[a-zA-Z][\w+.-]*:(?://[^/]*)?", "")
+def _path_of(uri: Column) -> Column:
+    without_file_system = F.regexp_replace(uri, r"\A[a-zA-Z][\w+.-]*:(?://[^/]*)?", "")
+    return F.url_decode(F.replace(without_file_system, F.lit("+"), F.lit("%2B")))
 
 
 def _paths(source: Source) -> list[str]:

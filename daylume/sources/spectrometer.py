@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from daylume.functions.arrays import filled_entries, last_wins
 from daylume.functions.clock import format_second, parse_twelve_hour_time
 from daylume.functions.numbers import DECIMAL_CHARACTERS
-from daylume.functions.spectra import SPECTRUM_TYPE, spectrum_from_lines
+from daylume.functions.spectra import SPECTRUM_TYPE, points_from_lines, spectrum_from_lines
 from daylume.functions.text import BLANKS, LINE_END, trim
 from daylume.operators.evaluation import compute_once
 from daylume.operators.reshape import conform
@@ -104,12 +104,16 @@ def attributes(section: str, added: Mapping[str, Column] | None = None, only: Se
 
 def spectrum() -> Column:
     """The lines of exactly two tab-separated numbers in the data section, as points in file order."""
-    return spectrum_from_lines(F.regexp_extract_all("data_text", F.lit(_POINT_LINE)))
+    return spectrum_from_lines(_point_lines())
 
 
 def has_points() -> Column:
     """Whether the spectrum has a point. One line in the instrument's usual notation settles it without parsing."""
-    return F.rlike("data_text", F.lit(_ORDINARY_POINT_LINE)) | (F.array_size(spectrum()) > 0)
+    return F.rlike("data_text", F.lit(_ORDINARY_POINT_LINE)) | (F.array_size(points_from_lines(_point_lines())) > 0)
+
+
+def _point_lines() -> Column:
+    return F.regexp_extract_all("data_text", F.lit(_POINT_LINE))
 
 
 def _section_text(title: str) -> Column:

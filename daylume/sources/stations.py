@@ -13,7 +13,7 @@ from daylume.functions.numbers import to_integer, to_number
 from daylume.functions.payloads import parse_json
 from daylume.functions.text import BYTE_ORDER_MARK
 from daylume.operators.evaluation import compute_once
-from daylume.operators.reshape import conform
+from daylume.operators.reshape import conform, empty_table
 from daylume.sources.tables import SCHEMAS, read_as
 
 _POINT = "struct<x string, y string>"
@@ -57,12 +57,17 @@ ALL_STATIONS = StationSelector()
 
 
 def read_stations(spark: SparkSession, path: str) -> DataFrame:
-    """The station list, from Parquet or from a ``.csv`` in UTF-8 with a header and perhaps a byte-order mark."""
+    """The station list, from Parquet or from a ``.csv`` in UTF-8 with a header and perhaps a byte-order mark.
+
+    Columns that a list lacks, such as the names, are null.
+    """
     if not path.endswith(".csv"):
         return read_as(spark, path, "stations")
     listed = spark.read.csv(path, header=True, escape='"', encoding="UTF-8")
     listed = listed.toDF(*(name.removeprefix(BYTE_ORDER_MARK) for name in listed.columns))
-    return conform(listed.withColumn("station_code", to_integer(F.col("station_code"), "bigint")), SCHEMAS["stations"])
+    typed = listed.withColumn("station_code", to_integer(F.col("station_code"), "bigint"))
+    schema = SCHEMAS["stations"]
+    return conform(typed.unionByName(empty_table(spark, schema), allowMissingColumns=True), schema)
 
 
 def for_stations(rows: DataFrame, selector: StationSelector, station_list: str | None) -> DataFrame:

@@ -49,7 +49,7 @@ def parse_uv_files(files: DataFrame) -> Screened:
     is_last = F.col("at") == F.array_size("readings") - 1
     digits = F.col("reading.digits")
     rows = (
-        compute_once(labelled, keep=["station_code", "band"], readings=F.when(is_labelled, readings))
+        compute_once(labelled, readings=F.when(is_labelled, readings))
         .select("*", F.posexplode_outer("readings").alias("at", "reading"))
         .withColumn("digits", F.when(is_last, F.overlay(digits, F.lit("23"), 9)).otherwise(digits))
         .select("*", "reading.sum", "reading.max", punctuate_datehour(F.col("digits")).alias("datehour"))
@@ -65,12 +65,11 @@ def merge_bands(readings: DataFrame) -> DataFrame:
     half of it after the sort has spread them, so a day that was sent very often does not fall to one task.
     """
     keys = ["station_code", "datehour"]
-    counted = readings.groupBy(*keys, "sum", "max").agg(
-        *(F.count_if(F.col("band") == band).alias(band.lower()) for band in BANDS)
-    )
     uva, uvb = (
-        counted.where(F.col(band) > 0).withColumnsRenamed({"sum": f"sum_{band}", "max": f"max_{band}"}).drop(other)
-        for band, other in (("uva", "uvb"), ("uvb", "uva"))
+        readings.where(F.col("band") == band.upper())
+        .groupBy(*keys, F.col("sum").alias(f"sum_{band}"), F.col("max").alias(f"max_{band}"))
+        .agg(F.count("*").alias(band))
+        for band in ("uva", "uvb")
     )
     columns = [*keys, "sum_uva", "max_uva", "sum_uvb", "max_uvb"]
     return (

@@ -188,6 +188,7 @@ def test_span_needs_exactly_its_class(spark):
         '<span data-class="sunrise" title=" class=sunrise >">a</span><SPAN CLASS=\'sunrise\'><b>b</b></SPAN>': "b",
         '<!-- <span class="sunrise">a</span> --><span class=sunrise>b</span>': "b",
         '<div class="sunrise">a</div><span class="Sunrise">b</span>': "",
+        "<span " + "never closed " * 20_000 + '<span class="sunrise">b</span>': "b",
     }
     assert_maps(spark, lambda html: markup.span_text(markup.visible_markup(html), "sunrise"), pages)
 

@@ -9,6 +9,7 @@ from daylume.archive import Archive
 from daylume.operators.evaluation import spread
 from daylume.plans.catalog import archive_queries
 from daylume.sources import air_final, replies, sky_files, sun_pages, uv_files, weather_csv
+from daylume.sources.files import read_export_files
 from daylume.sources.spectrometer import measurements, parse_measurements, timed_spectra
 
 
@@ -70,6 +71,14 @@ def test_filters_and_columns_reach_the_scan(spark, archive, plan):
     assert "ReadSchema: struct<station_code:bigint,datetime:string,solar_radiation:string>" in irradiance
 
 
+def test_files_of_other_years_are_never_opened(spark, tmp_path):
+    for year in (2017, 2018, 2019):
+        (tmp_path / "1" / str(year)).mkdir(parents=True)
+        (tmp_path / "1" / str(year) / "1_UVA_a.txt").write_text("made up")
+    chosen = uv_files.in_year_folders(read_export_files(spark, str(tmp_path), "uv"), [2018])
+    assert chosen.rdd.getNumPartitions() == chosen.count() == 1
+
+
 def test_only_scans_with_few_splits_are_spread(spark, plan):
     assert "Exchange" in plan(spread(spark.range(100, numPartitions=1), "id"))
     assert "Exchange" not in plan(spread(spark.range(100, numPartitions=64), "id"))

@@ -21,7 +21,7 @@ from daylume.sinks.period_table import PeriodTable
 from daylume.sinks.sql import CatalogTable, JdbcTable, TableExistsError
 from daylume.sinks.tables import append_once, read_log, write_log
 from daylume.storage import OwnFolder, StoragePath
-from tests.support import assert_same_rows, stopping_at, table
+from tests.support import assert_same_rows, stopping_at, table, write_parquet
 
 SCHEMA = "date string, version int"
 STORED = [("2018-01-01", 1), ("2018-01-02", 1), ("2018-02-01", 1), ("junk", 1)]
@@ -75,6 +75,22 @@ def test_insert_missing_treats_nulls_as_equal(spark, monthly):
     assert_same_rows(monthly.read(), [*STORED, ("2018-01-01", None)])
 
 
+def test_tasks_of_a_killed_write_do_not_surface_later(spark, tmp_path, monthly):
+    row = ("2018-01-09", 1)
+    leftover = tmp_path / "_temporary" / "0" / "task_201801010000_0001_m_000000" / "period=2018-01" / "part-0.parquet"
+    write_parquet(leftover, [row], SCHEMA)
+    monthly.insert_missing(table(spark, [row], SCHEMA), ["date"])
+    assert_same_rows(monthly.read(), [*STORED, row])
+
+
+def test_each_catalog_append_has_its_own_temporary_folder(spark, tmp_path):
+    catalog_table = CatalogTable(f"t{uuid4().hex}", str(tmp_path))
+    in_use = F.udf(lambda: ",".join(path.name for path in (tmp_path / "_temporary").iterdir())).asNondeterministic()
+    for _ in range(3):
+        catalog_table.write(spark.range(1).select(in_use().alias("folder")))
+    assert catalog_table.read(spark).distinct().count() == 3
+
+
 def test_csv_round_trip_loses_no_text_and_no_digits(spark, tmp_path):
     texts = ["".join(letters) for letters in product('a ,"\\#\r\t한', repeat=3)] + [" ", '"', "null", None]
     numbers = cycle([0.1 + 0.2, -1e-300, 2e23, math.inf, None])
@@ -117,6 +133,16 @@ def test_compaction_keeps_every_distinct_row_in_order(spark, tmp_path, stopped_r
     assert spark.read.parquet(replaced).count() == (4 if stopped_rename == 2 else 12)
 
 
+def test_compaction_keeps_a_partitioned_table_usable(spark, tmp_path):
+    def opened(grain):
+        return PeriodTable(spark, str(tmp_path / "log"), SCHEMA, F.col("date"), grain)
+
+    opened("month").append(table(spark, STORED * 2, SCHEMA))
+    compact_log(spark, str(tmp_path / "log"), ["date"], ["period"])
+    opened("day").insert_missing(table(spark, STORED, SCHEMA), ["date"])
+    assert_same_rows(opened("day").read(), STORED)
+
+
 def test_compaction_gives_way_to_a_logger(spark, tmp_path):
     log = str(tmp_path / "log")
     table(spark, STORED * 2, SCHEMA).write.parquet(log)
