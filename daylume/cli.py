@@ -74,6 +74,7 @@ WRITING_JOBS = (
     compaction.compact_log,
     compaction.recover_log,
     loggers.log_air_hours,
+    loggers.log_air_hours_without_retries,
     loggers.log_uvi_slots,
     loggers.log_forecasts,
     live_tables.keep_distinct_air_log,
@@ -111,6 +112,11 @@ def station_selector(text: str) -> StationSelector:
 OPTIONS = {
     "source": {"nargs": "+", "help": "folders of raw files, or a table *.parquet that packs them"},
     "folder": {"help": "the archive's folder"},
+    "landing": {"help": "the folder in which new input appears"},
+    "curves": {"help": "a table of weighting curves to use instead of the published ones"},
+    "station_list": {"help": "the station list, as Parquet or CSV"},
+    "rejects": {"help": "where to write the input that is set aside"},
+    "model": {"help": "the model's folder"},
     "name": {"choices": sorted(archive_queries())},
     "kind": {"choices": ("spectra", "weather", "air", "uv", "sky")},
     "stations": {"type": station_selector, "help": "all, group:LOCATION, or names separated by commas"},
@@ -132,7 +138,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master, unless spark-submit gives one")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for job in (*ANSWERING_JOBS, *WRITING_JOBS):
-        about = inspect.getdoc(job)
+        about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(job.__name__.replace("_", "-"), help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         for parameter in _parameters(job):

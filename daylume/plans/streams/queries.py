@@ -15,6 +15,12 @@ def air_realtime_logger(spark: SparkSession, folder: str) -> DataFrame:
     return loggers.log_air_hours(spark, landing, scratch_path(spark, "air-log"), _catch_up(spark))
 
 
+def stream_air_retry_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly air log without the rows that retried and stale replies repeat."""
+    landing = Archive(spark, folder).path("api_replies")
+    return loggers.log_air_hours_without_retries(spark, landing, scratch_path(spark, "air-log"), _catch_up(spark))
+
+
 def uvi_slot_logger(spark: SparkSession, folder: str) -> DataFrame:
     """The ten-minute UV index log: from each reply, the reading of the slot in which it was fetched."""
     landing = Archive(spark, folder).path("api_replies")

@@ -18,6 +18,8 @@ from daylume.storage import StoragePath
 CELL_KEY = ("station_code", "rowkey", "family", "qualifier")
 OVERSIZED_ABOVE = 2000
 
+_SALTS = 32
+
 
 class MinuteStore:
     """Cells in a table partitioned by the date of their row key. Opening a store creates it if it is absent.
@@ -80,8 +82,12 @@ class MinuteStore:
             .where(F.col("points") > max_points)
         )
         with cached(oversized):
-            if not oversized.isEmpty():
-                self.table.replace(periods, absent_from(stored, oversized, spectrum_key))
+            if oversized.isEmpty():
+                return
+            # The minutes to delete are the largest of all, so their cells are salted over several tasks.
+            salted = stored.withColumn("salt", F.pmod(F.hash("qualifier", "written_at"), _SALTS))
+            doomed = oversized.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+            self.table.replace(periods, absent_from(salted, doomed, [*spectrum_key, "salt"]))
 
 
 def cells_at(cells: DataFrame, key: str, family: str) -> DataFrame:

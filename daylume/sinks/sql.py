@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from daylume.operators.reshape import union_all
 from daylume.session import is_local, session_settings
 from daylume.sinks.tables import own_temporary_folder
+from daylume.storage import StoragePath
 from daylume.workspace import materialize, scratch_path
 
 JDBC_URL_SETTING = "spark.daylume.jdbc.url"
@@ -107,15 +108,24 @@ class CatalogTable(SqlTable):
     path: str | None = None
 
     def read(self, spark: SparkSession, split_by: str | None = None) -> DataFrame:
+        self._adopt_stored_rows(spark)
         spark.catalog.refreshTable(self.name)
         return spark.table(self.name)
 
     def _save(self, rows: DataFrame, mode: str) -> None:
+        self._adopt_stored_rows(rows.sparkSession)
         location = {"path": self.path} if self.path else {}
         # Options would be stored with the table and reused, so this write's setting goes through the session.
         with session_settings(rows.sparkSession, own_temporary_folder()):
             rows.write.saveAsTable(self.name, format="parquet", mode=mode, **location)
 
+    def _adopt_stored_rows(self, spark: SparkSession) -> None:
+        """A catalog without a metastore forgets its tables, and creating one anew would overwrite its files."""
+        if self.path is None or spark.catalog.tableExists(self.name):
+            return
+        if any(name.endswith(".parquet") for name in StoragePath(spark, self.path).names()):
+            spark.catalog.createTable(self.name, self.path, "parquet")
+
 
 def scratch_table(spark: SparkSession, label: str, prefer_jdbc: bool = False) -> SqlTable:
     """A table under a new name: in the database at ``spark.daylume.jdbc.url`` if that is set, else in the catalog.

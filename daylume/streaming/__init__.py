@@ -1,6 +1,7 @@
 """Jobs that follow replies and files as they land.
 
-Input may be weeks late and must still count, so no watermark could bound a state store. What a job has to remember
-lives in tables partitioned by period instead, and a batch reads and rewrites only the periods it touches. Every
-batch step can be repeated, which with the stream's checkpoint makes restarts lose and repeat nothing.
+Input may be weeks late and must still count, so no watermark on its own time could bound a state store. What a job
+has to remember for good lives in tables partitioned by period instead, and a batch reads and rewrites only the
+periods it touches. Every batch step can be repeated, so with the stream's checkpoint a restart loses and repeats
+nothing.
 """

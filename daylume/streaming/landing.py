@@ -3,9 +3,10 @@
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from threading import Event
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from daylume.sources.files import as_spectro_files, is_packed, name_binary_files
 from daylume.sources.tables import SCHEMAS
@@ -20,7 +21,7 @@ class StreamRun:
     """How a streaming job runs.
 
     It resumes from ``checkpoint``. With ``once`` it takes in what has landed and ends. Otherwise it looks for more
-    every ``interval``, by default the job's own, until ``stop`` is set.
+    every ``interval``, by default the job's own, until ``stop`` is set. A running batch is always finished first.
     """
 
     checkpoint: str
@@ -42,30 +43,45 @@ class StreamRun:
         )
         return as_spectro_files(name_binary_files(reader.load(landing, format="binaryFile")))
 
-    def process(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], default_interval: str) -> None:
-        """Hand each batch and its number to ``handle``. A stop request lets the running batch finish first."""
-        writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", self.checkpoint)
-        if self.once:
-            query = writer.trigger(availableNow=True).start()
-        else:
-            query = writer.trigger(processingTime=self.interval or default_interval).start()
+    def process(self, stream: DataFrame, handle: Callable[[DataFrame, str], None], default_interval: str) -> None:
+        """Hand each batch to ``handle``, with a token that recurs only when that batch is run again after a stop."""
+        stream_id = self._stream_id(stream.sparkSession)
+        trigger = {"availableNow": True} if self.once else {"processingTime": self.interval or default_interval}
+        query = (
+            stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"{stream_id}-{number}"))
+            .option("checkpointLocation", self.checkpoint)
+            .trigger(**trigger)
+            .start()
+        )
         try:
-            while not query.awaitTermination(_POLL_SECONDS) and not self.stop.is_set():
-                pass
-            reported = query.lastProgress
-            while query.isActive and query.status["isTriggerActive"] and _same_batch(query.lastProgress, reported):
-                query.awaitTermination(_POLL_SECONDS)
+            _wait_while(query, lambda: not self.stop.is_set())
+            finished = _last_finished_batch(query)
+            _wait_while(query, lambda: query.status["isTriggerActive"] and _last_finished_batch(query) == finished)
         finally:
             query.stop()
 
+    def _stream_id(self, spark: SparkSession) -> str:
+        """An id that lasts as long as the checkpoint. Batch numbers alone would collide with an earlier one's."""
+        marker = StoragePath(spark, self.checkpoint) / "stream-id"
+        if not marker.exists():
+            marker.write_text(uuid4().hex)
+        return marker.read_text()
+
     def _reader(self, spark: SparkSession, schema: str) -> DataStreamReader:
         # By default Spark skips files a week older than the newest, as copies that keep their dates can be.
         reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
         return reader.option("maxFilesPerTrigger", self.max_files_per_batch) if self.max_files_per_batch else reader
 
 
-def _same_batch(progress: dict | None, other: dict | None) -> bool:
-    return (progress and progress["timestamp"]) == (other and other["timestamp"])
+def _wait_while(query: StreamingQuery, condition: Callable[[], bool]) -> None:
+    """Return once the query has ended or the condition no longer holds. Raises if the query failed."""
+    while not query.awaitTermination(_POLL_SECONDS) and condition():
+        pass
+
+
+def _last_finished_batch(query: StreamingQuery) -> str | None:
+    progress = query.lastProgress
+    return progress.timestamp if progress else None
 
 
 def _watchable(spark: SparkSession, path: str) -> str:

@@ -37,7 +37,7 @@ def keep_distinct_air_log(
     schema = f"station_code bigint, {AIR_READING_SCHEMA}"
     distinct_log = PeriodTable(spark, log, schema, F.col("datehour"), grain)
 
-    def handle(batch: DataFrame, _: int) -> None:
+    def handle(batch: DataFrame, _token: str) -> None:
         rows = conform(air_items(spread(batch, "reply_id")).accepted, schema).distinct()
         distinct_log.insert_missing(rows, rows.columns)
 
@@ -50,7 +50,7 @@ def keep_current_uvi(spark: SparkSession, landing: str, table: str, run: StreamR
     schema = "station_code bigint, minute string, uvi double, reply_id bigint, fetched_at timestamp, position int"
     current = PeriodTable(spark, table, schema, F.col("minute"), grain)
 
-    def handle(batch: DataFrame, _: int) -> None:
+    def handle(batch: DataFrame, _token: str) -> None:
         readings = published_uv_index(spread(batch, "reply_id")).select("*", clock.minute_column())
         current.upsert(readings, ["station_code", "minute"], ITEM_ORDER)
 
@@ -71,7 +71,7 @@ def keep_spectral_half_hours(
     half_hours = PeriodTable(spark, table, f"{key_columns}, files bigint, {mean_columns}, max_uvi double", slot, grain)
     figures = half_hours.companion("files", f"{key_columns}, file_path string, {figure_columns}", slot)
 
-    def handle(batch: DataFrame, _: int) -> None:
+    def handle(batch: DataFrame, _token: str) -> None:
         timed = timed_spectra(spread(batch, "file_path"))
         summary = summarize(timed, ["file_path", "station_code", "second_no"], HALF_HOUR_QUANTITIES)
         start = clock.format_minute(clock.round_down(clock.coarsen(F.col("second_no"), 60), 30))
@@ -99,7 +99,7 @@ def keep_air_level_changes(
     schema = f"{reading_columns}, hour_no bigint, fetched_at timestamp, reply_id bigint"
     history = Successions(changes, schema, datehour, ["station_code"], "hour_no", level_changes)
 
-    def handle(batch: DataFrame, _: int) -> None:
+    def handle(batch: DataFrame, _token: str) -> None:
         logged = AIR_LOGGER.parse(spread(batch, "reply_id")).accepted
         valid = logged.withColumn("pm10", to_number(F.col("pm10"))).where(F.col("pm10") >= 0)
         keys, order = ["station_code", "hour_no"], ["fetched_at", "reply_id"]
@@ -128,7 +128,7 @@ def keep_feed_outages(spark: SparkSession, landing: str, table: str, run: Stream
     poll_date = _local_date(F.timestamp_seconds("second"))
     history = Successions(outages, f"{key_columns}, second bigint", poll_date, keys, "second", silences)
 
-    def handle(polls: DataFrame, _: int) -> None:
+    def handle(polls: DataFrame, _token: str) -> None:
         history.refresh(history.readings.insert_missing(polls.distinct(), polls.columns))
 
     watched = run.replies(spark, landing).where(F.col("feed").isin(*POLLING_SECONDS))
@@ -152,7 +152,7 @@ def keep_uvi_with_forecast(
     forecasts = matched.companion("forecasts", hour_columns, F.col("hour"))
     hour_key, newest = ["station_code", "hour"], ["fetched_at", "forecast_reply_id"]
 
-    def handle(batch: DataFrame, _: int) -> None:
+    def handle(batch: DataFrame, _token: str) -> None:
         hour = F.col("hour_no")
         slots = UVI_LOGGER.parse(spread(UVI_LOGGER.select(batch), "reply_id")).accepted
         covered = (

@@ -3,7 +3,6 @@
 import time
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from daylume.sinks.tables import append_once, read_log, rejects_path
 from daylume.sources import replies
 from daylume.sources.screening import Screened
 from daylume.sources.stations import ALL_STATIONS, StationSelector, for_stations
-from daylume.storage import StoragePath
 from daylume.streaming.landing import StreamRun
 
 
@@ -47,14 +45,8 @@ class Logger:
 
     def follow(self, stream: DataFrame, log: str, run: StreamRun, sql_table: SqlTable | None = None) -> DataFrame:
         """Log a stream of replies, and return the log as it stands when the run ends."""
-        spark = stream.sparkSession
-        writer_id = _writer_id(StoragePath(spark, run.checkpoint))
-        run.process(
-            self.select(stream),
-            lambda batch, number: self.append(batch, log, f"{writer_id}-{number}", sql_table),
-            self.interval,
-        )
-        return read_log(spark, log, self.schema)
+        run.process(self.select(stream), lambda batch, token: self.append(batch, log, token, sql_table), self.interval)
+        return read_log(stream.sparkSession, log, self.schema)
 
 
 def _current_slots(uvi_replies: DataFrame) -> Screened:
@@ -81,6 +73,33 @@ def log_air_hours(
     return AIR_LOGGER.follow(for_stations(run.replies(spark, landing), stations, station_list), log, run, sql_table)
 
 
+def log_air_hours_without_retries(
+    spark: SparkSession, landing: str, log: str, run: StreamRun, memory: str = "1 day"
+) -> DataFrame:
+    """Log the latest hour of each hourly air reply, leaving out a row that was already logged within ``memory``.
+
+    Recent rows are remembered in the stream's state, so the log is never read. The watermark runs on the time of
+    taking in, which bounds that state without ever dropping a reply for being late.
+    """
+    schema = f"station_code bigint, {replies.AIR_READING_SCHEMA}"
+    readings = conform(AIR_LOGGER.parse(AIR_LOGGER.select(run.replies(spark, landing))).accepted, schema)
+    first_sightings = (
+        readings.withColumn("taken_in_at", F.current_timestamp())
+        .withWatermark("taken_in_at", memory)
+        .dropDuplicatesWithinWatermark(readings.columns)
+        .drop("taken_in_at")
+    )
+
+    def handle(batch: DataFrame, token: str) -> None:
+        # The state is saved only as rows are consumed, so even a batch that was logged before is computed in full.
+        with cached(batch):
+            batch.count()
+            append_once(batch, log, token)
+
+    run.process(first_sightings, handle, AIR_LOGGER.interval)
+    return read_log(spark, log, schema)
+
+
 def log_uvi_slots(
     spark: SparkSession,
     landing: str,
@@ -120,11 +139,3 @@ def seconds_to_next_request(unix_time: float) -> float:
     first_request = clock.FIRST_ISSUE_HOUR * 3600 + clock.REQUEST_DELAY_MINUTES * 60
     cycle = clock.ISSUE_INTERVAL_HOURS * 3600
     return cycle - (unix_time + clock.UTC_OFFSET_SECONDS - first_request) % cycle
-
-
-def _writer_id(checkpoint: StoragePath) -> str:
-    """An id that lasts as long as the checkpoint. Batch numbers alone would collide with an earlier checkpoint's."""
-    marker = checkpoint / "writer-id"
-    if not marker.exists():
-        marker.write_text(uuid4().hex)
-    return marker.read_text()

@@ -91,6 +91,14 @@ def test_each_catalog_append_has_its_own_temporary_folder(spark, tmp_path):
     assert catalog_table.read(spark).distinct().count() == 3
 
 
+def test_a_catalog_table_outlives_its_catalog_entry(spark, tmp_path):
+    catalog_table = CatalogTable(f"t{uuid4().hex}", str(tmp_path))
+    for _ in range(2):
+        catalog_table.write(table(spark, STORED, SCHEMA))
+        spark.sql(f"DROP TABLE {catalog_table.name}")
+    assert_same_rows(catalog_table.read(spark), STORED * 2)
+
+
 def test_csv_round_trip_loses_no_text_and_no_digits(spark, tmp_path):
     texts = ["".join(letters) for letters in product('a ,"\\#\r\t한', repeat=3)] + [" ", '"', "null", None]
     numbers = cycle([0.1 + 0.2, -1e-300, 2e23, math.inf, None])

@@ -24,6 +24,7 @@ def match_uvi_with_forecast(spark, landing, table, run):
 # Each job, and a step in the middle of a batch at which it is stopped.
 JOBS = {
     "air_realtime_logger": (loggers.log_air_hours, (StoragePath, "rename", 2)),
+    "stream_air_retry_filter": (loggers.log_air_hours_without_retries, (StoragePath, "rename", 1)),
     "uvi_slot_logger": (loggers.log_uvi_slots, (StoragePath, "rename", 2)),
     "forecast_logger": (loggers.log_forecasts, (StoragePath, "rename", 2)),
     "stream_air_dedup": (live_tables.keep_distinct_air_log, (PeriodTable, "append", 2)),
