@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from daylume.analysis.records import flat_number
 from daylume.analysis.spectra import SUMMARY_BANDS
 from daylume.functions import clock
+from daylume.functions.integrals import band_integrals
 from daylume.functions.numbers import ratio
-from daylume.functions.spectra import band_integrals
 from daylume.functions.text import folder_of
 from daylume.operators.median import exact_median
 from daylume.operators.reshape import union_all

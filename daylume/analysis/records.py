@@ -13,8 +13,8 @@ from daylume.analysis.spectra import UV_QUANTITIES, VISIBLE_QUANTITIES, bands_be
 from daylume.functions import rowwise
 from daylume.functions.arrays import filled_entries, let
 from daylume.functions.clock import format_rowkey
+from daylume.functions.integrals import band_integrals
 from daylume.functions.numbers import plain_decimal, to_number, to_text
-from daylume.functions.spectra import band_integrals
 from daylume.functions.text import file_name, first_word
 from daylume.functions.weights import PUBLISHED_CURVES, ActionCurves
 from daylume.operators.reshape import stack
@@ -95,7 +95,7 @@ def look_up_attributes(files: DataFrame, names: Sequence[str], curves: ActionCur
 
     hits = F.transform(F.lit(list(names)).cast("array<string>"), first_hit)
     return (
-        with_families(measurements(files), curves)
+        with_families(measurements(files), curves, only=names)
         .select("file_path", F.inline(hits))
         .select("file_path", "attribute", F.get("hit", 0).alias("found_in"), *number_or_text(F.get("hit", 1)))
     )

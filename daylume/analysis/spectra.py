@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daylume.functions.clock import coarsen
+from daylume.functions.integrals import RULES, Band
 from daylume.functions.numbers import ratio, to_number
-from daylume.functions.spectra import RULES, Band, resample
+from daylume.functions.spectra import resample
 from daylume.functions.text import folder_of
 from daylume.functions.weights import PUBLISHED_CURVES, WEIGHTINGS, ActionCurves
 from daylume.operators.evaluation import compute_once

@@ -11,7 +11,7 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daylume.functions.spectra import RULES
+from daylume.functions.integrals import RULES
 from daylume.functions.weights import WEIGHTINGS
 from daylume.jobs import air, feeds, learning, light, spectra, stations, sun, tables, weather
 from daylume.plans.catalog import archive_queries

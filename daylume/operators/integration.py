@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daylume.functions.spectra import Band, step_count
+from daylume.functions.integrals import Band, step_count
 from daylume.functions.weights import PUBLISHED_CURVES, ActionCurves
 
 

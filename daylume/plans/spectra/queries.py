@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daylume.analysis import monitoring, spectra
 from daylume.archive import Archive
-from daylume.functions.spectra import RULES
+from daylume.functions.integrals import RULES
 from daylume.functions.weights import WEIGHTINGS
 from daylume.jobs import spectra as jobs
 from daylume.operators.reshape import conform

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 
 from daylume.analysis import air, weather
+from daylume.analysis.dust_events import dust_events
 from daylume.archive import Archive
 from daylume.plans.air import queries as air_queries
 from daylume.plans.learning.queries import clear_sky_uvi_curve
@@ -70,6 +71,20 @@ def test_dust_events_equal_components_of_all_pairs(spark, any_archive):
     assert_same_rows(air_queries.pollution_event_clusters(spark, any_archive), expected)
 
 
+def test_an_event_travels_by_chains_of_days_and_stations(spark):
+    # Stations 1 to 3 stand in a row 16.7 km apart, 4 is 20.1 km beyond, and 5 has no coordinates.
+    places = [(1, 36.0, 127.0), (2, 36.15, 127.0), (3, 36.3, 127.0), (4, 36.481, 127.0)]
+    event = [(3, 2046), (3, 2047), (3, 2048), (2, 2048), (2, 2049), (1, 2049), (2, 2050), (3, 2050)]
+    apart = [(1, 2046), (4, 2047), (5, 2048), (2, 2052)]
+    daily = [(*day, 80.5) for day in event + apart] + [(2, 2046, 80.0), (2, 2051, None)]
+    found = dust_events(
+        table(spark, daily, "station_code bigint, day_no bigint, pm10_mean double"),
+        table(spark, places, "station_code bigint, lat double, lon double"),
+    )
+    expected = [(station, 3, 8, 3) for station, _ in event] + [(station, station, 1, 1) for station, _ in apart]
+    assert_same_rows(found.select("station_code", "event_station", "station_days", "stations"), expected)
+
+
 def test_percentiles_are_within_half_a_point_in_rank(spark, any_archive):
     groups = defaultdict(list)
     for row in defined(any_archive, "air_hourly_series"):

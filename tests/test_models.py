@@ -1,5 +1,6 @@
 """Models against plain linear algebra and held-out rows."""
 
+import datetime
 import json
 import math
 import random
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from daylume.archive import Archive
 from daylume.functions import clock
 from daylume.jobs import learning
-from daylume.models import anomalies, clear_days, daylight_shapes, pm25
+from daylume.models import anomalies, clear_days, daylight_shapes, pm25, uv_index
 from daylume.models.linear import least_squares
 from daylume.plans.learning import queries
 from daylume.sources.air_final import AIR_MEASURES
@@ -134,6 +135,61 @@ def test_pm25_model_beats_a_fixed_share_without_seeing_test_hours(spark, tmp_pat
     assert_same_rows(retrained, [(r["station_code"], r["datehour"], r["predicted_pm25"]) for r in rows], tolerance=1e-6)
 
 
+def test_uvi_model_recovers_a_power_law_despite_odd_and_held_out_rows(spark, tmp_path):
+    chance = random.Random(6)
+    drawn = [(chance.uniform(1e3, 1e5), chance.uniform(4e3, 8e3), chance.uniform(0, 79)) for _ in range(40)]
+    law = [1e-6 * illum * cct**0.5 * math.cos(math.radians(zenith)) ** 1.4 for illum, cct, zenith in drawn]
+    # Minute 0 is on the first of a month, so every fourth station is held out. Their UV index is tripled.
+    rows = [(code, 0, uvi * (3 if code % 4 == 3 else 1), *drawn[code]) for code, uvi in enumerate(law)]
+    unusable = [(90, 0, 0, 1, 1, 1), (91, 0, 1, None, 1, 1), (92, 0, 1, 1, -1, 1), (93, 0, 1, 1, 1, 80)]
+    schema = "station_code bigint, minute_no bigint, uvi double, illum double, cct double, solar_zenith double"
+    predicted = uv_index.train_visible_model(table(spark, rows + unusable, schema), str(tmp_path))
+    assert_same_rows(predicted.select("station_code", "predicted_uvi"), enumerate(law))
+    too_few = uv_index.train_visible_model(table(spark, rows[:4], schema), str(tmp_path))
+    assert [row.predicted_uvi for row in too_few.collect()] == [None] * 4
+
+
+def test_two_distinct_spectra_vary_along_their_difference(spark):
+    rows = [("a", [1.0] * 81), ("b", [1.0] * 80 + [-1.0])]
+    components = daylight_shapes.principal_components(table(spark, rows, VECTORS))
+    assert_same_rows(components.where("component = 1 AND wl = 780"), [(1, 780, 0.0, 2.0, 1.0, 1.0)])
+    axes = np.array([row.loading for row in sorted(components.collect())]).reshape(3, 81)
+    assert axes @ axes.T == pytest.approx(np.eye(3))
+
+
+@pytest.mark.parametrize("listed", [range(0, 28, 3), []])
+def test_clear_day_scores_on_built_days_with_missing_measures(spark, tmp_path, listed):
+    def minutes(day, count=120):
+        sunny = 1 if day % 3 == 0 else 0.3
+        for past in range(count):
+            sunshine, humidity = None if day == 1 else 60 * past * sunny, None if day % 2 else 50
+            yield 1, day * 1440 + 600 + past, 0.03 * past * sunny, sunshine, humidity
+
+    rows = [*(row for day in range(28) for row in minutes(day)), *minutes(28, count=119)]
+    schema = "station_code bigint, minute_no bigint, " + ", ".join(f"{name} double" for name in clear_days.MEASURES)
+    labels = table(spark, [(datetime.date(1970, 1, 1 + day),) for day in listed], "clear_days")
+    scored = clear_days.train_clear_day_model(table(spark, rows, schema), labels, str(tmp_path)).collect()
+    assert len(scored) == 28 and all(0 <= row.score <= 1 for row in scored)
+    assert all((row.score > 0.5) == (row.clean_day == 1) for row in scored)
+
+
+def test_pm25_model_on_built_hours_with_missing_gases(spark, tmp_path):
+    chance = random.Random(8)
+    drawn = [(chance.uniform(10, 200), chance.choice([None, 0.2, 0.5, 1.1])) for _ in range(400)]
+    rows = [(1, hour, None, co, 0.03, None, pm10, pm10 * 0.6 * (co or 0.6)) for hour, (pm10, co) in enumerate(drawn)]
+    odd = [(2, 0, None, None, None, None, None, 5), (3, 0, 9, 0, None, 9, 0, None)]
+    schema = "station_code bigint, hour_no bigint, " + ", ".join(f"{name} double" for name in AIR_MEASURES)
+
+    def trained(hours):
+        return pm25.train_pm25_model(table(spark, hours, schema), str(tmp_path)).collect()
+
+    predicted = trained(rows + odd)
+    assert len(predicted) == 401 and all(0 <= row.predicted_pm25 < math.inf for row in predicted)
+    assert quality(tmp_path)["rmse"] < 0.1 < quality(tmp_path)["fixed_share_rmse"]
+    assert [row.predicted_pm25 for row in trained(rows[:1])] == [pytest.approx(rows[0][-1])]
+    assert [(row.role, row.predicted_pm25) for row in trained(odd)] == [("fill", None)]
+
+
 def test_planted_faults_are_flagged_and_named(spark, tmp_path):
     chance = random.Random(1)
     faults = {

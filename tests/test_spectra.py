@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from daylume.analysis.flat_names import FLAT_NAMES, FLAT_TEXT_KEYS
 from daylume.analysis.records import look_up_attributes
-from daylume.functions.spectra import RULES, SPECTRUM_TYPE, Band, band_integrals, resample, weighted_spectrum
+from daylume.functions.integrals import RULES, Band, band_integrals
+from daylume.functions.spectra import SPECTRUM_TYPE, resample, weighted_spectrum
 from daylume.functions.weights import PUBLISHED_CURVES, WEIGHTINGS, ActionCurve, erythemal
 from daylume.operators.integration import integrate_bands
 from daylume.plans.records import queries
