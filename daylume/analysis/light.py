@@ -56,14 +56,18 @@ def exposure_limits(minutes: DataFrame, limit: float = STANDARD_DOSE) -> DataFra
     takes one sort rather than a comparison of all its pairs of minutes.
     """
     day = Window.partitionBy("station_code", "day_no")
+    so_far = day.orderBy("minute_no")
     dose = joules_per_minute(F.greatest("euv", F.lit(0.0)))
+    # More than the limit in one minute ends no stay sooner, and a wild reading would drown the doses after it.
+    step = F.least(dose, F.lit(limit))
     running = minutes.withColumn("day_no", _day_no()).withColumns(
         {
-            "dose_so_far": F.sum(dose).over(day.orderBy("minute_no")),
-            "dose_before": F.sum(dose).over(day.orderBy("minute_no").rowsBetween(Window.unboundedPreceding, -1)),
+            "dose_so_far": F.sum(dose).over(so_far),
+            "after": F.sum(step).over(so_far),
+            "before": F.zeroifnull(F.sum(step).over(so_far.rowsBetween(Window.unboundedPreceding, -1))),
         }
     )
-    levels = {False: {"level": F.col("dose_so_far")}, True: {"level": F.coalesce("dose_before", F.lit(0.0)) + limit}}
+    levels = {False: {"level": F.col("after")}, True: {"level": F.col("before") + limit}}
     reached = F.min(F.when(~F.col("is_stay"), F.col("minute_no"))).over(day.orderBy(F.desc("level")))
     return (
         running.select("*", stack("is_stay", levels))

@@ -1,6 +1,6 @@
 """Classes that readings are grouped by: seasons, particulate levels and wind sectors."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,15 +33,19 @@ def season_of_day(day_no: Column) -> Column:
     return F.get(F.lit([3, 3, 0, 0, 0, 1, 1, 1, 2, 2, 2, 3]), F.month(calendar_date(day_no)) - 1)
 
 
+def on_listed_day(date: Column, days: Collection[str]) -> Column:
+    """1 if the date is among a short list of ``yyyy-MM-dd``, such as the cloudless days, else 0, also for null."""
+    return F.when(date.isin(*days), 1).otherwise(0)
+
+
 def particulate_grade(value: Column, limits: Sequence[float], very_bad: int = 0) -> Column:
     """1, 2 or 3 up to and including each limit, and ``very_bad`` above; null for null and NaN.
 
     The default of 0 for the worst readings is the coding of the tables that already exist.
     """
     good, moderate, bad = limits
-    return F.when(value <= good, 1).when(value <= moderate, 2).when(value <= bad, 3).when(
-        (value > bad) & ~F.isnan(value), very_bad
-    )
+    is_above = (value > bad) & ~F.isnan(value)
+    return F.when(value <= good, 1).when(value <= moderate, 2).when(value <= bad, 3).when(is_above, very_bad)
 
 
 def particulate_level(value: Column, limits: Sequence[float]) -> Column:

@@ -19,7 +19,6 @@ from daylume.sources.files import Source, read_spectro_files
 from daylume.sources.portable import PORTABLE_SCHEMA, parse_portable
 from daylume.sources.spectrometer import MEASUREMENT_SCHEMA, measurements, parse_measurements
 from daylume.sources.tables import read_action_curves, read_as
-from daylume.workspace import materialize
 
 REPORT_QUANTITIES = ("illum", "cct", "swr", "uva", "uvb", "euva", "euvb", "uvi", "auv")
 
@@ -79,12 +78,10 @@ def export_spectral_reports(spark: SparkSession, source: Source, output: str, cu
 
 def export_weighted_matrices(
     spark: SparkSession, source: Source, output: str, weighting: str = "ery", curves: str | None = None
-) -> DataFrame:
+) -> None:
     """Export a wavelength by time matrix of weighted irradiance for each input folder, replacing earlier ones."""
     files = read_spectro_files(spark, source)
-    matrices = materialize(spectra.weighted_matrices(files, weighting, read_action_curves(spark, curves)), "matrices")
-    write_matrices(matrices, output)
-    return matrices.drop("is_first")
+    write_matrices(spectra.weighted_matrices(files, weighting, read_action_curves(spark, curves)), output)
 
 
 def append_measurement_documents(
@@ -93,12 +90,10 @@ def append_measurement_documents(
     collections: str,
     categories: Sequence[str] = tuple(records.DOCUMENT_FAMILIES),
     curves: str | None = None,
-) -> DataFrame:
-    """Append each measurement as JSON to the collection of each category, and return the new documents."""
+) -> None:
+    """Append each measurement as JSON to the collection of each category."""
     files = read_spectro_files(spark, source)
-    added = materialize(records.documents(files, categories, read_action_curves(spark, curves)), "documents")
-    documents.append_documents(added, collections)
-    return added
+    documents.append_documents(records.documents(files, categories, read_action_curves(spark, curves)), collections)
 
 
 def find_measurement_documents(

@@ -13,7 +13,7 @@ from daylume.operators.latest import latest_per_key
 from daylume.sinks.documents import FieldPath, Scalar, append_documents
 from daylume.sinks.minute_store import CELL_KEY, cells_at
 from daylume.sources.spectrometer import measurements
-from daylume.workspace import scratch_path
+from daylume.workspace import materialize, scratch_path
 
 COMMON_ATTRIBUTES = ("CCT", "Photometric", "IntegrationTime", "Serial", "Comment", "UVA", "uva", "swr", "550", "Ozone")
 MANUAL_TRIPLE_AVERAGES = {"data.general_information.Mode": "manual", "data.measurement_conditions.Averages": 3}
@@ -46,18 +46,19 @@ def colour_rendering_row_stats(
 
 def measurement_documents_append(spark: SparkSession, folder: str) -> DataFrame:
     """Every measurement as a JSON document of each shape, after appending them to their collections."""
-    path = Archive(spark, folder).path
-    collections = scratch_path(spark, "collections")
-    return jobs.append_measurement_documents(spark, path("spectro_files"), collections, curves=path("action_curves"))
+    archive = Archive(spark, folder)
+    documents = materialize(records.documents(archive.spectro_files(), curves=archive.curves()), "documents")
+    append_documents(documents, scratch_path(spark, "collections"))
+    return documents
 
 
 def measurement_documents_find(
     spark: SparkSession, folder: str, wanted: Mapping[FieldPath, Scalar] = MANUAL_TRIPLE_AVERAGES
 ) -> DataFrame:
     """The measurements whose stored ``basic`` document has the wanted values in its nested fields."""
-    archive = Archive(spark, folder)
+    path = Archive(spark, folder).path
     collections = scratch_path(spark, "collections")
-    append_documents(records.documents(archive.spectro_files(), ["basic"], archive.curves()), collections)
+    jobs.append_measurement_documents(spark, path("spectro_files"), collections, ["basic"], path("action_curves"))
     return jobs.find_measurement_documents(spark, collections, wanted).drop("document")
 
 

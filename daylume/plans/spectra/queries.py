@@ -10,8 +10,9 @@ from daylume.functions.integrals import RULES
 from daylume.functions.weights import WEIGHTINGS
 from daylume.jobs import spectra as jobs
 from daylume.operators.reshape import conform
+from daylume.sinks.csv_files import write_matrices
 from daylume.sources.portable import PORTABLE_SCHEMA, parse_portable
-from daylume.workspace import scratch_path
+from daylume.workspace import materialize, scratch_path
 
 
 def spectro_file_parse(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,8 +36,9 @@ def spectral_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def weighted_spectrum_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of each day folder's exported wavelength by time matrix of erythemally weighted irradiance."""
-    files = Archive(spark, folder).path("spectro_files")
-    return jobs.export_weighted_matrices(spark, files, scratch_path(spark, "matrix-export"))
+    matrices = materialize(spectra.weighted_matrices(Archive(spark, folder).spectro_files()), "matrices")
+    write_matrices(matrices, scratch_path(spark, "matrix-export"))
+    return matrices.drop("is_first")
 
 
 def portable_spectrum_parse(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,6 +42,8 @@ def spectro_files() -> list[tuple]:
         ("s/1/d/messy", 1, LATER, messy),
         ("s/1/d/z-earlier", 1, NOON, measurement_text("2018-11-20 12:00:00", daylight(0.01), **results)),
         ("s/1/d/m1-copy", 1, NOON, series[0][3]),
+        ("s/3/wild", 3, NOON, measurement_text("2018-07-01 05:00:00", daylight(1e20))),
+        ("s/3/after-wild", 3, NOON, measurement_text("2018-07-01 05:01:00", daylight(0.01))),
         ("s/1/d/midnight", 1, NOON, measurement_text("2018-11-20 00:00:00", [(500, 1)])),
         ("s/1/d/late", 1, NOON, measurement_text("2018-11-20 23:59:59", [(380, 1), (780, 2)])),
         ("s/1/d/empty", 1, LATER, measurement_text("2018-11-20 12:02:30", [])),

@@ -1,4 +1,4 @@
-"""Column functions on boundary, malformed and null values."""
+"""Column functions on boundary, malformed and null values, all made up for the tests."""
 
 import csv
 import datetime
@@ -143,6 +143,7 @@ def test_instants_become_local_times_and_issue_hours(spark):
 def test_seasons_and_grades(spark):
     seasons = evaluate(spark, grades.season, [*range(14), None], "int")
     assert seasons == [3, 3, 3, 0, 0, 0, 1, 1, 1, 2, 2, 2, 3, -1, None]
+    assert_maps(spark, partial(grades.on_listed_day, days=["2018-04-19"]), {"2018-04-19": 1, "2018-04-20": 0, None: 0})
     values = [-999.0, 30.0, 30.1, 80.0, 150.0, 150.1, math.nan, None]
     for scale, expected in (
         (grades.particulate_grade, [1, 1, 2, 2, 3, 0, None, None]),
@@ -205,6 +206,7 @@ def test_table_body_must_lie_inside_its_element(spark):
             [],
         ],
         f'<div id="t"><p>nothing</p></div><div>{other}</div>': None,
+        '<div id="t"><table><tbody><tr><td>12 30 4': None,
         f'<div id="t2">{other}</div>': None,
         f"<table id='t'><thead><tr><th>h</th></tr></thead><tbody>{long_body}</tbody></table>": [["1"]] * 20_000,
     }

@@ -3,12 +3,14 @@
 import csv
 import json
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from daylume import cli
 from daylume.jobs import air, feeds, spectra, stations, sun, tables, weather
+from daylume.plans.air.queries import air_sql_table_publish
 from daylume.plans.weather.queries import weather_csv_load
 from daylume.sinks.period_table import PeriodTable
 from daylume.sinks.sql import scratch_table
@@ -198,6 +200,13 @@ def test_overlapping_sun_loads_repeat_nothing(spark, tmp_path, odd_archive):
     assert sun.load_minutely_sun_positions(spark, pages, minutely, rejects, last="2018-11-20 12:01").count() == 2
 
 
+def test_a_cluster_without_a_database_publishes_to_the_catalog(spark, odd_archive):
+    with mock.patch("daylume.sinks.sql.is_local", return_value=False):
+        published = air_sql_table_publish(spark, odd_archive)
+    assert published.inputFiles()
+    assert_same_rows(published, defined(odd_archive, "air_sql_table_publish"))
+
+
 def test_station_list_may_be_csv_with_a_byte_order_mark(spark, tmp_path, odd_archive):
     write_files(tmp_path, {"stations.csv": '\ufefflocation,station_code,address\n"가, 나",013,사\n라,2,가 나\n'})
     arguments = str(tmp_path / "stations.csv"), f"{odd_archive}/geocode_replies.parquet", str(tmp_path / "out")
