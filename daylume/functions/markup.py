@@ -30,7 +30,8 @@ def table_body(html: Column, element_id: str) -> Column:
     """The markup in the first table body inside the element with that id; null if it has none, or is cut."""
     name = re.escape(element_id)
     opening = _opening_tag(r"[a-z][a-z\d]*+", "id", f"\"{name}\"|'{name}'|{name}")
-    pattern = rf"(?s){opening}(.*?)<(?i:tbody){_TAG_END}({_text_before('/(?:tbody|table)')})<"
+    closing = "/(?:tbody|table)"
+    pattern = rf"(?s){opening}(.*?)<(?i:tbody){_TAG_END}({_text_before(closing)})<(?i:{closing}){_TAG_END}"
 
     def body_if_inside(found: Column) -> Column:
         own_tags = F.concat(F.lit("(?i)<(/?)"), F.regexp_extract(found, r"\A<(\w+)", 1), F.lit(r"[\s>]"))
