@@ -54,6 +54,7 @@ QUANTITIES = (*REPORTED, *VISIBLE_QUANTITIES, *UV_QUANTITIES)
 SUMMARY_SCHEMA = "file_path string, station_code bigint, datetime string, " + ", ".join(
     f"{name} double" for name in QUANTITIES
 )
+SERIES_QUANTITIES = (*REPORTED, *VISIBLE_QUANTITIES, "tuv", "uva", "uvb", "euv", "uvi", "duv", "auv")
 
 STANDARD_BANDS = {"uvb": (280, 315), "uva": (315, 400), "visible": (380, 780)}
 COMMON_GRID = range(280, 781, 5)

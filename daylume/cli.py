@@ -62,6 +62,7 @@ WRITING_JOBS = (
     sun.export_sun_times,
     sun.convert_sun_times,
     stations.geocode_stations,
+    light.build_light_series,
     light.build_light_environment,
     learning.train_uvi_model,
     learning.train_daylight_types,

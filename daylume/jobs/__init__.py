@@ -1,4 +1,4 @@
 """Batch entry points: each reads from paths and writes its result. Those that write a table also return it.
 
-Input that a job cannot use goes, with the reason, to the side table ``OUTPUT.rejects``.
+Jobs that report unusable input write it, with the reason, to the side table ``OUTPUT.rejects``.
 """

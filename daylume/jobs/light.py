@@ -1,11 +1,22 @@
-"""The job that joins all sources into the research table."""
+"""Jobs that build the tables of natural light from a whole archive."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daylume.analysis import light
+from daylume.analysis import light, spectra
 from daylume.archive import Archive
+from daylume.functions.clock import minute_column
 from daylume.sinks.tables import write_table
 
+LIGHT_SERIES_SCHEMA = "station_code bigint, minute string, file_path string, " + ", ".join(
+    f"{name} double" for name in spectra.SERIES_QUANTITIES
+)
+
+
+def build_light_series(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Write one light measurement per station and minute, so that analyses need not parse the files again."""
+    minutes = Archive(spark, folder).light_minutes(spectra.SERIES_QUANTITIES)
+    return write_table(minutes.select("*", minute_column()), output, LIGHT_SERIES_SCHEMA)
+
 
 def build_light_environment(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Write each light measurement with the sun position, weather, particulates, sky and calendar of its moment."""

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -15,7 +16,7 @@ def save_json(spark: SparkSession, folder: str, name: str, content: object) -> N
     (StoragePath(spark, folder) / f"{name}.json").write_text(json.dumps(content, indent=2))
 
 
-def load_json(spark: SparkSession, folder: str, name: str):
+def load_json(spark: SparkSession, folder: str, name: str) -> Any:
     """Read ``name.json`` from a model's folder."""
     return json.loads((StoragePath(spark, folder) / f"{name}.json").read_text())
 

@@ -1,8 +1,6 @@
 """The UV index as a function of the sun's height, and of what cheap visible-light sensors can measure."""
 
-from dataclasses import dataclass, field
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from daylume.functions import clock
@@ -11,21 +9,16 @@ from daylume.functions.grades import season_of_day
 from daylume.models.linear import least_squares, linear_score
 from daylume.models.reports import load_json, report_quality, save_json
 from daylume.operators.evaluation import cached
+from daylume.operators.reshape import literal_table
 from daylume.workspace import materialize
 
 # Near the horizon both the cosine law and the instruments fail.
 MAX_ZENITH = 80
 
-_POINTS_PER_TASK = 2_000_000
-
+CURVE_SCHEMA = "season int, points bigint, kept bigint, rounds int, overhead_uvi double, exponent double"
 
-@dataclass
-class _SeasonFit:
-    """The lines, as (intercept, slope), that have removed points so far, and the last fit with what it rests on."""
-
-    removing_lines: list[tuple[float, float]] = field(default_factory=list)
-    line: tuple[float, float] | None = None
-    kept: int = 0
+_SEASONS = range(4)
+_POINTS_PER_TASK = 50_000
 
 
 def clear_sky_curves(sunlit_minutes: DataFrame, margin: float = 0.15) -> DataFrame:
@@ -41,23 +34,13 @@ def clear_sky_curves(sunlit_minutes: DataFrame, margin: float = 0.15) -> DataFra
         usable.select(season.alias("season"), _log_cos_zenith().alias("x"), F.log("uvi").alias("y")), "uvi-points"
     )
     with cached(points.coalesce(1 + points.count() // _POINTS_PER_TASK)) as held:
-        fits = _fit_until_stable(held, margin)
-
-    def by_season(value) -> Column:
-        return F.get(F.array(*(F.lit(value(fit)) for fit in fits)), "season")
-
-    return (
-        points.groupBy("season")
-        .agg(F.count("*").alias("points"))
-        .withColumns(
-            {
-                "kept": by_season(lambda fit: fit.kept).cast("bigint"),
-                "rounds": by_season(lambda fit: len(fit.removing_lines)),
-                "overhead_uvi": F.exp(by_season(lambda fit: fit.line and fit.line[0]).cast("double")),
-                "exponent": by_season(lambda fit: fit.line and fit.line[1]).cast("double"),
-            }
-        )
-    )
+        history = _fit_until_stable(held, margin)
+    curves = [
+        (fits[0].season, fits[0].kept, fits[-1].kept, len(fits) - 1, fits[-1].overhead_uvi, fits[-1].slope)
+        for fits in history
+        if fits
+    ]
+    return literal_table(points.sparkSession, curves, CURVE_SCHEMA)
 
 
 def train_visible_model(sunlit_minutes: DataFrame, model_folder: str) -> DataFrame:
@@ -104,24 +87,31 @@ def _visible_predictors() -> dict[str, Column]:
     return {"ln_illum": F.log("illum"), "ln_cct": F.log("cct"), "ln_cos_zenith": _log_cos_zenith()}
 
 
-def _fit_until_stable(points: DataFrame, margin: float) -> list[_SeasonFit]:
-    fits = [_SeasonFit() for _ in range(4)]
+def _fit_until_stable(points: DataFrame, margin: float) -> list[list[Row]]:
+    """Each season's successive fits, each on fewer points than the one before."""
+    is_determined = F.min("x") < F.max("x")
+    intercept = F.when(is_determined, F.regr_intercept("y", "x"))
     line_fit = [
         F.count("*").alias("kept"),
-        (F.min("x") < F.max("x")).alias("determined"),
-        F.regr_intercept("y", "x").alias("intercept"),
-        F.regr_slope("y", "x").alias("slope"),
+        intercept.alias("intercept"),
+        F.exp(intercept).alias("overhead_uvi"),
+        F.when(is_determined, F.regr_slope("y", "x")).alias("slope"),
     ]
     is_dimmed = F.exists("lines", lambda line: F.col("y") - (line[0] + line[1] * F.col("x")) < -margin)
-    changed = True
-    while changed:
-        lines = [[*fit.removing_lines, fit.line] if fit.line else fit.removing_lines for fit in fits]
-        own_lines = F.get(constant(lines, "array<array<array<double>>>"), "season")
-        changed = False
-        for row in points.withColumn("lines", own_lines).where(~is_dimmed).groupBy("season").agg(*line_fit).collect():
-            fit = fits[row.season]
-            if row.kept != fit.kept:
-                fit.removing_lines, fit.kept = lines[row.season], row.kept
-                fit.line = (row.intercept, row.slope) if row.determined else None
-                changed = True
-    return fits
+
+    history, unsettled = [[] for _ in _SEASONS], _SEASONS
+    while unsettled:
+        lines = [[(fit.intercept, fit.slope) for fit in fits] for fits in history]
+        remaining = (
+            points.where(F.col("season").isin(*unsettled))
+            .withColumn("lines", F.get(constant(lines, "array<array<array<double>>>"), "season"))
+            .where(~is_dimmed)
+        )
+        unsettled = []
+        for fit in remaining.groupBy("season").agg(*line_fit).collect():
+            earlier = history[fit.season]
+            if not earlier or fit.kept < earlier[-1].kept:
+                earlier.append(fit)
+                if fit.slope is not None:
+                    unsettled.append(fit.season)
+    return history

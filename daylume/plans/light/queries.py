@@ -9,13 +9,11 @@ from daylume.jobs.light import build_light_environment
 from daylume.sources.spectrometer import timed_spectra
 from daylume.workspace import scratch_path
 
-SERIES_QUANTITIES = ("illum", "cct", "swr", "mwr", "lwr", "narr", "tuv", "uva", "uvb", "euv", "uvi", "duv", "auv")
-
 
 def spectral_minute_series(spark: SparkSession, folder: str) -> DataFrame:
     """One measurement per station and minute, the latest delivery winning."""
-    minutes = Archive(spark, folder).light_minutes(SERIES_QUANTITIES)
-    return minutes.select("station_code", minute_column(), "file_path", *SERIES_QUANTITIES)
+    minutes = Archive(spark, folder).light_minutes(spectra.SERIES_QUANTITIES)
+    return minutes.select("station_code", minute_column(), "file_path", *spectra.SERIES_QUANTITIES)
 
 
 def daily_uv_dose(spark: SparkSession, folder: str) -> DataFrame:

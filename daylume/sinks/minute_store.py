@@ -66,12 +66,12 @@ class MinuteStore:
 
     def lookup(self, key: str, family: str) -> DataFrame:
         """The current cells of one family of one minute, at all stations. Only that minute's period is read."""
-        return _current(cells_at(self.table.read(self.table.period_of(key)), key, family))
+        return _current(cells_at(self.table.read(self.table.candidate_periods(key)), key, family))
 
     def delete_oversized_spectra(self, date: str, max_points: int = OVERSIZED_ABOVE) -> None:
         """Delete, with all versions, the spectrum of each of a day's minutes that has over ``max_points`` cells."""
         day = datetime.date.fromisoformat(date).isoformat()
-        periods = self.table.period_of(day)
+        periods = self.table.candidate_periods(day)
         stored = self.table.read(periods)
         spectrum_key = ["station_code", "rowkey", "family"]
         oversized = (

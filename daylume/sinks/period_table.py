@@ -53,7 +53,7 @@ class PeriodTable:
         """A table with the same periods in a hidden folder of this one, for what this one is derived from."""
         return PeriodTable(self._spark, str(self._root / "_state" / name), schema, date_text, self._grain)
 
-    def period_of(self, date_text: str) -> list[str]:
+    def candidate_periods(self, date_text: str) -> list[str]:
         """The periods in which a row with this date text can lie."""
         return [date_text[: self._length], _UNDATED]
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daylume.functions.clock import parse_datehour, parse_minute
 from daylume.functions.weights import PUBLISHED_CURVES, ActionCurve, ActionCurves
 from daylume.operators.evaluation import spread
 
@@ -48,6 +49,14 @@ def read_pages(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return spread(read_as(spark, path, "sun_pages").where(F.col("kind") == kind), "page_id")
 
 
+def read_series(spark: SparkSession, path: str) -> DataFrame:
+    """A stored light, weather or air series, with its time text turned back into the number that analyses take."""
+    series = spark.read.parquet(path)
+    if "minute" in series.columns:
+        return series.withColumn("minute_no", parse_minute(F.col("minute"))).drop("minute")
+    return series.withColumn("hour_no", parse_datehour(F.col("datehour"))).drop("datehour")
+
+
 def read_action_curves(spark: SparkSession, path: str | None) -> ActionCurves:
     """The weighting curves in a table of ``curve``, ``wl`` and ``weight``; the published ones without a path."""
     if path is None:

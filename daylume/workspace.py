@@ -47,12 +47,16 @@ def _unique(label: str) -> str:
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The session's setting. Without it: a temporary folder locally, and on a cluster its warehouse if shared."""
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not is_local(spark):
+    if is_local(spark):
+        return _local_folder()
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith(("file:", "/")):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return _local_folder()
+    return f"{warehouse}/_scratch"
 
 
 @functools.cache

@@ -9,12 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from daylume import cli
-from daylume.jobs import air, feeds, spectra, stations, sun, tables, weather
+from daylume.analysis.air import rolling_means
+from daylume.analysis.light import daily_doses
+from daylume.jobs import air, feeds, light, spectra, stations, sun, tables, weather
 from daylume.plans.air.queries import air_sql_table_publish
 from daylume.plans.weather.queries import weather_csv_load
 from daylume.sinks.period_table import PeriodTable
 from daylume.sinks.sql import scratch_table
 from daylume.sources.stations import StationSelector
+from daylume.sources.tables import read_series
 from daylume.sources.weather_csv import WEATHER_COLUMNS
 from tests import odd_rows
 from tests.support import assert_same_rows, defined, measurement_text, records, stopping_at, write_parquet
@@ -140,6 +143,14 @@ def test_table_loaders_account_for_every_row(spark, tmp_path, odd_archive):
     assert reasons(output) == {"no station", "unreadable minute"}
 
 
+def test_stored_series_give_the_same_analyses_as_the_raw_tables(spark, tmp_path, odd_archive):
+    stored = str(tmp_path / "series")
+    light.build_light_series(spark, odd_archive, stored)
+    assert_same_rows(daily_doses(read_series(spark, stored)), defined(odd_archive, "daily_uv_dose"))
+    air.build_air_series(spark, f"{odd_archive}/air_hourly.parquet", stored)
+    assert_same_rows(rolling_means(read_series(spark, stored)), defined(odd_archive, "air_rolling_means"))
+
+
 def test_uv_years_append_in_order_or_write_nothing(spark, tmp_path, exports, odd_archive):
     source, output, expected = str(exports / "uv"), tmp_path / "out", defined(odd_archive, "uv_yearly_load")
     assert weather.load_uv_years(spark, source, str(output), [2017]).isEmpty() and not output.exists()

@@ -214,7 +214,8 @@ def test_scratch_lies_in_the_shared_folder_and_is_all_that_gets_cleared(spark):
 
 
 def test_a_cluster_never_gets_a_local_scratch_folder():
-    cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster = mock.Mock(conf={"spark.sql.warehouse.dir": "file:/home/someone/spark-warehouse"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.scratch_path(cluster, "x")
