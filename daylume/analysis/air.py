@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from daylume.functions import clock
 from daylume.functions.grades import BAD_PM10_ABOVE, PARTICULATE_LIMITS, PM10_LIMITS, particulate_level, season_of_day
 from daylume.functions.numbers import non_negative, ratio, to_number
-from daylume.operators.evaluation import compute_once
+from daylume.operators.evaluation import compute_once, growing
 from daylume.operators.latest import latest_per_key
 from daylume.operators.reshape import stack
 from daylume.operators.timeline import consecutive_runs, each_tick, with_trailing
@@ -162,7 +162,7 @@ def provisional_errors(provisional: DataFrame, confirmed: DataFrame) -> DataFram
     early = provisional.select(*HOUR_KEY, F.struct(*PARTICULATES).alias("early"))
     errors = {name: {"error": F.col(f"early.{name}") - F.col(name)} for name in PARTICULATES}
     return (
-        confirmed.join(early, HOUR_KEY)
+        confirmed.join(growing(early), HOUR_KEY)
         .select("station_code", stack("pollutant", errors))
         .where(F.isnotnull("error"))
         .groupBy("station_code", "pollutant")

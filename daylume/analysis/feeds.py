@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daylume.functions import clock
 from daylume.functions.grades import season_of_day
 from daylume.functions.numbers import to_number
-from daylume.operators.evaluation import compute_once
+from daylume.operators.evaluation import compute_once, growing
 from daylume.operators.latest import latest_per_key
 from daylume.operators.median import exact_median
 from daylume.operators.reshape import stack, union_all
@@ -84,7 +84,7 @@ def forecast_scores(forecast_replies: DataFrame, weather: DataFrame) -> DataFram
     season = season_of_day(clock.coarsen(F.col("hour_no"), 24))
     return (
         forecast_issues(forecast_replies, list(VERIFIED_CATEGORIES.values()))
-        .join(observed, ["station_code", "hour_no"])
+        .join(growing(observed), ["station_code", "hour_no"])
         .select(season.alias("season"), "lead_hours", stack("variable", errors))
         .where(F.isnotnull("error"))
         .groupBy("variable", "season", "lead_hours")

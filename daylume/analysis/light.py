@@ -12,6 +12,7 @@ from daylume.functions.grades import PM10_LIMITS, particulate_level, season_of_d
 from daylume.functions.numbers import joules_per_minute, ratio
 from daylume.functions.spectra import resample
 from daylume.functions.timetext import minute_of_day
+from daylume.operators.evaluation import growing
 from daylume.operators.median import exact_median
 from daylume.operators.reshape import stack
 from daylume.operators.timeline import join_as_of
@@ -142,8 +143,8 @@ def environment(
     )
     hourly = (
         with_weather.withColumn("hour_no", _hour_no())
-        .join(air_by_start_hour, ["station_code", "hour_no"], "left")
-        .join(sky, ["station_code", "hour_no"], "left")
+        .join(growing(air_by_start_hour), ["station_code", "hour_no"], "left")
+        .join(growing(sky), ["station_code", "hour_no"], "left")
     )
     return with_calendar(hourly, _day_no(), clear_days).withColumns(
         {"minute": clock.minute_column(), "weather_minute": clock.format_minute(F.col("weather_minute"))}
@@ -156,7 +157,7 @@ def dust_effect(sunlit_minutes: DataFrame, air_by_start_hour: DataFrame, clear_d
     daytime = (
         sunlit_minutes.where((zenith >= 0) & (zenith < 90))
         .withColumn("hour_no", _hour_no())
-        .join(air_by_start_hour.where(F.isnotnull("pm10")), ["station_code", "hour_no"])
+        .join(growing(air_by_start_hour.where(F.isnotnull("pm10"))), ["station_code", "hour_no"])
     )
     return (
         with_calendar(daytime, _day_no(), clear_days)
@@ -183,7 +184,7 @@ def daylight_coverage(files: DataFrame, sun_times: DataFrame) -> DataFrame:
     return (
         sun_times.withColumns({"rise": minute_of_day(rise), "set": minute_of_day(sunset)})
         .where(rise <= sunset)
-        .join(measured, ["station_code", "date"], "left")
+        .join(growing(measured), ["station_code", "date"], "left")
         .withColumn("measured", F.coalesce("measured", F.array()))
         .withColumn("lit", F.filter("measured", lambda minute: minute.between(rise, sunset)))
         .select(
@@ -203,7 +204,7 @@ def compare_uv_index(minutes: DataFrame, published: DataFrame) -> DataFrame:
     slot = clock.round_down(F.col("minute_no"), 10).alias("minute_no")
     own = minutes.groupBy("station_code", slot).agg(F.avg("uvi").alias("own"))
     return (
-        own.join(published, ["station_code", "minute_no"])
+        own.join(growing(published), ["station_code", "minute_no"])
         .groupBy("station_code", _day_no().alias("date"))
         .agg(
             F.count("*").alias("pairs"),
@@ -226,7 +227,7 @@ def compare_uv_bands(minutes: DataFrame, sensor_energy: DataFrame) -> DataFrame:
     for band in HOURLY_ENERGY_FACTORS:
         computed, sensor = F.col(f"own_{band}"), F.col(band)
         comparisons += [computed, sensor.alias(f"sensor_{band}"), ratio(computed, sensor).alias(f"{band}_ratio")]
-    return own.join(sensor_energy, ["station_code", "hour_no"], "left").select(
+    return own.join(growing(sensor_energy), ["station_code", "hour_no"], "left").select(
         "station_code", clock.datehour_column(), "minutes", *comparisons
     )
 

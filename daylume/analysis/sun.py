@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daylume.functions import clock
 from daylume.functions.angles import solar_zenith
+from daylume.operators.evaluation import growing
 from daylume.operators.latest import latest_per_key
 from daylume.operators.timeline import each_day, each_tick
 from daylume.sources.sun_pages import TIME_SPANS, parse_hourly_pages, parse_minutely_pages, parse_riseset_pages
@@ -27,7 +28,7 @@ def page_backlog(riseset_pages: DataFrame, first_date: str, last_date: str) -> D
     stations = riseset_pages.select("station_code").distinct()
     return (
         stations.withColumn("day_no", each_day(first_date, last_date))
-        .join(fetched, ["station_code", "day_no"], "left")
+        .join(growing(fetched), ["station_code", "day_no"], "left")
         .fillna({"attempts": 0, "loaded": False})
         .where(~F.col("loaded"))
         .select("station_code", clock.date_column(), "attempts")
@@ -81,9 +82,9 @@ def with_sun_position(rows: DataFrame, minutely_pages: DataFrame, hourly_pages:
     between = F.when(past == 0, opening).otherwise(opening + (F.col("closing") - opening) * past / 60)
     source = F.when(F.isnotnull("exact"), "minutely").when(F.isnotnull(between), "hourly").otherwise("none")
     return (
-        rows.join(exact, ["station_code", "minute_no"], "left")
+        rows.join(growing(exact), ["station_code", "minute_no"], "left")
         .withColumn("sun_hour", clock.coarsen(F.col("minute_no"), 60))
-        .join(hour_ends, ["station_code", "sun_hour"], "left")
+        .join(growing(hour_ends), ["station_code", "sun_hour"], "left")
         .select(*rows.columns, source.alias("source"), F.coalesce("exact", between).alias("altitude"))
         .withColumn("solar_zenith", solar_zenith(F.col("altitude")))
     )

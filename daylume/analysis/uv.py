@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daylume.functions import clock
 from daylume.functions.grades import season_of_day
 from daylume.functions.numbers import non_negative, ratio, to_integer
-from daylume.operators.evaluation import compute_once
+from daylume.operators.evaluation import compute_once, growing
 from daylume.sources.sky_files import parse_sky_files
 from daylume.sources.uv_files import BANDS, parse_uv_files
 
@@ -44,7 +44,7 @@ def cloud_factors(energy: DataFrame, sky: DataFrame) -> DataFrame:
     """Mean UVA and UVB by season, hour of day and sky cover, and each as a fraction of that under a clear sky."""
     means = (
         energy.dropna(subset=["uva", "uvb"])
-        .join(sky, ["station_code", "hour_no"])
+        .join(growing(sky), ["station_code", "hour_no"])
         .groupBy(
             season_of_day(clock.coarsen(F.col("hour_no"), 24)).alias("season"),
             F.pmod("hour_no", 24).cast("int").alias("hour"),

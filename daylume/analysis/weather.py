@@ -11,7 +11,7 @@ from daylume.functions.arrays import gaps
 from daylume.functions.grades import BAD_PM10_ABOVE, wind_sector
 from daylume.functions.numbers import to_integer, to_number, to_text, whole_part
 from daylume.functions.rowwise import row_count
-from daylume.operators.evaluation import compute_once
+from daylume.operators.evaluation import compute_once, growing
 from daylume.sources.screening import Screened
 from daylume.sources.weather_csv import WEATHER_MEASURES
 
@@ -167,7 +167,7 @@ def wind_rose(series: DataFrame, air_by_start_hour: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("minutes"))
     )
     return (
-        hours.join(air_by_start_hour.where(F.isnotnull("pm10")), ["station_code", "hour_no"])
+        hours.join(growing(air_by_start_hour.where(F.isnotnull("pm10"))), ["station_code", "hour_no"])
         .groupBy("station_code", "sector")
         .agg(
             F.sum(minutes).alias("minutes"),

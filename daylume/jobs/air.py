@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daylume.analysis import air
 from daylume.functions.clock import datehour_column
+from daylume.operators.evaluation import growing
 from daylume.operators.reshape import conform
 from daylume.sinks.period_table import Grain, PeriodTable
 from daylume.sinks.sql import IfExists, SqlTable
@@ -73,7 +74,7 @@ def backfill_air_log(
         captured = captured.where(F.col("term") == term)
     logged = write_log(air_items(captured).accepted, log, AIR_ITEM_SCHEMA, mode)
     # Comparing ids with the log finds the replies that gave nothing without parsing any payload again.
-    barren = captured.drop("payload").join(logged.select("reply_id").distinct(), "reply_id", "left_anti")
+    barren = captured.drop("payload").join(growing(logged.select("reply_id").distinct()), "reply_id", "left_anti")
     write_table(barren.withColumn("reason", F.lit("no usable items")), rejects_path(log), REPLY_REJECTS_SCHEMA, mode)
     return logged
 

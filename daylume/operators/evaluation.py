@@ -1,4 +1,4 @@
-"""Control over where, and how often, expensive columns are evaluated."""
+"""Control over where, and how often, the expensive steps of a plan are evaluated."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -29,6 +29,15 @@ def spread(scan: DataFrame, unique_key: str) -> DataFrame:
     return scan.repartition(cores, unique_key)
 
 
+def growing(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the archive, so that neither side is broadcast.
+
+    Spark estimates sizes from the files, and these tables compress up to forty-fold: millions of rows can look small
+    enough to send to every executor.
+    """
+    return rows.hint("merge")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions in a block. Lineage is kept too, so lost blocks are computed again."""

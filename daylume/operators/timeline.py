@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daylume.functions.clock import MINUTES_PER_DAY, coarsen
+from daylume.operators.evaluation import growing
 from daylume.operators.latest import latest_per_key
 
 BLOCK_TICKS = 2048
@@ -122,7 +123,8 @@ def join_as_of(
     """
     asked = series.withColumn("asked", each_tick(F.col(tick) - tolerance, F.col(tick)))
     offered = other.withColumnRenamed(tick, "asked").withColumn(matched_tick, F.col("asked"))
-    return latest_per_key(asked.join(offered, [*keys, "asked"], "left").drop("asked"), [*keys, tick], [matched_tick])
+    candidates = asked.join(growing(offered), [*keys, "asked"], "left").drop("asked")
+    return latest_per_key(candidates, [*keys, tick], [matched_tick])
 
 
 def join_nearest(
@@ -144,7 +146,7 @@ def join_nearest(
     ]
     candidates = (
         rows.withColumn("block", F.explode(blocks))
-        .join(offered, is_candidate, "left")
+        .join(growing(offered), is_candidate, "left")
         .withColumn("offset", offset)
         .drop("block", *(f"other_{name}" for name in (*keys, tick)))
     )

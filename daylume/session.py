@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     # Rows hold whole files and replies of up to 400 KB, so the default of 4,096 per batch is too many.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One stream batch or wide join generates more than the default 100 classes, and would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of each column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daylume.functions.clock import HOUR_PATTERN, MINUTE_PATTERN
 from daylume.functions.text import matches
-from daylume.operators.evaluation import cached
+from daylume.operators.evaluation import cached, growing
 from daylume.operators.latest import latest_per_key
 from daylume.operators.reshape import absent_from, conform
 from daylume.sinks.period_table import Grain, PeriodTable
@@ -54,7 +54,7 @@ class MinuteStore:
             return
         with cached(minutes):
             put_before = _current(self.table.read(self.table.periods_of(minutes)).where(F.col("load_no") > 0))
-            self.table.append(absent_from(_as_cells(minutes, load_no), put_before, [*CELL_KEY, "cell_value"]))
+            self.table.append(absent_from(_as_cells(minutes, load_no), growing(put_before), [*CELL_KEY, "cell_value"]))
 
     def versions(self) -> DataFrame:
         """Every stored version of every cell."""

@@ -10,7 +10,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from daylume.operators.evaluation import cached
+from daylume.operators.evaluation import cached, growing
 from daylume.operators.latest import latest_per_key
 from daylume.operators.reshape import absent_from, conform, empty_table
 from daylume.sinks.tables import isolated_writer
@@ -93,7 +93,7 @@ class PeriodTable:
             return self.periods()
         with cached(incoming):
             touched = self.periods_of(incoming)
-            self.append(absent_from(incoming, self.read(touched), keys))
+            self.append(absent_from(incoming, growing(self.read(touched)), keys))
         return touched
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> list[str]:

@@ -12,7 +12,7 @@ from daylume.analysis.spectra import summarize
 from daylume.functions import clock
 from daylume.functions.grades import PM10_LIMITS, particulate_level
 from daylume.functions.numbers import to_number
-from daylume.operators.evaluation import spread
+from daylume.operators.evaluation import growing, spread
 from daylume.operators.latest import latest_per_key
 from daylume.operators.reshape import conform
 from daylume.operators.timeline import each_tick, with_previous
@@ -166,7 +166,7 @@ def keep_uvi_with_forecast(
             *forecasts.upsert(latest_per_key(conform(covered, hour_columns), hour_key, newest), hour_key, newest),
         }
         by_hour = readings.read(touched).withColumn("hour", F.substring("minute", 1, len("yyyy-MM-dd HH")))
-        matched.replace(touched, by_hour.join(forecasts.read(touched), hour_key, "left"))
+        matched.replace(touched, by_hour.join(growing(forecasts.read(touched)), hour_key, "left"))
 
     uvi_feed = UVI_LOGGER.select(run.replies(spark, uvi_landing))
     forecast_feed = FORECAST_LOGGER.select(run.replies(spark, forecast_landing))

@@ -71,6 +71,17 @@ def test_filters_and_columns_reach_the_scan(spark, archive, plan):
     assert "ReadSchema: struct<station_code:bigint,datetime:string,solar_radiation:string>" in irradiance
 
 
+@pytest.mark.parametrize(
+    ("name", "lookups"),
+    [("light_environment_table", 1), ("pollution_wind_rose", 0), ("uvi_cross_check", 0), ("uv_by_zenith_and_dust", 1)],
+)
+def test_only_the_list_of_clear_days_is_broadcast(spark, archive, plan, monkeypatch, name, lookups):
+    monkeypatch.setattr("daylume.jobs.light.write_table", lambda rows, *_: rows)
+    text = plan(archive_queries()[name](spark, archive))
+    assert text.count("BroadcastExchange") == lookups
+    assert "Cartesian" not in text and "NestedLoop" not in text
+
+
 def test_files_of_other_years_are_never_opened(spark, tmp_path):
     for year in (2017, 2018, 2019):
         (tmp_path / "1" / str(year)).mkdir(parents=True)
