@@ -72,11 +72,6 @@ def last_issue_hour(hour_no: Column) -> Column:
     return hour_no - F.pmod(hour_no - FIRST_ISSUE_HOUR, ISSUE_INTERVAL_HOURS)
 
 
-def parse_date(text: Column) -> Column:
-    """The day of ``yyyy-MM-dd``."""
-    return F.when(matches(text, _DATE), _day(text))
-
-
 def parse_datehour(text: Column) -> Column:
     """The hour of ``yyyy-MM-dd HH``."""
     return F.when(matches(text, f"{_DATE} {HOUR_PATTERN}"), _hour(text))

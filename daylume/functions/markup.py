@@ -56,13 +56,13 @@ def row_cells(row: Column) -> Column:
 
 
 def _opening_tag(tag: str, attribute: str, value: str) -> str:
-    # Repeats are possessive throughout: Java recurses on the other kinds and overflows its stack on long pages.
+    # Repeated groups are possessive: Java recurses on the other kinds and overflows its stack on long pages.
     name = rf"\s*+(?i:{attribute})\s*+=\s*+"
     return rf"<((?i:{tag}))(?=\s)(?:(?!{name}){_ATTRIBUTE})*+{name}(?:{value}){_TAG_END}"
 
 
 def _text_before(tag: str) -> str:
-    return rf"(?:[^<]++|<(?!(?i:{tag})[\s/>]))*+"
+    return rf"(?:[^<]+|<(?!(?i:{tag})[\s/>]))*+"
 
 
 def _without_tags(markup: Column) -> Column:

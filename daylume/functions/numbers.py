@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from daylume.functions.text import SPACES, matches
 
 # The characters of a decimal. Java tests a listed set faster than ranges, and the cast checks their order.
-DECIMAL_CHARACTERS = "[-+.0123456789eE]++"
+DECIMAL_CHARACTERS = "[-+.0123456789eE]+"
 
-_CANNOT_OVERFLOW = r"[-+.0123456789]{1,200}+(?:[eE][-+]?+\d\d?+)?+"
+# Unpadded text this short, with an exponent of at most two digits, cannot overflow and so is parsed only once.
+_SHORT_LENGTH = 200
+_SMALL_DECIMAL = r"[-+.0123456789]+(?:[eE][-+]?\d\d?)?+"
 _PLAIN_NOTATION = "0.0" + "#" * 339
 
 
@@ -25,9 +27,8 @@ def to_number(text: Column) -> Column:
     ``NaN``, ``1.5d``, ``0x1p3`` and ``1e999``, which Spark's cast accepts, give null.
     """
     value = text.try_cast("double")
-    return F.when(matches(text, _CANNOT_OVERFLOW), value).when(
-        matches(text, SPACES + DECIMAL_CHARACTERS + SPACES) & is_finite(value), value
-    )
+    is_ordinary = (F.octet_length(text) < _SHORT_LENGTH) & matches(text, _SMALL_DECIMAL)
+    return F.when(is_ordinary | (matches(text, SPACES + DECIMAL_CHARACTERS + SPACES) & is_finite(value)), value)
 
 
 def to_integer(text: Column, data_type: str = "int") -> Column:

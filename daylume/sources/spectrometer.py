@@ -36,7 +36,8 @@ MEASUREMENT_SCHEMA = (
     f"spectrum {SPECTRUM_TYPE}"
 )
 
-_SECTION_START = rf"\n{BLANKS}(?=(?:{'|'.join(map(re.escape, SECTION_TITLES.values()))}){BLANKS}{LINE_END})"
+_TITLE_LINE = f"(?:{'|'.join(map(re.escape, SECTION_TITLES.values()))}){BLANKS}{LINE_END}"
+_SECTION = rf"\n{BLANKS}({_TITLE_LINE}(?:\n(?!{BLANKS}{_TITLE_LINE})[^\n]*)*+)"
 _KEY = r"((?:[^=\[\n]*[^=\[\n \t\r])?)"
 _UNIT_AND_VALUE = rf"{BLANKS}(?:\[[^=\n]*+)?+={BLANKS}((?:[^\n]*[^ \t\r\n])?)"
 _POINT_LINE = rf"\n{BLANKS}({DECIMAL_CHARACTERS}[ \r]*+\t[ \r]*+{DECIMAL_CHARACTERS}){BLANKS}{LINE_END}"
@@ -55,7 +56,7 @@ def split_sections(files: DataFrame) -> DataFrame:
     Everything but ``valid`` is null for files that are no measurements.
     """
     cut = files.withColumn("valid", is_measurement()).withColumn(
-        "content", F.when(F.col("valid"), F.split("content", _SECTION_START))
+        "content", F.when(F.col("valid"), F.regexp_extract_all("content", F.lit(_SECTION)))
     )
     texts = {f"{section}_text": _section_text(title) for section, title in SECTION_TITLES.items()}
     clock = F.concat(attribute("general_information", "Date"), F.lit(" "), attribute("general_information", "Time"))

@@ -58,7 +58,7 @@ def test_parsers_read_their_input_once_and_shuffle_nothing(spark, archive, plan,
 )
 def test_spectrometer_files_are_cut_once(spark, archive, plan, build, shuffles):
     text = plan(build(Archive(spark, archive).table("spectro_files")), "formatted")
-    assert text.count("split(content") == 1
+    assert text.count("regexp_extract_all(content") == 1
     assert len(re.findall(r"\(\d+\) Exchange", text)) == shuffles
     assert not re.search(r"\) Exchange\nInput.*(content|spectrum|_text)#", text)
 

@@ -17,6 +17,7 @@ from daylume.functions.spectra import SPECTRUM_TYPE, resample, weighted_spectrum
 from daylume.functions.weights import PUBLISHED_CURVES, WEIGHTINGS, ActionCurve, erythemal
 from daylume.operators.integration import integrate_bands
 from daylume.plans.records import queries
+from daylume.sources.spectrometer import parse_measurements
 from tests.support import assert_maps, assert_same_rows, defined, evaluate, measurement_text, records, table
 
 
@@ -133,6 +134,13 @@ def test_flat_record_renames_and_types_the_known_attributes(spark, any_archive):
     assert_same_rows(queries.spectral_flat_record(spark, any_archive), expected)
 
 
+def test_a_very_long_file_is_read_to_its_end(spark):
+    points = [(wl / 100, 1) for wl in range(100_000)] + [(0, 7)]
+    files = table(spark, [("a", 1, None, measurement_text(points=points, Comment="x " * 100_000))], "spectro_files")
+    parsed = parse_measurements(files).selectExpr("size(spectrum)", "spectrum[0].ird", "length(results.Comment)")
+    assert_same_rows(parsed, [(100_000, 7.0, 199_999)])
+
+
 def test_lookup_without_derived_names(spark):
     files = table(spark, [("a", 1, None, measurement_text(CCT=5000))], "spectro_files")
     expected = [("a", "CCT", "results", 5000.0, None), ("a", "3.9e2", "sp_ird", 1.0, None)]
