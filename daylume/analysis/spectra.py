@@ -188,13 +188,15 @@ def weighted_matrices(files: DataFrame, weighting: str = "ery", curves: ActionCu
         F.array_except("times", "present.datetime"),
         lambda time: F.struct(time.alias("datetime"), F.lit(None).cast("double").alias("value")),
     )
+    is_complete = F.array_size("present") == F.array_size("times")
+    cells = F.when(is_complete, F.col("present")).otherwise(F.concat("present", missing))
     return (
         rows.withColumns({"times": F.first("present.datetime").over(top_down), "line": F.row_number().over(top_down)})
         .where(F.col("line") > 1)
         .select(
             "folder",
             "wl",
-            F.map_from_entries(F.sort_array(F.concat("present", missing))).alias("cells"),
+            F.map_from_entries(F.sort_array(cells)).alias("cells"),
             (F.col("line") == 2).alias("is_first"),
         )
     )

@@ -240,3 +240,24 @@ def test_command_line(spark, tmp_path, instrument, odd_archive, capsys):
     run(spark, "integrate-band", "--source", f"{instrument}/8", "--left", 380, "--right", 400)
     shown = capsys.readouterr().out
     assert "2018-06-01 12:00:00" in shown and "12:01" not in shown and "|380-400|     none|rect|      10.0|" in shown
+
+
+def test_list_and_selector_options(spark, tmp_path, exports, odd_archive):
+    uv, log = tmp_path / "uv", tmp_path / "log"
+    for _ in range(2):
+        run(spark, "load-uv-years", "--source", exports / "uv", "--output", uv, "--years", 2017, 2018)
+    run(spark, "compact-log", "--path", uv, "--sort-columns", "station_code", "datehour")
+    assert_same_rows(stored_rows(uv), {tuple(row.values()) for row in defined(odd_archive, "uv_yearly_load")})
+
+    inputs = "--replies", f"{odd_archive}/api_replies.parquet", "--station-list", f"{odd_archive}/stations.parquet"
+    run(spark, "backfill-air-log", *inputs, "--log", log, "--stations", "이름2,이름0")
+    assert {row["station_code"] for row in stored_rows(log)} == {2, 8}
+    with pytest.raises(ValueError, match="unknown station group"):
+        run(spark, "backfill-air-log", *inputs, "--log", log, "--stations", "group:없음")
+
+
+def test_every_command_explains_itself(capsys):
+    for job in (*cli.ANSWERING_JOBS, *cli.WRITING_JOBS):
+        with pytest.raises(SystemExit, match="0"):
+            cli.build_parser().parse_args([job.__name__.replace("_", "-"), "--help"])
+        assert job.__doc__.split()[0] in capsys.readouterr().out
