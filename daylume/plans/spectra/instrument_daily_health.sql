@@ -1,10 +1,11 @@
--- uses: measurements, spectro_attributes, spectro_points, spectral_summary
-WITH reported AS (
-    SELECT file_path,
-        max(regexp_extract(value, '[^ \t\r]+'))
-            FILTER (family = 'measurement_conditions' AND key = 'CCDTemperature') AS ccd,
-        max(as_number(value)) FILTER (family = 'results' AND key = 'UVA') AS own_uva
-    FROM spectro_attributes GROUP BY file_path
+-- uses: measurements, measurement_cells, spectro_points, spectral_summary
+WITH ranked AS (
+    SELECT *, list_position(['general_information', 'measurement_conditions', 'results'], family) AS trust
+    FROM measurement_cells
+), reported AS (
+    SELECT file_path, arg_max(value, trust) FILTER (key = 'CCDTemperature') AS ccd,
+        arg_max(value, trust) FILTER (key = 'UVA') AS uva_text, as_number(uva_text) AS own_uva
+    FROM ranked GROUP BY file_path
 ), noise AS (
     SELECT file_path, count(*) AS points, count(*) FILTER (ird < 0) AS negative FROM spectro_points GROUP BY file_path
 )
