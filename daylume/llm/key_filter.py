@@ -1,0 +1,25 @@
+"""A set of keys as a bitmap of fixed size, for sieving a corpus without shuffling its texts."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# 2**20 words of 64 bits. Only words with a bit set are stored.
+DEFAULT_BITS = 1 << 26
+
+
+def flag_listed(rows: DataFrame, key: Column, keys: DataFrame, flag: str, bits: int = DEFAULT_BITS) -> DataFrame:
+    """Add the boolean ``flag``: true wherever ``key`` is in the only column of ``keys``, and for a few other rows.
+
+    The broadcast has at most ``bits / 64`` rows however many keys there are. As their number nears ``bits``, more rows
+    are flagged in vain; a listed key is never missed.
+    """
+    word, mask = _slot(F.col(keys.columns[0]), bits)
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    word, mask = _slot(key, bits)
+    probed = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    return probed.withColumn(flag, F.coalesce("_bits", F.lit(0)).bitwiseAND(mask) != 0).drop("_word", "_bits")
+
+
+def _slot(key: Column, bits: int) -> tuple[Column, Column]:
+    position = F.pmod(F.xxhash64(key), F.lit(bits))
+    return F.shiftright(position, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (position % 64).cast("int"))
