@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daylume.operators.skew import join_groups
 from daylume.workspace import materialize
 
 
@@ -11,8 +12,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Every edge is kept as a link from its greater to its lesser end, and links are moved towards lesser nodes until
     each component is a star (after Kiveris et al., "Connected Components in MapReduce and Beyond"). Chains halve
-    with each pass and the links never grow in number. Each pass is written to the shared folder, so no task holds
-    a component, and a lost executor costs at most one pass.
+    with each pass and the links never grow in number. The links of a hub are dealt over many tasks, so no task holds
+    a component. Each pass is written to the shared folder, so a lost executor costs at most one pass.
     """
     links = edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent")
@@ -32,13 +33,12 @@ def _unsettled_nodes(links: DataFrame) -> DataFrame:
         ends.groupBy("node")
         .agg(F.min("parent").alias("least"), F.count("*").alias("links"))
         .where((F.col("least") < F.col("node")) & (F.col("links") > 1))
-        .select("node", "least")
     )
 
 
 def _join_parents(links: DataFrame, unsettled: DataFrame) -> DataFrame:
     """Leave each child with its least parent, and hang its other parents under that one."""
-    return links.join(unsettled, F.col("child") == F.col("node"), "left").select(
+    return _with_least(links, unsettled, "child", "parent").select(
         F.when(F.col("parent") > F.col("least"), F.col("parent")).otherwise(F.col("child")).alias("child"),
         F.coalesce("least", "parent").alias("parent"),
     )
@@ -46,6 +46,10 @@ def _join_parents(links: DataFrame, unsettled: DataFrame) -> DataFrame:
 
 def _skip_a_generation(links: DataFrame, unsettled: DataFrame) -> DataFrame:
     """Point each link at its parent's least parent."""
-    return links.join(unsettled, F.col("parent") == F.col("node"), "left").select(
+    return _with_least(links, unsettled, "parent", "child").select(
         "child", F.coalesce("least", "parent").alias("parent")
     )
+
+
+def _with_least(links: DataFrame, unsettled: DataFrame, end: str, other_end: str) -> DataFrame:
+    return join_groups(links, unsettled.withColumnRenamed("node", end), [end], "links", other_end, "left")

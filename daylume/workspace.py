@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daylume.session import is_local
+from daylume.session import is_local, session_settings
 from daylume.storage import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -34,11 +34,13 @@ def clear_scratch(spark: SparkSession) -> None:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
-    This cuts the lineage in a way that survives the loss of executors, and tells the optimizer the true size.
+    This cuts the lineage in a way that survives the loss of executors, and tells the optimizer the true size. The
+    shuffle files that led here are no longer needed, so Spark may free their disk at once.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
