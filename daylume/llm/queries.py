@@ -2,14 +2,18 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylume.llm.bpe import encode_documents
 from daylume.llm.corpus import whole_text
+from daylume.llm.embedding_dedup import similar_vectors
 from daylume.llm.exact_dedup import exact_copies
+from daylume.llm.jaccard_join import similar_documents
 from daylume.llm.language_id import fit_language_model, identify_languages
+from daylume.llm.licenses import scan_licenses
 from daylume.llm.mixing import mix_sources, repeating_weights
+from daylume.llm.pii import find_personal_data
 from daylume.llm.sharding import assign_shards
 from daylume.llm.token_counts import count_tokens, read_piece_scores
 from daylume.operators.evaluation import spread
@@ -19,6 +23,53 @@ SHARDS = 40
 BPE_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
+# What three of the queries return, stated by brute force in DuckDB's SQL.
+EXACT_DEDUP_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id = max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
+
+NGRAM_JACCARD_JOIN_SQL = r"""
+WITH RECURSIVE words AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), numbered AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM words
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word, 1) OVER reading, lead(word, 2) OVER reading) AS shingle
+    FROM numbered WINDOW reading AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(1, n_words - 2)
+), sizes AS MATERIALIZED (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS MATERIALIZED (
+    SELECT a, b
+    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared
+          FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
+    JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * shared >= 90 * (x.n_shingles + y.n_shingles - shared)
+), reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON other = a
+)
+SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+EMBEDDING_NEAR_DEDUP_SQL = """
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x != 0]) > 0
+), links AS MATERIALIZED (
+    SELECT x.vec_id AS a, y.vec_id AS b FROM usable x JOIN usable y ON len(x.vector) = len(y.vector)
+    WHERE a != b AND list_cosine_similarity(x.vector, y.vector) >= 0.95
+), reached(vec_id, other) AS (
+    SELECT vec_id, vec_id FROM embeddings UNION SELECT vec_id, b FROM reached JOIN links ON other = a
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE a = vec_id) AS n_links, min(other) AS component_id,
+       vec_id = min(other) AS kept
+FROM reached GROUP BY vec_id
+"""
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The table ``documents`` in ``folder``, spread over the cores."""
@@ -36,6 +87,25 @@ def with_digests(encoded: DataFrame) -> DataFrame:
     return encoded.withColumns(digests).drop("packed_ids", "decoded")
 
 
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licence notices as ``license:start:end:coverage``, and the one with the most matched words."""
+
+    def strength(match: Column) -> Column:
+        return F.struct(*(match[name].alias(name) for name in ("matched_words", "coverage", "license")))
+
+    def as_text(match: Column) -> Column:
+        return F.format_string("%s:%d:%d:%.3f", match["license"], match["start"], match["end"], match["coverage"])
+
+    best = F.array_max(F.transform("matches", strength))
+    return scan_licenses(read_documents(spark, folder)).select(
+        "doc_id",
+        F.size("matches").cast("long").alias("n_matches"),
+        best["license"].alias("license"),
+        F.coalesce(best["coverage"], F.lit(0.0)).alias("coverage"),
+        F.array_join(F.transform("matches", as_text), ",").alias("spans"),
+    )
+
+
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays of its identical texts, their number, and the SHA-256 of the text."""
     docs = read_documents(spark, folder).withColumn("text_sha256", F.sha2(whole_text(), 256))
@@ -52,6 +122,29 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
     return count_tokens(read_documents(spark, folder), read_piece_scores(tokenizer_file(PIECE_MODEL, tokenizer_dir)))
 
 
+def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component, where two link if they share nine tenths of their three-word shingles."""
+    return similar_documents(read_documents(spark, folder), width=3, threshold=0.9)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's spans of personal data as ``kind:start:end``, with counts and a digest of the certain ones."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    certain = F.filter("spans", lambda span: span["certain"])
+    return find_personal_data(read_documents(spark, folder)).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of BPE tokens, with digests of their ids and of the text that they decode to."""
     tokenizer = tokenizer_file(BPE_TOKENIZER, tokenizer_dir)
@@ -70,6 +163,11 @@ def stratified_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("doc_id", *record, law, "shard", "slot", grown_shard, "source")
 
 
+def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's links and component, where two link at a cosine of 0.95 or more."""
+    return similar_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), threshold=0.95)
+
+
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language by a model that has not seen the quarter of them that is ``held_out``."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
