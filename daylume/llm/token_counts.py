@@ -7,10 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
+from daylume.llm.memo import WordMemo
 from daylume.llm.tasks import map_texts
 
-# The most nodes that a worker's trie keeps. One takes about 150 bytes with its share of the terminal counts.
-MAX_TRIE_NODES = 690_000
+# The most nodes and terminal counts that a worker keeps. Either takes about 100 bytes.
+MAX_TRIE_NODES = 340_000
+MAX_TERMINALS = 690_000
 
 # How much less likely than the rarest piece a byte is that no piece covers, as a natural logarithm.
 FALLBACK_PENALTY = 10.0
@@ -45,28 +47,28 @@ def pre_tokens(text: bytes) -> list[bytes]:
     return (b" " + text).replace(b" ", b"\xff ").replace(b"\n", b"\xff\n\xff").split(b"\xff")
 
 
-class PrefixTrie(dict):
-    """Maps each pre-token to its number of tokens, inserting it into a trie of bytes when it is first asked for.
+class PrefixTrie:
+    """A trie of pre-tokens by their bytes. ``terminal_counts`` gives the tokens in one, inserting it if it is new.
 
     A node stands for a prefix and holds the forward score of its best segmentation and the tokens in that. These
-    depend only on the nodes above it, so they are computed once for all pre-tokens that share the prefix. The mapping
-    itself stores the counts of the terminal nodes. A full trie starts afresh, which changes no count.
+    depend only on the nodes above it, so they are computed once for all pre-tokens that share the prefix. A full trie
+    starts afresh, which changes no count.
     """
 
     def __init__(self, piece_scores: Mapping[str, float], max_nodes: int = MAX_TRIE_NODES):
-        super().__init__()
         fallback = min(piece_scores.values(), default=0.0) - FALLBACK_PENALTY
         pieces = {bytes([byte]): fallback for byte in range(256)} | {p.encode(): s for p, s in piece_scores.items()}
         # Endings of pieces are listed too, so that the search for longer pieces knows when to stop.
         self._endings = {piece[cut:]: -math.inf for piece in pieces for cut in range(1, len(piece))} | pieces
         self._max_nodes = max_nodes
+        self.terminal_counts = WordMemo(self._insert, MAX_TERMINALS)
         self._start_afresh()
 
     @property
     def nodes(self) -> int:
         return len(self._scores)
 
-    def __missing__(self, pre_token: bytes) -> int:
+    def _insert(self, pre_token: bytes) -> int:
         if self.nodes > self._max_nodes:
             self._start_afresh()
         children, path, node = self._children, [0], 0
@@ -76,8 +78,7 @@ class PrefixTrie(dict):
             if node is None:
                 node = children[edge] = self._add_node(pre_token, path)
             path.append(node)
-        count = self[pre_token] = self._counts[node]
-        return count
+        return self._counts[node]
 
     def _add_node(self, pre_token: bytes, path: list[int]) -> int:
         """Score the prefix that is one byte longer than that of the last node of ``path``."""
@@ -95,7 +96,6 @@ class PrefixTrie(dict):
         return len(scores) - 1
 
     def _start_afresh(self) -> None:
-        self.clear()
         self._children, self._scores, self._counts = {}, array("d", [0.0]), array("q", [0])
 
 
@@ -109,6 +109,7 @@ def count_tokens(docs: DataFrame, piece_scores: Mapping[str, float], carry: Sequ
     trie = PrefixTrie(piece_scores)
 
     def annotate(texts: list[bytes]) -> list[list[int]]:
-        return [[sum(map(trie.__getitem__, pre_tokens(text))) for text in texts], list(map(len, texts))]
+        count = trie.terminal_counts.__getitem__
+        return [[sum(map(count, pre_tokens(text))) for text in texts], list(map(len, texts))]
 
     return map_texts(docs, annotate, "n_tokens long, n_bytes long", carry)

@@ -28,12 +28,12 @@ def test_counts_equal_those_of_the_best_of_all_segmentations(words, max_nodes):
     trie = PrefixTrie(PIECES, max_nodes)
     for word in words:
         best = max(segmentations(f" {word}"), key=lambda cut: (sum(map(PIECES.get, cut)), [*map(len, cut)][::-1]))
-        assert trie[f" {word}".encode()] == len(best)
+        assert trie.terminal_counts[f" {word}".encode()] == len(best)
 
 
 def test_a_shared_prefix_is_scored_once():
     trie = PrefixTrie(PIECES)
-    assert [trie[word] for word in (b" abab", b" abba", b" ab", b" abab")] == [2, 1, 2, 2]
+    assert [trie.terminal_counts[word] for word in (b" abab", b" abba", b" ab", b" abab")] == [2, 1, 2, 2]
     assert trie.nodes == 1 + len(" abab") + len("ba")
 
 
