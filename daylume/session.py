@@ -1,8 +1,9 @@
 """A Spark session with the settings that suit this library. Every job also runs on a session of the caller's own."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from threading import RLock
+from threading import Lock, RLock
 
 from pyspark.sql import SparkSession
 
@@ -13,8 +14,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs the next operator another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Rows hold whole files and replies of up to 400 KB, so the default of 4,096 per batch is too many.
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One stream batch or wide join generates more than the default 100 classes, and would compile them again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -25,6 +24,11 @@ DEFAULT_SETTINGS = {
 # Threads share a session's settings, so only one at a time may change them for a while.
 _settings_lock = RLock()
 
+# For each session and tuned setting: the open blocks that want it, and the value before the first of them.
+_tuning_lock, _tuning_blocks, _untuned = Lock(), Counter(), {}
+
+_BATCH_ROWS_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -50,6 +54,34 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             _apply(spark, before)
 
 
+@contextmanager
+def tuning(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like ``session_settings``, for settings that change no result: blocks in several threads may overlap."""
+    with _tuning_lock:
+        for key in settings:
+            _untuned.setdefault((spark, key), spark.conf.get(key, None))
+            _tuning_blocks[spark, key] += 1
+        _apply(spark, settings)
+    try:
+        yield
+    finally:
+        with _tuning_lock:
+            for key in settings:
+                _tuning_blocks[spark, key] -= 1
+                if not _tuning_blocks[spark, key]:
+                    del _tuning_blocks[spark, key]
+                    _apply(spark, {key: _untuned.pop((spark, key))})
+
+
+def expect_large_rows(spark: SparkSession) -> None:
+    """Read 512 Parquet rows at a time from now on, unless the session's owner has chosen a number.
+
+    Rows hold whole files and replies of up to 400 KB, so Spark's default of 4,096 could take 1.6 GB in each task.
+    """
+    if spark.conf.get(_BATCH_ROWS_SETTING, None) is None:
+        spark.conf.set(_BATCH_ROWS_SETTING, "512")
+
+
 def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
     for key, value in settings.items():
         if value is None:

@@ -1,11 +1,14 @@
 """The raw tables and their declared schemas."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylume.functions.clock import parse_datehour, parse_minute
 from daylume.functions.weights import PUBLISHED_CURVES, ActionCurve, ActionCurves
 from daylume.operators.evaluation import spread
+from daylume.session import expect_large_rows
 
 SCHEMAS = {
     "stations": "station_code bigint, station_name string, location string, address string",
@@ -34,9 +37,10 @@ SCHEMAS = {
 MAX_CURVE_KNOTS = 100_000
 
 
-def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Any Parquet file or folder with the declared schema of the raw table ``name``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+def read_as(spark: SparkSession, path: str | Sequence[str], name: str) -> DataFrame:
+    """Any Parquet files or folders with the declared schema of the raw table ``name``."""
+    expect_large_rows(spark)
+    return spark.read.schema(SCHEMAS[name]).parquet(*([path] if isinstance(path, str) else path))
 
 
 def read_replies(spark: SparkSession, path: str, feed: str) -> DataFrame:

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import SparkSession
 
 
+@functools.cache
+def _java_class(jvm, name: str):
+    return getattr(jvm, name)
+
+
 class StoragePath:
     """A file or folder, handled through the session's Hadoop file system."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = _java_class(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._text = self._path.toString()
 
@@ -43,7 +50,15 @@ class StoragePath:
         """The sorted names in this folder; none if it is absent."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        return sorted(uri.rpartition("/")[2] for uri in self._uris(self._fs.listStatus(self._path)))
+
+    def matches(self) -> list[str]:
+        """The full URI of this path or, if it is a pattern, of each path that it matches. There must be one."""
+        if self.exists():
+            return [self._fs.makeQualified(self._path).toString()]
+        if not (found := self._fs.globStatus(self._path)):
+            raise FileNotFoundError(str(self))
+        return self._uris(found)
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
@@ -59,6 +74,14 @@ class StoragePath:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
+    def merge_into(self, target: StoragePath) -> None:
+        """Make this folder ``target``, or move its files there if that exists."""
+        if not target.exists():
+            self.rename(target)
+            return
+        for name in self.names():
+            (self / name).rename(target / name)
+
     def write_text(self, text: str) -> None:
         stream = self._fs.create(self._path, True)
         try:
@@ -73,6 +96,13 @@ class StoragePath:
         finally:
             stream.close()
 
+    def _uris(self, statuses) -> list[str]:
+        """The paths of a listing, fetched from the JVM as one text rather than one by one."""
+        paths = _java_class(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        text = _java_class(self._spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        scheme = f"{self._fs.getUri().getScheme()}:/"
+        return [scheme + rest for rest in f",{text}".split(f",{scheme}")[1:]]
+
 
 class OwnFolder(StoragePath):
     """A folder that this run created under a new name. It is the only kind of path the library removes."""
