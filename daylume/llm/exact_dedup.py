@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daylume.llm.corpus import fetch, pack, row_key, unpack, whole_text
-from daylume.llm.key_filter import DEFAULT_BITS, flag_listed
+from daylume.operators.key_filter import DEFAULT_BITS, flag_listed
 from daylume.operators.skew import join_groups
 from daylume.workspace import materialize
 
@@ -27,9 +27,9 @@ def exact_copies(
     start = F.xxhash64(length, F.substring(whole_text(), 1, prefix_chars))
 
     outlines = materialize(docs.select(length.alias("length"), start.alias("start")), "text-outlines")
-    same_length = flag_listed(outlines, F.col("length"), _shared(outlines, "length"), "survives", filter_bits)
+    same_length = flag_listed(outlines, ["length"], _shared(outlines, "length"), "survives", filter_bits)
     shared_starts = _shared(same_length.where("survives"), "start")
-    same_start = flag_listed(docs.select(pack(carry), "text"), start, shared_starts, "survives", filter_bits)
+    same_start = flag_listed(docs.select(pack(carry), "text"), [start], shared_starts, "survives", filter_bits)
     digest = F.when(F.col("survives"), F.unhex(F.sha2(whole_text(), 256)))
     hashed = materialize(same_start.select("document", digest.alias("digest")), "text-digests")
 

@@ -18,13 +18,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daylume.llm.corpus import fetch, pack, row_key, unpack, whole_text
-from daylume.llm.key_filter import flag_listed
 from daylume.llm.overlaps import linked_roots
 from daylume.llm.partenum import PartEnum
 from daylume.llm.shingles import shingle_sets
 from daylume.llm.tasks import annotate_rows, text_runs
 from daylume.operators.components import connected_components
 from daylume.operators.evaluation import growing
+from daylume.operators.key_filter import sieve
 from daylume.operators.skew import join_groups
 from daylume.workspace import materialize
 
@@ -128,7 +128,7 @@ def _shingle_sets(texts: DataFrame, suspects: DataFrame, width: int) -> DataFram
         sets = shingle_sets(contents, width)
         return [list(map(len, sets)), [features.tobytes() for features in sets]]
 
-    sieved = flag_listed(texts, F.col("text_hash"), suspects.select("text_hash"), "listed").where("listed")
+    sieved, _ = sieve(texts, ["text_hash"], suspects.select("text_hash"))
     wanted = sieved.dropDuplicates(TEXT_KEY).join(growing(suspects), TEXT_KEY)
     label = F.struct("node", *TEXT_KEY, "first_id", "copies").alias("label")
     sets = annotate_rows(wanted, label, shingle, "n_shingles long, content binary")

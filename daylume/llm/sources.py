@@ -1,11 +1,11 @@
 """Facts about the sources of a corpus, which are few enough to plan with in the session."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+
+from daylume.operators.reshape import literal_table
 
 Source = str | None
 
@@ -23,7 +23,5 @@ def source_totals(rows: DataFrame, total: Column) -> dict[Source, int]:
 
 def with_source_facts(rows: DataFrame, facts: Sequence[tuple], schema: str) -> DataFrame:
     """Add the columns in ``schema`` from ``facts``, which has a tuple of the source and its values for each source."""
-    fields = StructType.fromDDL(f"listed_source string, {schema}")
-    listed = F.from_json(F.lit(json.dumps([dict(zip(fields.names, fact)) for fact in facts])), ArrayType(fields))
-    table = rows.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
+    table = literal_table(rows.sparkSession, facts, f"listed_source string, {schema}")
     return rows.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("listed_source"))).drop("listed_source")

@@ -1,11 +1,9 @@
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from daylume.llm import queries
 from daylume.llm.exact_dedup import drop_exact_copies, exact_copies
-from daylume.llm.key_filter import flag_listed
 from tests.llm.corpora import corpus, tuples, with_clashing_columns
 from tests.llm.sql import assert_matches_sql
 
@@ -65,12 +63,5 @@ def test_empty_table(spark):
     assert exact_copies(corpus(spark, [])).collect() == []
 
 
-def test_the_key_filter_misses_no_key_and_passes_few_others(spark):
-    flagged = flag_listed(spark.range(20_000), F.col("id"), spark.range(0, 20_000, 20), "listed", bits=1 << 17)
-    passed = {row.id for row in flagged.where("listed").collect()}
-    assert passed >= set(range(0, 20_000, 20))
-    assert len(passed) < 1300
-
-
 def test_query_matches_its_sql(spark, archive):
     assert_matches_sql(queries.exact_dedup(spark, archive), archive, queries.EXACT_DEDUP_SQL)
