@@ -2,34 +2,57 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from daylume.functions.arrays import let
 from daylume.functions.text import SPACES
 
 _JSON_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?+\d++)?+"
 # A quote after a word character always closes a string, so a colon after it cannot be inside one.
-_MEMBER_NUMBER = rf':(?={SPACES}[-\d])(?<=\w"\s{{0,32}}:){SPACES}({_JSON_NUMBER})(?={SPACES}[,}}])'
+_MEMBER_NUMBER = rf'"(?={SPACES}:{SPACES}[-\d])(?<=\w"){SPACES}:{SPACES}({_JSON_NUMBER})(?={SPACES}[,}}])'
+_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+")'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "refused"}
 
 
 def parse_json(payload: Column, schema: str) -> Column:
-    """A complete, well-formed JSON payload as the struct type ``schema``; null for any other text.
+    """A complete, well-formed JSON payload as ``schema``, a type of structs, arrays and strings; else null.
 
     Unlike plain ``from_json`` this refuses cut payloads and trailing text, keeps numbers that are read as text
-    exactly as written (``1.50``), and lets a member of the wrong type make only that member null.
+    exactly as written (``1.50``), and lets a member of the wrong type make only that member null. Of repeated keys
+    the last counts.
     """
-    envelope = f"struct<payload:{schema},complete:boolean,refused:string>"
-    # The closing member is reached at the top level only if the payload is exactly one JSON value.
-    wrapped = F.concat(
-        F.lit('{"payload":'), F.regexp_replace(payload, _MEMBER_NUMBER, ':"$1"'), F.lit(',"complete":true}')
-    )
+    # Only if the payload is exactly one JSON value does its own hash come right before and right after it.
+    seal = F.xxhash64(payload).cast("string")
+    quoted = F.regexp_replace(payload, _MEMBER_NUMBER, '":"$1"')
+    wrapped = F.concat(F.lit('{"items":[{"seal":'), seal, F.lit("},"), quoted, F.lit(',{"seal":'), seal, F.lit("}]}"))
+    item = DataType.fromDDL(schema).add("seal", "string")
+    envelope = f"items array<{item.simpleString()}>"
 
-    def if_complete(parsed: Column) -> Column:
-        return F.when(parsed["complete"], parsed["payload"])
+    def if_sealed(parsed: Column) -> Column:
+        before, value, after = (F.get(parsed["items"], at) for at in range(3))
+        return F.when((before["seal"] == after["seal"]) & (after["seal"] == seal), value.dropFields("seal"))
 
     def settle(parsed: Column) -> Column:
-        # The variant parser is slower, but tells broken syntax from unexpected types. Only refused text gets there.
-        second_reading = let(F.try_parse_json(parsed["refused"]).try_cast(envelope), if_complete)
-        return F.when(F.isnull(parsed["refused"]), if_complete(parsed)).otherwise(second_reading)
+        # Only refused text is read again, level by level, which tells broken syntax from unexpected types.
+        marked = F.regexp_replace(parsed["refused"], f'"{_REST_OF_STRING}', '"~$1')
+        second_reading = let(_by_levels(marked, DataType.fromDDL(envelope)), if_sealed)
+        return F.when(F.isnull(parsed["refused"]), if_sealed(parsed)).otherwise(second_reading)
 
-    return let(F.from_json(wrapped, envelope, _STRICT), settle)
+    return let(F.from_json(wrapped, f"{envelope}, refused string", _STRICT), settle)
+
+
+def _by_levels(text: Column, data_type: DataType) -> Column:
+    """JSON text as ``data_type``. All its strings start with ``~``, so none is mistaken for a list or an object."""
+    if isinstance(data_type, ArrayType):
+        items = F.from_json(text, "array<string>", _STRICT)
+        return F.transform(items, lambda item: _by_levels(item, data_type.elementType))
+    if not isinstance(data_type, StructType):
+        nested = F.regexp_replace(text, f'"~{_REST_OF_STRING}', '"$1')
+        return F.when(text.startswith("~"), F.substr(text, F.lit(2))).otherwise(nested)
+
+    def typed(members: Column) -> Column:
+        fields = (_by_levels(members[f"~{field.name}"], field.dataType).alias(field.name) for field in data_type)
+        return F.when(F.isnotnull(members) & F.isnull(members["refused"]), F.struct(*fields))
+
+    texts = ", ".join(f"`~{name}` string" for name in data_type.names)
+    return let(F.from_json(text, f"{texts}, refused string", _STRICT), typed)

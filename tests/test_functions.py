@@ -176,9 +176,15 @@ def test_json_counts_only_if_complete_and_keeps_numbers_as_written(spark):
         r'{"a": [{"v": "x\":1.50,"}, {"v": ":1.50,"}, {"v": "가"}, {}]}': ['x":1.50,', ":1.50,", "가", None],
         '{"a": [3, {"v": 2.10}, null]}': [None, "2.10", None],
         '{"a": [{"v": 1, "v": 2}]} \n': ["2"],
+        '{"a": [3, {"v": 1, "v": 2}]}': [None, "2"],
+        '{"a": [], "a": [[], {"v": "~"}, {"v": true}, {"v": {"w": "x"}}]}': [None, "~", "true", '{"w":"x"}'],
+        r'{"a": ["{\"v\": 1}", {"v": "\"\\"}]}': [None, '"\\'],
+        '{"a": [{"v"' + " " * 500 + ': 1.50}]}': ["1.50"],
     }
     broken = ['{"a": [{"v": 1}]', '{"a": []} x', '{"a": []}}', '{"a": []}{}', "{'a': []}", '{"a": [{"v": 01}]}']
     broken += ['{"a": [{"v": NaN}]}', '{"a": [{"v": tru}, {}]}', '{"a": [{},]}', '[{"a": []}]', '{"a": ""}', "", None]
+    endings = [',"x":1', ',"complete":true} <html>junk', ",1", '],"seal":1}', '],"x":[1', '],"values":[{"a": []}']
+    broken += [start + ending for start in ('{"a": []}', '{"a": [3]}') for ending in endings]
     parse = partial(parse_json, schema="struct<a array<struct<v string>>>")
     assert_maps(spark, lambda payload: parse(payload)["a"]["v"], whole | dict.fromkeys(broken))
 
