@@ -2,10 +2,12 @@
 
 import logging
 from collections.abc import Sequence
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from daylume.session import session_settings
 from daylume.storage import StoragePath
 
 _COMPACTED = ".compacted-"
@@ -15,17 +17,14 @@ _ABOUT_OLD_FILES = ("_SUCCESS", "_temporary", "_metadata", "_common_metadata", "
 _log = logging.getLogger(__name__)
 
 
-def compact_log(
-    spark: SparkSession,
-    path: str,
-    sort_columns: Sequence[str] = ("station", "datehour"),
-    partition_columns: Sequence[str] = (),
-) -> str:
+def compact_log(spark: SparkSession, path: str, sort_columns: Sequence[str] = ("station", "datehour")) -> str:
     """Rewrite a Parquet log without repeated rows and in order. Return where the old files now lie.
 
     The new log is written in full next to the old one, and two renames then swap them. Nothing is deleted: the old
     log stays as ``PATH.replaced-ID`` until its owner removes it. A run stopped between the renames is completed by
     the next one, or by :func:`recover_log`. Loggers must be stopped meanwhile; if one was not, nothing is swapped.
+
+    A log in folders ``column=value`` keeps them, with their values as the text they are.
     """
     recover_log(spark, path)
     log = StoragePath(spark, path)
@@ -33,10 +32,13 @@ def compact_log(
     compacted, replaced = (StoragePath(spark, f"{log}{stage}{run}") for stage in (_COMPACTED, _REPLACED))
 
     size_before = log.size()
-    rows = spark.read.parquet(path, mergeSchema=True)
-    # The remaining columns break ties, so that a sort key with very many rows can be split between tasks.
+    partition_columns = _partition_columns(log)
+    with session_settings(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
+        rows = spark.read.parquet(path, mergeSchema=True)
+    # The remaining columns break ties, so a sort key with very many rows is split between tasks, while repeats meet.
     order = dict.fromkeys([*partition_columns, *sort_columns, *rows.columns])
-    rows.distinct().orderBy(*order).write.partitionBy(*partition_columns).parquet(str(compacted))
+    ordered = rows.repartitionByRange(*order).distinct().sortWithinPartitions(*order)
+    ordered.write.partitionBy(*partition_columns).parquet(str(compacted))
     if log.size() != size_before:
         raise RuntimeError(f"{log} was written to during compaction and is left as it is")
 
@@ -59,9 +61,17 @@ def recover_log(spark: SparkSession, path: str) -> None:
             return
 
 
+def _partition_columns(folder: StoragePath) -> list[str]:
+    """The columns that the folders on the way to any one file are named after."""
+    partition = next((name for name in folder.names() if "=" in name and not name.startswith(".")), None)
+    if partition is None or (folder / partition).is_file():
+        return []
+    return [unquote(partition.partition("=")[0]), *_partition_columns(folder / partition)]
+
+
 def _put_in_place(compacted: StoragePath, replaced: StoragePath, log: StoragePath) -> None:
     """Hand on the hidden entries in which the log's writers keep their state, then give the new log its name."""
     for name in replaced.names():
-        if name.startswith("_") and name not in _ABOUT_OLD_FILES:
+        if name.startswith("_") and "=" not in name and name not in _ABOUT_OLD_FILES:
             (replaced / name).rename(compacted / name)
     compacted.rename(log)
