@@ -36,10 +36,13 @@ def screen_keys(workbook_rows: DataFrame) -> Screened:
     return Screened.by(compute_once(workbook_rows, hour_no=workbook_hour()), faults, workbook_rows.columns)
 
 
-def hourly_series(workbook_rows: DataFrame, columns: Sequence[str] = ("location", *AIR_MEASURES)) -> DataFrame:
+def hourly_series(
+    workbook_rows: DataFrame, columns: Sequence[str] = ("location", *AIR_MEASURES), by_start: bool = False
+) -> DataFrame:
     """One row per station and hour from its latest ``issued_at``, with the greatest valid value of each column.
 
-    A revision replaces the earlier issue even where it has no value.
+    A revision replaces the earlier issue even where it has no value. With ``by_start`` the series is keyed, and
+    partitioned, as ``by_start_hour`` would key it.
     """
 
     def from_latest_issue(name: str) -> Column:
@@ -47,6 +50,7 @@ def hourly_series(workbook_rows: DataFrame, columns: Sequence[str] = ("location"
         return F.max(F.struct("issued_at", value.alias("value")))["value"].alias(name)
 
     rows = screen_keys(workbook_rows).accepted
+    rows = by_start_hour(rows) if by_start else rows
     return rows.groupBy(*HOUR_KEY).agg(F.max("issued_at").alias("issued_at"), *map(from_latest_issue, columns))
 
 

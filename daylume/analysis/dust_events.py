@@ -7,6 +7,7 @@ from daylume.functions import clock
 from daylume.functions.grades import BAD_PM10_ABOVE
 from daylume.operators.components import connected_components
 from daylume.operators.proximity import link_nearby
+from daylume.operators.skew import join_groups
 from daylume.operators.timeline import consecutive_runs, each_tick
 from daylume.workspace import materialize
 
@@ -28,12 +29,13 @@ def dust_events(daily: DataFrame, located: DataFrame, above: float = BAD_PM10_AB
         "event", F.coalesce("component", "node")
     )
     events = labelled.groupBy("event").agg(
+        F.count("*").alias("spells"),
         F.sum("length").alias("station_days"),
         F.count_distinct("station_code").alias("stations"),
         clock.format_date(F.max("last")).alias("last_date"),
     )
     return (
-        labelled.join(events, "event")
+        join_groups(labelled, materialize(events, "events"), ["event"], "spells", "node")
         .select("*", each_day)
         .select(
             "station_code",

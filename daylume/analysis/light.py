@@ -13,9 +13,10 @@ from daylume.functions.numbers import joules_per_minute, ratio
 from daylume.functions.spectra import resample
 from daylume.functions.timetext import minute_of_day
 from daylume.operators.evaluation import growing
+from daylume.operators.key_filter import sieve
 from daylume.operators.median import exact_median
 from daylume.operators.reshape import stack
-from daylume.operators.timeline import join_as_of
+from daylume.operators.timeline import each_tick, join_as_of
 from daylume.sources.spectrometer import spectrum, timed_spectra
 from daylume.workspace import materialize
 
@@ -126,6 +127,16 @@ def daily_profile(minutes: DataFrame, slot_minutes: int = 10) -> DataFrame:
     )
 
 
+def around_measurements(rows: DataFrame, hour_no: Column, minutes: DataFrame) -> DataFrame:
+    """The rows of the station-hours in which ``environment`` looks for a match for ``minutes``, and a few others.
+
+    Light is measured at few stations and only by day, so this spares most of a source from being parsed and shuffled.
+    """
+    earliest = clock.coarsen(F.col("minute_no") - MAX_WEATHER_AGE_MINUTES, 60)
+    hours = minutes.select("station_code", each_tick(earliest, _hour_no()).alias("hour_no"))
+    return sieve(rows, ["station_code", hour_no.cast("bigint")], hours)[0]
+
+
 def environment(
     sunlit_minutes: DataFrame, weather: DataFrame, air_by_start_hour: DataFrame, sky: DataFrame, clear_days: DataFrame
 ) -> DataFrame:
@@ -140,9 +151,10 @@ def environment(
         "minute_no",
         MAX_WEATHER_AGE_MINUTES,
         "weather_minute",
+        block=60,
     )
     hourly = (
-        with_weather.withColumn("hour_no", _hour_no())
+        with_weather.withColumnRenamed("block", "hour_no")
         .join(growing(air_by_start_hour), ["station_code", "hour_no"], "left")
         .join(growing(sky), ["station_code", "hour_no"], "left")
     )

@@ -1,6 +1,6 @@
 """A whole measurement in the shapes its users ask for: families of attributes, a flat record, or a JSON document.
 
-All of these stay within the file's own row, so they shuffle nothing.
+The shapes stay within the file's own row, so they shuffle nothing.
 """
 
 from collections.abc import Sequence
@@ -12,13 +12,15 @@ from daylume.analysis.flat_names import FLAT_NAMES, FLAT_TEXT_KEYS
 from daylume.analysis.spectra import UV_QUANTITIES, VISIBLE_QUANTITIES, bands_behind, latest_per_minute, quantity
 from daylume.functions import rowwise
 from daylume.functions.arrays import filled_entries, let
-from daylume.functions.clock import format_rowkey
+from daylume.functions.clock import coarsen, format_rowkey
 from daylume.functions.integrals import band_integrals
-from daylume.functions.numbers import plain_decimal, to_number, to_text
+from daylume.functions.numbers import is_number, plain_decimal, to_number, to_text
 from daylume.functions.text import file_name, first_word
 from daylume.functions.weights import PUBLISHED_CURVES, ActionCurves
+from daylume.operators.key_filter import sieve
 from daylume.operators.reshape import stack
 from daylume.sources.spectrometer import FAMILIES, attribute, attributes, measurements, spectrum
+from daylume.workspace import materialize
 
 # Conditions that the instrument writes with a unit after the figure.
 DETECTOR_TEMPERATURES = ("CCDTemperature", "DCCCDTemperature")
@@ -66,17 +68,22 @@ def with_families(
     )
 
 
-def store_rows(files: DataFrame, curves: ActionCurves = PUBLISHED_CURVES) -> DataFrame:
-    """What to put in the minute store: the families of the latest timed file of each station and minute."""
-    winners = latest_per_minute(measurements(files).where(F.isnotnull("second_no")))
-    rowkey, written_at = format_rowkey(F.col("minute_no")).alias("rowkey"), F.col("landed_at").alias("written_at")
-    return with_families(winners, curves).select("station_code", rowkey, written_at, *FAMILIES)
+def latest_files(files: DataFrame) -> DataFrame:
+    """The latest timed file of each station and minute, cut into sections, with its ``rowkey`` and ``written_at``.
+
+    The minutes with several files are found on narrow rows. Only the files of those are shuffled to pick a winner.
+    """
+    timed = measurements(files).where(F.isnotnull("second_no"))
+    minute = ["station_code", coarsen(F.col("second_no"), 60).alias("minute_no")]
+    contested = timed.groupBy(*minute).count().where(F.col("count") > 1).drop("count")
+    rivals, unrivalled = sieve(timed, minute, materialize(contested, "contested-minutes"))
+    winners = latest_per_minute(rivals).unionByName(unrivalled.select("*", minute[1]).drop("second_no"))
+    return winners.withColumns({"rowkey": format_rowkey(F.col("minute_no")), "written_at": F.col("landed_at")})
 
 
 def number_or_text(value: Column) -> list[Column]:
     """A value as the columns ``number_value`` and ``text_value``, of which at most one is filled."""
-    number = to_number(value)
-    return [number.alias("number_value"), F.when(F.isnull(number), value).alias("text_value")]
+    return [to_number(value).alias("number_value"), F.when(~is_number(value), value).alias("text_value")]
 
 
 def look_up_attributes(files: DataFrame, names: Sequence[str], curves: ActionCurves = PUBLISHED_CURVES) -> DataFrame:
@@ -135,20 +142,27 @@ def documents(
 ) -> DataFrame:
     """Each measurement as a JSON ``document`` of each ``category``, with the number of its families' ``entries``.
 
-    Values that are numbers become JSON numbers. Wavelength keys have ``_`` for the decimal point, because document
-    stores read a dot as a path. A family is serialised once, however many of the shapes include it.
+    A category is one of the shapes in ``DOCUMENT_FAMILIES``, or a single family, which gives a flat object of just its
+    members. Values that are numbers become JSON numbers. In the shapes, wavelength keys have ``_`` for the decimal
+    point, because document stores read a dot as a path. A family is serialised once, however many shapes include it.
     """
+    families_of = DOCUMENT_FAMILIES | {family: (family,) for family in FAMILIES}
+    if unknown := [category for category in categories if category not in families_of]:
+        raise ValueError(f"unknown category {unknown[0]!r}; choose from {tuple(families_of)}")
 
     def typed(_: Column, text: Column) -> Column:
         return F.coalesce(to_number(text).cast("variant"), text.cast("variant"))
 
-    def serialised(family: str) -> Column:
+    def serialised(family: str, decimal_point: str = "_") -> Column:
         if family != "sp_ird":
             return F.to_json(F.transform_values(family, typed))
-        keys = F.transform("spectrum.wl", lambda wl: F.replace(plain_decimal(wl), F.lit("."), F.lit("_")))
+        keys = F.transform("spectrum.wl", lambda wl: F.replace(plain_decimal(wl), F.lit("."), F.lit(decimal_point)))
         return F.to_json(F.map_from_arrays(keys, "spectrum.ird"))
 
     def shape(category: str) -> dict[str, Column]:
+        if category in FAMILIES:
+            flat = "dotted_spectrum" if category == "sp_ird" else f"{category}_json"
+            return {"entries": F.col(f"{category}_size"), "document": F.col(flat)}
         families = DOCUMENT_FAMILIES[category]
         members = {family: F.col(f"{family}_json") for family in families}
         body = members if category == "ird" else {"data": _json_object(members)}
@@ -157,12 +171,13 @@ def documents(
             "document": _json_object({"datetime": F.col("datetime_json"), **body}),
         }
 
-    used = dict.fromkeys(family for category in categories for family in DOCUMENT_FAMILIES[category])
+    used = dict.fromkeys(family for category in categories for family in families_of[category])
     parts = with_families(measurements(files), curves).select(
         "file_path",
         "datetime",
         F.coalesce(F.to_json(F.col("datetime").cast("variant")), F.lit("null")).alias("datetime_json"),
         *(serialised(family).alias(f"{family}_json") for family in used),
+        serialised("sp_ird", ".").alias("dotted_spectrum"),
         *(F.size("spectrum" if family == "sp_ird" else family).alias(f"{family}_size") for family in used),
     )
     shapes = parts.select("file_path", "datetime", stack("category", {name: shape(name) for name in categories}))

@@ -3,21 +3,23 @@
 from collections.abc import Callable, Mapping, Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daylume.functions.clock import coarsen
+from daylume.functions.clock import MINUTES_PER_DAY, coarsen
 from daylume.functions.integrals import RULES, Band
 from daylume.functions.numbers import ratio, to_number
-from daylume.functions.spectra import resample
+from daylume.functions.spectra import resample, weighted_spectrum
 from daylume.functions.text import folder_of
 from daylume.functions.weights import PUBLISHED_CURVES, WEIGHTINGS, ActionCurves
 from daylume.operators.evaluation import compute_once
 from daylume.operators.integration import integrate_bands
 from daylume.operators.latest import latest_per_key
+from daylume.operators.skew import join_groups
 from daylume.operators.timeline import join_nearest
 from daylume.sources.portable import parse_portable
 from daylume.sources.spectrometer import attribute, measurements, spectrum, timed_spectra
+from daylume.workspace import materialize
 
 # The bands behind a summary, in nm.
 SUMMARY_BANDS = {
@@ -173,32 +175,32 @@ def weighted_matrices(files: DataFrame, weighting: str = "ery", curves: ActionCu
     distinct times. Times whose spectrum lacks the wavelength map to null. ``is_first`` marks a folder's top row.
     """
     dated = measurements(files).where(F.isnotnull("datetime"))
-    dated = dated.select(folder_of(F.col("file_path")).alias("folder"), "datetime", "file_path", "data_text")
-    counted = latest_per_key(dated, ["folder", "datetime"], ["file_path"])
-    # Each file also adds its time to a row without wavelength, which thereby lists the folder's columns.
-    with_blank = F.array_append(spectrum(), F.lit(None))
-    cell = F.struct("datetime", (F.col("ird") * curves.weight(weighting, F.col("wl"))).alias("value"))
+    weighted = weighted_spectrum(spectrum(), weighting, curves).alias("points")
+    spectra = dated.select(folder_of(F.col("file_path")).alias("folder"), "datetime", "file_path", weighted)
+    counted = materialize(latest_per_key(spectra, ["folder", "datetime"], ["file_path"]), "weighted-spectra")
+    layouts = counted.groupBy("folder").agg(
+        F.collect_list("datetime").alias("times"),
+        F.min(F.array_min("points.wl")).alias("top"),
+        F.max(F.array_size("points.wl")).alias("lines"),
+    )
     rows = (
-        counted.select("folder", "datetime", F.inline(with_blank))
+        counted.select("folder", "datetime", F.inline("points"))
         .groupBy("folder", "wl")
-        .agg(F.collect_list(cell).alias("present"))
+        .agg(F.collect_list(F.struct("datetime", "ird")).alias("present"))
     )
-    top_down = Window.partitionBy("folder").orderBy("wl")
     missing = F.transform(
         F.array_except("times", "present.datetime"),
-        lambda time: F.struct(time.alias("datetime"), F.lit(None).cast("double").alias("value")),
+        lambda time: F.struct(time.alias("datetime"), F.lit(None).cast("double").alias("ird")),
     )
     is_complete = F.array_size("present") == F.array_size("times")
     cells = F.when(is_complete, F.col("present")).otherwise(F.concat("present", missing))
-    return (
-        rows.withColumns({"times": F.first("present.datetime").over(top_down), "line": F.row_number().over(top_down)})
-        .where(F.col("line") > 1)
-        .select(
-            "folder",
-            "wl",
-            F.map_from_entries(F.sort_array(cells)).alias("cells"),
-            (F.col("line") == 2).alias("is_first"),
-        )
+    # Matrices are dealt over tasks by their size, in lines of a whole day's width.
+    layouts = layouts.withColumn("weight", F.col("lines") * (F.array_size("times") / MINUTES_PER_DAY))
+    return join_groups(rows, layouts, ["folder"], "weight", "wl").select(
+        "folder",
+        "wl",
+        F.map_from_entries(F.sort_array(cells)).alias("cells"),
+        (F.col("wl") == F.col("top")).alias("is_first"),
     )
 
 

@@ -5,13 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daylume.analysis import air, spectra, stations, sun, uv, weather
+from daylume.analysis import air, feeds, hourly, spectra, stations, sun, uv, weather
 from daylume.functions.weights import PUBLISHED_CURVES, ActionCurves
-from daylume.sinks.period_table import Grain, grain_for
 from daylume.sources.files import read_export_files, read_spectro_files
+from daylume.sources.replies import air_items
 from daylume.sources.spectrometer import timed_spectra
 from daylume.sources.tables import read_action_curves, read_as, read_pages, read_replies
-from daylume.storage import StoragePath
 
 
 @dataclass(frozen=True)
@@ -27,10 +26,6 @@ class Archive:
     def table(self, name: str) -> DataFrame:
         return read_as(self.spark, self.path(name), name)
 
-    def grain(self, *tables: str) -> Grain:
-        """A fitting partition grain for a table derived from these."""
-        return grain_for(sum(StoragePath(self.spark, self.path(table)).size() for table in tables))
-
     def spectro_files(self) -> DataFrame:
         return read_spectro_files(self.spark, self.path("spectro_files"))
 
@@ -69,7 +64,7 @@ class Archive:
 
     def air_by_start_hour(self, columns: Sequence[str]) -> DataFrame:
         """One confirmed air row per station and the start of each hour."""
-        return air.by_start_hour(self.air_hours(columns))
+        return air.hourly_series(self.table("air_hourly"), columns, by_start=True).drop("issued_at")
 
     def uv_hours(self) -> DataFrame:
         """The broadband sensors' energy per station and hour."""
@@ -79,6 +74,17 @@ class Archive:
         """The sky cover per station and hour."""
         return uv.hourly_sky(self.exports("sky"))
 
+    def station_hours(self) -> DataFrame:
+        """Air, weather, UV and sky per station and the start of each hour."""
+        return hourly.station_hours(
+            self.air_hours(hourly.AIR),
+            air.provisional_series(air_items(self.replies("air")).accepted, hourly.AIR),
+            self.weather_minutes(hourly.WEATHER),
+            self.uv_hours(),
+            feeds.published_uv_index(self.replies("uvi")),
+            self.sky_hours(),
+        )
+
     def located_stations(self) -> DataFrame:
         """The stations that have coordinates."""
         return stations.located(self.table("stations"), self.table("geocode_replies"))

@@ -22,7 +22,7 @@ from daylume.sinks.sql import CatalogTable, IfExists, JdbcTable, SqlTable
 from daylume.sinks.tables import WriteMode
 from daylume.sources.stations import ALL_STATIONS, StationSelector
 from daylume.streaming import live_tables, loggers
-from daylume.streaming.landing import StreamRun
+from daylume.streaming.landing import FILES_PER_BATCH, StreamRun
 from daylume.workspace import clear_scratch
 
 
@@ -43,6 +43,7 @@ WRITING_JOBS = (
     spectra.import_minute_cells,
     spectra.load_minute_store,
     spectra.purge_store_day,
+    spectra.export_minute_store,
     air.load_air_workbooks,
     air.load_air_exports,
     air.build_air_series,
@@ -61,9 +62,11 @@ WRITING_JOBS = (
     sun.load_minutely_sun_positions,
     sun.export_sun_times,
     sun.convert_sun_times,
+    sun.import_sun_times,
     stations.geocode_stations,
     light.build_light_series,
     light.build_light_environment,
+    light.build_station_hours,
     learning.train_uvi_model,
     learning.train_daylight_types,
     learning.train_clear_day_classifier,
@@ -75,9 +78,9 @@ WRITING_JOBS = (
     compaction.compact_log,
     compaction.recover_log,
     loggers.log_air_hours,
-    loggers.log_air_hours_without_retries,
     loggers.log_uvi_slots,
     loggers.log_forecasts,
+    live_tables.log_air_hours_without_retries,
     live_tables.keep_distinct_air_log,
     live_tables.keep_current_uvi,
     live_tables.keep_spectral_half_hours,
@@ -122,6 +125,7 @@ OPTIONS = {
     "kind": {"choices": ("spectra", "weather", "air", "uv", "sky")},
     "stations": {"type": station_selector, "help": "all, group:LOCATION, or names separated by commas"},
     "wanted": {"type": json.loads, "help": "a JSON object of dotted field paths and their values"},
+    "station_code": {"type": int, "help": "the station of the files that lie in no folder station_code=CODE"},
     "years": {"nargs": "+", "type": int},
     "mode": {"choices": get_args(WriteMode)},
     "if_exists": {"choices": get_args(IfExists)},
@@ -129,7 +133,7 @@ OPTIONS = {
     "weighting": {"choices": WEIGHTINGS},
     "rule": {"choices": RULES},
     **dict.fromkeys(("left", "right"), {"type": float}),
-    **dict.fromkeys(("dates", "categories", "columns", "sort_columns", "partition_columns"), {"nargs": "+"}),
+    **dict.fromkeys(("dates", "categories", "columns", "sort_columns"), {"nargs": "+"}),
 }
 
 
@@ -186,7 +190,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--checkpoint", required=True, help="a shared folder from which a restart resumes")
         command.add_argument("--once", action="store_true", help="take in what has landed, then end")
         command.add_argument("--interval", help="the time between batches, such as '5 minutes'")
-        command.add_argument("--max-files-per-batch", type=int)
+        command.add_argument("--max-files-per-batch", type=int, default=FILES_PER_BATCH)
         return
     presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
     command.add_argument(f"--{parameter.name.replace('_', '-')}", **presence, **OPTIONS.get(parameter.name, {}))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daylume.analysis import air
 from daylume.functions.clock import datehour_column
-from daylume.operators.evaluation import growing
+from daylume.operators.evaluation import cached
 from daylume.operators.reshape import conform
 from daylume.sinks.period_table import Grain, PeriodTable
 from daylume.sinks.sql import IfExists, SqlTable
@@ -42,7 +42,7 @@ def load_air_workbooks(spark: SparkSession, workbook_rows: str, output: str) ->
 
 def load_air_exports(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Load CSV exports of confirmed workbooks, whose column layouts differ, into one typed table."""
-    files = read_export_files(spark, source, "air", list_unreadable=True)
+    files = read_export_files(spark, source, "air")
     screened = parse_air_exports(files).transform(in_stored_form).narrowed(AIR_FINAL_SCHEMA)
     return write_screened(screened, lambda rows: write_table(rows, output, AIR_FINAL_SCHEMA), rejects_path(output))
 
@@ -72,11 +72,14 @@ def backfill_air_log(
     captured = for_stations(read_replies(spark, replies, "air"), stations, station_list)
     if term is not None:
         captured = captured.where(F.col("term") == term)
-    logged = write_log(air_items(captured).accepted, log, AIR_ITEM_SCHEMA, mode)
-    # Comparing ids with the log finds the replies that gave nothing without parsing any payload again.
-    barren = captured.drop("payload").join(growing(logged.select("reply_id").distinct()), "reply_id", "left_anti")
-    write_table(barren.withColumn("reason", F.lit("no usable items")), rejects_path(log), REPLY_REJECTS_SCHEMA, mode)
-    return logged
+    items = air_items(captured).narrowed(AIR_ITEM_SCHEMA)
+    with cached(items.rows):
+        usable = items.rows.groupBy("reply_id", "term", "station_code", "fetched_at").agg(
+            F.bool_or(F.isnull("reason")).alias("usable")
+        )
+        barren = usable.where(~F.col("usable")).withColumn("reason", F.lit("no usable items"))
+        write_table(barren, rejects_path(log), REPLY_REJECTS_SCHEMA, mode)
+        return write_log(items.accepted, log, AIR_ITEM_SCHEMA, mode)
 
 
 def publish_air_history(
@@ -84,13 +87,13 @@ def publish_air_history(
 ) -> None:
     """Write every hour of the daily and longer realtime replies to a SQL table."""
     longer = read_replies(spark, replies, "air").where(F.col("term") != "hourly")
-    sql_table.write(conform(air_items(longer).accepted, AIR_READING_SCHEMA), if_exists)
+    sql_table.write(conform(air_items(longer).accepted, AIR_READING_SCHEMA), if_exists, "datehour")
 
 
 def publish_air_hours(spark: SparkSession, replies: str, sql_table: SqlTable, if_exists: IfExists = "append") -> None:
     """Write the latest hour of each hourly realtime reply to a SQL table."""
     hourly = read_replies(spark, replies, "air").where(F.col("term") == "hourly")
-    sql_table.write(conform(latest_air_item(hourly).accepted, AIR_READING_SCHEMA), if_exists)
+    sql_table.write(conform(latest_air_item(hourly).accepted, AIR_READING_SCHEMA), if_exists, "datehour")
 
 
 def merge_best_known_air(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylume.analysis.feeds import log_positions
+from daylume.functions.grades import on_listed_day
 from daylume.functions.timetext import join_datehour
 from daylume.operators.reshape import merge_renamed_column
 from daylume.sinks.tables import WriteMode, read_log, write_log, write_table
@@ -28,7 +29,9 @@ def load_uvi_days(
 ) -> DataFrame:
     """Unpack captured UV index replies, for some dates or all, into the ten-minute log."""
     slots = uvi_items(for_stations(read_replies(spark, replies, "uvi"), stations, station_list)).accepted
-    return write_log(slots if dates is None else slots.where(F.col("date").isin(*dates)), log, UVI_LOG_SCHEMA, mode)
+    if dates is not None:
+        slots = slots.where(on_listed_day(F.col("date"), dates) == 1)
+    return write_log(slots, log, UVI_LOG_SCHEMA, mode)
 
 
 def migrate_uvi_log(spark: SparkSession, log: str, output: str) -> DataFrame:

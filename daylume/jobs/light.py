@@ -1,11 +1,14 @@
-"""Jobs that build the tables of natural light from a whole archive."""
+"""Jobs that build the tables of natural light and its surroundings from a whole archive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from daylume.analysis import light, spectra
+from daylume.analysis import air, hourly, light, spectra, weather
 from daylume.archive import Archive
-from daylume.functions.clock import minute_column
+from daylume.functions.clock import datehour_column, minute_column, parse_datehour
 from daylume.sinks.tables import write_table
+from daylume.sources.air_final import workbook_hour
+from daylume.workspace import materialize
 
 LIGHT_SERIES_SCHEMA = "station_code bigint, minute string, file_path string, " + ", ".join(
     f"{name} double" for name in spectra.SERIES_QUANTITIES
@@ -21,11 +24,21 @@ def build_light_series(spark: SparkSession, folder: str, output: str) -> DataFra
 def build_light_environment(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Write each light measurement with the sun position, weather, particulates, sky and calendar of its moment."""
     archive = Archive(spark, folder)
+    minutes = materialize(archive.sunlit_minutes(light.ENVIRONMENT_QUANTITIES), "sunlit-minutes")
+    weather_hour = parse_datehour(F.substring("datetime", 1, len("yyyy-MM-dd HH")))
+    weather_rows = light.around_measurements(archive.table("weather_minutes"), weather_hour, minutes)
+    air_rows = light.around_measurements(archive.table("air_hourly"), workbook_hour() - 1, minutes)
     table = light.environment(
-        archive.sunlit_minutes(light.ENVIRONMENT_QUANTITIES),
-        archive.weather_minutes(["temperature", "humidity"]),
-        archive.air_by_start_hour(["pm10", "pm25"]),
+        minutes,
+        weather.minute_series(weather_rows, ["temperature", "humidity"]),
+        air.hourly_series(air_rows, ["pm10", "pm25"], by_start=True),
         archive.sky_hours(),
         archive.table("clear_days"),
     )
     return write_table(table, output, light.ENVIRONMENT_SCHEMA)
+
+
+def build_station_hours(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Write air quality, weather, UV energy, the published UV index and sky cover as one row per station and hour."""
+    hours = Archive(spark, folder).station_hours()
+    return write_table(hours.select("*", datehour_column()), output, hourly.STATION_HOUR_SCHEMA)

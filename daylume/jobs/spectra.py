@@ -1,6 +1,7 @@
 """Jobs on spectrometer files. ``source`` is one or more folders of files, or a table that packs them.
 
-``curves`` is the path of a table of weighting curves; without it the published curves apply.
+``curves`` is the path of a table of weighting curves; without it the published curves apply. Empty and
+unreadable files of a folder are listed in ``OUTPUT.rejects``, unless the output itself has a row for them.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,36 +10,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylume.analysis import records, spectra
+from daylume.analysis.stored_minutes import STORED_MINUTE_SCHEMA, rebuild_measurements
 from daylume.functions.text import folder_of
+from daylume.jobs.intake import accounted
 from daylume.sinks import documents
-from daylume.sinks.csv_files import from_folder_label, read_csv, to_folder_label, write_csv, write_matrices
+from daylume.sinks.csv_files import write_csv_per_folder, write_matrices
 from daylume.sinks.minute_store import MinuteStore
 from daylume.sinks.period_table import Grain
 from daylume.sinks.tables import write_table
-from daylume.sources.files import Source, read_spectro_files
+from daylume.sources.files import Source, is_packed, read_spectro_files
 from daylume.sources.portable import PORTABLE_SCHEMA, parse_portable
 from daylume.sources.spectrometer import MEASUREMENT_SCHEMA, measurements, parse_measurements
 from daylume.sources.tables import read_action_curves, read_as
+from daylume.storage import StoragePath
+from daylume.workspace import materialize
 
 REPORT_QUANTITIES = ("illum", "cct", "swr", "uva", "uvb", "euva", "euvb", "uvi", "auv")
 
 
 def load_measurements(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Parse spectrometer files into the measurement table. Foreign and unreadable files get an invalid row."""
-    files = read_spectro_files(spark, source, list_unreadable=True)
+    files = read_spectro_files(spark, source)
     return write_table(parse_measurements(files), output, MEASUREMENT_SCHEMA)
 
 
 def load_portable_spectra(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Parse the portable spectrometer's files into a table of spectra."""
-    return write_table(parse_portable(read_spectro_files(spark, source)), output, PORTABLE_SCHEMA)
+    return write_table(parse_portable(_files(spark, source, output)), output, PORTABLE_SCHEMA)
 
 
 def summarize_spectra(spark: SparkSession, source: Source, output: str, curves: str | None = None) -> DataFrame:
     """Write each measurement's wavelength ratios, UV irradiances and UV index."""
-    summary = spectra.summarize(
-        measurements(read_spectro_files(spark, source)), curves=read_action_curves(spark, curves)
-    )
+    summary = spectra.summarize(measurements(_files(spark, source, output)), curves=read_action_curves(spark, curves))
     return write_table(summary, output, spectra.SUMMARY_SCHEMA)
 
 
@@ -58,30 +61,24 @@ def integrate_band(
 
 def build_flat_records(spark: SparkSession, source: Source, output: str, curves: str | None = None) -> DataFrame:
     """Write one wide row per measurement, with a typed column for every known attribute."""
-    flat = records.flat_records(read_spectro_files(spark, source), read_action_curves(spark, curves))
+    flat = records.flat_records(_files(spark, source, output), read_action_curves(spark, curves))
     return write_table(flat, output, flat.schema.toDDL())
 
 
 def export_spectral_reports(spark: SparkSession, source: Source, output: str, curves: str | None = None) -> DataFrame:
     """Export a CSV report of light and UV values for each input folder, replacing any earlier export."""
-    files = measurements(read_spectro_files(spark, source))
+    files = measurements(_files(spark, source, output))
     summary = spectra.summarize(files, ["file_path", "datetime"], REPORT_QUANTITIES, read_action_curves(spark, curves))
-    report = summary.select(
-        to_folder_label(folder_of(F.col("file_path"))).alias("folder"),
-        F.col("datetime").alias("time"),
-        *REPORT_QUANTITIES,
-    )
-    write_csv(report, output, file_per="folder", order=["time"])
-    exported = read_csv(spark, output, report.schema.toDDL()).select(*report.columns)
-    return exported.withColumn("folder", from_folder_label(F.col("folder")))
+    report = summary.select(folder_of(F.col("file_path")), "datetime", *REPORT_QUANTITIES)
+    return write_csv_per_folder(report.toDF("folder", "time", *REPORT_QUANTITIES), output, order=["time"])
 
 
 def export_weighted_matrices(
     spark: SparkSession, source: Source, output: str, weighting: str = "ery", curves: str | None = None
 ) -> None:
     """Export a wavelength by time matrix of weighted irradiance for each input folder, replacing earlier ones."""
-    files = read_spectro_files(spark, source)
-    write_matrices(spectra.weighted_matrices(files, weighting, read_action_curves(spark, curves)), output)
+    matrices = spectra.weighted_matrices(_files(spark, source, output), weighting, read_action_curves(spark, curves))
+    write_matrices(materialize(matrices, "matrices"), output)
 
 
 def append_measurement_documents(
@@ -91,8 +88,8 @@ def append_measurement_documents(
     categories: Sequence[str] = tuple(records.DOCUMENT_FAMILIES),
     curves: str | None = None,
 ) -> None:
-    """Append each measurement as JSON to the collection of each category."""
-    files = read_spectro_files(spark, source)
+    """Append each measurement as JSON to the collection of each category: all, basic, ird or a single family."""
+    files = _files(spark, source, collections)
     documents.append_documents(records.documents(files, categories, read_action_curves(spark, curves)), collections)
 
 
@@ -119,8 +116,9 @@ def import_minute_cells(spark: SparkSession, cells: str, store: str, grain: Grai
 
 def load_minute_store(spark: SparkSession, source: Source, store: str, curves: str | None = None) -> DataFrame:
     """Put day folders of measurements into the minute store. Safe to repeat and to rerun after a stop."""
-    minute_store = MinuteStore(spark, store)
-    minute_store.put(records.store_rows(read_spectro_files(spark, source), read_action_curves(spark, curves)))
+    minute_store, weights = MinuteStore(spark, store), read_action_curves(spark, curves)
+    winners = records.latest_files(_files(spark, source, store))
+    minute_store.put(winners, lambda sections: records.with_families(sections, weights))
     return minute_store.cells()
 
 
@@ -131,6 +129,20 @@ def purge_store_day(spark: SparkSession, store: str, date: str) -> DataFrame:
     return minute_store.versions()
 
 
+def export_minute_store(spark: SparkSession, store: str, output: str) -> DataFrame:
+    """Write a minute store, or a table *.parquet of versioned cells, as one row per minute. The store is only read."""
+    if not StoragePath(spark, store).exists():
+        raise FileNotFoundError(store)
+    if StoragePath(spark, store).overlaps(StoragePath(spark, output)):
+        raise ValueError("the export must lie apart from the store")
+    versions = read_as(spark, store, "minute_cells") if is_packed(store) else MinuteStore(spark, store).table.read()
+    return write_table(rebuild_measurements(versions), output, STORED_MINUTE_SCHEMA)
+
+
 def look_up_minute(spark: SparkSession, store: str, rowkey: str, family: str = "sp_ird") -> DataFrame:
     """Fetch one family of the minute ``yyyy-MM-dd HHmm`` from the minute store."""
     return MinuteStore(spark, store).lookup(rowkey, family)
+
+
+def _files(spark: SparkSession, source: Source, output: str) -> DataFrame:
+    return accounted(read_spectro_files(spark, source), source, output)

@@ -4,15 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylume.analysis.sun import daily_times
+from daylume.operators.evaluation import cached
 from daylume.operators.reshape import conform
-from daylume.sinks.csv_files import read_csv, write_csv
+from daylume.sinks.csv_files import write_csv
 from daylume.sinks.sql import SqlTable
-from daylume.sinks.tables import write_screened, write_table
+from daylume.sinks.tables import add_rejects, rejects_path, write_screened, write_table
 from daylume.sources import sun_pages
 from daylume.sources.screening import Screened
+from daylume.sources.sun_times import PLAIN_TIMES_SCHEMA, read_sun_times
 from daylume.sources.tables import read_pages
 
-SUN_TIMES_SCHEMA = "station_code bigint, datetime string, rise string, culmination string, set string"
+SUN_TIMES_SCHEMA = f"station_code bigint, {PLAIN_TIMES_SCHEMA}"
 
 
 def load_sun_times(
@@ -53,9 +55,18 @@ def export_sun_times(spark: SparkSession, pages: str, output: str) -> None:
     write_csv(times, output, header=False, file_per="station_code", order=["date"])
 
 
-def convert_sun_times(spark: SparkSession, export: str, output: str) -> DataFrame:
-    """Convert a CSV export of sun times to Parquet, keeping all four fields as text."""
-    return write_table(read_csv(spark, export, SUN_TIMES_SCHEMA, header=False), output, SUN_TIMES_SCHEMA)
+def convert_sun_times(spark: SparkSession, export: str, output: str, station_code: int | None = None) -> DataFrame:
+    """Convert CSV files of sun times to Parquet, with the station of their folder or else the one given."""
+    return _convert(read_sun_times(spark, export, station_code), output, SUN_TIMES_SCHEMA)
+
+
+def import_sun_times(spark: SparkSession, files: str, output: str) -> DataFrame:
+    """Convert a plain four-column CSV file of sun times, or a folder of them, to a Parquet table of four texts."""
+    return _convert(read_sun_times(spark, files), output, PLAIN_TIMES_SCHEMA)
+
+
+def _convert(lines: Screened, output: str, schema: str) -> DataFrame:
+    return write_screened(lines, lambda rows: write_table(rows, output, schema), rejects_path(output))
 
 
 def _between(pages: DataFrame, asked: Column, first: str | None, last: str | None) -> DataFrame:
@@ -65,8 +76,8 @@ def _between(pages: DataFrame, asked: Column, first: str | None, last: str | Non
 
 
 def _append(screened: Screened, schema: str, sql_table: SqlTable, rejects: str) -> DataFrame:
-    def append(rows: DataFrame) -> DataFrame:
-        sql_table.append_missing(conform(rows, schema), "page_id")
-        return sql_table.read(rows.sparkSession)
-
-    return write_screened(screened.narrowed(schema), append, rejects)
+    narrow = screened.narrowed(schema)
+    with cached(narrow.rows):
+        add_rejects(narrow, rejects, "page_id")
+        sql_table.append_missing(conform(narrow.accepted, schema), "page_id")
+    return sql_table.read(narrow.rows.sparkSession, split_by="page_id")

@@ -4,20 +4,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daylume.operators.evaluation import growing
 from daylume.sinks.csv_files import write_csv
 from daylume.sinks.sql import IfExists, SqlTable
-from daylume.sinks.tables import read_log, write_log
+from daylume.sinks.tables import read_log, write_table
 from daylume.sources.files import Source, read_export_files, read_spectro_files
 from daylume.sources.tables import SCHEMAS
 
 
 def pack_files(spark: SparkSession, source: Source, table: str, kind: str) -> DataFrame:
-    """Add raw files of one kind to a table that packs them one per row, unless their path is in it already."""
-    if kind == "spectra":
-        files, schema = read_spectro_files(spark, source), SCHEMAS["spectro_files"]
-    else:
-        files, schema = read_export_files(spark, source, kind), SCHEMAS["export_files"]
-    return write_log(files.join(read_log(spark, table, schema), "file_path", "left_anti"), table, schema)
+    """Add raw files of one kind to a table that packs them one per row, unless their path is in it already.
+
+    Only the new files are read. Every one gets a row: an unreadable one with null content.
+    """
+    schema = SCHEMAS["spectro_files" if kind == "spectra" else "export_files"]
+
+    def new(listed: DataFrame) -> DataFrame:
+        return listed.join(growing(read_log(spark, table, schema)), "file_path", "left_anti")
+
+    files = read_spectro_files(spark, source, new) if kind == "spectra" else read_export_files(spark, source, kind, new)
+    return write_table(files, table, schema, "append")
 
 
 def export_csv(spark: SparkSession, table: str, output: str, columns: Sequence[str] = ("*",)) -> None:

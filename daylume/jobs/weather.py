@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daylume.analysis import weather
 from daylume.functions.clock import minute_column
+from daylume.jobs.intake import accounted
 from daylume.operators.reshape import conform
 from daylume.sinks.tables import WriteMode, read_log, rejects_path, write_rejects, write_screened, write_table
 from daylume.sources.files import Source, read_export_files
 from daylume.sources.sky_files import SKY_SCHEMA, parse_sky_files
 from daylume.sources.tables import read_as
-from daylume.sources.uv_files import UV_SCHEMA, in_year_folders, merge_bands, parse_uv_files
+from daylume.sources.uv_files import UV_SCHEMA, count_readings, in_year_folders, merge_bands, parse_uv_files
 from daylume.sources.weather_csv import WEATHER_MEASURES, WEATHER_TEXT_SCHEMA, parse_weather_exports
+from daylume.workspace import materialize
 
 WEATHER_SERIES_SCHEMA = "station_code bigint, minute string, " + ", ".join(
     f"{name} double" for name in WEATHER_MEASURES
@@ -26,7 +28,7 @@ def read_weather_exports(spark: SparkSession, source: Source) -> DataFrame:
 
 def load_weather_exports(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Load EUC-KR weather CSV files into one all-text table with English column names."""
-    files = read_export_files(spark, source, "weather", list_unreadable=True)
+    files = read_export_files(spark, source, "weather")
     screened = parse_weather_exports(files).narrowed(WEATHER_TEXT_SCHEMA)
     return write_screened(screened, lambda rows: write_table(rows, output, WEATHER_TEXT_SCHEMA), rejects_path(output))
 
@@ -48,11 +50,11 @@ def load_uv_years(
     spark: SparkSession, source: Source, output: str, years: Sequence[int] | None = None, mode: WriteMode = "append"
 ) -> DataFrame:
     """Merge the hourly UVA and UVB files of some years, or all, into one table. Without rows nothing is written."""
-    files = read_export_files(spark, source, "uv")
-    readings = parse_uv_files(files if years is None else in_year_folders(files, years)).accepted
-    if readings.isEmpty():
+    files = read_export_files(spark, source, "uv", lambda rows: rows if years is None else in_year_folders(rows, years))
+    counted = materialize(count_readings(parse_uv_files(accounted(files, source, output)).accepted), "uv-readings")
+    if counted.isEmpty():
         return read_log(spark, output, UV_SCHEMA)
-    return write_table(merge_bands(readings), output, UV_SCHEMA, mode)
+    return write_table(merge_bands(counted), output, UV_SCHEMA, mode)
 
 
 def load_sky_cover(spark: SparkSession, source: Source, output: str) -> DataFrame:
@@ -61,5 +63,5 @@ def load_sky_cover(spark: SparkSession, source: Source, output: str) -> DataFram
     def write(rows: DataFrame) -> DataFrame:
         return write_table(conform(rows, SKY_SCHEMA).orderBy("datehour", "file_path"), output, SKY_SCHEMA)
 
-    files = read_export_files(spark, source, "sky", list_unreadable=True)
+    files = read_export_files(spark, source, "sky")
     return write_screened(parse_sky_files(files).narrowed(SKY_SCHEMA), write, rejects_path(output))

@@ -1,7 +1,6 @@
 """The winning version among rows that share a key."""
 
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +14,3 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     values = [name for name in rows.columns if name not in keys]
     winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("winner"))
     return winners.select(*(name if name in keys else f"winner.{name}" for name in rows.columns))
-
-
-def latest_value(rows: DataFrame, column: str = "datehour") -> Any:
-    """The greatest value of a column, such as the hour at which a log ends; None if there are no rows."""
-    return rows.agg(F.max(column)).first()[0]

@@ -28,9 +28,9 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return literal_table(spark, [], schema).limit(0)
 
 
-def union_all(tables: Sequence[DataFrame], by_position: bool = False) -> DataFrame:
-    """All rows of several tables, matching columns by name unless asked otherwise."""
-    return reduce(DataFrame.union if by_position else DataFrame.unionByName, tables)
+def union_all(tables: Sequence[DataFrame]) -> DataFrame:
+    """All rows of several tables, matching columns by name. A column that a table lacks is null in its rows."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
 
 
 def stack(label: str, variants: Mapping[object, Mapping[str, Column]]) -> Column:

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from daylume.functions.clock import MINUTES_PER_DAY, coarsen
+from daylume.functions.clock import coarsen
 from daylume.operators.evaluation import growing
 from daylume.operators.latest import latest_per_key
 
@@ -25,11 +25,6 @@ def each_day(first: str, last: str) -> Column:
     return each_tick(F.lit(start).cast("bigint"), F.lit(end))
 
 
-def each_minute_of(day_no: Column) -> Column:
-    """A generator of the 1,440 minute numbers of a day."""
-    return each_tick(day_no * MINUTES_PER_DAY, (day_no + 1) * MINUTES_PER_DAY - 1)
-
-
 def each_tick(first: Column, last: Column) -> Column:
     """A generator of the whole numbers from ``first`` to ``last``; none if ``last`` is smaller."""
     return F.explode(F.when(first <= last, F.sequence(first, last)))
@@ -114,17 +109,36 @@ def consecutive_runs(
 
 
 def join_as_of(
-    series: DataFrame, other: DataFrame, keys: Sequence[str], tick: str, tolerance: int, matched_tick: str
+    series: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    tick: str,
+    tolerance: int,
+    matched_tick: str,
+    block: int = BLOCK_TICKS,
 ) -> DataFrame:
     """Give each row the columns of the latest row of ``other`` at, or at most ``tolerance`` ticks before, its own.
 
-    Each row asks for its ``tolerance + 1`` candidate ticks by equality, so ``other``, which may be far larger, is
-    neither multiplied nor sorted by time. Rows without a match stay, with nulls.
+    Both sides are shuffled once, by key and block of ticks, and read in order together. The end of each block of
+    ``other`` is lent to the next. Rows without a match stay, with nulls. The result keeps the number of its ``block``,
+    by which it is partitioned, so that a join on that needs no further shuffle.
     """
-    asked = series.withColumn("asked", each_tick(F.col(tick) - tolerance, F.col(tick)))
-    offered = other.withColumnRenamed(tick, "asked").withColumn(matched_tick, F.col("asked"))
-    candidates = asked.join(growing(offered), [*keys, "asked"], "left").drop("asked")
-    return latest_per_key(candidates, [*keys, tick], [matched_tick])
+    values = [name for name in other.columns if name not in (*keys, tick)]
+    offers = other.dropna(subset=[*keys, tick]).select(
+        *keys,
+        tick,
+        each_tick(coarsen(F.col(tick), block), coarsen(F.col(tick) + tolerance, block)).alias("block"),
+        F.struct(F.col(tick).alias(matched_tick), *values).alias("offer"),
+    )
+    both = series.withColumn("block", coarsen(F.col(tick), block)).unionByName(offers, allowMissingColumns=True)
+    so_far = Window.partitionBy(*keys, "block").orderBy(tick, F.isnull("offer")).rowsBetween(Window.unboundedPreceding, 0)
+    is_recent = F.col(tick) - F.col("latest")[matched_tick] <= tolerance
+    matched = (F.when(is_recent, F.col("latest")[name]).alias(name) for name in (*values, matched_tick))
+    return (
+        both.withColumn("latest", F.last("offer", ignorenulls=True).over(so_far))
+        .where(F.isnull("offer"))
+        .select(*series.columns, *matched, "block")
+    )
 
 
 def join_nearest(

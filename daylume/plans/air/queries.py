@@ -93,7 +93,7 @@ def air_best_known_merge(spark: SparkSession, folder: str) -> DataFrame:
     archive = Archive(spark, folder)
     sources = ("api_replies", "air_hourly")
     table = scratch_path(spark, "best-known-air")
-    return jobs.merge_best_known_air(spark, table, *map(archive.path, sources), archive.grain(*sources))
+    return jobs.merge_best_known_air(spark, table, *map(archive.path, sources))
 
 
 def air_realtime_vs_final(spark: SparkSession, folder: str) -> DataFrame:

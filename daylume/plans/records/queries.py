@@ -12,7 +12,7 @@ from daylume.jobs import spectra as jobs
 from daylume.operators.latest import latest_per_key
 from daylume.sinks.documents import FieldPath, Scalar, append_documents
 from daylume.sinks.minute_store import CELL_KEY, cells_at
-from daylume.sources.spectrometer import measurements
+from daylume.sources.spectrometer import FAMILIES, measurements
 from daylume.workspace import materialize, scratch_path
 
 COMMON_ATTRIBUTES = ("CCT", "Photometric", "IntegrationTime", "Serial", "Comment", "UVA", "uva", "swr", "550", "Ozone")
@@ -52,6 +52,13 @@ def measurement_documents_append(spark: SparkSession, folder: str) -> DataFrame:
     return documents
 
 
+def measurement_family_documents(spark: SparkSession, folder: str, families: Sequence[str] = FAMILIES) -> DataFrame:
+    """Each chosen family of every measurement as a flat JSON document of its own."""
+    archive = Archive(spark, folder)
+    documents = records.documents(archive.spectro_files(), families, archive.curves())
+    return documents.select("file_path", F.col("category").alias("family"), "entries", "document")
+
+
 def measurement_documents_find(
     spark: SparkSession, folder: str, wanted: Mapping[FieldPath, Scalar] = MANUAL_TRIPLE_AVERAGES
 ) -> DataFrame:
@@ -77,6 +84,11 @@ def minute_store_delete_day(spark: SparkSession, folder: str, date: str = "2018-
     return jobs.purge_store_day(spark, _copy_of_store(Archive(spark, folder)), date)
 
 
+def minute_store_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive's minute store as a measurement table, with each spectrum rebuilt and its UV index recomputed."""
+    return jobs.export_minute_store(spark, Archive(spark, folder).path("minute_cells"), scratch_path(spark, "minutes"))
+
+
 def minute_store_lookup(
     spark: SparkSession, folder: str, rowkey: str = "2018-11-20 1200", family: str = "sp_ird"
 ) -> DataFrame:
@@ -87,6 +99,5 @@ def minute_store_lookup(
 
 def _copy_of_store(archive: Archive) -> str:
     store = scratch_path(archive.spark, "minute-store")
-    grain = archive.grain("minute_cells")
-    jobs.import_minute_cells(archive.spark, archive.path("minute_cells"), store, grain)
+    jobs.import_minute_cells(archive.spark, archive.path("minute_cells"), store)
     return store

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from daylume.archive import Archive
-from daylume.sinks.period_table import Grain
 from daylume.streaming import live_tables, loggers
 from daylume.streaming.landing import StreamRun
 from daylume.workspace import scratch_path
@@ -18,7 +17,7 @@ def air_realtime_logger(spark: SparkSession, folder: str) -> DataFrame:
 def stream_air_retry_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly air log without the rows that retried and stale replies repeat."""
     landing = Archive(spark, folder).path("api_replies")
-    return loggers.log_air_hours_without_retries(spark, landing, scratch_path(spark, "air-log"), _catch_up(spark))
+    return live_tables.log_air_hours_without_retries(spark, landing, scratch_path(spark, "air-log"), _catch_up(spark))
 
 
 def uvi_slot_logger(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,45 +34,40 @@ def forecast_logger(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_air_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The realtime air log, kept free of repeats as overlapping and retried replies land."""
-    landing, grain = _landing(spark, folder, "api_replies")
-    return live_tables.keep_distinct_air_log(spark, landing, scratch_path(spark, "air-log"), _catch_up(spark), grain)
+    landing = Archive(spark, folder).path("api_replies")
+    return live_tables.keep_distinct_air_log(spark, landing, scratch_path(spark, "air-log"), _catch_up(spark))
 
 
 def stream_uvi_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The complete, current ten-minute UV index table, with late and revised slots."""
-    landing, grain = _landing(spark, folder, "api_replies")
-    return live_tables.keep_current_uvi(spark, landing, scratch_path(spark, "uvi"), _catch_up(spark), grain)
+    landing = Archive(spark, folder).path("api_replies")
+    return live_tables.keep_current_uvi(spark, landing, scratch_path(spark, "uvi"), _catch_up(spark))
 
 
 def stream_spectral_half_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Half-hourly light and UV figures per station, kept up to date as spectrometer files land."""
-    landing, grain = _landing(spark, folder, "spectro_files")
+    landing = Archive(spark, folder).path("spectro_files")
     table = scratch_path(spark, "half-hours")
-    return live_tables.keep_spectral_half_hours(spark, landing, table, _catch_up(spark), grain)
+    return live_tables.keep_spectral_half_hours(spark, landing, table, _catch_up(spark))
 
 
 def stream_air_grade_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Every change of a station's PM10 level."""
-    landing, grain = _landing(spark, folder, "api_replies")
-    return live_tables.keep_air_level_changes(spark, landing, scratch_path(spark, "changes"), _catch_up(spark), grain)
+    landing = Archive(spark, folder).path("api_replies")
+    return live_tables.keep_air_level_changes(spark, landing, scratch_path(spark, "changes"), _catch_up(spark))
 
 
 def stream_feed_outages(spark: SparkSession, folder: str) -> DataFrame:
     """Every period in which a feed sent no replies for a station."""
-    landing, grain = _landing(spark, folder, "api_replies")
-    return live_tables.keep_feed_outages(spark, landing, scratch_path(spark, "outages"), _catch_up(spark), grain)
+    landing = Archive(spark, folder).path("api_replies")
+    return live_tables.keep_feed_outages(spark, landing, scratch_path(spark, "outages"), _catch_up(spark))
 
 
 def stream_uvi_with_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each logged UV index reading with the sky and rain chance forecast for it."""
-    landing, grain = _landing(spark, folder, "api_replies")
+    landing = Archive(spark, folder).path("api_replies")
     table = scratch_path(spark, "uvi-with-forecast")
-    return live_tables.keep_uvi_with_forecast(spark, landing, landing, table, _catch_up(spark), grain)
-
-
-def _landing(spark: SparkSession, folder: str, table: str) -> tuple[str, Grain]:
-    archive = Archive(spark, folder)
-    return archive.path(table), archive.grain(table)
+    return live_tables.keep_uvi_with_forecast(spark, landing, landing, table, _catch_up(spark))
 
 
 def _catch_up(spark: SparkSession) -> StreamRun:

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylume.functions.delimited import csv_quote
+from daylume.operators.evaluation import cached
+from daylume.sinks.tables import write_table
 
 # Standard quoting, and text exactly as it is: Spark would otherwise trim fields and escape with backslashes.
 _DIALECT = {
@@ -39,26 +41,38 @@ def read_csv(spark: SparkSession, path: str, schema: str, header: bool = True) -
     return spark.read.schema(schema).options(header=header, **_DIALECT).csv(path)
 
 
-def to_folder_label(folder: Column) -> Column:
-    """A folder's path in ASCII, so that it can name an output folder whatever the executors' locale."""
-    return F.replace(F.url_encode(folder), F.lit("%2F"), F.lit("/"))
+def folder_label(folder: Column) -> Column:
+    """A name for a folder's output that any file system takes: the end of its path in ASCII, and a hash of all of it."""
+    readable = F.right(F.regexp_replace(folder, "[^A-Za-z0-9]+", "-"), F.lit(40))
+    return F.concat(readable, F.lit("-"), F.left(F.sha2(folder, 256), F.lit(32)))
 
 
-def from_folder_label(label: Column) -> Column:
-    """The path that a label stands for. Spark reads an empty label back as null."""
-    return F.coalesce(F.url_decode(label), F.lit(""))
+def write_folder_index(rows: DataFrame, path: str) -> DataFrame:
+    """Store each ``folder`` of ``rows`` with its ``label`` in the table ``PATH.folders``, and return that."""
+    index = rows.select("folder").distinct().withColumn("label", folder_label(F.col("folder")))
+    return write_table(index, f"{path.rstrip('/')}.folders", "label string, folder string")
+
+
+def write_csv_per_folder(rows: DataFrame, path: str, order: Sequence[str] = ()) -> DataFrame:
+    """Replace the export at ``path`` with CSV for each ``folder``, in ``label=LABEL``. Return it as read back."""
+    lines = rows.withColumn("label", folder_label(F.col("folder"))).drop("folder")
+    with cached(rows):
+        index = write_folder_index(rows, path)
+        write_csv(lines, path, file_per="label", order=order)
+    return read_csv(rows.sparkSession, path, lines.schema.toDDL()).join(index, "label").select(*rows.columns)
 
 
 def write_matrices(matrix_rows: DataFrame, path: str) -> None:
     """Replace the export at ``path`` with one CSV per ``folder``: a line per ``wl``, a column per key of ``cells``.
 
     Folders differ in their columns, so lines are put together as text. All rows of a folder must list the same keys
-    in the same order, and its top row is marked ``is_first``.
+    in the same order, and its top row is marked ``is_first``. The rows are read twice, so they should be stored.
     """
     names = F.transform(F.map_keys("cells"), csv_quote)
     header = F.concat_ws(",", F.lit("wl"), names)
     line = F.array_join(F.concat(F.array("wl"), F.map_values("cells")).cast("array<string>"), ",", "")
     text = F.when(F.col("is_first"), F.concat_ws("\n", header, line)).otherwise(line)
-    lines = matrix_rows.select(to_folder_label(F.col("folder")).alias("folder"), "wl", text.alias("text"))
-    ordered = lines.repartition("folder").sortWithinPartitions("folder", "wl").drop("wl")
-    ordered.write.partitionBy("folder").option("partitionOverwriteMode", "static").mode("overwrite").text(path)
+    lines = matrix_rows.select(folder_label(F.col("folder")).alias("label"), "wl", text.alias("text"))
+    ordered = lines.repartition("label").sortWithinPartitions("label", "wl").drop("wl")
+    write_folder_index(matrix_rows, path)
+    ordered.write.partitionBy("label").option("partitionOverwriteMode", "static").mode("overwrite").text(path)

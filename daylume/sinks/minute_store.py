@@ -1,6 +1,7 @@
 """The keyed minute store: versioned cells, addressed by station, minute, family and qualifier."""
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +9,14 @@ from pyspark.sql import functions as F
 from daylume.functions.clock import HOUR_PATTERN, MINUTE_PATTERN
 from daylume.functions.text import matches
 from daylume.operators.evaluation import cached, growing
+from daylume.operators.key_filter import sieve
 from daylume.operators.latest import latest_per_key
 from daylume.operators.reshape import absent_from, conform
 from daylume.sinks.period_table import Grain, PeriodTable
 from daylume.sources.spectrometer import FAMILIES
 from daylume.sources.tables import SCHEMAS
 from daylume.storage import StoragePath
+from daylume.workspace import materialize
 
 CELL_KEY = ("station_code", "rowkey", "family", "qualifier")
 OVERSIZED_ABOVE = 2000
@@ -39,30 +42,39 @@ class MinuteStore:
         """Take over the cells of an earlier store with all their versions, as load 0."""
         self.table.append(cells.withColumn("load_no", F.lit(0)))
 
-    def put(self, minutes: DataFrame) -> None:
+    def put(self, minutes: DataFrame, parse: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Overwrite or add cells and keep all others. Cells that an earlier put left with the same value are skipped.
 
-        ``minutes`` has one row per ``station_code`` and ``rowkey``, with ``written_at`` and a map from qualifier to
-        text for each family. The first load, which is the bulk of an archive, is grouped by period while still one
-        row per minute, so its cells are never shuffled.
+        ``minutes`` has one row per ``station_code`` and ``rowkey``, with ``written_at``. It has a map from qualifier to
+        text for each family, or gets them from ``parse``. The first load, which is the bulk of an archive, is grouped
+        by period before it is parsed, so its cells are never shuffled.
         """
+        self.table.recover()
         # The load's number is taken before any cell is written, so a rerun knows to look for those of a stopped one.
         load_no = len(self._loads.names()) + 1
         (self._loads / str(load_no)).write_text("")
         if load_no == 1:
-            self.table.append(_as_cells(self.table.cluster(minutes), load_no), clustered=True)
+            self.table.append(_as_cells(parse(self.table.cluster(minutes)), load_no), clustered=True)
             return
         with cached(minutes):
             put_before = _current(self.table.read(self.table.periods_of(minutes)).where(F.col("load_no") > 0))
-            self.table.append(absent_from(_as_cells(minutes, load_no), growing(put_before), [*CELL_KEY, "cell_value"]))
+            cells = _as_cells(parse(minutes), load_no)
+            self.table.append(absent_from(cells, growing(put_before), [*CELL_KEY, "cell_value"]))
 
     def versions(self) -> DataFrame:
         """Every stored version of every cell."""
         return conform(self.table.read(), SCHEMAS["minute_cells"])
 
     def cells(self) -> DataFrame:
-        """The current version of every cell."""
-        return _current(self.table.read())
+        """The current version of every cell.
+
+        A minute that only one put has written has one version of each cell, and passes through without a shuffle.
+        """
+        stored, minute = self.table.read(), ["station_code", "rowkey"]
+        several = (F.min("load_no") < F.max("load_no")) | (F.min("load_no") == 0)
+        contested = stored.groupBy(*minute).agg(several.alias("several")).where("several").select(*minute)
+        versioned, single = sieve(stored, minute, materialize(contested, "contested-minutes"))
+        return _current(versioned).unionByName(single)
 
     def lookup(self, key: str, family: str) -> DataFrame:
         """The current cells of one family of one minute, at all stations. Only that minute's period is read."""
@@ -71,7 +83,8 @@ class MinuteStore:
     def delete_oversized_spectra(self, date: str, max_points: int = OVERSIZED_ABOVE) -> None:
         """Delete, with all versions, the spectrum of each of a day's minutes that has over ``max_points`` cells."""
         day = datetime.date.fromisoformat(date).isoformat()
-        periods = self.table.candidate_periods(day)
+        self.table.recover()
+        periods = self.table.candidate_periods(day)[:1]
         stored = self.table.read(periods)
         spectrum_key = ["station_code", "rowkey", "family"]
         oversized = (
@@ -102,7 +115,7 @@ def _as_cells(minutes: DataFrame, load_no: int) -> DataFrame:
     return (
         minutes.select("*", F.explode(by_family).alias("family", "cells"))
         .select("*", F.explode("cells").alias("qualifier", "cell_value"))
-        .select(*CELL_KEY, "cell_value", "written_at", F.lit(load_no).alias("load_no"))
+        .withColumn("load_no", F.lit(load_no))
     )
 
 

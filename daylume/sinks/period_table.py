@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import Literal
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylume.operators.evaluation import cached, growing
 from daylume.operators.latest import latest_per_key
 from daylume.operators.reshape import absent_from, conform, empty_table
+from daylume.session import tuning
 from daylume.sinks.tables import isolated_writer
 from daylume.storage import OwnFolder, StoragePath
 
@@ -22,22 +24,20 @@ _PERIOD_LENGTHS = {"day": len("yyyy-MM-dd"), "month": len("yyyy-MM"), "year": le
 _UNDATED = "undated"
 _PARTITION = "period="
 _STAGING = "_staging-"
-_PENDING = "_pending.json"
-_GIB = 2**30
 
+# The name of a staged replacement's list of periods, once its rows are complete and once the old rows are gone.
+_PENDING, _CLEARED = "_pending.json", "_cleared.json"
 
-def grain_for(source_bytes: int) -> Grain:
-    """The grain at which a few years' archive of that size gives neither tiny nor huge partitions."""
-    if source_bytes < _GIB:
-        return "year"
-    return "month" if source_bytes < 100 * _GIB else "day"
+# A write costs time for each file as well as for each byte, so even a small one is shared among all cores.
+_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 
 
 class PeriodTable:
     """Rows of a DDL ``schema`` in folders ``period=...``, by the ``yyyy-MM-dd`` with which ``date_text`` starts.
 
-    The table has one writer at a time and stays readable as plain Parquet. Only the names of periods, which the
-    calendar bounds, ever leave the executors. ``grain`` applies to a new table; an existing one keeps its own.
+    The table has one writer at a time and stays readable as plain Parquet. Its folder is listed once, and again only
+    after a write through this object. Only the names of periods, which the calendar bounds, ever leave the executors.
+    ``grain`` applies to a new table; an existing one keeps its own.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, date_text: Column, grain: Grain = "day"):
@@ -46,6 +46,7 @@ class PeriodTable:
         self._schema = schema
         self._grain = self._settle_grain(grain)
         self._length = _PERIOD_LENGTHS[self._grain]
+        self._listing: list[str] | None = None
         is_dated = F.rlike(date_text, F.lit(r"\A\d{4}-\d\d-\d\d"))
         self.period = F.when(is_dated, F.substring(date_text, 1, self._length)).otherwise(_UNDATED)
 
@@ -59,7 +60,7 @@ class PeriodTable:
 
     def periods(self) -> list[str]:
         """The periods that the table has, in order."""
-        return sorted(self._folders())
+        return sorted({period for period, _ in self._folders()})
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods that ``rows`` belong to, in order."""
@@ -67,26 +68,30 @@ class PeriodTable:
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The whole table, or the given periods without even listing the files of the others."""
-        paths = [path for period, path in self._folders().items() if periods is None or period in periods]
+        wanted = set(self.periods() if periods is None else periods)
+        paths = [path for period, path in self._folders() if period in wanted]
         if not paths:
             return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        # Spark would list each folder in a task of its own.
+        cores = str(self._spark.sparkContext.defaultParallelism)
+        with tuning(self._spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+            return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Add ``period`` and group the rows by it, spreading large periods over several tasks.
 
-        Every task would otherwise write a file for every period. Years are so few that this does no harm.
+        Every task would otherwise write a file for every period.
         """
-        labelled = rows.withColumn("period", self.period)
-        return labelled if self._grain == "year" else labelled.hint("rebalance", "period")
+        return rows.withColumn("period", self.period).hint("rebalance", "period").sortWithinPartitions("period")
 
     def append(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Add rows, which may be ``clustered`` already."""
-        self._finish_pending()
-        self._writer(rows, clustered).parquet(str(self._root), mode="append")
+        """Add rows. If they derive from ``clustered`` ones and still have their ``period``, they stay where they are."""
+        self.recover()
+        self._write(rows, self._root, clustered)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
         """Add the rows whose keys the table lacks, and return the periods of all ``rows``. Safe to repeat."""
+        self.recover()
         incoming = conform(rows, self._schema)
         if not self.periods():
             self.append(incoming)
@@ -102,6 +107,7 @@ class PeriodTable:
         ``rows`` has one row per key, and the keys fix the period. Neither the order of upserts nor repeating one
         changes the outcome.
         """
+        self.recover()
         incoming = conform(rows, self._schema)
         if not self.periods():
             self.append(incoming)
@@ -114,20 +120,33 @@ class PeriodTable:
     def replace(self, periods: Collection[str], rows: DataFrame) -> None:
         """Make ``rows``, which may derive from this very table, the whole content of ``periods``.
 
-        Spark's partition overwrite drops old files before the new ones are in place. The rows are therefore staged
-        and marked pending first: after a stop, readers see the staged periods and the next write finishes the job.
+        Spark's partition overwrite drops old files before the new ones are in place. The rows are therefore written,
+        once, to a staging folder. Only then are the old periods overwritten with nothing and the new files moved in.
+        After a stop at any point readers see all of the old rows or all of the new, and the next write finishes the job.
         """
-        self._finish_pending()
+        self.recover()
         if set(periods).isdisjoint(self.periods()):
             self.append(rows)
             return
         staging = OwnFolder(self._spark, str(self._root / f"{_STAGING}{uuid4().hex}"))
-        self._writer(rows, clustered=False).parquet(str(staging / "rows"))
+        self._write(rows, staging / "rows", clustered=False)
         (staging / "_periods.json").write_text(json.dumps(sorted(periods)))
         (staging / "_periods.json").rename(staging / _PENDING)
-        self._finish_pending()
+        self.recover()
         staging.remove()
 
+    def recover(self) -> None:
+        """Finish a replacement that was stopped. This moves files, so call it before reading rows to write back."""
+        for staging, state, periods in self._unfinished():
+            stored = set(self._names())
+            self._listing = None
+            if state == _PENDING:
+                self._clear([name for period in periods if (name := _PARTITION + period) in stored])
+                (staging / _PENDING).rename(staging / _CLEARED)
+            for period, path in _partitions(staging / "rows", (staging / "rows").names()):
+                StoragePath(self._spark, path).merge_into(self._root / (_PARTITION + period))
+            (staging / _CLEARED).rename(staging / "_applied.json")
+
     def _settle_grain(self, grain: Grain) -> Grain:
         marker = self._root / "_grain"
         if marker.exists() and (stored := marker.read_text()):
@@ -137,32 +156,37 @@ class PeriodTable:
         marker.write_text(grain)
         return grain
 
-    def _writer(self, rows: DataFrame, clustered: bool) -> DataFrameWriter:
-        stored = conform(rows, self._schema)
-        labelled = stored.withColumn("period", self.period) if clustered else self.cluster(stored)
-        return isolated_writer(labelled).partitionBy("period")
-
-    def _folders(self) -> dict[str, str]:
-        folders = _partitions(self._root)
-        for staging, periods in self._pending():
-            folders = {period: path for period, path in folders.items() if period not in periods}
-            folders |= _partitions(staging / "rows")
+    def _write(self, rows: DataFrame, folder: StoragePath, clustered: bool) -> None:
+        grouped = rows if clustered else self.cluster(conform(rows, self._schema))
+        labelled = conform(grouped, f"{self._schema}, period string")
+        self._listing = None
+        with tuning(rows.sparkSession, _ALL_CORES):
+            isolated_writer(labelled).partitionBy("period").parquet(str(folder), mode="append")
+
+    def _clear(self, names: Sequence[str]) -> None:
+        nothing = empty_table(self._spark, self._schema)
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(lambda name: nothing.write.parquet(f"{self._root}/{name}", mode="overwrite"), names))
+
+    def _names(self) -> list[str]:
+        if self._listing is None:
+            self._listing = self._root.names()
+        return self._listing
+
+    def _folders(self) -> list[tuple[str, str]]:
+        """Each period with a folder that holds rows of it."""
+        folders = _partitions(self._root, self._names())
+        for staging, state, periods in self._unfinished():
+            if state == _PENDING:
+                folders = [(period, path) for period, path in folders if period not in periods]
+            folders += _partitions(staging / "rows", (staging / "rows").names())
         return folders
 
-    def _pending(self) -> list[tuple[StoragePath, list[str]]]:
-        stagings = (self._root / name for name in self._root.names() if name.startswith(_STAGING))
-        return [(path, json.loads((path / _PENDING).read_text())) for path in stagings if (path / _PENDING).exists()]
-
-    def _finish_pending(self) -> None:
-        for staging, periods in self._pending():
-            writer = self._writer(self.read(periods), clustered=True).option("partitionOverwriteMode", "dynamic")
-            writer.parquet(str(self._root), mode="overwrite")
-            staged = _partitions(staging / "rows")
-            for period, path in _partitions(self._root).items():
-                if period in periods and period not in staged:
-                    empty_table(self._spark, self._schema).write.parquet(path, mode="overwrite")
-            (staging / _PENDING).rename(staging / "_applied.json")
+    def _unfinished(self) -> list[tuple[StoragePath, str, list[str]]]:
+        stagings = [self._root / name for name in self._names() if name.startswith(_STAGING)]
+        marked = [(path, state) for path in stagings for state in (_PENDING, _CLEARED) if (path / state).exists()]
+        return [(path, state, json.loads((path / state).read_text())) for path, state in marked]
 
 
-def _partitions(folder: StoragePath) -> dict[str, str]:
-    return {name.removeprefix(_PARTITION): f"{folder}/{name}" for name in folder.names() if name.startswith(_PARTITION)}
+def _partitions(folder: StoragePath, names: Sequence[str]) -> list[tuple[str, str]]:
+    return [(name.removeprefix(_PARTITION), f"{folder}/{name}") for name in names if name.startswith(_PARTITION)]

@@ -1,11 +1,9 @@
 """SQL tables, in a database reached by JDBC or in the session's catalog."""
 
-import operator
-import string
+import datetime
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import reduce
 from typing import Literal
 from uuid import uuid4
 
@@ -13,7 +11,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daylume.operators.reshape import union_all
 from daylume.session import is_local, session_settings
 from daylume.sinks.tables import own_temporary_folder
 from daylume.storage import StoragePath
@@ -35,10 +32,13 @@ class SqlTable(ABC):
 
     name: str
 
-    def write(self, rows: DataFrame, if_exists: IfExists = "append") -> None:
-        """Append to the table, replace its content, or insist on creating it."""
+    def write(self, rows: DataFrame, if_exists: IfExists = "append", time_key: str | None = None) -> None:
+        """Append to the table, replace its content, or insist on creating it.
+
+        ``time_key`` names a date or time text that is never null. A database gives it a type that can be indexed.
+        """
         try:
-            self._save(rows, _SAVE_MODES[if_exists])
+            self._save(rows, _SAVE_MODES[if_exists], time_key)
         except AnalysisException as error:
             if if_exists == "fail" and "already exists" in str(error):
                 raise TableExistsError(self.name) from error
@@ -60,10 +60,10 @@ class SqlTable(ABC):
 
     @abstractmethod
     def read(self, spark: SparkSession, split_by: str | None = None) -> DataFrame:
-        """The table's rows. ``split_by`` names a text column whose last digit can share the reading among tasks."""
+        """The table's rows. Ranges of ``split_by``, an integer or a time key, share the reading among tasks."""
 
     @abstractmethod
-    def _save(self, rows: DataFrame, mode: str) -> None: ...
+    def _save(self, rows: DataFrame, mode: str, time_key: str | None) -> None: ...
 
     def _read_between(self, spark: SparkSession, column: str, lowest: int, highest: int) -> DataFrame:
         return self.read(spark).where(F.col(column).between(lowest, highest))
@@ -82,14 +82,19 @@ class JdbcTable(SqlTable):
         rows = spark.read.jdbc(self.url, self.name, properties=self._options())
         if split_by is None:
             return rows
-        # Spark turns each filter into a query of its own, in the database's dialect.
-        shares = [F.col(split_by).endswith(digit) for digit in string.digits]
-        others = F.isnull(split_by) | ~reduce(operator.or_, shares)
-        return union_all([rows.where(share) for share in (*shares, others)])
+        column = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(split_by)
+        extremes = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self.name}) extremes"
+        lowest, highest = spark.read.jdbc(self.url, extremes, properties=self._options()).first()
+        if not (cuts := _cuts(lowest, highest, self.connections)):
+            return rows
+        inner = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(cuts, cuts[1:])]
+        ranges = [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
+        return spark.read.jdbc(self.url, self.name, predicates=ranges, properties=self._options())
 
-    def _save(self, rows: DataFrame, mode: str) -> None:
+    def _save(self, rows: DataFrame, mode: str, time_key: str | None) -> None:
+        types = {"createTableColumnTypes": f"`{time_key}` VARCHAR(32)"} if time_key else {}
         # Left to limit the connections itself, Spark would also run all the work before the write in that few tasks.
-        rows.repartition(self.connections).write.jdbc(self.url, self.name, mode, self._options())
+        rows.repartition(self.connections).write.jdbc(self.url, self.name, mode, types | self._options())
 
     def _read_between(self, spark: SparkSession, column: str, lowest: int, highest: int) -> DataFrame:
         readers = min(self.connections, 1 + (highest - lowest) // _IDS_PER_READ)
@@ -112,7 +117,7 @@ class CatalogTable(SqlTable):
         spark.catalog.refreshTable(self.name)
         return spark.table(self.name)
 
-    def _save(self, rows: DataFrame, mode: str) -> None:
+    def _save(self, rows: DataFrame, mode: str, time_key: str | None) -> None:
         self._adopt_stored_rows(rows.sparkSession)
         location = {"path": self.path} if self.path else {}
         # Options would be stored with the table and reused, so this write's setting goes through the session.
@@ -127,6 +132,17 @@ class CatalogTable(SqlTable):
             spark.catalog.createTable(self.name, self.path, "parquet")
 
 
+def _cuts(lowest: int | str | None, highest: int | str | None, parts: int) -> list[str]:
+    """SQL literals that cut a span of integers, or of texts that start with a date, into about equal ranges."""
+    if isinstance(lowest, int):
+        return [str(cut) for cut in sorted({lowest + (highest - lowest) * part // parts for part in range(parts)})[1:]]
+    try:
+        first, last = (datetime.date.fromisoformat(str(text)[:10]).toordinal() for text in (lowest, highest))
+    except ValueError:
+        return []
+    return [f"'{datetime.date.fromordinal(int(day))}'" for day in _cuts(first, last, parts)]
+
+
 def scratch_table(spark: SparkSession, label: str, prefer_jdbc: bool = False) -> SqlTable:
     """A table under a new name: in the database at ``spark.daylume.jdbc.url`` if that is set, else in the catalog.
 

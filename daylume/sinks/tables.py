@@ -58,6 +58,13 @@ def write_rejects(screened: Screened, path: str) -> None:
     screened.rejected.write.parquet(path, mode="overwrite")
 
 
+def add_rejects(screened: Screened, path: str, key: str) -> None:
+    """Add the rejected rows to a report, unless it has rows with their ``key`` already. Earlier rejects stay."""
+    rejected = screened.rejected
+    schema = rejected.schema.toNullable().toDDL()
+    write_table(rejected.join(read_log(rejected.sparkSession, path, schema), key, "left_anti"), path, schema, "append")
+
+
 def write_screened(screened: Screened, write: Callable[[DataFrame], DataFrame], rejects: str) -> DataFrame:
     """Store the rejected rows at ``rejects`` and hand the accepted ones to ``write``, parsing the input once."""
     with cached(screened.rows):

@@ -41,7 +41,7 @@ def parse_air_exports(files: DataFrame) -> Screened:
     has_layout = F.equal_null(F.array_size("positions"), F.lit(len(EXPORT_COLUMNS)))
     body = F.when(has_layout, F.array_remove(rest(F.col("content")), ""))
     split = (
-        compute_once(text, width=F.array_size(header), positions=positions)
+        compute_once(text, width=F.array_size(header), positions=positions, is_empty=F.col("content") == F.lit([""]))
         .withColumn("line", F.explode_outer(body))
         .drop("content")
         .withColumn("fields", csv_fields(F.col("line")))
@@ -59,6 +59,7 @@ def parse_air_exports(files: DataFrame) -> Screened:
     )
     faults = {
         "unreadable file": F.isnull("width"),
+        "empty file": F.col("is_empty"),
         "unexpected columns": ~has_layout,
         "no lines": F.isnull("line"),
         "wrong number of fields": F.col("field_count") != F.col("width"),

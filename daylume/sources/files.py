@@ -2,97 +2,73 @@
 
 A source is either a folder of raw files or, if its name ends in ``.parquet``, a table that packs them one per row.
 Packed tables are the form for large archives, because listing and opening millions of small files costs more than
-parsing them.
+parsing them. Every file has a row, whatever its name; that of an unreadable one has null content.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylume.functions.numbers import to_integer
 from daylume.functions.text import decode_utf8, file_name
 from daylume.operators.evaluation import compute_once, spread
 from daylume.operators.reshape import conform
-from daylume.sources.tables import SCHEMAS
+from daylume.sources.folders import list_folders, with_content
+from daylume.sources.screening import Screened
+from daylume.sources.tables import SCHEMAS, read_as
 
 Source = str | Sequence[str]
 
+# Narrows files down by their ``file_path``, before any is opened.
+Choice = Callable[[DataFrame], DataFrame]
 
-def read_spectro_files(spark: SparkSession, source: Source, list_unreadable: bool = False) -> DataFrame:
+
+def read_spectro_files(spark: SparkSession, source: Source, choose: Choice = lambda files: files) -> DataFrame:
     """Spectrometer files as text, without undecodable bytes. Folders are laid out ``STATION/yyyyMMdd/NAME``."""
-    paths = _paths(source)
-    if is_packed(paths):
-        return spread(spark.read.schema(SCHEMAS["spectro_files"]).parquet(*paths), "file_path")
-    return as_spectro_files(read_folders(spark, paths, list_unreadable))
+    if is_packed(source):
+        return spread(choose(read_as(spark, source, "spectro_files")), "file_path")
+    listed = list_folders(spark, _paths(source)).withColumn("file_path", F.col("location"))
+    return read_listed_spectra(choose(listed))
 
 
-def as_spectro_files(raw_files: DataFrame) -> DataFrame:
-    """Decode raw spectrometer files and take their station from the path."""
-    station = to_integer(F.try_element_at(F.split("file_path", "/"), F.lit(-3)), "bigint")
-    decoded = compute_once(raw_files, content=decode_utf8(F.col("content"), drop_undecodable=True))
-    return decoded.select("file_path", station.alias("station_code"), "landed_at", "content")
+def read_listed_spectra(listed: DataFrame) -> DataFrame:
+    """Read and decode the spectrometer files of a listing, and take their station from the path."""
+    station = to_integer(F.try_element_at(F.split("location", "/"), F.lit(-3)), "bigint")
+    decoded = compute_once(with_content(listed), content=decode_utf8(F.col("content"), drop_undecodable=True))
+    return decoded.select(F.col("location").alias("file_path"), station.alias("station_code"), "landed_at", "content")
 
 
-def read_export_files(spark: SparkSession, source: Source, kind: str, list_unreadable: bool = False) -> DataFrame:
+def read_export_files(spark: SparkSession, source: Source, kind: str, choose: Choice = lambda files: files) -> DataFrame:
     """The bytes of the exports of one kind: ``weather``, ``air``, ``uv`` or ``sky``.
 
     In folders, UV files lie at ``STATION/YEAR/NAME`` and get the path ``uv/STATION/YEAR/NAME`` whatever their root
     is called. The names of weather and sky files start with their station.
     """
-    paths = _paths(source)
-    if is_packed(paths):
-        packed = spark.read.schema(SCHEMAS["export_files"]).parquet(*paths)
-        return spread(packed.where(F.col("kind") == kind), "file_path")
-    path = F.col("file_path")
+    if is_packed(source):
+        return spread(choose(read_as(spark, source, "export_files").where(F.col("kind") == kind)), "file_path")
+    path = F.col("location")
     station = to_integer(F.regexp_extract(file_name(path), r"\A\d+", 0), "bigint")
-    files = read_folders(spark, paths, list_unreadable).withColumns(
+    listed = list_folders(spark, _paths(source)).withColumns(
         {
             "file_path": F.concat(F.lit("uv/"), F.substring_index(path, "/", -3)) if kind == "uv" else path,
             "kind": F.lit(kind),
             "station_code": F.lit(None).cast("bigint") if kind == "air" else station,
         }
     )
-    return conform(files, SCHEMAS["export_files"])
-
+    return conform(with_content(choose(listed)), SCHEMAS["export_files"])
 
-def read_folders(spark: SparkSession, folders: Sequence[str], list_unreadable: bool = False) -> DataFrame:
-    """Every file below the folders, whole. Empty and unreadable files never stop the reading.
 
-    They are skipped, or with ``list_unreadable`` get a row with null content, at the price of a second pass.
-    """
-    reader = spark.read.format("binaryFile").options(
-        recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True
-    )
-    scan = reader.load(list(folders))
-    files = name_binary_files(scan)
-    if not list_unreadable:
-        return files
-    listed = spark.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri string")
-    unreadable = listed.select(_path_of(F.col("uri")).alias("file_path")).join(
-        files.where(F.octet_length("content") >= 0), "file_path", "left_anti"
-    )
-    return files.unionByName(unreadable, allowMissingColumns=True)
+def screen_contents(files: DataFrame) -> Screened:
+    """Reject the files that could not be read or are empty."""
+    faults = {"unreadable file": F.isnull("content"), "empty file": F.octet_length("content") == 0}
+    return Screened.by(files, faults, ["file_path"])
 
 
-def name_binary_files(scan: DataFrame) -> DataFrame:
-    """Give the rows of Spark's ``binaryFile`` source the archive's column names.
-
-    The path comes from the file's metadata, so a filter on it skips files before they are opened.
-    """
-    path = _path_of(F.col("_metadata.file_path"))
-    return scan.select(path.alias("file_path"), F.col("modificationTime").alias("landed_at"), "content")
-
-
-def _path_of(uri: Column) -> Column:
-    without_file_system = F.regexp_replace(uri, r"\A[a-zA-Z][\w+.-]*:(?://[^/]*)?", "")
-    return F.url_decode(F.replace(without_file_system, F.lit("+"), F.lit("%2B")))
+def is_packed(source: Source) -> bool:
+    """Whether a source names tables of packed files rather than folders of raw ones."""
+    return all(path.rstrip("/").endswith(".parquet") for path in _paths(source))
 
 
 def _paths(source: Source) -> list[str]:
     return [source] if isinstance(source, str) else list(source)
-
-
-def is_packed(paths: Sequence[str]) -> bool:
-    """Whether the paths name tables of packed files rather than folders of raw ones."""
-    return all(path.rstrip("/").endswith(".parquet") for path in paths)

@@ -58,17 +58,22 @@ def parse_uv_files(files: DataFrame) -> Screened:
     return Screened.by(rows, {"no station or band in path": ~is_labelled, "no readings": F.isnull("at")}, ["file_path"])
 
 
-def merge_bands(readings: DataFrame) -> DataFrame:
-    """Pair UVA and UVB readings of the same station and hour, in that order of rows. Lone readings stay.
+def count_readings(readings: DataFrame) -> DataFrame:
+    """Each distinct reading with the ``count`` of its lines."""
+    return readings.groupBy("station_code", "datehour", "band", "sum", "max").count()
+
+
+def merge_bands(counted: DataFrame) -> DataFrame:
+    """Pair counted UVA and UVB readings of the same station and hour, in that order of rows. Lone readings stay.
 
     Repeated lines multiply, as in any outer join. They are counted before the join and multiplied out after it,
     half of it after the sort has spread them, so a day that was sent very often does not fall to one task.
     """
     keys = ["station_code", "datehour"]
     uva, uvb = (
-        readings.where(F.col("band") == band.upper())
-        .groupBy(*keys, F.col("sum").alias(f"sum_{band}"), F.col("max").alias(f"max_{band}"))
-        .agg(F.count("*").alias(band))
+        counted.where(F.col("band") == band.upper())
+        .drop("band")
+        .withColumnsRenamed({"sum": f"sum_{band}", "max": f"max_{band}", "count": band})
         for band in ("uva", "uvb")
     )
     columns = [*keys, "sum_uva", "max_uva", "sum_uvb", "max_uvb"]

@@ -1,20 +1,29 @@
 """Landing folders as streams, and running a stream to its end or until it is asked to stop."""
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from threading import Event
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from daylume.sources.files import as_spectro_files, is_packed, name_binary_files
+from daylume.operators.evaluation import cached, growing
+from daylume.session import expect_large_rows
+from daylume.sinks.tables import append_once, read_log, write_log
+from daylume.sources.files import is_packed, read_listed_spectra, screen_contents
+from daylume.sources.folders import LISTING_SCHEMA, list_folders
 from daylume.sources.tables import SCHEMAS
 from daylume.storage import StoragePath
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+FILES_PER_BATCH = 256
+
 _POLL_SECONDS = 0.2
 
+Handler = Callable[[DataFrame, str], None]
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -22,39 +31,70 @@ class StreamRun:
 
     It resumes from ``checkpoint``. With ``once`` it takes in what has landed and ends. Otherwise it looks for more
     every ``interval``, by default the job's own, until ``stop`` is set. A running batch is always finished first.
+
+    A backlog is taken in whole, ``max_files_per_batch`` Parquet files at a time. The session remembers the name of
+    every such file, about 200 bytes each, since one that lands late may be of any age.
     """
 
     checkpoint: str
     once: bool = False
     interval: str | None = None
-    max_files_per_batch: int | None = None
+    max_files_per_batch: int = FILES_PER_BATCH
     stop: Event = field(default_factory=Event)
 
     def replies(self, spark: SparkSession, landing: str) -> DataFrame:
         """The Parquet files of captured replies at ``landing``, as a stream."""
         return self._reader(spark, SCHEMAS["api_replies"]).parquet(_watchable(spark, landing))
 
-    def spectro_files(self, spark: SparkSession, landing: str) -> DataFrame:
-        """The spectrometer files below ``landing``, or in the table there that packs them, as a stream."""
-        if is_packed([landing]):
-            return self._reader(spark, SCHEMAS["spectro_files"]).parquet(_watchable(spark, landing))
-        reader = self._reader(spark, _BINARY_FILE_SCHEMA).options(
-            recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True
-        )
-        return as_spectro_files(name_binary_files(reader.load(landing, format="binaryFile")))
-
-    def process(self, stream: DataFrame, handle: Callable[[DataFrame, str], None], default_interval: str) -> None:
-        """Hand each batch to ``handle``, with a token that recurs only when that batch is run again after a stop."""
-        stream_id = self._stream_id(stream.sparkSession)
-        trigger = {"availableNow": True} if self.once else {"processingTime": self.interval or default_interval}
+    def process_spectro_files(
+        self, spark: SparkSession, landing: str, handle: Handler, default_interval: str, rejects: str
+    ) -> None:
+        """Like ``process``, for the spectrometer files below ``landing`` or in the table there that packs them.
+
+        Raw files are listed by the executors, and the new ones added to a ledger in the checkpoint. The stream follows
+        the ledger, so the session never holds their names. Empty and unreadable ones are logged at ``rejects``.
+        """
+        if is_packed(landing):
+            packed = self._reader(spark, SCHEMAS["spectro_files"]).parquet(_watchable(spark, landing))
+            self.process(packed, handle, default_interval)
+            return
+        ledger = f"{self.checkpoint}/listed-files"
+        StoragePath(spark, ledger).make_folder()
+
+        def list_new_files() -> None:
+            known = growing(read_log(spark, ledger, LISTING_SCHEMA))
+            with cached(list_folders(spark, [landing]).join(known, ["store", "location"], "left_anti")) as new:
+                write_log(new.hint("rebalance"), ledger, LISTING_SCHEMA)
+
+        def read_and_handle(listed: DataFrame, token: str) -> None:
+            with cached(read_listed_spectra(listed)) as files:
+                append_once(screen_contents(files).rejected, rejects, token)
+                handle(files, token)
+
+        listed = self._reader(spark, LISTING_SCHEMA).parquet(ledger)
+        self.process(listed, read_and_handle, default_interval, list_new_files)
+
+    def process(
+        self, stream: DataFrame, handle: Handler, default_interval: str, look: Callable[[], None] | None = None
+    ) -> None:
+        """Hand each batch to ``handle``, with a token that recurs only when that batch is run again after a stop.
+
+        ``look`` is called at the start and after every interval, for a source that has to be told of new input.
+        """
+        spark, interval = stream.sparkSession, self.interval or default_interval
+        stream_id = self._stream_id(spark)
+        look_if_due = _at_intervals(look, _seconds(spark, interval)) if look else lambda: None
+        look_if_due()
         query = (
             stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"{stream_id}-{number}"))
             .option("checkpointLocation", self.checkpoint)
-            .trigger(**trigger)
+            .trigger(**({"availableNow": True} if self.once else {"processingTime": interval}))
             .start()
         )
         try:
-            _wait_while(query, lambda: not self.stop.is_set())
+            while not query.awaitTermination(_POLL_SECONDS) and not self.stop.is_set():
+                if not self.once:
+                    look_if_due()
             finished = _last_finished_batch(query)
             _wait_while(query, lambda: query.status["isTriggerActive"] and _last_finished_batch(query) == finished)
         finally:
@@ -68,9 +108,27 @@ class StreamRun:
         return marker.read_text()
 
     def _reader(self, spark: SparkSession, schema: str) -> DataStreamReader:
+        expect_large_rows(spark)
         # By default Spark skips files a week older than the newest, as copies that keep their dates can be.
-        reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-        return reader.option("maxFilesPerTrigger", self.max_files_per_batch) if self.max_files_per_batch else reader
+        return spark.readStream.schema(schema).options(maxFileAge="36500d", maxFilesPerTrigger=self.max_files_per_batch)
+
+
+def _seconds(spark: SparkSession, interval: str) -> float:
+    later = F.timestamp_seconds(F.lit(0)) + F.lit(interval).cast("interval")
+    return spark.range(1).select(F.unix_millis(later)).first()[0] / 1000
+
+
+def _at_intervals(action: Callable[[], None], seconds: float) -> Callable[[], None]:
+    """A function that runs ``action`` unless it did so less than ``seconds`` ago."""
+    due = time.monotonic()
+
+    def run_if_due() -> None:
+        nonlocal due
+        if time.monotonic() >= due:
+            action()
+            due = time.monotonic() + seconds
+
+    return run_if_due
 
 
 def _wait_while(query: StreamingQuery, condition: Callable[[], bool]) -> None:

@@ -4,6 +4,8 @@ Each job returns its table as it stands when the run ends. What it has to rememb
 folder ``_state``, which Parquet readers skip.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,9 @@ from daylume.operators.latest import latest_per_key
 from daylume.operators.reshape import conform
 from daylume.operators.timeline import each_tick, with_previous
 from daylume.sinks.period_table import Grain, PeriodTable
+from daylume.sinks.tables import rejects_path
 from daylume.sources.replies import AIR_READING_SCHEMA, air_items
+from daylume.sources.screening import Screened
 from daylume.sources.spectrometer import timed_spectra
 from daylume.streaming.landing import StreamRun
 from daylume.streaming.loggers import AIR_LOGGER, FORECAST_LOGGER, UVI_LOGGER
@@ -34,15 +38,18 @@ def keep_distinct_air_log(
     spark: SparkSession, landing: str, log: str, run: StreamRun, grain: Grain = "day"
 ) -> DataFrame:
     """Log every hour of every air reply, each distinct row once, so that the log never needs compacting."""
-    schema = f"station_code bigint, {AIR_READING_SCHEMA}"
-    distinct_log = PeriodTable(spark, log, schema, F.col("datehour"), grain)
+    return _log_distinct(run.replies(spark, landing).where(F.col("feed") == "air"), air_items, log, run, grain)
 
-    def handle(batch: DataFrame, _token: str) -> None:
-        rows = conform(air_items(spread(batch, "reply_id")).accepted, schema).distinct()
-        distinct_log.insert_missing(rows, rows.columns)
 
-    run.process(run.replies(spark, landing).where(F.col("feed") == "air"), handle, AIR_LOGGER.interval)
-    return distinct_log.read()
+def log_air_hours_without_retries(
+    spark: SparkSession, landing: str, log: str, run: StreamRun, grain: Grain = "day"
+) -> DataFrame:
+    """Log the latest hour of each hourly air reply, leaving out the rows that the log has already.
+
+    Only the periods of a batch's own hours are compared, so the log is the same whenever, and however late, replies
+    are taken in.
+    """
+    return _log_distinct(AIR_LOGGER.select(run.replies(spark, landing)), AIR_LOGGER.parse, log, run, grain)
 
 
 def keep_current_uvi(spark: SparkSession, landing: str, table: str, run: StreamRun, grain: Grain = "day") -> DataFrame:
@@ -80,7 +87,7 @@ def keep_spectral_half_hours(
         means = (F.avg(name).alias(f"mean_{name}") for name in HALF_HOUR_QUANTITIES)
         half_hours.replace(touched, slots.agg(F.count("*").alias("files"), *means, F.max("uvi").alias("max_uvi")))
 
-    run.process(run.spectro_files(spark, landing), handle, "1 minute")
+    run.process_spectro_files(spark, landing, handle, "1 minute", rejects_path(table))
     return half_hours.read()
 
 
@@ -174,5 +181,19 @@ def keep_uvi_with_forecast(
     return matched.read()
 
 
+def _log_distinct(
+    replies: DataFrame, parse: Callable[[DataFrame], Screened], log: str, run: StreamRun, grain: Grain
+) -> DataFrame:
+    schema = f"station_code bigint, {AIR_READING_SCHEMA}"
+    distinct_log = PeriodTable(replies.sparkSession, log, schema, F.col("datehour"), grain)
+
+    def handle(batch: DataFrame, _token: str) -> None:
+        rows = conform(parse(spread(batch, "reply_id")).accepted, schema).distinct()
+        distinct_log.insert_missing(rows, rows.columns)
+
+    run.process(replies, handle, AIR_LOGGER.interval)
+    return distinct_log.read()
+
+
 def _local_date(instant: Column) -> Column:
     return clock.format_date(clock.local_day(instant))

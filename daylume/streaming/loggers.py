@@ -73,33 +73,6 @@ def log_air_hours(
     return AIR_LOGGER.follow(for_stations(run.replies(spark, landing), stations, station_list), log, run, sql_table)
 
 
-def log_air_hours_without_retries(
-    spark: SparkSession, landing: str, log: str, run: StreamRun, memory: str = "1 day"
-) -> DataFrame:
-    """Log the latest hour of each hourly air reply, leaving out a row that was already logged within ``memory``.
-
-    Recent rows are remembered in the stream's state, so the log is never read. The watermark runs on the time of
-    taking in, which bounds that state without ever dropping a reply for being late.
-    """
-    schema = f"station_code bigint, {replies.AIR_READING_SCHEMA}"
-    readings = conform(AIR_LOGGER.parse(AIR_LOGGER.select(run.replies(spark, landing))).accepted, schema)
-    first_sightings = (
-        readings.withColumn("taken_in_at", F.current_timestamp())
-        .withWatermark("taken_in_at", memory)
-        .dropDuplicatesWithinWatermark(readings.columns)
-        .drop("taken_in_at")
-    )
-
-    def handle(batch: DataFrame, token: str) -> None:
-        # The state is saved only as rows are consumed, so even a batch that was logged before is computed in full.
-        with cached(batch):
-            batch.count()
-            append_once(batch, log, token)
-
-    run.process(first_sightings, handle, AIR_LOGGER.interval)
-    return read_log(spark, log, schema)
-
-
 def log_uvi_slots(
     spark: SparkSession,
     landing: str,

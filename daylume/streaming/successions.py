@@ -1,6 +1,6 @@
 """Tables derived from each reading and the one before it, kept right when readings arrive out of order."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,8 @@ class Successions:
 
     A late reading changes its own period and the first reading after it, however much later that is. ``ends`` holds
     each key's last reading of each period, which is enough to find those later periods and to give every period its
-    predecessors, so the history of readings is never scanned again.
+    predecessors, so the history of readings is never scanned again. ``openings`` sums the ends up as far as the last
+    period but one, so a batch that arrives in order does not open the earlier periods at all.
     """
 
     def __init__(
@@ -29,27 +30,41 @@ class Successions:
         self.derived = derived
         self.readings = derived.companion("readings", reading_schema, reading_date)
         self.ends = derived.companion("ends", reading_schema, reading_date)
+        self.openings = derived.companion("openings", f"{reading_schema}, opens string", F.col("opens"))
         self.keys = keys
         self.tick = tick
         self.derive = derive
 
     def refresh(self, touched: Sequence[str]) -> None:
-        """Bring the derived table up to date after readings were added to the ``touched`` periods."""
+        """Bring the derived table up to date after readings were added to the ``touched`` periods. Safe to repeat."""
         if not touched:
             return
         by_period = self.readings.read(touched).withColumn("period", self.ends.period)
         self.ends.replace(touched, latest_per_key(by_period, [*self.keys, "period"], [self.tick]))
 
+        opened = max(self.openings.periods(), default="")
+        start = opened if opened <= min(touched) else ""
         affected = {*touched, *self._following(touched)}
-        earlier = [period for period in self.ends.periods() if period < max(affected) and period not in affected]
-        rows = self.derive(self.readings.read(affected).unionByName(self.ends.read(earlier)))
+        rows = self.derive(self.readings.read(affected).unionByName(self._before(max(affected), start, affected)))
         self.derived.replace(affected, rows.where(self.derived.period.isin(*affected)))
 
+        frontier = self.ends.periods()[-2:][0]
+        if frontier != start:
+            last = latest_per_key(self._before(frontier, start), self.keys, [self.tick])
+            self.openings.replace([frontier], last.withColumn("opens", F.lit(f"{frontier}-01-01")))
+
+    def _before(self, period: str, start: str, skipped: Collection[str] = ()) -> DataFrame:
+        """The openings of the period ``start``, and the ends of those from it up to ``period`` but for ``skipped``."""
+        between = [other for other in self.ends.periods() if start <= other < period and other not in skipped]
+        return self.openings.read([start]).drop("opens").unionByName(self.ends.read(between))
+
     def _following(self, touched: Sequence[str]) -> list[str]:
         """The periods in which some key has its next reading after one of the ``touched``."""
-        if all(period in touched for period in self.ends.periods() if period > min(touched)):
+        first = min(touched)
+        since = {period for period in self.ends.periods() if period >= first}
+        if since <= set(touched):
             return []
         preceding = F.lag(self.ends.period).over(Window.partitionBy(*self.keys).orderBy(self.tick))
         return self.ends.periods_of(
-            self.ends.read().withColumn("preceding", preceding).where(F.col("preceding").isin(*touched))
+            self.ends.read(since).withColumn("preceding", preceding).where(F.col("preceding").isin(*touched))
         )

@@ -126,6 +126,21 @@ def measurement_text(time: str | None = "2018-06-01 12:00:00", points=((380, 1),
     )
 
 
+def make_unreadable(path: Path) -> None:
+    """A file that nobody can read, not even the superuser: the unmapped start of the reader's own memory."""
+    path.symlink_to("/proc/self/mem")
+
+
+def awkward_day_folder(day: Path) -> str:
+    """Five files: three measurements, two of them under names that Spark's readers skip, one empty, one unreadable."""
+    (day / "_late").mkdir(parents=True)
+    for minute, name in enumerate(("a.isd", "_b.isd", "_late/.c.isd")):
+        (day / name).write_text(measurement_text(f"2018-06-01 12:0{minute}:00", CCT=5000))
+    (day / "empty.isd").touch()
+    make_unreadable(day / "damaged.isd")
+    return str(day)
+
+
 def air_payload(*hours: tuple[str, str], name: str = "가나동") -> str:
     items = [{"dataTime": time, "pm10Value": pm10, "pm25Value": "-"} for time, pm10 in hours]
     return json.dumps({"list": items, "parm": {"stationName": name}})

@@ -1,6 +1,7 @@
 """The entry points on folders of raw files, and what they leave on disk. All file contents are made up."""
 
 import csv
+import datetime
 import json
 from pathlib import Path
 from unittest import mock
@@ -14,19 +15,34 @@ from daylume.analysis.light import daily_doses
 from daylume.jobs import air, feeds, light, spectra, stations, sun, tables, weather
 from daylume.plans.air.queries import air_sql_table_publish
 from daylume.plans.weather.queries import weather_csv_load
+from daylume.sinks.compaction import compact_log
+from daylume.sinks.minute_store import MinuteStore
 from daylume.sinks.period_table import PeriodTable
 from daylume.sinks.sql import scratch_table
 from daylume.sources.stations import StationSelector
 from daylume.sources.tables import read_series
 from daylume.sources.weather_csv import WEATHER_COLUMNS
 from tests import odd_rows
-from tests.support import assert_same_rows, defined, measurement_text, records, stopping_at, write_parquet
-
-
-def write_files(root: Path, contents: dict[str, bytes | str]) -> str:
+from tests.support import (
+    assert_same_rows,
+    at,
+    awkward_day_folder,
+    defined,
+    make_unreadable,
+    measurement_text,
+    records,
+    stopping_at,
+    write_parquet,
+)
+
+
+def write_files(root: Path, contents: dict[str, bytes | str | None]) -> str:
     for name, content in contents.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_bytes(content.encode() if isinstance(content, str) else content)
+        if content is None:
+            make_unreadable(root / name)
+        else:
+            (root / name).write_bytes(content.encode() if isinstance(content, str) else content)
     return str(root)
 
 
@@ -44,7 +60,7 @@ def run(spark, *arguments) -> None:
 
 @pytest.fixture
 def exports(tmp_path) -> Path:
-    write_files(tmp_path / "raw_in", {path: content or b"" for path, *_, content in odd_rows.export_files()})
+    write_files(tmp_path / "raw_in", {path: content for path, *_, content in odd_rows.export_files()})
     return tmp_path / "raw_in"
 
 
@@ -56,9 +72,8 @@ def instrument(tmp_path) -> str:
         "8/20180602/c.isd": measurement_text("2018-06-02 12:00:00"),
         "8/20180602/portable.txt": odd_rows.portable_text("2018-06-02 12:00:00"),
         "8/20180602/empty.isd": "",
-        # A checksum file that does not match makes its file unreadable, even for the superuser.
-        "8/20180602/damaged.isd": measurement_text(),
-        "8/20180602/.damaged.isd.crc": b"crc\0\0\0\2\0\0\0\0\0",
+        "8/20180602/.c.isd.crc": "not a delivery, but Hadoop's checksums of one",
+        "8/20180602/damaged.isd": None,
     }
     return write_files(tmp_path / "spectra", files)
 
@@ -72,6 +87,49 @@ def test_every_file_of_a_folder_gets_a_row(spark, tmp_path, instrument):
     assert spectra.load_portable_spectra(spark, instrument, str(tmp_path / "portable")).count() == 1
 
 
+def test_no_file_is_lost_directly_or_by_packing(spark, tmp_path):
+    folder, packed = awkward_day_folder(tmp_path / "7" / "20180601"), str(tmp_path / "files.parquet")
+    assert tables.pack_files(spark, folder, packed, "spectra").count() == 5
+    expected = {"a.isd": True, "_b.isd": True, ".c.isd": True, "empty.isd": False, "damaged.isd": False}
+    for source in (folder, packed, [f"{tmp_path}/*/2018*", f"{folder}/a.isd"]):
+        parsed = spectra.load_measurements(spark, source, str(tmp_path / "out")).collect()
+        assert sorted((Path(row.file_path).name, row.valid) for row in parsed) == sorted(expected.items())
+    with pytest.raises(FileNotFoundError):
+        spectra.load_measurements(spark, str(tmp_path / "absent"), str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize("job", [spectra.summarize_spectra, spectra.append_measurement_documents, spectra.load_minute_store])
+def test_jobs_without_a_row_for_each_file_report_the_unreadable_ones(spark, tmp_path, job):
+    job(spark, awkward_day_folder(tmp_path / "7" / "20180601"), str(tmp_path / "out"))
+    reported = [(Path(row["file_path"]).name, row["reason"]) for row in stored_rows(tmp_path / "out.rejects")]
+    assert sorted(reported) == [("damaged.isd", "unreadable file"), ("empty.isd", "empty file")]
+
+
+def test_any_folder_name_can_be_exported(spark, tmp_path):
+    folders = ["spectra/" + "자연광측정자료관측소" * 4, "spectra/" + "관측소자연광측정자료" * 4, "deep/" * 80 + "day"]
+    rows = [(f"{folder}/a.isd", 7, at("2018-06-01"), measurement_text()) for folder in folders]
+    source = write_parquet(tmp_path / "files.parquet", rows, "spectro_files")
+    report = spectra.export_spectral_reports(spark, source, str(tmp_path / "reports"))
+    assert sorted(row.folder for row in report.collect()) == sorted(folders)
+    spectra.export_weighted_matrices(spark, source, str(tmp_path / "matrices"))
+    labels = {row["folder"]: row["label"] for row in stored_rows(tmp_path / "matrices.folders")}
+    for folder in folders:
+        [matrix] = (tmp_path / "matrices" / f"label={labels[folder]}").glob("part-*")
+        assert len(matrix.read_text().splitlines()) == 4
+
+
+def test_each_family_can_be_a_document(spark, tmp_path):
+    text = measurement_text(points=[(280, 0), (280.5, 2)], Note='say "가"')
+    source = write_parquet(tmp_path / "files.parquet", [("a/b.isd", 7, at("2018-06-01"), text)], "spectro_files")
+    spectra.append_measurement_documents(spark, source, str(tmp_path / "out"), ["sp_ird", "results", "uv", "all"])
+    found = {file.parent.name[9:]: json.loads(file.read_text()) for file in (tmp_path / "out").glob("*/part-*")}
+    assert found["sp_ird"] == {"280.0": 0, "280.5": 2}
+    assert found["results"] == {"Note": 'say "가"', "swr": 0, "mwr": 0, "lwr": 0, "narr": 0}
+    assert found["uv"] == found["all"]["data"]["uv"] and len(found["uv"]) == 11
+    with pytest.raises(ValueError, match="unknown category 'colour'"):
+        spectra.append_measurement_documents(spark, source, str(tmp_path / "out"), ["colour"])
+
+
 def test_packed_files_give_the_same_summary_as_their_folder(spark, tmp_path, instrument):
     packed = str(tmp_path / "files.parquet")
     for _ in range(2):
@@ -107,6 +165,25 @@ def test_minute_store_is_created_updated_and_safe_to_reload(spark, tmp_path, ins
     assert dict(spectrum.collect()) == {"380.0": "9.0", "385.0": "8.0", "390.0": "1.0", "400.0": "1.0"}
 
 
+def test_a_purge_touches_one_day_and_compaction_and_export_change_nothing(spark, tmp_path):
+    def files():
+        return {file for file in store.rglob("*") if file.is_file()}
+
+    store, written = tmp_path / "store", at("2018-12-01")
+    cells = [(7, f"2018-11-{day} 1200", "sp_ird", str(wl), "1", written) for day in (19, 20, 21) for wl in range(2001)]
+    spectra.import_minute_cells(spark, write_parquet(tmp_path / "cells.parquet", cells, "minute_cells"), str(store))
+    before = files()
+    assert spectra.purge_store_day(spark, str(store), "2018-11-20").count() == 4002
+    assert {file.parent.name for file in before ^ files()} == {"period=2018-11-20"}
+
+    current = records(MinuteStore(spark, str(store)).cells())
+    compact_log(spark, str(store), ["station_code", "rowkey"])
+    assert_same_rows(MinuteStore(spark, str(store)).cells(), current)
+    before = files()
+    exported = spectra.export_minute_store(spark, str(store), str(tmp_path / "out")).collect()
+    assert [len(row.spectrum) for row in exported] == [2001, 2001] and files() == before
+
+
 def test_weather_exports_match_the_standard_csv_reader(spark, any_archive):
     expected = []
     for file in pq.read_table(f"{any_archive}/export_files.parquet", filters=[("kind", "=", "weather")]).to_pylist():
@@ -122,8 +199,10 @@ def test_weather_exports_match_the_standard_csv_reader(spark, any_archive):
 
 def test_file_loaders_report_what_they_set_aside(spark, tmp_path, exports):
     output = tmp_path / "out"
+    make_unreadable(exports / "air" / "_damaged")
     assert air.load_air_exports(spark, str(exports / "air"), str(output)).count() == 3
-    assert reasons(output) == {"unreadable file", "unexpected columns", "wrong number of fields", "unreadable hour"}
+    of_files = {"unreadable file", "empty file", "unexpected columns"}
+    assert reasons(output) == {*of_files, "wrong number of fields", "unreadable hour"}
     assert weather.load_weather_exports(spark, str(exports / "weather"), str(output)).count() == 2
     assert reasons(output) == {"unexpected header", "no lines", "wrong number of fields"}
     weather.load_sky_cover(spark, str(exports / "sky"), str(output))
@@ -211,6 +290,24 @@ def test_overlapping_sun_loads_repeat_nothing(spark, tmp_path, odd_archive):
     assert sun.load_minutely_sun_positions(spark, pages, minutely, rejects, last="2018-11-20 12:01").count() == 2
 
 
+def test_a_later_sun_load_keeps_the_earlier_rejects(spark, tmp_path):
+    days = [datetime.date(2018, 6, day) for day in (1, 2)]
+    rows = [(day.day, "riseset", 1, day, None, at("2018-07-01"), "<html>error</html>") for day in days]
+    pages, sql_table = write_parquet(tmp_path / "pages.parquet", rows, "sun_pages"), scratch_table(spark, "sun")
+    for day in ("2018-06-01", "2018-06-02", "2018-06-02"):
+        sun.load_sun_times(spark, pages, sql_table, str(tmp_path / "rejects"), day, day)
+    assert sorted(row["page_id"] for row in stored_rows(tmp_path / "rejects")) == [1, 2]
+
+
+def test_plain_sun_times_keep_their_four_columns(spark, tmp_path):
+    files = {"a.csv": '2018-06-01,05:12,12:29,19:47\r\n2018-06-02\n" x,y",,07,extra\n', "year=2018/b.csv": "1,2,3,4"}
+    folder, output = write_files(tmp_path / "times", files), str(tmp_path / "out")
+    first, second = ("2018-06-01", "05:12", "12:29", "19:47"), ('" x', 'y"', "", "07")
+    assert_same_rows(sun.import_sun_times(spark, folder, output), [first, second, ("1", "2", "3", "4")])
+    assert [row["line"] for row in stored_rows(tmp_path / "out.rejects")] == ["2018-06-02"]
+    assert_same_rows(sun.convert_sun_times(spark, f"{folder}/a.csv", output, 13), [(13, *first), (13, *second)])
+
+
 def test_a_cluster_without_a_database_publishes_to_the_catalog(spark, odd_archive):
     with mock.patch("daylume.sinks.sql.is_local", return_value=False):
         published = air_sql_table_publish(spark, odd_archive)

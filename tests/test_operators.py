@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from daylume.functions import clock
 from daylume.operators import reshape, timeline
 from daylume.operators.components import connected_components
-from daylume.operators.latest import latest_per_key, latest_value
+from daylume.operators.key_filter import flag_listed
+from daylume.operators.latest import latest_per_key
 from daylume.operators.median import exact_median
 from daylume.operators.proximity import link_nearby, nearest_neighbours
+from daylume.operators.skew import join_groups
+from daylume.session import session_settings
 from tests.support import assert_same_rows, distance_km, least_connected, table
 
 SERIES_SCHEMA = "key int, tick bigint, value int"
@@ -28,24 +31,39 @@ def random_series(density: float, seed: int = 1) -> list[tuple[int, int, int]]:
 def test_latest_takes_one_whole_row(spark):
     rows = table(spark, [(1, 1, 5), (1, 2, None), (1, None, 9), (None, 1, 1), (None, 1, 2)], SERIES_SCHEMA)
     assert_same_rows(latest_per_key(rows, ["key"], ["tick", "value"]), [(1, 2, None), (None, 1, 2)])
-    assert latest_value(rows, "tick") == 2
-    assert latest_value(rows.limit(0), "tick") is None
 
 
 def test_reshaping(spark):
     left, right = table(spark, [(1, None)], "a int, b int"), table(spark, [(2, 1), (None, 1)], "b int, a int")
     assert_same_rows(reshape.union_all([left, right]), [(1, None), (1, 2), (1, None)])
-    assert_same_rows(reshape.union_all([left, right], by_position=True), [(1, None), (2, 1), (None, 1)])
+    assert_same_rows(reshape.union_all([left, right.drop("a")]), [(1, None), (None, 2), (None, None)])
     assert_same_rows(reshape.absent_from(right, left, ["a", "b"]), [(2, 1)])
     assert_same_rows(reshape.merge_renamed_column(right, "a", "b"), [{"b": 2}, {"b": 1}])
     assert reshape.merge_renamed_column(left, "a", "c").columns == ["c", "b"]
     assert reshape.merge_renamed_column(left, "c", "a").columns == ["a", "b"]
 
 
+def test_the_key_filter_misses_no_key_and_passes_few_others(spark):
+    flagged = flag_listed(spark.range(20_000), ["id"], spark.range(0, 20_000, 20), "listed", bits=1 << 17)
+    passed = {row.id for row in flagged.where("listed").collect()}
+    assert passed >= set(range(0, 20_000, 20))
+    assert len(passed) < 1300
+
+
+def test_a_group_with_half_of_all_rows_is_joined_by_all_tasks(spark):
+    rows = spark.range(20_000).withColumn("key", F.col("id") % 2 * F.col("id"))
+    groups = rows.groupBy("key").count()
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_groups(rows, groups, ["key"], "count", "id")
+        assert_same_rows(joined, [(n % 2 * n, n, 1 if n % 2 else 10_000) for n in range(20_000)])
+        assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 5000
+
+
 def test_spines_include_both_ends(spark):
     days = spark.range(1).select(timeline.each_day("2020-02-28", "2020-03-01").alias("day_no"))
     assert_same_rows(days.select(clock.date_column()), [("2020-02-28",), ("2020-02-29",), ("2020-03-01",)])
-    minutes = days.select(timeline.each_minute_of(F.col("day_no")).alias("minute_no")).select(clock.minute_column())
+    midnight = F.col("day_no") * 1440
+    minutes = days.select(timeline.each_tick(midnight, midnight + 1439).alias("minute_no")).select(clock.minute_column())
     extent = minutes.agg(F.count_distinct("minute"), F.min("minute"), F.max("minute")).first()
     assert tuple(extent) == (4320, "2020-02-28 00:00", "2020-03-01 23:59")
     assert spark.range(1).select(timeline.each_day("2020-01-02", "2020-01-01")).isEmpty()

@@ -25,10 +25,10 @@ def plan(capsys):
 @pytest.mark.parametrize(
     ("table", "parse", "costly_step"),
     [
-        ("api_replies", replies.air_items, "from_json("),
-        ("api_replies", replies.latest_air_item, "from_json("),
-        ("api_replies", replies.uvi_items, "from_json("),
-        ("api_replies", replies.current_forecast, "from_json("),
+        ("api_replies", replies.air_items, "regexp_replace(payload"),
+        ("api_replies", replies.latest_air_item, "regexp_replace(payload"),
+        ("api_replies", replies.uvi_items, "regexp_replace(payload"),
+        ("api_replies", replies.current_forecast, "regexp_replace(payload"),
         ("export_files", air_final.parse_air_exports, "makeValid"),
         ("export_files", sky_files.parse_sky_files, "makeValid"),
         ("export_files", uv_files.parse_uv_files, "makeValid"),
@@ -54,6 +54,7 @@ def test_parsers_read_their_input_once_and_shuffle_nothing(spark, archive, plan,
         (spectra.resampled_points, 0),
         (lambda files: spectra.summarize(measurements(files)), 1),
         (lambda files: spectra.minute_series(timed_spectra(files)), 1),
+        (lambda files: spectra.minute_series(timed_spectra(files), spectra.SERIES_QUANTITIES), 2),
     ],
 )
 def test_spectrometer_files_are_cut_once(spark, archive, plan, build, shuffles):
@@ -73,21 +74,50 @@ def test_filters_and_columns_reach_the_scan(spark, archive, plan):
 
 @pytest.mark.parametrize(
     ("name", "lookups"),
-    [("light_environment_table", 1), ("pollution_wind_rose", 0), ("uvi_cross_check", 0), ("uv_by_zenith_and_dust", 1)],
+    [("pollution_wind_rose", 0), ("uvi_cross_check", 0), ("uv_by_zenith_and_dust", 1)],
 )
-def test_only_the_list_of_clear_days_is_broadcast(spark, archive, plan, monkeypatch, name, lookups):
-    monkeypatch.setattr("daylume.jobs.light.write_table", lambda rows, *_: rows)
+def test_only_the_list_of_clear_days_is_broadcast(spark, archive, plan, name, lookups):
     text = plan(archive_queries()[name](spark, archive))
     assert text.count("BroadcastExchange") == lookups
     assert "Cartesian" not in text and "NestedLoop" not in text
 
 
-def test_files_of_other_years_are_never_opened(spark, tmp_path):
+def test_the_light_environment_shuffles_each_source_once_and_sieves_the_large_ones(spark, archive, plan, monkeypatch):
+    monkeypatch.setattr("daylume.jobs.light.write_table", lambda rows, *_: rows)
+    text = plan(archive_queries()["light_environment_table"](spark, archive))
+    # Weather, air and sky are each reduced to their series, and light and weather then meet by hour.
+    assert len(re.findall(r"Exchange hashpartitioning\(station_code", text)) == 4
+    assert text.count("SortMergeJoin") == 2
+    assert sorted(re.findall(r"BroadcastHashJoin \[(\w+)", text)) == ["_word", "_word", "day_no"]
+
+
+def test_the_minute_store_shuffles_only_the_cells_of_contested_minutes(spark, archive, plan):
+    text = plan(archive_queries()["minute_store_upsert"](spark, archive))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", text) == ["station_code", "_word", "_word"]
+
+
+def test_no_task_gathers_a_whole_matrix(spark, archive, plan):
+    text = plan(spectra.weighted_matrices(Archive(spark, archive).spectro_files()))
+    assert "Window" not in text and "_text" not in text
+
+
+def test_files_of_other_years_are_never_opened(spark, tmp_path, plan):
     for year in (2017, 2018, 2019):
         (tmp_path / "1" / str(year)).mkdir(parents=True)
         (tmp_path / "1" / str(year) / "1_UVA_a.txt").write_text("made up")
-    chosen = uv_files.in_year_folders(read_export_files(spark, str(tmp_path), "uv"), [2018])
-    assert chosen.rdd.getNumPartitions() == chosen.count() == 1
+    chosen = read_export_files(spark, str(tmp_path), "uv", lambda files: uv_files.in_year_folders(files, [2018]))
+    assert chosen.count() == 1
+    after_reading, before_reading = plan(chosen).split("MapInArrow", 1)
+    assert "Filter" in before_reading and "Filter" not in after_reading
+
+
+def test_a_callers_session_gets_small_batches_unless_it_has_chosen(spark, archive):
+    setting = "spark.sql.parquet.columnarReaderBatchSize"
+    plain, chosen = spark.newSession(), spark.newSession()
+    chosen.conf.set(setting, "100")
+    for session in (plain, chosen):
+        Archive(session, archive).table("api_replies")
+    assert (plain.conf.get(setting), chosen.conf.get(setting)) == ("512", "100")
 
 
 def test_only_scans_with_few_splits_are_spread(spark, plan):

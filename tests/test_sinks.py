@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from daylume import workspace
 from daylume.sinks.compaction import compact_log
-from daylume.sinks.csv_files import from_folder_label, read_csv, to_folder_label, write_csv
+from daylume.sinks.csv_files import write_csv_per_folder
 from daylume.sinks.documents import append_documents, find_documents, read_collection, text_field
 from daylume.sinks.period_table import PeriodTable
 from daylume.sinks.sql import CatalogTable, JdbcTable, TableExistsError
@@ -55,17 +55,36 @@ def test_replacing_can_empty_a_period(monthly):
     assert_same_rows(monthly.read(), [STORED[1], STORED[3]])
 
 
-@pytest.mark.parametrize("write", [1, 2])
-def test_stopped_upsert_loses_nothing(spark, tmp_path, monthly, write):
-    changes = table(spark, [("2018-01-01", 2)], SCHEMA)
-    with stopping_at(DataFrameWriter, "parquet", write):
+def test_a_replacement_is_written_once(spark, tmp_path, monthly):
+    with stopping_at(DataFrameWriter, "parquet", 2):
+        monthly.upsert(table(spark, [("2018-01-01", 2)], SCHEMA), ["date"], ["version"])
+    staged = {file.stat().st_ino for file in tmp_path.glob("_staging*/rows/*/*.parquet")}
+    monthly.recover()
+    assert {file.stat().st_ino for file in parquet_files(tmp_path / "period=2018-01") if pq.read_table(file)} == staged
+
+
+@pytest.mark.parametrize(
+    ("stop", "version"),
+    [
+        ((DataFrameWriter, "parquet", 1), 1),
+        ((DataFrameWriter, "parquet", 2), 2),
+        *(((StoragePath, "rename", call), 1 if call == 1 else 2) for call in range(1, 6)),
+    ],
+)
+def test_stopped_upsert_loses_nothing(spark, tmp_path, monthly, stop, version):
+    def rows(version):
+        return [("2018-01-01", version), ("2018-02-01", version), STORED[1], STORED[3]]
+
+    changes = table(spark, rows(2)[:2], SCHEMA)
+    with stopping_at(*stop):
         monthly.upsert(changes, ["date"], ["version"])
-    if write == 2:
-        # The worst moment of a partition overwrite: the old files are gone and the new ones not yet there.
+    if stop[1:] == ("parquet", 2):
+        # The worst moment of an overwrite: the old files are gone and the new ones not yet there.
         shutil.rmtree(tmp_path / "period=2018-01")
-    assert_same_rows(monthly.read(), [("2018-01-01", write), *STORED[1:]])
-    monthly.upsert(changes, ["date"], ["version"])
-    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("period"), [("2018-01-01", 2), *STORED[1:]])
+    reopened = PeriodTable(spark, str(tmp_path), SCHEMA, F.col("date"))
+    assert_same_rows(reopened.read(), rows(version))
+    reopened.upsert(changes, ["date"], ["version"])
+    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("period"), rows(2))
 
 
 def test_insert_missing_treats_nulls_as_equal(spark, monthly):
@@ -102,11 +121,9 @@ def test_a_catalog_table_outlives_its_catalog_entry(spark, tmp_path):
 def test_csv_round_trip_loses_no_text_and_no_digits(spark, tmp_path):
     texts = ["".join(letters) for letters in product('a ,"\\#\r\t한', repeat=3)] + [" ", '"', "null", None]
     numbers = cycle([0.1 + 0.2, -1e-300, 2e23, math.inf, None])
-    rows = list(zip(texts, numbers, cycle(["", "007", "a/b=c%2F 한"])))
+    rows = list(zip(texts, numbers, cycle(["", "007", "a/b=c%2F 한", "한" * 40, "글" * 40, "long/" * 80])))
     schema = "text string, number double, folder string"
-    labelled = table(spark, rows, schema).withColumn("folder", to_folder_label(F.col("folder")))
-    write_csv(labelled, str(tmp_path), file_per="folder")
-    assert_same_rows(read_csv(spark, str(tmp_path), schema).withColumn("folder", from_folder_label("folder")), rows)
+    assert_same_rows(write_csv_per_folder(table(spark, rows, schema), str(tmp_path / "export")), rows)
 
 
 def test_no_rows_write_nothing(spark, tmp_path):
@@ -146,11 +163,21 @@ def test_compaction_keeps_a_partitioned_table_usable(spark, tmp_path):
         return PeriodTable(spark, str(tmp_path / "log"), SCHEMA, F.col("date"), grain)
 
     opened("month").append(table(spark, STORED * 2, SCHEMA))
-    compact_log(spark, str(tmp_path / "log"), ["date"], ["period"])
+    compact_log(spark, str(tmp_path / "log"), ["date"])
     opened("day").insert_missing(table(spark, STORED, SCHEMA), ["date"])
     assert_same_rows(opened("day").read(), STORED)
 
 
+def test_compaction_keeps_partition_values_as_text(spark, tmp_path):
+    log, schema = str(tmp_path / "log"), "value int, station string, day string"
+    rows = [(1, "013", "01"), (1, "13", "01"), (1, None, "1.0"), (1, "a=b/c", "1")]
+    table(spark, rows * 2, schema).write.partitionBy("station", "day").parquet(log)
+    folders = {file.parent for file in parquet_files(tmp_path / "log")}
+    compact_log(spark, log, ["value"])
+    assert_same_rows(spark.read.schema(schema).parquet(log), rows)
+    assert {file.parent for file in parquet_files(tmp_path / "log")} == folders
+
+
 def test_compaction_gives_way_to_a_logger(spark, tmp_path):
     log = str(tmp_path / "log")
     table(spark, STORED * 2, SCHEMA).write.parquet(log)
@@ -176,7 +203,17 @@ def test_sql_write_modes(spark, sql_table):
         sql_table.write(rows, "fail")
     assert_same_rows(sql_table.read(spark), values * 2)
     sql_table.write(rows, "replace")
-    assert_same_rows(sql_table.read(spark, split_by="set"), values)
+    assert_same_rows(sql_table.read(spark, split_by="id"), values)
+
+
+def test_a_database_is_read_in_ranges(spark):
+    database_table = JdbcTable(f"t{uuid4().hex}", "jdbc:derby:memory:tests;create=true", connections=3)
+    values = [(month if month != 2 else None, f"2018-{month:02}-05 10") for month in range(1, 13)]
+    database_table.write(table(spark, values, "id bigint, datehour string"), time_key="datehour")
+    for column in ("id", "datehour"):
+        rows = database_table.read(spark, split_by=column)
+        assert_same_rows(rows, values)
+        assert rows.select(F.spark_partition_id()).distinct().count() == 3
 
 
 def test_sql_append_adds_only_what_is_missing(spark, sql_table):

@@ -4,6 +4,7 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from unittest import mock
 
 import pytest
 
@@ -12,9 +13,15 @@ from daylume.sinks.sql import scratch_table
 from daylume.sources.stations import StationSelector
 from daylume.storage import StoragePath
 from daylume.streaming import live_tables, loggers
-from daylume.streaming.landing import StreamRun
+from daylume.streaming.landing import FILES_PER_BATCH, StreamRun
 from tests import odd_rows
-from tests.support import air_payload, assert_same_rows, at, defined, measurement_text, stopping_at, write_parquet
+from tests.support import air_payload, assert_same_rows, at, awkward_day_folder, defined, stopping_at, write_parquet
+
+
+def wait_until(condition):
+    deadline = time.monotonic() + 60
+    while not condition() and time.monotonic() < deadline:
+        time.sleep(0.05)
 
 
 def match_uvi_with_forecast(spark, landing, table, run):
@@ -24,7 +31,7 @@ def match_uvi_with_forecast(spark, landing, table, run):
 # Each job, and a step in the middle of a batch at which it is stopped.
 JOBS = {
     "air_realtime_logger": (loggers.log_air_hours, (StoragePath, "rename", 2)),
-    "stream_air_retry_filter": (loggers.log_air_hours_without_retries, (StoragePath, "rename", 1)),
+    "stream_air_retry_filter": (live_tables.log_air_hours_without_retries, (PeriodTable, "append", 2)),
     "uvi_slot_logger": (loggers.log_uvi_slots, (StoragePath, "rename", 2)),
     "forecast_logger": (loggers.log_forecasts, (StoragePath, "rename", 2)),
     "stream_air_dedup": (live_tables.keep_distinct_air_log, (PeriodTable, "append", 2)),
@@ -67,6 +74,38 @@ def test_a_late_reading_withdraws_a_change_months_later(spark, tmp_path):
     assert set((tmp_path / "out" / "period=2018-09-01").iterdir()) == september
 
 
+def test_a_batch_in_order_opens_no_early_period(spark, tmp_path):
+    def land(number, *days):
+        rows = [(day, "air", "hourly", 2 if day in (1, 9) else 1, at(f"2018-01-0{day}"), None) for day in days]
+        write_parquet(tmp_path / "landing" / f"{number}.parquet", rows, "api_replies")
+        run = StreamRun(str(tmp_path / "checkpoint"), once=True)
+        return live_tables.keep_feed_outages(spark, str(tmp_path / "landing"), str(tmp_path / "out"), run)
+
+    land(1, *range(1, 8))
+    land(2, 8)
+    with mock.patch.object(PeriodTable, "read", autospec=True, side_effect=PeriodTable.read) as read:
+        outages = land(3, 9)
+    assert min(period for call in read.call_args_list[:-1] for period in call.args[1]) == "2018-01-07"
+    assert_same_rows(outages.select("station_code", "seconds"), [(1, 86_400)] * 6 + [(2, 8 * 86_400)])
+
+
+def test_retries_are_left_out_however_late_they_come(spark, tmp_path):
+    run, landing = StreamRun(str(tmp_path / "checkpoint"), once=True), tmp_path / "landing"
+    for number, (fetched, pm10) in enumerate([("2018-01-01 10:30", "1"), ("2020-01-01", "1"), ("2018-01-01 10:40", "2")]):
+        reply = number, "air", "hourly", 1, at(fetched), air_payload(("2018-01-01 10:00", pm10))
+        write_parquet(landing / f"{number}.parquet", [reply], "api_replies")
+        log = live_tables.log_air_hours_without_retries(spark, str(landing), str(tmp_path / "log"), run)
+    assert_same_rows(log.select("datehour", "pm10"), [("2018-01-01 10", "1"), ("2018-01-01 10", "2")])
+
+
+def test_a_backlog_is_taken_in_whole_over_several_batches(spark, tmp_path):
+    for number in range(FILES_PER_BATCH + 1):
+        write_parquet(tmp_path / "landing" / f"{number}.parquet", [(number,)], "reply_id bigint")
+    run, sizes = StreamRun(str(tmp_path / "checkpoint"), once=True), []
+    run.process(run.replies(spark, str(tmp_path / "landing")), lambda batch, _: sizes.append(batch.count()), "1 hour")
+    assert sizes == [FILES_PER_BATCH, 1]
+
+
 def test_air_logger_for_chosen_stations_also_fills_a_sql_table(spark, tmp_path, odd_archive):
     sql_table, run = scratch_table(spark, "air", prefer_jdbc=True), StreamRun(str(tmp_path / "checkpoint"), once=True)
     landing, listed = (f"{odd_archive}/{name}.parquet" for name in ("api_replies", "stations"))
@@ -84,12 +123,20 @@ def test_air_logger_for_chosen_stations_also_fills_a_sql_table(spark, tmp_path,
 
 
 def test_raw_spectrometer_files_can_be_followed(spark, tmp_path):
-    day = tmp_path / "spectra" / "7" / "20180601"
-    day.mkdir(parents=True)
-    (day / "a.isd").write_text(measurement_text(CCT=5000))
-    run = StreamRun(str(tmp_path / "checkpoint"), once=True)
-    slots = live_tables.keep_spectral_half_hours(spark, str(tmp_path / "spectra"), str(tmp_path / "out"), run)
-    assert_same_rows(slots.select("station_code", "slot", "files", "mean_cct"), [(7, "2018-06-01 12:00", 1, 5000.0)])
+    landing, out, rejects = tmp_path / "spectra", str(tmp_path / "out"), tmp_path / "out.rejects"
+    (landing / "7").mkdir(parents=True)
+    awkward_day_folder(tmp_path / "20180601")
+    run = StreamRun(str(tmp_path / "checkpoint"), interval="1 second")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(live_tables.keep_spectral_half_hours, spark, str(landing), out, run)
+        wait_until(lambda: spark.streams.active or running.done())
+        (tmp_path / "20180601").rename(landing / "7" / "20180601")
+        wait_until(lambda: rejects.exists() or running.done())
+        run.stop.set()
+        running.result()
+    slots = live_tables.keep_spectral_half_hours(spark, str(landing), out, StreamRun(run.checkpoint, once=True))
+    assert_same_rows(slots.groupBy("slot", "mean_cct").sum("files"), [("2018-06-01 12:00", 5000.0, 3)])
+    assert_same_rows(spark.read.parquet(str(rejects)).select("reason"), [("empty file",), ("unreadable file",)])
 
 
 @pytest.mark.parametrize("name", ["uvi_slot_logger", "forecast_logger"])
@@ -97,9 +144,7 @@ def test_a_running_logger_logs_at_start_and_stops_on_request(spark, tmp_path, od
     run, log = StreamRun(str(tmp_path / "checkpoint")), tmp_path / "log"
     with ThreadPoolExecutor() as pool:
         running = pool.submit(JOBS[name][0], spark, f"{odd_archive}/api_replies.parquet", str(log), run)
-        deadline = time.monotonic() + 60
-        while not (log.exists() or running.done() or time.monotonic() > deadline):
-            time.sleep(0.05)
+        wait_until(lambda: log.exists() or running.done())
         run.stop.set()
         assert_same_rows(running.result(), defined(odd_archive, name))
     assert not spark.streams.active
