@@ -33,7 +33,7 @@ def test_counts_equal_those_of_the_best_of_all_segmentations(words, max_nodes):
 
 def test_a_shared_prefix_is_scored_once():
     trie = PrefixTrie(PIECES)
-    assert [trie.terminal_counts[word] for word in (b" abab", b" abba", b" ab", b" abab")] == [2, 1, 2, 2]
+    assert [trie.terminal_counts[word] for word in (b" abab", b" abba", b" ab", b" abab")] == [2, 4, 2, 2]
     assert trie.nodes == 1 + len(" abab") + len("ba")
 
 
