@@ -5,8 +5,7 @@
 3. The other texts are signed in full. Each drops as many of its commonest signatures as it can spare, which keeps
    boilerplate from making candidates.
 4. The texts that share a signature form a bucket. Overlapping buckets are merged into cells, and each cell is verified
-   exactly, in tiles of bounded size. A tile reports a spanning forest, so pairs are never listed.
-5. The forests are joined into components.
+   exactly, in tiles of bounded size. Links are counted and joined into components, but never listed.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,22 +17,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daylume.llm.corpus import fetch, pack, row_key, unpack, whole_text
-from daylume.llm.overlaps import linked_roots
 from daylume.llm.partenum import PartEnum
 from daylume.llm.shingles import shingle_sets
 from daylume.llm.tasks import annotate_rows, text_runs
-from daylume.operators.components import connected_components
+from daylume.llm.verification import BLOCK_SHINGLES, Verifier
 from daylume.operators.evaluation import growing
 from daylume.operators.key_filter import sieve
 from daylume.operators.skew import join_groups
 from daylume.workspace import materialize
 
-# A cell is cut into blocks of about this many shingles, and a tile is one block or two.
-BLOCK_SHINGLES = 1 << 20
-
-# Small sets count as larger ones, so that a block holds no more than about this many.
-SETS_PER_BLOCK = 1024
-
 # Two independent 64-bit hashes identify a text.
 TEXT_KEY = ["text_hash", "text_check"]
 
@@ -43,17 +35,19 @@ def similar_documents(
     width: int = 5,
     threshold: float = 0.8,
     carry: Sequence[str] = (),
+    count_links: bool = True,
     block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
-    """Each row with ``n_shingles``, ``component_id``, the least id that it reaches by links, and ``kept``.
+    """Each row with ``n_shingles``, ``component_id``, the least id that it reaches by links, ``kept`` and ``n_links``.
 
     Two documents link if their sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more,
     compared as exact fractions. No link is missed; shingles are told apart by 64-bit hashes. ``kept`` marks the row
-    that gives its component the id.
+    that gives its component the id, and ``n_links`` counts the other rows that a row links with directly. Counting
+    compares all different texts of a group of near copies; without ``count_links`` such a group takes linear work.
 
     A text with fewer words is one shingle. A null or blank one has none and links with nothing, not even its like.
-    Repeats of a row get the same answer. If different texts of a component share its least id, one of them is kept. A
-    null id counts as the greatest. An empty table gives no rows.
+    Repeats of a row link, and get the same answer. If different texts of a component share its least id, one of them
+    is kept. A null id counts as the greatest. An empty table gives no rows.
     """
     if width < 1:
         raise ValueError("a shingle has at least one word")
@@ -68,18 +62,22 @@ def similar_documents(
     nodes = materialize(screened.withColumn("node", F.monotonically_increasing_id()), "texts")
 
     sets = _shingle_sets(texts, nodes.where(F.col("n_shingles").isNull()), width)
-    components = _verify(_cells(sets, PartEnum(exact, parts=3, subset=2)), sets, exact, block_shingles)
-    judged = join_groups(rows, _verdicts(nodes, sets, components), TEXT_KEY, "copies", doc_id)
+    members, verifier = _cells(sets, PartEnum(exact, parts=3, subset=2)), Verifier(sets, exact, block_shingles)
+    linked = verifier.count_links(members) if count_links else verifier.connect(members).withColumn("links", F.lit(0))
+    judged = join_groups(rows, _verdicts(nodes, sets, linked), TEXT_KEY, "copies", doc_id)
 
-    component_id = F.when(F.col("n_shingles") == 0, doc_id).otherwise(F.col("component_id"))
-    kept = F.col("leads") & doc_id.eqNullSafe(component_id)
-    return unpack(judged.withColumns({"component_id": component_id, "kept": kept}), "n_shingles", "component_id", "kept")
+    has_words = F.col("n_shingles") > 0
+    component_id = F.when(has_words, F.col("component_id")).otherwise(doc_id)
+    results = {"component_id": component_id, "kept": F.col("leads") & doc_id.eqNullSafe(component_id)}
+    if count_links:
+        results["n_links"] = F.when(has_words, F.col("links") + F.col("copies") - 1).otherwise(0)
+    return unpack(judged.withColumns(results), "n_shingles", *results)
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """``docs`` with all its columns and exactly one row of each component: that with the least id, once."""
     key = row_key("text")
-    judged = similar_documents(docs.select("doc_id", "text", key), width, threshold, carry=["row_key"])
+    judged = similar_documents(docs.select("doc_id", "text", key), width, threshold, ["row_key"], count_links=False)
     return fetch(docs, judged.where("kept").select("row_key").distinct(), key)
 
 
@@ -172,78 +170,15 @@ def _cells(sets: DataFrame, scheme: PartEnum) -> DataFrame:
     return join_groups(visits, cells, ["pivot"], "count", "node").select("cell", "node", "n_shingles").distinct()
 
 
-def _verify(members: DataFrame, sets: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
-    """The components of the links within each cell, as ``connected_components`` gives them.
-
-    A cell that is larger than a block is first dealt into blocks in two different ways, which connects a large group
-    of near copies with linear work. Only the members left outside its main component then meet every block.
-    """
-    share = F.greatest(F.col("n_shingles") / block_shingles, F.lit(1 / SETS_PER_BLOCK))
-    members = materialize(members.select("cell", "node", F.ceil(F.least(share, F.lit(0.5)) * 1e6).alias("ppm")), "members")
-    cells = members.groupBy("cell").agg(F.count("*").alias("members"), _blocks(F.col("ppm")).alias("blocks"))
-    cells = materialize(cells.where(F.col("members") > 1), "cell-sizes")
-
-    dealings = F.array(*(F.array("cell", F.lit(-way), _block_of(F.col("blocks"), way)) for way in (1, 2)))
-    tiles = F.slice(dealings, 1, F.least("blocks", F.lit(2)).cast("int"))
-    dealt = join_groups(members, cells, ["cell"], "members", "node")
-    components = connected_components(_forests(dealt.select("node", tiles.alias("tiles")), sets, threshold))
-
-    large = cells.where(F.col("blocks") > 1)
-    if large.isEmpty():
-        return components
-    labelled = join_groups(members, large, ["cell"], "members", "node").join(growing(components), "node", "left")
-    tiled = _outsider_tiles(labelled.select("cell", "node", "ppm", F.coalesce("component", "node").alias("component")))
-    return connected_components(_forests(tiled, sets, threshold).union(components))
-
-
-def _outsider_tiles(labelled: DataFrame) -> DataFrame:
-    """Each member's ``tiles``, such that any two of a cell meet unless both are in its largest component."""
-    labelled = materialize(labelled, "large-cells")
-    parts = labelled.groupBy("cell", "component").agg(F.count("*").alias("members"), F.sum("ppm").alias("ppm"))
-    cells = parts.groupBy("cell").agg(
-        F.sum("members").alias("members"), F.sum("ppm").alias("all_ppm"), F.max(F.struct("ppm", "component")).alias("main")
-    )
-    outer, inner = F.ceil((F.col("all_ppm") - F.col("main.ppm")) / 1e6), F.ceil(F.col("main.ppm") / 1e6)
-    unsettled = join_groups(labelled, materialize(cells.where(outer > 0), "unsettled-cells"), ["cell"], "members", "node")
-
-    inside = F.col("component") == F.col("main.component")
-    block = F.when(inside, outer + _block_of(inner)).otherwise(_block_of(outer))
-    partners = F.array_remove(F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1), block)
-    tiles = F.transform(partners, lambda other: F.array("cell", F.least(block, other), F.greatest(block, other)))
-    return unsettled.select("node", tiles.alias("tiles"))
-
-
-def _blocks(ppm: Column) -> Column:
-    """The blocks needed for sets that each fill ``ppm`` millionths of one."""
-    return F.ceil(F.sum(ppm) / 1e6)
-
-
-def _block_of(blocks: Column, way: int = 0) -> Column:
-    return F.pmod(F.xxhash64(F.lit(way), "cell", "node"), blocks)
-
-
-def _forests(tiled: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Edges ``a``, ``b`` that connect whatever links connect within each tile."""
-
-    def forest(tile: pa.Table) -> pa.Table:
-        nodes = tile["node"].to_numpy()
-        features = np.frombuffer(b"".join(tile["content"].to_pylist()), np.uint64)
-        roots = nodes[linked_roots(features, tile["n_shingles"].to_numpy(), threshold)]
-        return pa.table({"a": nodes[roots != nodes], "b": roots[roots != nodes]})
-
-    contents = tiled.join(growing(sets), "node").select(F.explode("tiles").alias("tile"), "node", "n_shingles", "content")
-    return contents.groupBy("tile").applyInArrow(lambda tile: forest(tile.sort_by("node")), "a long, b long")
-
-
-def _verdicts(nodes: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
-    """Each distinct text's ``copies``, ``n_shingles`` and ``component_id``, and whether it ``leads`` its component."""
-    placed = sets.drop("content").join(growing(components), "node", "left")
+def _verdicts(nodes: DataFrame, sets: DataFrame, linked: DataFrame) -> DataFrame:
+    """Each distinct text's ``copies``, ``n_shingles``, ``links`` and ``component_id``, and whether it ``leads``."""
+    placed = sets.drop("content").join(growing(linked), "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     precedence = F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", *TEXT_KEY)
     leaders = placed.groupBy("component").agg(F.count("*").alias("texts"), F.min(precedence).alias("leader"))
     led = join_groups(placed, materialize(leaders, "leaders"), ["component"], "texts", "node")
 
     facts = [*TEXT_KEY, "copies", "n_shingles"]
-    suspects = led.select(*facts, "leader.first_id", F.col("leader") == precedence)
-    linkless = nodes.where(F.col("n_shingles").isNotNull()).select(*facts, "first_id", F.lit(True))
-    return materialize(suspects.union(linkless).toDF(*facts, "component_id", "leads"), "verdicts")
+    suspects = led.select(*facts, F.zeroifnull("links"), "leader.first_id", F.col("leader") == precedence)
+    linkless = nodes.where(F.col("n_shingles").isNotNull()).select(*facts, F.lit(0), "first_id", F.lit(True))
+    return materialize(suspects.union(linkless).toDF(*facts, "links", "component_id", "leads"), "verdicts")

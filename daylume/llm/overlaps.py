@@ -1,28 +1,29 @@
-"""Exact Jaccard links among a bounded number of sets, inside one task."""
+"""Exact intersections and Jaccard links among a bounded number of sets, inside one task.
+
+Sets are given as their ``features`` laid end to end, and their ``sizes``.
+"""
 
 from fractions import Fraction
 
 import numpy as np
 
-from daylume.llm.numeric import enumerate_runs, unite
+from daylume.llm.numeric import enumerate_runs
 
 # Features with up to this many holders are counted pair by pair, the more common ones by matrix products.
 _FEW_HOLDERS = 12
 _COLUMNS_PER_PRODUCT = 2048
 
 
-def linked_roots(features: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """For each set, the first one that it reaches by links. ``features`` are the sets laid end to end."""
-    shared = _intersections(features, sizes)
+def linked_pairs(features: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """The earlier and the later set of each pair with a Jaccard similarity of ``threshold`` or more."""
+    shared = intersections(features, sizes)
     left, right = np.nonzero(shared >= np.maximum(1, sizes * threshold.numerator // threshold.denominator))
     both = shared[left, right].astype(np.int64)
     linked = both * threshold.denominator >= (sizes[left] + sizes[right] - both) * threshold.numerator
-    roots = np.arange(len(sizes))
-    unite(roots, left[linked], right[linked])
-    return roots
+    return left[linked], right[linked]
 
 
-def _intersections(features: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def intersections(features: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A square matrix with the size of each intersection above the diagonal, and zeros elsewhere."""
     sets = len(sizes)
     order = np.argsort(features, kind="stable")
@@ -31,10 +32,10 @@ def _intersections(features: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     holders = np.diff(starts, append=len(features))
     shared = np.zeros((sets, sets), np.int32)
 
-    for count in range(2, min(sets, _FEW_HOLDERS) + 1):
-        firsts = starts[holders == count]
-        for earlier, later in zip(*np.triu_indices(count, 1)):
-            np.add.at(shared.ravel(), holder[firsts + earlier] * sets + holder[firsts + later], np.int32(1))
+    for count in range(2, min(holders.max(), _FEW_HOLDERS) + 1):
+        members = holder[starts[holders == count][:, None] + np.arange(count)]
+        for later in range(1, count):
+            np.add.at(shared.ravel(), (members[:, :later] * sets + members[:, later, None]).ravel(), np.int32(1))
 
     common = np.flatnonzero(holders > _FEW_HOLDERS)
     for low in range(0, len(common), _COLUMNS_PER_PRODUCT):

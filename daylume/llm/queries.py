@@ -51,7 +51,8 @@ WITH RECURSIVE words AS (
 ), reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON other = a
 )
-SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept,
+       (SELECT count(*) FROM links WHERE a = doc_id AND a != b) AS n_links
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 """
 
@@ -123,7 +124,7 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
 
 
 def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's component, where two link if they share nine tenths of their three-word shingles."""
+    """Every document's links and component, where two link if they share nine tenths of their three-word shingles."""
     return similar_documents(read_documents(spark, folder), width=3, threshold=0.9)
 
 

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from daylume.llm import queries
 from daylume.llm.jaccard_join import drop_near_copies, similar_documents
 from daylume.llm.numeric import scramble
-from daylume.llm.overlaps import linked_roots
+from daylume.llm.overlaps import linked_pairs
 from daylume.llm.partenum import PartEnum
 from daylume.llm.shingles import shingle_sets
 from tests.llm.corpora import corpus, least_reachable, prose, tuples, with_clashing_columns
@@ -24,9 +25,9 @@ def shingles(text, width):
     return {tuple(words[at : at + width]) for at in range(max(1, len(words) - width + 1)) if words}
 
 
-def components(sets, threshold):
-    links = ((a, b) for a, b in combinations(sets, 2) if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]))
-    return least_reachable(list(sets), links)
+def all_links(sets, threshold):
+    pairs = combinations(enumerate(sets), 2)
+    return [(m, n) for (m, a), (n, b) in pairs if a and len(a & b) >= threshold * len(a | b)]
 
 
 def edited(text, edits, chooser):
@@ -72,38 +73,42 @@ def test_sets_at_the_threshold_share_the_promised_signatures(threshold, shape, c
 
 @settings(deadline=None)
 @given(st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=1, max_size=60), THRESHOLDS)
-def test_a_tile_finds_the_components_of_its_sets(sets, threshold):
+def test_a_tile_finds_the_links_of_its_sets(sets, threshold):
     features = np.array([feature for one in sets for feature in one], np.uint64)
-    roots = linked_roots(features, np.array([len(one) for one in sets]), threshold)
-    assert dict(enumerate(roots.tolist())) == components(dict(enumerate(sets)), threshold)
-
-
-@pytest.mark.parametrize(("width", "threshold", "block_shingles"), [(5, "0.8", 1 << 20), (3, "0.9", 400)])
-def test_components_match_brute_force(spark, texts, width, threshold, block_shingles):
-    sets = {n: shingles(text, width) for n, text in enumerate(texts)}
-    expected = [(n, len(sets[n]), least, n == least) for n, least in components(sets, Fraction(threshold)).items()]
+    assert list(zip(*linked_pairs(features, np.array(list(map(len, sets))), threshold))) == all_links(sets, threshold)
+
+
+@pytest.mark.parametrize(
+    ("width", "threshold", "count_links", "block_shingles"),
+    [(5, "0.8", True, 1 << 20), (3, "0.9", True, 400), (3, "0.9", False, 400)],
+)
+def test_links_and_components_match_brute_force(spark, texts, width, threshold, count_links, block_shingles):
+    sets = [shingles(text, width) for text in texts]
+    links = all_links(sets, Fraction(threshold))
+    least, degree = least_reachable(range(len(sets)), links), Counter(end for link in links for end in link)
+    expected = [(n, len(sets[n]), least[n], n == least[n], degree[n])[: 4 + count_links] for n in least]
     docs = corpus(spark, enumerate(texts)).repartition(3)
-    assert tuples(similar_documents(docs, width, float(threshold), block_shingles=block_shingles)) == tuples(expected)
+    assert tuples(similar_documents(docs, width, float(threshold), (), count_links, block_shingles)) == tuples(expected)
 
 
 def test_odd_rows_and_the_exact_threshold(spark):
     long, ten = prose(4, 200_000), "a b c d e f g h i j"
     cases = [
-        (1, None, 0, 1, True),
-        (2, " \n", 0, 2, True),
-        (3, "", 0, 3, True),
-        (5, "Only", 1, 4, False),
-        (4, "only\t", 1, 4, True),
-        (4, "only\t", 1, 4, True),
-        (None, "ONLY", 1, 4, False),
-        (None, "nameless", 1, None, True),
-        (6, "É", 1, 6, True),
-        (7, "é", 1, 7, True),
-        (8, ten, 10, 8, True),
-        (9, ten[:-2], 9, 8, False),
-        (10, ten[4:], 8, 10, True),
-        (12, long, 5000, 11, False),
-        (11, f"{long} more", 5001, 11, True),
+        (1, None, 0, 1, True, 0),
+        (2, " \n", 0, 2, True, 0),
+        (3, "", 0, 3, True, 0),
+        (5, "Only", 1, 4, False, 3),
+        (4, "only\t", 1, 4, True, 3),
+        (4, "only\t", 1, 4, True, 3),
+        (None, "ONLY", 1, 4, False, 3),
+        (None, "nameless", 1, None, True, 0),
+        (6, "É", 1, 6, True, 0),
+        (7, "é", 1, 7, True, 0),
+        (8, ten, 10, 8, True, 1),
+        (9, ten[:-2], 9, 8, False, 1),
+        (10, ten[4:], 8, 10, True, 0),
+        (12, long, 5000, 11, False, 1),
+        (11, f"{long} more", 5001, 11, True, 1),
     ]
     docs = with_clashing_columns(corpus(spark, [case[:2] for case in cases]))
     assert tuples(similar_documents(docs, 1, 0.9)) == tuples((case[0], *case[2:]) for case in cases)
