@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daylume.llm.corpus import column, unpack, whole_text
+from daylume.llm.numeric import enumerate_runs
 from daylume.llm.tasks import annotate_rows, map_texts, text_runs
 
 UNDETERMINED = "und"
@@ -21,6 +22,9 @@ MAX_LANGUAGES = 400
 # The most cells of the model that are gathered at once while scoring.
 _GATHER_CELLS = 1 << 19
 
+# A text is scored in equal passages of at most this many characters.
+PASSAGE_CHARS = 200
+
 _LETTER = regex.compile(r"\p{L}")
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 _PREDICTION = "lang_pred string, score double"
@@ -68,20 +72,29 @@ class LanguageModel:
     log_likelihoods: np.ndarray
 
     def predict(self, texts: Sequence[bytes]) -> tuple[list[str], np.ndarray]:
-        """The likeliest language of each UTF-8 text and its posterior probability."""
+        """The likeliest language of each whole UTF-8 text, and its mean posterior over the text's passages.
+
+        The posterior of a whole text is all but 1 even if half of it is in another language, so it would say nothing.
+        """
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         decoded = [text.decode(errors="replace") for text in texts]
-        evidence = self._log_likelihoods_of(decoded) + self.log_priors
-        posterior = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
+        starts, buckets = self.hashing.features(decoded)
+        lengths = np.diff(starts, append=buckets.shape[1])
+        passages = -(-lengths // PASSAGE_CHARS)
+        text_no, nth = enumerate_runs(passages)
+        evidence = self._log_likelihoods(starts[text_no] + nth * lengths[text_no] // passages[text_no], buckets)
+
+        best = (np.add.reduceat(evidence, np.flatnonzero(nth == 0)) + self.log_priors).argmax(axis=1)
+        odds = np.exp(evidence + self.log_priors - evidence.max(axis=1, keepdims=True))
+        scores = np.bincount(text_no, odds[np.arange(len(odds)), best[text_no]] / odds.sum(axis=1)) / passages
         readable = [_LETTER.search(text) is not None for text in decoded]
-        names = [self.languages[best] if ok else UNDETERMINED for best, ok in zip(evidence.argmax(axis=1), readable)]
-        return names, np.where(readable, posterior, 0.0)
+        names = [self.languages[number] if ok else UNDETERMINED for number, ok in zip(best, readable)]
+        return names, np.where(readable, scores, 0.0)
 
-    def _log_likelihoods_of(self, texts: Sequence[str]) -> np.ndarray:
-        """The product of the texts' sparse count matrix and the model, a window of positions at a time."""
-        starts, buckets = self.hashing.features(texts)
-        totals = np.zeros((len(texts), len(self.languages)))
+    def _log_likelihoods(self, starts: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+        """The product of the passages' sparse count matrix and the model, a bounded number of positions at a time."""
+        totals = np.zeros((len(starts), len(self.languages)))
         width = _GATHER_CELLS // len(self.languages)
         for low in range(0, buckets.shape[1], width):
             first, stop = np.searchsorted(starts, low, "right") - 1, np.searchsorted(starts, low + width)
@@ -97,7 +110,8 @@ def fit_language_model(
 
     Each task sums its counts before the shuffle. Without any such row the model knows no language.
     """
-    rows = labelled.select(F.col("lang").cast("string"), whole_text().cast("binary").alias("content")).dropna()
+    rows = labelled.select(F.col("lang").cast("string"), whole_text().cast("binary").alias("content"))
+    rows = rows.where(F.col("lang").isNotNull())
     if rows.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
     partial = rows.mapInArrow(lambda batches: _count_ngrams(batches, hashing), "lang string, bucket long, n long")
@@ -114,7 +128,7 @@ def fit_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, carry: Sequence[str] = ()) -> DataFrame:
-    """Each row with ``lang_pred`` and its posterior probability ``score``, from its whole text and nothing else.
+    """Each row with ``lang_pred`` and ``score``, about the share of its text in that language, from the text alone.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no language. Of
     equally likely languages the first by code point wins. Repeats get the same answer; an empty table gives no rows.

@@ -52,6 +52,11 @@ def test_batch_scores_equal_textbook_naive_bayes(model, monkeypatch):
         assert (language, pytest.approx(score, abs=1e-5)) == textbook_naive_bayes(text)
 
 
+def test_the_score_of_a_mixed_text_is_the_share_of_its_main_language(model):
+    [language], [score] = model.predict([("the sky is clear " * 400 + "die sonne scheint" * 600).encode()])
+    assert (language, score) == ("de", pytest.approx(0.6, abs=0.02))
+
+
 def test_odd_rows(spark, model):
     decided_late = "the sky is clear " * 20_000 + "die sonne scheint schön " * 60_000
     rows = [(1, None), (2, ""), (3, "12 %\n"), (None, "the sky"), (4, "하늘"), (4, "하늘"), (5, decided_late)]
