@@ -11,7 +11,7 @@ def align(template: Sequence[str], words: Sequence[str], low: int, high: int) ->
     This is the Smith-Waterman recurrence, kept to the diagonals with ``low <= j - i <= high``. Of equally good
     alignments, that which ends first in the template wins.
     """
-    # A cell is a score and the matches behind it, as a chain of (pair, earlier matches). Cells without a score are left out.
+    # A cell is a score and the matches behind it, as a chain of (pair, earlier matches). Zero scores are left out.
     nothing = best = (0, None)
     above = {}
     for i, wanted in enumerate(template):

@@ -35,9 +35,12 @@ _WORD = re.compile(r"[^\W_\U00010000-\U0010FFFF]+")
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 _SIEVE_BITS = 20
 
+# The letters whose hits are held at once.
+_STRETCH = 1 << 18
+
 
 class Match(NamedTuple):
-    """A licence at the code points from ``start`` up to ``end``, where ``coverage`` of its template's words are found."""
+    """A licence at the code points from ``start`` up to ``end``, which hold ``coverage`` of its template's words."""
 
     license: str
     start: int
@@ -55,6 +58,15 @@ class _Wording(NamedTuple):
     letters_before: np.ndarray
 
 
+class _Candidate(NamedTuple):
+    """The places of some hits, counted in letters: in the scanned texts, and in the template."""
+
+    text_no: int
+    template: int
+    places: np.ndarray
+    template_places: np.ndarray
+
+
 class LicenseIndex:
     """An inverted index from the fingerprints of templates to their places in them."""
 
@@ -76,7 +88,7 @@ class LicenseIndex:
         self._sieve[hashes & (len(self._sieve) - 1)] = True
         # A changed word spoils the grams around it too, so far fewer fingerprints than words may be left.
         self._hits_needed = np.maximum(1, counts * min_coverage / 4)
-        self._drifts = np.minimum(MAX_DRIFT, [wording.letters_before[-1] // 2 for wording in self._wordings])
+        self._halves = np.array([wording.letters_before[-1] // 2 for wording in self._wordings])
 
     def scan(self, contents: Sequence[bytes]) -> list[list[Match]]:
         """The matches in each UTF-8 text, by their start. Of overlapping matches the best aligned one stays."""
@@ -95,24 +107,37 @@ class LicenseIndex:
         offsets = np.flatnonzero(folded != 0)
         return folded[offsets], offsets
 
-    def _candidates(self, letters: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """Each text and template with enough hits at about one offset, and the places of the hits in both."""
+    def _candidates(self, letters: np.ndarray, bounds: np.ndarray) -> Iterator[_Candidate]:
+        """The candidates in texts that start at ``bounds``. Stretches overlap, so each match lies whole in one."""
         places, hashes = fingerprints(letters, bounds)
         known = self._sieve[hashes & (len(self._sieve) - 1)]
-        first, stop = (np.searchsorted(self._hashes, hashes[known], side) for side in ("left", "right"))
+        places, hashes = places[known], hashes[known]
+        for start in range(0, len(letters), _STRETCH):
+            stretch = slice(*np.searchsorted(places, [start, start + _STRETCH + 4 * self._halves.max()]))
+            yield from self._agreeing_hits(places[stretch], hashes[stretch], bounds)
+
+    def _agreeing_hits(self, places: np.ndarray, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[_Candidate]:
+        """Look fingerprints up, and give each text and template that have enough hits at about one shift."""
+        first, stop = (np.searchsorted(self._hashes, hashes, side) for side in ("left", "right"))
         hit, nth = enumerate_runs(stop - first)
-        places, entries = places[known][hit], first[hit] + nth
+        places, entries = places[hit], first[hit] + nth
         text_no, template = np.searchsorted(bounds, places, "right") - 1, self._templates[entries]
         shift = places - self._places[entries]
 
         order = np.lexsort((shift, template, text_no))
         text_no, template, shift, places = text_no[order], template[order], shift[order], places[order]
-        apart = (np.diff(text_no) != 0) | (np.diff(template) != 0) | (np.diff(shift) > self._drifts[template[1:]])
+        drifted = np.diff(shift) > np.minimum(MAX_DRIFT, self._halves)[template[1:]]
+        apart = (np.diff(text_no) != 0) | (np.diff(template) != 0) | drifted
         starts = np.flatnonzero(np.concatenate(([True], apart))[: len(places)])
-        stops = np.append(starts[1:], len(places))
-        for group in np.flatnonzero(stops - starts >= self._hits_needed[template[starts]]):
-            hits = slice(starts[group], stops[group])
-            yield text_no[hits.start], template[hits.start], places[hits], places[hits] - shift[hits]
+        sizes = np.diff(starts, append=len(places))
+        promising = sizes >= self._hits_needed[template[starts]]
+        for start, size in zip(starts[promising], sizes[promising]):
+            # Repeated phrases chain their hits. Such a chain is cut into overlapping bands, narrower than the template.
+            shifts, half = shift[start : start + size], self._halves[template[start]]
+            for lowest in range(shifts[0], max(shifts[0], shifts[-1] - half) + 1, half):
+                low, high = start + np.searchsorted(shifts, [lowest, lowest + 2 * half])
+                if high - low >= self._hits_needed[template[start]]:
+                    yield _Candidate(text_no[low], template[low], places[low:high], places[low:high] - shift[low:high])
 
     def _verify(self, text: str, wording: _Wording, hits: np.ndarray, places: np.ndarray) -> list[tuple[int, Match]]:
         """Align a template with the words around ``hits``. Gives the score and the match, if it covers enough."""

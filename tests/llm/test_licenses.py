@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from daylume.llm import queries
+from daylume.llm import licenses, queries
 from daylume.llm.alignment import GAP, MATCH, MISMATCH, align
 from daylume.llm.license_templates import STANDARD_TEMPLATES, Template
 from daylume.llm.licenses import GRAM, WINDOW, LicenseIndex, fingerprints, scan_licenses
@@ -75,6 +75,13 @@ def test_every_repeat_of_a_notice_is_reported(scan):
     assert [match.coverage for match in scan(f"{apache}\n" * 20)] == [1.0] * 20
 
 
+def test_repeats_of_a_repetitive_template_are_found_across_stretches(monkeypatch):
+    monkeypatch.setattr(licenses, "_STRETCH", 100)
+    wording = "you may copy this work and you may share this work and you may sell this work"
+    [matches] = LicenseIndex([Template("X", wording)], 0.9).scan([f"{wording}. ".encode() * 12])
+    assert [(match.start, match.coverage) for match in matches] == [(n * (len(wording) + 2), 1.0) for n in range(12)]
+
+
 def test_templates_too_short_for_a_fingerprint_are_refused():
     with pytest.raises(ValueError, match="at least 11"):
         LicenseIndex([Template("X", "X licence")], 0.6)
