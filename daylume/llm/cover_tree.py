@@ -6,6 +6,7 @@ consecutive, with the node's own point first.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -64,7 +65,7 @@ def build_tree(points: np.ndarray, first_radius: float) -> tuple[np.ndarray, np.
 
 @dataclass(frozen=True)
 class _Level:
-    """Node i has the points from ``bounds[i]`` up to ``bounds[i + 1]``, none further from the first than ``radii[i]``."""
+    """Node i has the points from ``bounds[i]`` up to ``bounds[i + 1]``, all within ``radii[i]`` of the first."""
 
     bounds: np.ndarray
     radii: np.ndarray
@@ -76,7 +77,7 @@ class CoverTree:
     def __init__(self, points: np.ndarray, level: np.ndarray, weights: np.ndarray):
         self.points = points
         self.levels = [self._level(np.flatnonzero(level <= depth)) for depth in range(HALVINGS + 3)]
-        self.children = [np.searchsorted(lower.bounds, upper.bounds) for upper, lower in zip(self.levels, self.levels[1:])]
+        self.children = [np.searchsorted(lower.bounds, upper.bounds) for upper, lower in pairwise(self.levels)]
         self._weight_before = np.concatenate(([0], np.cumsum(weights)))
         self._link_steps = np.zeros(len(points) + 1, np.int64)
 
@@ -163,7 +164,7 @@ class DualTraversal:
             yield rows, columns, _dots(left.centres(depth + 1, rows), right.centres(depth + 1, columns))
 
     def _near_pairs(self, depth: int, rows: np.ndarray, columns: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Pairs of many nodes by matrix products, without those that even the widest radius on the right would prune."""
+        """Pairs of many nodes by matrix products, without those that even the widest radius on the right prunes."""
         others = self._right.centres(depth, columns).T
         widest = angles(self._threshold) + self._right.levels[depth].radii[columns].max() + ANGLE_SLACK
         for some in np.array_split(rows, -(-len(rows) * len(columns) // _MOST_COSINES)):

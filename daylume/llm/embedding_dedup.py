@@ -92,7 +92,8 @@ def similar_vectors(
 
     unusable = rows.where(F.col("vector_hash").isNull()).select("document", F.lit(0), vec_id)
     judged = linked.select("document", F.coalesce("n_links", F.lit(0)).alias("n_links"), "component_id").union(unusable)
-    return unpack(judged.withColumn("kept", vec_id.eqNullSafe(F.col("component_id"))), "n_links", "component_id", "kept")
+    kept = vec_id.eqNullSafe(F.col("component_id"))
+    return unpack(judged.withColumn("kept", kept), "n_links", "component_id", "kept")
 
 
 def _has_direction(vector: Column) -> Column:

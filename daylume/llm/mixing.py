@@ -71,7 +71,8 @@ def mix_sources(
     targets = source_targets(sizes, weights(list(sizes)) if callable(weights) else weights, budget, max_epochs)
     facts = [(name, total, float(targets[name]), ceil(targets[name] / (total or 1))) for name, total in sizes.items()]
     sized = with_source_facts(rows, facts, "source_size long, target double, epochs int")
-    return Mix(docs, sized, _merge_queues(_queues(sized, seed), budget))
+    last_finish = max((epochs * total / target for _, total, target, epochs in facts if epochs), default=1.0)
+    return Mix(docs, sized, _merge_queues(_queues(sized, seed), budget, last_finish))
 
 
 def source_targets(sizes: Mapping[Source, int], weights: Weights, budget: int, max_epochs: int) -> dict:
@@ -108,10 +109,11 @@ def _queues(sized: DataFrame, seed: int) -> DataFrame:
     return materialize(queued.select("row_no", "row_key", "source", "size", "epoch", finish.alias("finish")), "queues")
 
 
-def _merge_queues(queues: DataFrame, budget: int) -> DataFrame:
+def _merge_queues(queues: DataFrame, budget: int, last_finish: float) -> DataFrame:
     """The start of the merged queues that fits the budget."""
-    # Draws have finish times up to about 1. The surplus of a large source reaches far beyond, and is folded into 1..2.
-    place = F.when(F.col("finish") <= 1, F.col("finish")).otherwise(2 - 1 / F.sqrt(F.sqrt("finish"))) / 2
+    # Half of the sort's ranges go to the times up to 1, and half to the surplus of sources that exceed their target.
+    finish = F.col("finish")
+    place = F.when(finish <= 1, finish).otherwise(1 + (finish - 1) / last_finish) / 2
     merged = with_total_before(
         queues.withColumn("place", place), "place", ["finish", "source"], spent=F.col("size"), position=F.lit(1)
     )

@@ -162,15 +162,17 @@ def _shortly_before(cues: str) -> str:
 
 
 def _running_sums(steps: Column) -> Column:
-    """The sums of the first one, two, three... of ``steps``. Appending copies an array, so it is done block by block."""
+    """The sums of the first one, two, three... of ``steps``. Appending copies an array, so it goes by blocks."""
 
     def total(sums: Column) -> Column:
         return F.element_at(sums, -1)
 
+    def add(sums: Column, step: Column) -> Column:
+        return F.array_append(sums, total(sums) + step)
+
     def of_all(values: Column) -> Column:
         def add_block(done: Column, first: Column) -> Column:
-            block = F.slice(values, first, _BLOCK)
-            sums = F.aggregate(block, F.array(total(done)), lambda so_far, step: F.array_append(so_far, total(so_far) + step))
+            sums = F.aggregate(F.slice(values, first, _BLOCK), F.array(total(done)), add)
             return F.concat(done, F.slice(sums, 2, _BLOCK))
 
         firsts = F.sequence(F.lit(1), F.size(values), F.lit(_BLOCK))

@@ -42,12 +42,12 @@ def any_of(words: str) -> str:
 # Common given names and surnames in English, French, German and Spanish.
 GIVEN_NAMES = """Alejandro Alice Ana Andrea Andreas Andrew Anna Anne Antonio Barbara Carlos Carmen Catherine Charles
 Christopher Claire Daniel David Elena Elizabeth Emily Emma Francisco François Hans Isabel Isabelle Jacques James Jane
-Javier Jean Jennifer Jessica John José Joseph Juan Julia Jürgen Karen Klaus Laura Linda Lucía Luis Manuel Margaret Maria
-María Marie Mary Matthew Michael Michel Miguel Monika Nathalie Nicolas Patricia Paul Peter Philippe Pierre Richard Robert
-Sabine Sarah Sophie Stefan Susan Thomas Ursula William Wolfgang"""
-SURNAMES = """Anderson Becker Bernard Brown Davis Dubois Durand Fernández Fischer García González Hoffmann Jackson Johnson
-Jones Lefebvre Leroy López Martin Martínez Meyer Miller Moore Moreau Müller Pérez Rodríguez Sánchez Schmidt Schneider
-Schulz Smith Taylor Thompson Wagner Weber Williams Wilson"""
+Javier Jean Jennifer Jessica John José Joseph Juan Julia Jürgen Karen Klaus Laura Linda Lucía Luis Manuel Margaret
+Maria María Marie Mary Matthew Michael Michel Miguel Monika Nathalie Nicolas Patricia Paul Peter Philippe Pierre
+Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula William Wolfgang"""
+SURNAMES = """Anderson Becker Bernard Brown Davis Dubois Durand Fernández Fischer García González Hoffmann Jackson
+Johnson Jones Lefebvre Leroy López Martin Martínez Meyer Miller Moore Moreau Müller Pérez Rodríguez Sánchez Schmidt
+Schneider Schulz Smith Taylor Thompson Wagner Weber Williams Wilson"""
 
 # Words that make a capitalised phrase the name of a place, a body or a thing.
 NOT_PEOPLE = """Academy Airport Avenue Bank Bridge Church City College Company County Foundation Hall Hospital Hotel
@@ -141,8 +141,8 @@ KINDS = (
     ),
     Kind(
         "phone",
-        rf"(?=[(0-9]){_ALONE_BEFORE}(?:\([0-9]{{2,5}}\) ?|[0-9]{{2,5}}[ ./-])[0-9]{{2,8}}+(?:[ .-][0-9]{{2,4}}+){{0,3}}+"
-        + _ALONE_AFTER,
+        rf"(?=[(0-9]){_ALONE_BEFORE}(?:\([0-9]{{2,5}}\) ?|[0-9]{{2,5}}[ ./-])"
+        rf"[0-9]{{2,8}}+(?:[ .-][0-9]{{2,4}}+){{0,3}}+{_ALONE_AFTER}",
         sign=DIGIT,
         valid=lambda span: F.when(~F.length(_digits(span)).between(7, 12), False),
         shape=r"^(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[0-9]{3}[.-][0-9]{4}$|^0[1-9](?:[ .][0-9]{2}){4}$",

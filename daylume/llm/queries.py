@@ -16,7 +16,6 @@ from daylume.llm.mixing import mix_sources, repeating_weights
 from daylume.llm.pii import find_personal_data
 from daylume.llm.sharding import assign_shards
 from daylume.llm.token_counts import count_tokens, read_piece_scores
-from daylume.operators.evaluation import spread
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 40
@@ -73,8 +72,8 @@ FROM reached GROUP BY vec_id
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The table ``documents`` in ``folder``, spread over the cores."""
-    return spread(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id")
+    """The table ``documents`` in ``folder``."""
+    return spark.read.parquet(f"{folder}/documents.parquet")
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:

@@ -106,7 +106,8 @@ class Verifier:
         """For each tile and each node ``a`` with a link there: the least node ``b`` that it reaches, and ``links``."""
         threshold, contents = self.threshold, self.sets.select("node", "copies", "n_shingles", "content")
         rows = tiled.join(growing(contents), "node").withColumn("tile", F.explode("tiles")).drop("tiles")
-        return rows.groupBy("tile").applyInArrow(lambda tile: verify_tile(tile, threshold), "a long, b long, links long")
+        schema = "a long, b long, links long"
+        return rows.groupBy("tile").applyInArrow(lambda tile: verify_tile(tile, threshold), schema)
 
 
 def verify_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:

@@ -16,7 +16,7 @@ RATE_RANGE = (0.25, 0.4)
 
 @dataclass(frozen=True)
 class LabelModel:
-    """Each labeler's ``accuracies`` where it votes, each kind's ``rates`` of real spans, and each case's ``posteriors``."""
+    """The labelers' ``accuracies``, the kinds' ``rates`` of real spans, and the cases' ``posteriors``."""
 
     accuracies: np.ndarray
     rates: np.ndarray

@@ -44,7 +44,12 @@ def test_levels_are_nested_and_cover_with_halving_radii():
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.integers(0, 10_000), st.integers(2, 400), st.sampled_from([1, 2, 3, 16]), st.sampled_from([-0.5, 0.8, 0.95, 0.999]))
+@given(
+    seed=st.integers(0, 10_000),
+    count=st.integers(2, 400),
+    dimensions=st.sampled_from([1, 2, 3, 16]),
+    threshold=st.sampled_from([-0.5, 0.8, 0.95, 0.999]),
+)
 def test_traversals_find_exactly_the_threshold_pairs(seed, count, dimensions, threshold):
     points, radius = clustered(seed, count, dimensions), 2 * angles(threshold)
     whole, left, right = (tree_of(part, radius) for part in (points, points[::2], points[1::2]))

@@ -18,6 +18,7 @@ from tests.llm.corpora import corpus, least_reachable, prose, tuples, with_clash
 from tests.llm.sql import assert_matches_sql
 
 THRESHOLDS = st.sampled_from([Fraction(3, 10), Fraction(4, 5), Fraction(9, 10), Fraction(1)])
+SHAPES = st.sampled_from([(2, 1), (3, 2), (4, 2)])
 
 
 def shingles(text, width):
@@ -42,7 +43,7 @@ def edited(text, edits, chooser):
 def texts():
     """Families around both thresholds, a chain, boilerplate with little else, and sizes across the bands' edges."""
     chooser = random.Random(3)
-    families = [edited(prose(size, size), chooser.randint(0, 4), chooser) for size in (12, 34, 66, 130) for _ in range(45)]
+    families = [edited(prose(size, size), chooser.randint(0, 4), chooser) for size in (12, 34, 66, 130) * 45]
     chain = [" ".join(prose(1, 400).split()[start : start + 100]) for start in range(0, 200, 4)]
     boilerplate = [f"{prose(2, 60)} {prose(100 + n, n % 25 + 1)}" for n in range(90)]
     listed = families + chain + boilerplate + [prose(500 + n, n) for n in range(40)]
@@ -58,7 +59,7 @@ def test_hashed_shingles_stand_for_the_real_ones(texts, width):
 
 
 @settings(max_examples=400, deadline=None)
-@given(THRESHOLDS, st.sampled_from([(2, 1), (3, 2), (4, 2)]), st.integers(1, 300), st.floats(0, 1), st.integers(0, 2**32))
+@given(THRESHOLDS, SHAPES, st.integers(1, 300), st.floats(0, 1), st.integers(0, 2**32))
 def test_sets_at_the_threshold_share_the_promised_signatures(threshold, shape, common, split, seed):
     differences = int(common / threshold) - common
     features = scramble(np.arange(seed, seed + common + differences, dtype=np.uint64))

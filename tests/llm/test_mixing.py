@@ -87,7 +87,8 @@ def test_odd_rows(spark):
     rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c\td\ve", None), (2, None, "x"), (3, " ", "y"), (4, long, "z")]
     docs = with_clashing_columns(corpus(spark, rows))
     mix = mix_sources(docs, repeating_weights([1]), budget=10**7, max_epochs=2)
-    expected = [(1, 2, 4, 8.0, 4, "x")] * 2 + [(None, 3, 3, 6.0, 6, None), (2, 0, 4, 8.0, 0, "x"), (3, 0, 0, 0.0, 0, "y")]
+    expected = [(1, 2, 4, 8.0, 4, "x")] * 2 + [(None, 3, 3, 6.0, 6, None)]
+    expected += [(2, 0, 4, 8.0, 0, "x"), (3, 0, 0, 0.0, 0, "y")]
     assert tuples(mix.usage()) == tuples([*expected, (4, 100_000, 100_000, 200_000.0, 200_000, "z")])
     assert mix.documents().dtypes == docs.dtypes
     assert Counter(row.doc_id for row in mix.documents().collect()) == {1: 4, None: 2, 4: 2}
