@@ -131,7 +131,8 @@ def join_as_of(
         F.struct(F.col(tick).alias(matched_tick), *values).alias("offer"),
     )
     both = series.withColumn("block", coarsen(F.col(tick), block)).unionByName(offers, allowMissingColumns=True)
-    so_far = Window.partitionBy(*keys, "block").orderBy(tick, F.isnull("offer")).rowsBetween(Window.unboundedPreceding, 0)
+    offers_first = Window.partitionBy(*keys, "block").orderBy(tick, F.isnull("offer"))
+    so_far = offers_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_recent = F.col(tick) - F.col("latest")[matched_tick] <= tolerance
     matched = (F.when(is_recent, F.col("latest")[name]).alias(name) for name in (*values, matched_tick))
     return (

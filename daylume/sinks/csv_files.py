@@ -42,7 +42,7 @@ def read_csv(spark: SparkSession, path: str, schema: str, header: bool = True) -
 
 
 def folder_label(folder: Column) -> Column:
-    """A name for a folder's output that any file system takes: the end of its path in ASCII, and a hash of all of it."""
+    """A name for a folder's output that any file system takes: the end of its path in ASCII, and its hash."""
     readable = F.right(F.regexp_replace(folder, "[^A-Za-z0-9]+", "-"), F.lit(40))
     return F.concat(readable, F.lit("-"), F.left(F.sha2(folder, 256), F.lit(32)))
 

@@ -85,7 +85,7 @@ class PeriodTable:
         return rows.withColumn("period", self.period).hint("rebalance", "period").sortWithinPartitions("period")
 
     def append(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Add rows. If they derive from ``clustered`` ones and still have their ``period``, they stay where they are."""
+        """Add rows. If they derive from ``clustered`` ones and have their ``period``, they are not shuffled."""
         self.recover()
         self._write(rows, self._root, clustered)
 
@@ -122,7 +122,7 @@ class PeriodTable:
 
         Spark's partition overwrite drops old files before the new ones are in place. The rows are therefore written,
         once, to a staging folder. Only then are the old periods overwritten with nothing and the new files moved in.
-        After a stop at any point readers see all of the old rows or all of the new, and the next write finishes the job.
+        After a stop at any point readers see all the old rows or all the new, and the next write finishes the job.
         """
         self.recover()
         if set(periods).isdisjoint(self.periods()):

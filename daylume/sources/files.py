@@ -39,7 +39,9 @@ def read_listed_spectra(listed: DataFrame) -> DataFrame:
     return decoded.select(F.col("location").alias("file_path"), station.alias("station_code"), "landed_at", "content")
 
 
-def read_export_files(spark: SparkSession, source: Source, kind: str, choose: Choice = lambda files: files) -> DataFrame:
+def read_export_files(
+    spark: SparkSession, source: Source, kind: str, choose: Choice = lambda files: files
+) -> DataFrame:
     """The bytes of the exports of one kind: ``weather``, ``air``, ``uv`` or ``sky``.
 
     In folders, UV files lie at ``STATION/YEAR/NAME`` and get the path ``uv/STATION/YEAR/NAME`` whatever their root

@@ -13,8 +13,8 @@ PLAIN_TIMES_SCHEMA = ", ".join(f"{name} string" for name in FIELDS)
 def read_sun_times(spark: SparkSession, path: str, station_code: int | None = None) -> Screened:
     """The first four fields of each line of a file or folder, as the text they are. Shorter lines are rejected.
 
-    Lines are split at every comma. The station is that of a folder ``station_code=CODE`` above the file, or else the one
-    given. Such folders are often written by Spark, so names that start with ``_`` or ``.`` are taken for its markers.
+    Lines are split at every comma. The station is that of a folder ``station_code=CODE`` above the file, or else the
+    one given. Spark often writes such folders, so names that start with ``_`` or ``.`` are taken for its markers.
     """
     lines = spark.read.text(path, recursiveFileLookup=True).select(F.col("value").alias("line"), "_metadata.file_path")
     in_path = to_integer(F.regexp_extract("file_path", r"/station_code=([^/]+)/", 1), "bigint")

@@ -98,7 +98,9 @@ def test_no_file_is_lost_directly_or_by_packing(spark, tmp_path):
         spectra.load_measurements(spark, str(tmp_path / "absent"), str(tmp_path / "out"))
 
 
-@pytest.mark.parametrize("job", [spectra.summarize_spectra, spectra.append_measurement_documents, spectra.load_minute_store])
+@pytest.mark.parametrize(
+    "job", [spectra.summarize_spectra, spectra.append_measurement_documents, spectra.load_minute_store]
+)
 def test_jobs_without_a_row_for_each_file_report_the_unreadable_ones(spark, tmp_path, job):
     job(spark, awkward_day_folder(tmp_path / "7" / "20180601"), str(tmp_path / "out"))
     reported = [(Path(row["file_path"]).name, row["reason"]) for row in stored_rows(tmp_path / "out.rejects")]

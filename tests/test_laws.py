@@ -38,8 +38,9 @@ LAWS = {
         FROM light_environment_table FULL JOIN spectral_minute_series USING (station_code, minute)
         GROUP BY station_code, minute""",
     "episodes never touch or overlap": """
-        SELECT strptime(first_datehour, '%Y-%m-%d %H') - INTERVAL 1 HOUR > strptime(lag(last_datehour, 1, '1970-01-01 00')
-            OVER (PARTITION BY station_code ORDER BY first_datehour), '%Y-%m-%d %H') FROM air_pollution_episodes""",
+        SELECT strptime(first_datehour, '%Y-%m-%d %H') - INTERVAL 1 HOUR
+            > strptime(lag(last_datehour, 1, '1970-01-01 00') OVER station, '%Y-%m-%d %H')
+        FROM air_pollution_episodes WINDOW station AS (PARTITION BY station_code ORDER BY first_datehour)""",
     "the four levels make up all hours": """
         SELECT good_hours + moderate_hours + bad_hours + very_bad_hours = hours FROM air_location_rollup""",
     "both widths of slot hold the same minutes": """
@@ -50,15 +51,15 @@ LAWS = {
         GROUP BY day.station_code, date, day.minutes""",
     "the backlog and the loaded days make up four years": """
         SELECT count(*) = 1461 FROM (
-            SELECT station_code, date FROM sun_page_backlog
-            UNION ALL SELECT DISTINCT station_code, date FROM sun_riseset_load WHERE left(date, 4) BETWEEN '2017' AND '2020'
+            SELECT station_code, date FROM sun_page_backlog UNION ALL
+            SELECT DISTINCT station_code, date FROM sun_riseset_load WHERE left(date, 4) BETWEEN '2017' AND '2020'
         ) GROUP BY station_code""",
     "a correlation is never NaN": "SELECT coalesce(abs(correlation), 0) <= 1 + 1e-9 FROM environment_correlations",
 }
 
 # Repeats of the rows of these tables, and the order of rows, change nothing in these queries.
 REPEATABLE = ("weather_minutes", "air_hourly", "clear_days", "minute_cells")
-UNMOVED = ("air_hourly_series", "weather_minute_series", "station_hour_table", "minute_store_export", "uv_band_cross_check")
+UNMOVED = "air_hourly_series weather_minute_series station_hour_table minute_store_export uv_band_cross_check".split()
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +81,9 @@ def test_repeats_and_the_order_of_rows_change_nothing(spark, tmp_path, odd_archi
     tables = {name: list(rows) * (2 if name in REPEATABLE else 1) for name, rows in odd_tables().items()}
     for name in ("export_files", "spectro_files"):
         tables[name] += [(f"{path} again", *rest) for path, *rest in tables[name]]
-    shuffled = write_archive(tmp_path, **{name: random.Random(1).sample(rows, len(rows)) for name, rows in tables.items()})
+    for rows in tables.values():
+        random.Random(1).shuffle(rows)
+    shuffled = write_archive(tmp_path, **tables)
     with ThreadPoolExecutor() as pool:
         for name in UNMOVED:
             assert_same_rows(*pool.map(lambda folder: records(QUERIES[name](spark, folder)), [shuffled, odd_archive]))

@@ -63,7 +63,8 @@ def test_spines_include_both_ends(spark):
     days = spark.range(1).select(timeline.each_day("2020-02-28", "2020-03-01").alias("day_no"))
     assert_same_rows(days.select(clock.date_column()), [("2020-02-28",), ("2020-02-29",), ("2020-03-01",)])
     midnight = F.col("day_no") * 1440
-    minutes = days.select(timeline.each_tick(midnight, midnight + 1439).alias("minute_no")).select(clock.minute_column())
+    minutes = days.select(timeline.each_tick(midnight, midnight + 1439).alias("minute_no"))
+    minutes = minutes.select(clock.minute_column())
     extent = minutes.agg(F.count_distinct("minute"), F.min("minute"), F.max("minute")).first()
     assert tuple(extent) == (4320, "2020-02-28 00:00", "2020-03-01 23:59")
     assert spark.range(1).select(timeline.each_day("2020-01-02", "2020-01-01")).isEmpty()

@@ -91,7 +91,8 @@ def test_a_batch_in_order_opens_no_early_period(spark, tmp_path):
 
 def test_retries_are_left_out_however_late_they_come(spark, tmp_path):
     run, landing = StreamRun(str(tmp_path / "checkpoint"), once=True), tmp_path / "landing"
-    for number, (fetched, pm10) in enumerate([("2018-01-01 10:30", "1"), ("2020-01-01", "1"), ("2018-01-01 10:40", "2")]):
+    polls = [("2018-01-01 10:30", "1"), ("2020-01-01", "1"), ("2018-01-01 10:40", "2")]
+    for number, (fetched, pm10) in enumerate(polls):
         reply = number, "air", "hourly", 1, at(fetched), air_payload(("2018-01-01 10:00", pm10))
         write_parquet(landing / f"{number}.parquet", [reply], "api_replies")
         log = live_tables.log_air_hours_without_retries(spark, str(landing), str(tmp_path / "log"), run)

@@ -8,6 +8,7 @@ from tests.worked import Example, confirmed
 
 DEGREE_KM = 6371 * math.pi / 180
 FETCHED = at("2019-01-01")
+EXPORT = '망,a,b,c,d,e,f,g,h,i,j,k\nx,"n, e",7,name,2020022824,,,,,5,no,road\n합계'
 
 
 def located(number: int, address: str, lon: float | None, member: str = "road_address") -> tuple:
@@ -15,8 +16,17 @@ def located(number: int, address: str, lon: float | None, member: str = "road_ad
     return number, address, FETCHED, json.dumps({"documents": documents})
 
 
+def reply(number: int, term: str, clock: str, *hours: tuple[str, str]) -> tuple:
+    return number, "air", term, 1, at(f"2019-01-01 {clock}"), air_payload(*hours)
+
+
 TABLES = {
-    "stations": [(1, "a", "north", " p  q r 1"), (2, "a", "south", "p q s"), (3, "b", "north", "c"), (4, "c", None, "d")],
+    "stations": [
+        (1, "a", "north", " p  q r 1"),
+        (2, "a", "south", "p q s"),
+        (3, "b", "north", "c"),
+        (4, "c", None, "d"),
+    ],
     "geocode_replies": [
         located(1, " p  q r 1", 0),
         located(2, "p q s", 50),
@@ -41,16 +51,14 @@ TABLES = {
         confirmed(2019010101, 50, station=3, location=None),
         confirmed(2019010125, 1, station=4),
     ],
-    "export_files": [
-        ("air/a", "air", None, FETCHED, '망,a,b,c,d,e,f,g,h,i,j,k\nx,"n, e",7,name,2020022824,,,,,5,no,road\n합계'.encode()),
-    ],
+    "export_files": [("air/a", "air", None, FETCHED, EXPORT.encode())],
     "api_replies": [
-        (1, "air", "daily", 1, at("2019-01-01 02:00"), air_payload(("2018-12-31 24:00", "100"), ("2019-01-01 01:00", "9"))),
-        (2, "air", "hourly", 1, at("2019-01-01 03:00"), air_payload(("2019-01-01 01:00", "200"), ("2019-01-01 02:00", "-"))),
-        (3, "air", "hourly", 1, at("2019-01-01 04:00"), air_payload(("2019-01-01 04:00", "31"))),
-        (4, "air", "hourly", 1, at("2019-01-01 04:01"), air_payload(("2019-01-01 04:00", "31"))),
-        (5, "air", "hourly", 1, at("2019-01-01 05:31"), air_payload(("2019-01-01 05:00", "80"))),
-        (6, "air", "hourly", 1, at("2019-01-01 07:02"), air_payload(("2019-01-01 07:00", "81"))),
+        reply(1, "daily", "02:00", ("2018-12-31 24:00", "100"), ("2019-01-01 01:00", "9")),
+        reply(2, "hourly", "03:00", ("2019-01-01 01:00", "200"), ("2019-01-01 02:00", "-")),
+        reply(3, "hourly", "04:00", ("2019-01-01 04:00", "31")),
+        reply(4, "hourly", "04:01", ("2019-01-01 04:00", "31")),
+        reply(5, "hourly", "05:31", ("2019-01-01 05:00", "80")),
+        reply(6, "hourly", "07:02", ("2019-01-01 07:00", "81")),
     ],
 }
 

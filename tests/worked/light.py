@@ -73,7 +73,8 @@ TABLES = {
         (1, "2018-06-01 1200", "results", "Note", "new", LATE),
         (1, NOON, "uv", "uvi", "7", EARLY),
         *((1, NOON, "sp_ird", wl, "9", EARLY) for wl in ("290", "400")),
-        *((1, NOON, "sp_ird", wl, ird, LATE) for wl, ird in (("290", "5"), ("290.0", "1"), ("295", "1"), ("1e3", "-2"))),
+        *((1, NOON, "sp_ird", wl, ird, LATE) for wl, ird in {"290": "5", "290.0": "1", "295": "1"}.items()),
+        (1, NOON, "sp_ird", "1e3", "-2", LATE),
     ],
 }
 

@@ -7,6 +7,7 @@ from tests.support import at, forecast_payload, position_html, riseset_html, uvi
 from tests.worked import Example, confirmed, weather
 
 DAY, LANDED = "2018-03-01", at("2018-04-01 00:30")
+EXPORT = f"{','.join(WEATHER_COLUMNS)}\n1,{DAY} 12:00,3{',' * 8}\n1,2"
 
 
 def page(number: int, kind: str, html: str | None, clock: str | None = None, day: int = 1) -> tuple:
@@ -38,7 +39,7 @@ TABLES = {
         ("uv/1/2018/1_UVA_a.txt", "uv", 1, LANDED, b"hour\n2018030112, 2, 9\n2018030212, 1, 8\n2018030200, 0, 0\n"),
         ("uv/1/2018/1_UVB_a.txt", "uv", 1, LANDED, b"2018030112, 4, 7\n2018030212, 1, 6\n2018030300, -999, 0\nend"),
         ("sky/1", "sky", 1, LANDED, b"Start : 20180301 \n1,1200,1\n2,1200,4\n,,\n3,1200,2\n"),
-        ("weather/1", "weather", 1, LANDED, f"{','.join(WEATHER_COLUMNS)}\n1,{DAY} 12:00,3{',' * 8}\n1,2".encode("euc-kr")),
+        ("weather/1", "weather", 1, LANDED, EXPORT.encode("euc-kr")),
         ("weather/2", "weather", 1, LANDED, None),
     ],
     "api_replies": [
@@ -131,16 +132,22 @@ EXAMPLES = {
     "uvi_slot_logger": Example([(4, 1, 1, DAY, "12:00", "013", "2"), (6, 0, 1, DAY, "15:00", "013", "4")]),
     # The four slots were first seen after 1199, 599, 900 and 0 seconds.
     "uvi_report_delay": Example([(1, 4, 2, 0, 1199, 749.5)]),
-    "stream_uvi_upsert": Example([(1, f"{DAY} 11:50", 1.0, 4), (1, f"{DAY} 12:00", 3.0, 5), (1, f"{DAY} 15:00", 4.0, 6)]),
+    "stream_uvi_upsert": Example(
+        [(1, f"{DAY} 11:50", 1.0, 4), (1, f"{DAY} 12:00", 3.0, 5), (1, f"{DAY} 15:00", 4.0, 6)]
+    ),
     "stream_uvi_with_forecast": Example(
-        [(4, 1, 1, f"{DAY} 12:00", "2", 3, f"{DAY} 12", "4", ""), (6, 0, 1, f"{DAY} 15:00", "4", None, None, None, None)]
+        [
+            (4, 1, 1, f"{DAY} 12:00", "2", 3, f"{DAY} 12", "4", ""),
+            (6, 0, 1, f"{DAY} 15:00", "4", None, None, None, None),
+        ]
     ),
     "last_logged_hour": Example(
         [("uvi", 1, f"{DAY} 15", f"{DAY} 15", 0), ("uvi", 2, None, f"{DAY} 15", None)], where="feed = 'uvi'"
     ),
     "local_time_keys": Example(
-        [(7, "2018-02-28 16:59", f"{DAY} 01:59", "01:50", "01:30", "20180228", "2300", "2018-02-28 23:30", f"{DAY} 02:30")],
-        where="reply_id = 7",
+        [(7, "2018-02-28 16:59", f"{DAY} 01:59", "01:50", "01:30", "20180228", "2300", f"{DAY} 02:30")],
+        "reply_id utc_minute local_minute slot_10min slot_30min base_date base_time next_request_minute",
+        "reply_id = 7",
     ),
     "sun_riseset_load": Example([(1, 1, DAY, "07:00", "12:30", "18:05"), (2, 1, DAY, "07:05", "12:30", "18:05")]),
     "sun_riseset_csv_dataset": Example([(1, DAY, "07:05", "12:30", "18:05")]),
@@ -171,7 +178,7 @@ EXAMPLES = {
         where=f"datehour <= '{DAY} 13' or datehour > '2018-03-03'",
     ),
     "environment_correlations": Example(
-        [(0, 12, "sky", "sum_uva", 2, None), (0, 12, "sky", "sum_uvb", 2, None), (0, 12, "sum_uva", "sum_uvb", 2, None)],
+        [(0, 12, a, b, 2, None) for a, b in (("sky", "sum_uva"), ("sky", "sum_uvb"), ("sum_uva", "sum_uvb"))],
         where="pairs > 1",
     ),
 }
