@@ -1,10 +1,11 @@
 """Byte-pair encoding and decoding with the vocabulary and merges of a ``tokenizer.json`` file."""
 
-import heapq
 import json
 import re
 import struct
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -14,59 +15,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from daylume.llm.memo import WordMemo
 from daylume.llm.tasks import map_texts
 
-# The most entries in each of a worker's two caches. One takes about 130 bytes.
-CACHE_ENTRIES = 340_000
-
-# A pair of token ids, with the rank of its merge and the id of the merged token.
-Merges = Mapping[tuple[int, int], tuple[int, int]]
+# The most words whose ids a worker remembers. One takes about 150 bytes.
+REMEMBERED_WORDS = 690_000
 
 _GONE = -1
 _WORD_END = re.compile(rb"(?<=[!-~])(?= )")
 
-
-def apply_merges(symbols: list[int], merges: Merges) -> list[int]:
-    """Merge neighbouring symbols, the lowest rank first and of equal ranks the leftmost, until no merge applies.
-
-    The symbols form a doubly linked list, and possible merges wait in a priority queue. An entry whose symbols have
-    changed meanwhile is skipped when its turn comes, so a word of n symbols takes O(n log n).
-    """
-    # The last entry ends the list on both sides, since index -1 reaches it too.
-    symbols = [*symbols, _GONE]
-    following, preceding = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-    queue = [(merges[pair][0], left) for left, pair in enumerate(zip(symbols, symbols[1:])) if pair in merges]
-    heapq.heapify(queue)
-    while queue:
-        rank, left = heapq.heappop(queue)
-        right = following[left]
-        merge = merges.get((symbols[left], symbols[right]))
-        if merge is None or merge[0] != rank:
-            continue
-        symbols[left], symbols[right] = merge[1], _GONE
-        before, after = preceding[left], following[right]
-        following[left], preceding[after] = after, left
-        if opened := merges.get((symbols[before], merge[1])):
-            heapq.heappush(queue, (opened[0], before))
-        if opened := merges.get((merge[1], symbols[after])):
-            heapq.heappush(queue, (opened[0], left))
-    return [symbol for symbol in symbols if symbol != _GONE]
-
-
-class _Cache(dict):
-    """Computes missing values, and starts afresh when it is full."""
-
-    def __init__(self, compute: Callable):
-        super().__init__()
-        self._compute = compute
-
-    def __missing__(self, key):
-        value = self._compute(key)
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-        if len(key) <= 64:
-            self[key] = value
-        return value
+# The small letters of Latin-1, words made of them in UTF-8, and the marks that commonly follow a word.
+_SMALL_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PLAIN_WORD = re.compile(rb"(?:[a-z]++|\xc3[\x9f-\xb6\xb8-\xbf])++")
+_MARKS = b".,:;!?"
+
+
+class Merges:
+    """The merges of a vocabulary of ``size`` ids. Each is a left id, a right id and the id they make, by rank."""
+
+    def __init__(self, merges: Sequence[tuple[int, int, int]], size: int):
+        self._results = [merged for _, _, merged in merges]
+        rights = defaultdict(dict)
+        for rank, (left, right, _) in enumerate(merges):
+            rights[left][right] = rank
+        # The last entry is that of a symbol that is gone.
+        self._ranks = [rights.get(left, rights[_GONE]) for left in range(size + 1)]
+
+    def apply(self, word: Sequence[int]) -> list[int]:
+        """Merge neighbouring symbols, the lowest rank first and of equal ranks the leftmost, until none can be.
+
+        The symbols form a doubly linked list, and possible merges wait in a priority queue, as rank and position in one
+        number. An entry whose symbols have changed meanwhile is skipped, so a word of n symbols takes O(n log n).
+        """
+        ranks, length = self._ranks, len(word)
+        # The last entry ends the list on both sides, since index -1 reaches it too.
+        symbols = [*word, _GONE]
+        following, preceding = list(range(1, length + 2)), list(range(-1, length))
+        queue = [
+            rank * length + left
+            for left in range(length - 1)
+            if (rank := ranks[symbols[left]].get(symbols[left + 1])) is not None
+        ]
+        heapify(queue)
+        while queue:
+            rank, left = divmod(heappop(queue), length)
+            right = following[left]
+            if ranks[symbols[left]].get(symbols[right]) != rank:
+                continue
+            merged, before, after = self._results[rank], preceding[left], following[right]
+            symbols[left], symbols[right] = merged, _GONE
+            following[left], preceding[after] = after, left
+            if (rank := ranks[symbols[before]].get(merged)) is not None:
+                heappush(queue, rank * length + before)
+            if (rank := ranks[merged].get(symbols[after])) is not None:
+                heappush(queue, rank * length + left)
+        return [symbol for symbol in symbols if symbol != _GONE]
+
+
+class _StemMemo(WordMemo):
+    """For tokenizers that fold case and part words from marks: "Word," is looked up as "word" and ","."""
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(_MARKS).lower()
+        if stem != word and (stem.isalpha() or _PLAIN_WORD.fullmatch(stem)):
+            return self[stem] + self[word[len(stem) :]]
+        return WordMemo.__missing__(self, word)
 
 
 class BytePairCodec:
@@ -86,9 +99,8 @@ class BytePairCodec:
 
         self._ids = ids = model["vocab"]
         self._word_end = model.get("end_of_word_suffix") or ""
-        self._unknown = ids.get(model.get("unk_token"))
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self._merges = Merges([(ids[a], ids[b], ids[a + b]) for a, b in pairs], max(ids.values()) + 1)
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
         self._added_pattern = re.compile(f"({longest_first or '(?!)'})")
@@ -98,7 +110,13 @@ class BytePairCodec:
         # Without a decoder in the file, decoding lists the vocabulary's strings as they are, with spaces between them.
         self._separator = b"" if definition["decoder"] else b" "
         self._strings = pa.array(_original_bytes(strings) if definition["decoder"] else strings, pa.binary())
-        self._words, self._pieces = _Cache(self._encode_word), _Cache(self._encode_pre_token)
+
+        # Most words are plain. If this tokenizer does the usual thing with those, they need not go through its rules.
+        self._alphabet = _byte_alphabet()
+        probe = f"A{_SMALL_LETTERS}{_MARKS.decode()}"
+        self._is_usual = self._pre_tokens(probe) == [self._spell(f"a{_SMALL_LETTERS}".encode()), self._spell(_MARKS)]
+        self._is_usual &= not any(re.fullmatch(rf"[\w{_MARKS.decode()}]+", token) for token in self._added)
+        self._words = (_StemMemo if self._is_usual else WordMemo)(self._encode_word, REMEMBERED_WORDS)
 
     def encode(self, text: bytes) -> bytes:
         """The packed ids of a text. The strings of added tokens become their ids; none is added."""
@@ -115,18 +133,25 @@ class BytePairCodec:
         normal = self._normalizer.normalize_str(text) if self._normalizer else text
         return [piece for piece, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
 
+    def _spell(self, word: bytes) -> str:
+        return word.decode() if word.isascii() else word.decode("latin-1").translate(self._alphabet)
+
     def _encode_word(self, word: bytes) -> bytes:
+        if self._is_usual and _PLAIN_WORD.fullmatch(word):
+            return self._encode_pre_token(self._spell(word))
         packed = []
         for part in self._added_pattern.split(word.decode(errors="replace")):
             if part in self._added:
                 packed.append(struct.pack("<I", self._added[part]))
             else:
-                packed += map(self._pieces.__getitem__, self._pre_tokens(part))
+                packed += map(self._encode_pre_token, self._pre_tokens(part))
         return b"".join(packed)
 
     def _encode_pre_token(self, piece: str) -> bytes:
-        letters = (self._ids.get(letter, self._unknown) for letter in [*piece[:-1], piece[-1] + self._word_end])
-        ids = apply_merges([letter for letter in letters if letter is not None], self._merges)
+        symbols = [*map(self._ids.get, piece[:-1]), self._ids.get(piece[-1] + self._word_end)]
+        if None in symbols:
+            symbols = [symbol for symbol in symbols if symbol is not None]
+        ids = self._merges.apply(symbols)
         return struct.pack(f"<{len(ids)}I", *ids)
 
 
@@ -164,9 +189,11 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str, carry: Sequence[st
 
 def _refuse_unsupported(definition: dict) -> None:
     model, decoder, splitter = definition["model"], definition["decoder"], definition["pre_tokenizer"]
-    options = ("dropout", "continuing_subword_prefix", "fuse_unk", "byte_fallback", "ignore_merges")
+    options = ("dropout", "continuing_subword_prefix", "unk_token", "byte_fallback", "ignore_merges")
     unsupported = [option for option in options if model.get(option)]
     unsupported += [o for o in ("single_word", "lstrip", "rstrip") if any(t[o] for t in definition["added_tokens"])]
+    if any(re.search(r"\s", token["content"]) for token in definition["added_tokens"]):
+        unsupported.append("added tokens with white space")
     if model.get("type", "BPE") != "BPE":
         unsupported.append(f"the model {model['type']}")
     if decoder and decoder["type"] != "ByteLevel":
@@ -177,9 +204,13 @@ def _refuse_unsupported(definition: dict) -> None:
         raise ValueError(f"this tokenizer needs what is not supported: {', '.join(unsupported)}")
 
 
-def _original_bytes(tokens: Sequence[str]) -> list[bytes]:
+def _byte_alphabet() -> dict[int, str]:
     """Byte-level vocabularies write visible Latin-1 bytes as themselves, and the others in order from U+0100 on."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
     others = [byte for byte in range(256) if byte not in visible]
-    byte_of = {chr(byte): byte for byte in visible} | {chr(0x100 + n): byte for n, byte in enumerate(others)}
+    return {byte: chr(byte) for byte in visible} | {byte: chr(0x100 + nth) for nth, byte in enumerate(others)}
+
+
+def _original_bytes(tokens: Sequence[str]) -> list[bytes]:
+    byte_of = {letter: byte for byte, letter in _byte_alphabet().items()}
     return [bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode() for token in tokens]

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from daylume.llm import bpe, queries
-from daylume.llm.bpe import BytePairCodec, apply_merges, decode_documents, encode_documents
+from daylume.llm.bpe import BytePairCodec, Merges, decode_documents, encode_documents
 from tests.llm.corpora import by_id, corpus, plan_of, tuples, with_clashing_columns
 
 # Made up to strain case folding, Unicode forms, white space, contractions and special tokens.
 AWKWARD = [
-    "ΟΔΥΣΣΕΥΣ İstanbul ǅ ẞ",
+    "ΟΔΥΣΣΕΥΣ İstanbul ǅ ẞ J\u030c. Élan?! A×. (Word). Straße,",
     "é ́ 각 ≠",
     "a b c\x1cd\x85e​f\x00g",
     "He's  THEY'RE ''ll !'s\n\n\t x \r\n",
@@ -23,7 +23,8 @@ AWKWARD = [
     "a" * 3000,
     "  ",
 ]
-TEXTS = st.lists(st.one_of(st.text(max_size=12), st.sampled_from([*AWKWARD[:6], " ", "\n", " the"])), max_size=6).map("".join)
+FRAGMENTS = st.one_of(st.text(max_size=12), st.sampled_from([*AWKWARD[:6], " ", "\n", " the"]))
+TEXTS = st.lists(FRAGMENTS, max_size=6).map("".join)
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -37,11 +38,11 @@ def packed(ids):
 
 
 def test_the_lowest_rank_merges_first_and_then_the_leftmost():
-    merges = {(2, 3): (0, 23), (1, 2): (1, 12), (1, 1): (2, 11), (1, 23): (3, 123)}
-    assert apply_merges([1, 2, 3], merges) == [123]
-    assert apply_merges([1, 1, 1], merges) == [11, 1]
-    assert apply_merges([1, 1, 2, 3], merges) == [11, 23]
-    assert apply_merges([], merges) == []
+    merges = Merges([(2, 3, 23), (1, 2, 12), (1, 1, 11), (1, 23, 123)], size=124)
+    assert merges.apply([1, 2, 3]) == [123]
+    assert merges.apply([1, 1, 1]) == [11, 1]
+    assert merges.apply([1, 1, 2, 3]) == [11, 23]
+    assert merges.apply([]) == []
 
 
 @settings(max_examples=500, deadline=None)
@@ -53,11 +54,10 @@ def test_ids_and_decoding_equal_those_of_the_tokenizers_package(tokenizers, text
     assert codec.decode([packed(ids)]) == [package.decode(ids, skip_special_tokens=False)]
 
 
-def test_a_full_cache_changes_nothing(tokenizers, monkeypatch):
-    codec, package = tokenizers
-    monkeypatch.setattr(bpe, "CACHE_ENTRIES", 3)
-    text = " ".join(f"word{n % 11}x{n % 5}" for n in range(200))
-    assert codec.encode(text.encode()) == packed(package.encode(text).ids)
+def test_a_full_memory_changes_nothing(tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 4)
+    path, text = str(tokenizer_dir / "word_bpe_49k.json"), " ".join(f"Word, {n % 11}x{n % 5}" for n in range(200))
+    assert BytePairCodec(path).encode(text.encode()) == packed(Tokenizer.from_file(path).encode(text).ids)
 
 
 def test_unsupported_tokenizers_are_refused(tokenizer_dir, tmp_path):
@@ -73,7 +73,8 @@ def test_odd_rows_survive_an_exact_round_trip(spark, tokenizer_dir):
     rows = [*enumerate(AWKWARD), (None, None), (20, ""), (21, "twice"), (21, "twice"), (22, "long text. " * 100_000)]
     encoded = encode_documents(with_clashing_columns(corpus(spark, rows)), path)
     assert "Exchange" not in plan_of(encoded)
-    assert all(packed(row.token_ids) == row.packed_ids and row.n_tokens == len(row.token_ids) for row in encoded.collect())
+    for row in encoded.collect():
+        assert (row.packed_ids, row.n_tokens) == (packed(row.token_ids), len(row.token_ids))
     without_ids = encoded.withColumn("packed_ids", F.when(F.col("doc_id").isNotNull(), F.col("packed_ids")))
     assert tuples(decode_documents(without_ids, path)) == tuples((doc_id, text or "") for doc_id, text in rows)
 
