@@ -7,7 +7,7 @@ from daylume.analysis import air
 from daylume.functions.clock import datehour_column
 from daylume.operators.evaluation import cached
 from daylume.operators.reshape import conform
-from daylume.sinks.period_table import Grain, PeriodTable
+from daylume.sinks.period_table import DEFAULT_GRAIN, Grain, PeriodTable
 from daylume.sinks.sql import IfExists, SqlTable
 from daylume.sinks.tables import WriteMode, rejects_path, write_log, write_rejects, write_screened, write_table
 from daylume.sources.air_final import (
@@ -97,7 +97,11 @@ def publish_air_hours(spark: SparkSession, replies: str, sql_table: SqlTable, if
 
 
 def merge_best_known_air(
-    spark: SparkSession, table: str, replies: str | None = None, workbook_rows: str | None = None, grain: Grain = "day"
+    spark: SparkSession,
+    table: str,
+    replies: str | None = None,
+    workbook_rows: str | None = None,
+    grain: Grain = DEFAULT_GRAIN,
 ) -> DataFrame:
     """Merge realtime replies, confirmed workbook rows or both into the table of best-known air quality.
 

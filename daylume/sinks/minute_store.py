@@ -25,7 +25,7 @@ _SALTS = 32
 
 
 class MinuteStore:
-    """Cells in a table partitioned by the date of their row key. Opening a store creates it if it is absent.
+    """Cells in a table partitioned by day, as they are loaded and purged. Opening a store creates it if it is absent.
 
     A put adds versions under the next ``load_no``, and a cell's value is its version with the greatest ``load_no``,
     then the latest ``written_at``. Putting thus never rewrites, and so cannot lose, what is already stored.

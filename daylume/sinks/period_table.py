@@ -20,6 +20,9 @@ from daylume.storage import OwnFolder, StoragePath
 
 Grain = Literal["day", "month", "year"]
 
+# A month of ten-minute readings from the whole network is some 17 million rows, which is cheap to rewrite.
+DEFAULT_GRAIN: Grain = "month"
+
 _PERIOD_LENGTHS = {"day": len("yyyy-MM-dd"), "month": len("yyyy-MM"), "year": len("yyyy")}
 _UNDATED = "undated"
 _PARTITION = "period="
@@ -40,7 +43,7 @@ class PeriodTable:
     ``grain`` applies to a new table; an existing one keeps its own.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, date_text: Column, grain: Grain = "day"):
+    def __init__(self, spark: SparkSession, path: str, schema: str, date_text: Column, grain: Grain = DEFAULT_GRAIN):
         self._spark = spark
         self._root = StoragePath(spark, path)
         self._schema = schema
@@ -82,7 +85,7 @@ class PeriodTable:
 
         Every task would otherwise write a file for every period.
         """
-        return rows.withColumn("period", self.period).hint("rebalance", "period").sortWithinPartitions("period")
+        return rows.withColumn("period", self.period).hint("rebalance", "period")
 
     def append(self, rows: DataFrame, clustered: bool = False) -> None:
         """Add rows. If they derive from ``clustered`` ones and have their ``period``, they are not shuffled."""

@@ -18,7 +18,7 @@ from daylume.operators.evaluation import growing, spread
 from daylume.operators.latest import latest_per_key
 from daylume.operators.reshape import conform
 from daylume.operators.timeline import each_tick, with_previous
-from daylume.sinks.period_table import Grain, PeriodTable
+from daylume.sinks.period_table import DEFAULT_GRAIN, Grain, PeriodTable
 from daylume.sinks.tables import rejects_path
 from daylume.sources.replies import AIR_READING_SCHEMA, air_items
 from daylume.sources.screening import Screened
@@ -35,14 +35,14 @@ HALF_HOUR_QUANTITIES = ("illum", "cct", "swr", "uvi")
 
 
 def keep_distinct_air_log(
-    spark: SparkSession, landing: str, log: str, run: StreamRun, grain: Grain = "day"
+    spark: SparkSession, landing: str, log: str, run: StreamRun, grain: Grain = DEFAULT_GRAIN
 ) -> DataFrame:
     """Log every hour of every air reply, each distinct row once, so that the log never needs compacting."""
     return _log_distinct(run.replies(spark, landing).where(F.col("feed") == "air"), air_items, log, run, grain)
 
 
 def log_air_hours_without_retries(
-    spark: SparkSession, landing: str, log: str, run: StreamRun, grain: Grain = "day"
+    spark: SparkSession, landing: str, log: str, run: StreamRun, grain: Grain = DEFAULT_GRAIN
 ) -> DataFrame:
     """Log the latest hour of each hourly air reply, leaving out the rows that the log has already.
 
@@ -52,7 +52,9 @@ def log_air_hours_without_retries(
     return _log_distinct(AIR_LOGGER.select(run.replies(spark, landing)), AIR_LOGGER.parse, log, run, grain)
 
 
-def keep_current_uvi(spark: SparkSession, landing: str, table: str, run: StreamRun, grain: Grain = "day") -> DataFrame:
+def keep_current_uvi(
+    spark: SparkSession, landing: str, table: str, run: StreamRun, grain: Grain = DEFAULT_GRAIN
+) -> DataFrame:
     """Keep the latest valid UV index of every station and slot, taking in late and revised readings."""
     schema = "station_code bigint, minute string, uvi double, reply_id bigint, fetched_at timestamp, position int"
     current = PeriodTable(spark, table, schema, F.col("minute"), grain)
@@ -66,7 +68,7 @@ def keep_current_uvi(spark: SparkSession, landing: str, table: str, run: StreamR
 
 
 def keep_spectral_half_hours(
-    spark: SparkSession, landing: str, table: str, run: StreamRun, grain: Grain = "day"
+    spark: SparkSession, landing: str, table: str, run: StreamRun, grain: Grain = DEFAULT_GRAIN
 ) -> DataFrame:
     """Keep half-hourly light and UV figures per station up to date as spectrometer files land.
 
@@ -92,7 +94,7 @@ def keep_spectral_half_hours(
 
 
 def keep_air_level_changes(
-    spark: SparkSession, landing: str, table: str, run: StreamRun, grain: Grain = "day"
+    spark: SparkSession, landing: str, table: str, run: StreamRun, grain: Grain = DEFAULT_GRAIN
 ) -> DataFrame:
     """Record each station's first PM10 level and every change of it. Late replies add and withdraw changes."""
     datehour, reading_columns = F.col("datehour"), "station_code bigint, datehour string, pm10 double"
@@ -116,7 +118,9 @@ def keep_air_level_changes(
     return changes.read()
 
 
-def keep_feed_outages(spark: SparkSession, landing: str, table: str, run: StreamRun, grain: Grain = "day") -> DataFrame:
+def keep_feed_outages(
+    spark: SparkSession, landing: str, table: str, run: StreamRun, grain: Grain = DEFAULT_GRAIN
+) -> DataFrame:
     """Record each period in which a feed sent no reply for a station. A late reply splits or removes its outage."""
     keys, key_columns = ["feed", "station_code"], "feed string, station_code bigint"
     schema = f"{key_columns}, last_seen timestamp, next_seen timestamp, seconds bigint"
@@ -144,7 +148,12 @@ def keep_feed_outages(spark: SparkSession, landing: str, table: str, run: Stream
 
 
 def keep_uvi_with_forecast(
-    spark: SparkSession, uvi_landing: str, forecast_landing: str, table: str, run: StreamRun, grain: Grain = "day"
+    spark: SparkSession,
+    uvi_landing: str,
+    forecast_landing: str,
+    table: str,
+    run: StreamRun,
+    grain: Grain = DEFAULT_GRAIN,
 ) -> DataFrame:
     """Give each logged UV index reading the newest sky and rain forecast for it, whichever of the two lands first.
 

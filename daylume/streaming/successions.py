@@ -42,6 +42,7 @@ class Successions:
         by_period = self.readings.read(touched).withColumn("period", self.ends.period)
         self.ends.replace(touched, latest_per_key(by_period, [*self.keys, "period"], [self.tick]))
 
+        self.openings.recover()
         opened = max(self.openings.periods(), default="")
         start = opened if opened <= min(touched) else ""
         affected = {*touched, *self._following(touched)}

@@ -68,10 +68,10 @@ def test_a_late_reading_withdraws_a_change_months_later(spark, tmp_path):
 
     first = land(1, ("2018-01-01 10:00", "10"), ("2018-06-01 10:00", "90"), ("2018-09-01 10:00", "200"))
     assert_same_rows(first, [("2018-01-01 10", None, 1), ("2018-06-01 10", 1, 3), ("2018-09-01 10", 3, 4)])
-    september = set((tmp_path / "out" / "period=2018-09-01").iterdir())
+    september = set((tmp_path / "out" / "period=2018-09").iterdir())
     second = land(2, ("2018-03-01 10:00", "100"))
     assert_same_rows(second, [("2018-01-01 10", None, 1), ("2018-03-01 10", 1, 3), ("2018-09-01 10", 3, 4)])
-    assert set((tmp_path / "out" / "period=2018-09-01").iterdir()) == september
+    assert set((tmp_path / "out" / "period=2018-09").iterdir()) == september
 
 
 def test_a_batch_in_order_opens_no_early_period(spark, tmp_path):
@@ -79,7 +79,7 @@ def test_a_batch_in_order_opens_no_early_period(spark, tmp_path):
         rows = [(day, "air", "hourly", 2 if day in (1, 9) else 1, at(f"2018-01-0{day}"), None) for day in days]
         write_parquet(tmp_path / "landing" / f"{number}.parquet", rows, "api_replies")
         run = StreamRun(str(tmp_path / "checkpoint"), once=True)
-        return live_tables.keep_feed_outages(spark, str(tmp_path / "landing"), str(tmp_path / "out"), run)
+        return live_tables.keep_feed_outages(spark, str(tmp_path / "landing"), str(tmp_path / "out"), run, "day")
 
     land(1, *range(1, 8))
     land(2, 8)
