@@ -19,17 +19,15 @@ def join_groups(
 ) -> DataFrame:
     """Join each row with the one row of its group, dealing the rows of large groups over many tasks.
 
-    ``groups`` counts its rows in the column ``size`` and is read twice, so it should be a stored table. ``spread_by``
-    is anything that varies among the rows of a group. With P shuffle partitions the P largest groups are salted: that
-    bounds the broadcast, and no other group is larger than an average partition.
+    ``groups`` counts its rows in the column ``size`` and is read several times, so it should be a stored table.
+    ``spread_by`` is anything that varies among the rows of a group. A group is large if it alone would fill half of an
+    average partition, so the broadcast has at most two rows for each shuffle partition.
     """
     keys, partitions = list(on), shuffle_partitions(rows.sparkSession)
-    largest = F.broadcast(
-        groups.where(F.col(size) > ROWS_PER_SALT)
-        .orderBy(F.desc(size), *keys)
-        .limit(partitions)
-        .select(*keys, F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(4 * partitions)).alias("_salts"))
-    )
+    half_a_partition = groups.agg(F.sum(size) / (2 * partitions)).scalar()
+    pieces = F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(4 * partitions))
+    is_large = (F.col(size) > ROWS_PER_SALT) & (F.col(size) > half_a_partition)
+    largest = F.broadcast(groups.where(is_large).select(*keys, pieces.alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
     dealt = rows.join(largest, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     copies = groups.join(largest, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
