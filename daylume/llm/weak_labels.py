@@ -8,10 +8,10 @@ import numpy as np
 # that these beliefs are worth.
 PRIOR_ACCURACY, PRIOR_RATE, PRIOR_SPANS = 0.9, 0.3, 20.0
 
-# Labelers are taken to be clearly better than chance and never perfect, and a candidate that nobody votes for to be
-# more likely false. Without such limits the meanings of true and false could swap.
-ACCURACY_RANGE = (0.8, 0.999)
-RATE_RANGE = (0.25, 0.4)
+# Labelers are taken to be no worse than chance and never perfect, and a candidate that nobody votes for to be more
+# likely false. Without such limits the meanings of true and false could swap.
+ACCURACY_RANGE = (0.5, 0.999)
+RATE_RANGE = (0.01, 0.4)
 
 
 @dataclass(frozen=True)

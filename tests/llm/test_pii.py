@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from daylume.llm import queries
-from daylume.llm.pii import find_personal_data, propose_spans, train_classifier
+from daylume.llm.pii import classify_spans, find_personal_data, propose_spans, train_classifier
 from daylume.llm.weak_labels import estimate_labels, fit_logistic
 from tests.llm.corpora import by_id, corpus, plan_of, tuples, with_clashing_columns
 
@@ -78,12 +78,13 @@ def test_the_classifier_adds_what_the_labelers_support(spark):
     assert added == cases
 
 
-def test_reliabilities_follow_the_corpus(spark):
-    def reliability_of_cues(cued_address):
-        rows = [(n, f"server {cued_address}") for n in range(200)]
-        return train_classifier(propose_spans(corpus(spark, rows))).reliabilities["cue"]
-
-    assert reliability_of_cues("10.1.2.999") < 0.85 < 0.98 < reliability_of_cues("10.1.2.3")
+@pytest.mark.parametrize(("cued_address", "reliability", "names"), [("10.1.2.3", 0.99, 1), ("10.1.2.999", 0.5, 0)])
+def test_a_labeler_counts_as_much_as_the_corpus_shows_it_to_be_right(spark, cued_address, reliability, names):
+    rows = [(0, "Dear Zorvan Quillith"), *((n, f"server {cued_address}") for n in range(1, 200))]
+    candidates = propose_spans(corpus(spark, rows))
+    classifier = train_classifier(candidates)
+    assert classifier.reliabilities["cue"] == pytest.approx(reliability, abs=0.01)
+    assert len(by_id(classify_spans(candidates, classifier))[0].spans) == names
 
 
 def test_expectation_maximisation_recovers_accuracies_without_labels():
