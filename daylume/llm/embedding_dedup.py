@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from daylume.llm.corpus import pack, unpack
 from daylume.llm.cover_tree import ANGLE_SLACK, CoverTree, DualTraversal, angles, build_tree
 from daylume.llm.numeric import enumerate_runs
+from daylume.llm.ordering import lottery
 from daylume.llm.tasks import share
 from daylume.operators.components import connected_components
 from daylume.operators.evaluation import growing
@@ -119,7 +120,8 @@ def _by_length(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[pa.Table | pa.
 def _choose_centres(usable: DataFrame, block_vectors: int) -> dict[int, np.ndarray]:
     """For each length of vector, about one centre for each block, every one the furthest from those before it."""
     total = usable.count()
-    sample = usable.orderBy("vector_hash").limit(CENTRE_SAMPLE).select("embedding").toArrow()
+    drawn = usable.where(lottery(0, "vector_hash") * total < 2 * CENTRE_SAMPLE).dropDuplicates(VECTOR_KEY)
+    sample = drawn.orderBy("vector_hash").limit(CENTRE_SAMPLE).select("embedding").toArrow()
     centres = {}
     for _, points in _by_length(sample):
         chosen, nearest = [], np.full(len(points), -np.inf)

@@ -137,7 +137,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, carry: Sequence[st
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.65, languages: Sequence[str] | None = None
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Sequence[str] | None = None
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, whose language is found with ``min_score`` and is among ``languages``, if given.
 

@@ -16,6 +16,7 @@ from daylume.llm.mixing import mix_sources, repeating_weights
 from daylume.llm.pii import find_personal_data
 from daylume.llm.sharding import assign_shards
 from daylume.llm.token_counts import count_tokens, read_piece_scores
+from daylume.operators.evaluation import spread
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 40
@@ -119,7 +120,8 @@ def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's unigram token count over a vocabulary of 32,000 pieces, and its bytes."""
-    return count_tokens(read_documents(spark, folder), read_piece_scores(tokenizer_file(PIECE_MODEL, tokenizer_dir)))
+    docs = spread(read_documents(spark, folder), "doc_id")
+    return count_tokens(docs, read_piece_scores(tokenizer_file(PIECE_MODEL, tokenizer_dir)))
 
 
 def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,8 +149,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of BPE tokens, with digests of their ids and of the text that they decode to."""
-    tokenizer = tokenizer_file(BPE_TOKENIZER, tokenizer_dir)
-    return with_digests(encode_documents(read_documents(spark, folder), tokenizer, round_trip=True)).drop("token_ids")
+    docs, tokenizer = spread(read_documents(spark, folder), "doc_id"), tokenizer_file(BPE_TOKENIZER, tokenizer_dir)
+    return with_digests(encode_documents(docs, tokenizer, round_trip=True)).drop("token_ids")
 
 
 def stratified_shards(spark: SparkSession, folder: str) -> DataFrame:

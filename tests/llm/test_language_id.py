@@ -66,11 +66,11 @@ def test_odd_rows(spark, model):
     assert tuples((doc_id, lang, round(score)) for doc_id, lang, score in found.collect()) == tuples(expected)
 
 
-def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
+def test_a_tie_goes_to_the_first_language_with_half_the_score(spark):
     docs = corpus(spark, [(1, "same", None, "b"), (2, "same", None, "a")])
     tied = fit_language_model(docs)
     assert tuples(identify_languages(docs, tied)) == [(1, "a", 0.5), (2, "a", 0.5)]
-    assert keep_identified(docs, tied).isEmpty()
+    assert keep_identified(docs, tied, min_score=0.51).isEmpty()
 
 
 def test_filtering_keeps_whole_rows(spark, model):
