@@ -16,9 +16,9 @@ from daylume.workspace import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, null texts among them, or whose language is in doubt.
+    """Drop the documents that have no letter, null texts among them, or no language that makes up half of them.
 
-    The model learns from the rows that have a ``lang``, and judges all rows. If none has, no language is in doubt.
+    The model learns from the rows that have a ``lang``, and judges all rows. If none has, only letters are asked for.
     """
     return keep_identified(docs, fit_language_model(docs))
 
