@@ -44,5 +44,7 @@ def fetch(docs: DataFrame, picks: DataFrame, key: Column, *results: str) -> Data
     Operators decide on narrow rows; this is the one shuffle that the texts then go through. Rows of ``docs`` with the
     same key stand for each other, so repeats never multiply the result.
     """
+    # With exactly the type of the stored keys, the join reuses the shuffle that removes the repeats.
+    key = key.cast(picks.schema["row_key"].dataType).alias("row_key")
     whole = docs.select(key, F.struct(*map(column, docs.columns)).alias("document")).dropDuplicates(["row_key"])
     return unpack(whole.join(picks.select("row_key", *results).hint("merge"), "row_key"), *results)

@@ -4,7 +4,7 @@ import pytest
 
 from daylume.llm import queries
 from daylume.llm.exact_dedup import drop_exact_copies, exact_copies
-from tests.llm.corpora import corpus, tuples, with_clashing_columns
+from tests.llm.corpora import corpus, plan_of, tuples, with_clashing_columns
 from tests.llm.sql import assert_matches_sql
 
 LONG = "x" * 2_000_000
@@ -56,6 +56,7 @@ def test_dropping_leaves_one_whole_row_for_each_text(spark):
     docs = with_clashing_columns(corpus(spark, ROWS))
     kept = drop_exact_copies(docs)
     assert kept.dtypes == docs.dtypes
+    assert plan_of(kept).count("Exchange hashpartitioning(row_key") == 2 and "partitioning(cast" not in plan_of(kept)
     assert tuples(kept.select("doc_id")) == tuples((n,) for n in (7, 2, 3, 5, None, 8, 9, 10, 10))
 
 
