@@ -1,5 +1,6 @@
 """Running Python code on texts inside Spark's tasks."""
 
+import gc
 import pickle
 import sys
 from collections.abc import Callable, Iterator, Sequence
@@ -71,6 +72,8 @@ def annotate_rows(
 
 def text_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches cut into runs of whole rows with about ``RUN_BYTES`` in their binary column ``content``."""
+    # A reused worker may still hold an earlier job's model, whose caches only the cycle collector frees.
+    gc.collect()
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["content"]).to_numpy(), dtype=np.int64)
         starts = np.flatnonzero(np.diff(ends // RUN_BYTES, prepend=-1)).tolist()
