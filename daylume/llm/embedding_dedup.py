@@ -88,8 +88,8 @@ def similar_vectors(
         "placed-vectors",
     )
     leaders = placed.groupBy("component").agg(F.count("*").alias("points"), F.min("first_id").alias("component_id"))
-    verdicts = join_groups(placed, materialize(leaders, "leaders"), ["component"], "points", "vector_hash")
-    linked = join_groups(usable, materialize(verdicts, "verdicts"), VECTOR_KEY, "copies", vec_id)
+    outcomes = join_groups(placed, materialize(leaders, "leaders"), ["component"], "points", "vector_hash")
+    linked = join_groups(usable, materialize(outcomes, "outcomes"), VECTOR_KEY, "copies", vec_id)
 
     unusable = rows.where(F.col("vector_hash").isNull()).select("document", F.lit(0), vec_id)
     judged = linked.select("document", F.coalesce("n_links", F.lit(0)).alias("n_links"), "component_id").union(unusable)

@@ -60,7 +60,7 @@ STREET_PREFIXES = "allée avenida avenue boulevard calle chemin rue"
 # What stands in documentation where a secret would.
 PLACEHOLDERS = "changeme example none null password placeholder redacted required secret undefined your"
 
-# Words after which a number is a reference to a thing.
+# Words after which a number identifies a thing.
 COUNTER_CUES = "build chapter invoice isbn item model order page part release section serial sku tracking version"
 
 PHONE_CUES = "call cell fax mobile móvil phone portable tel telefon teléfono telephone téléphone tél"
