@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daylume.llm.corpus import fetch, pack, row_key, unpack, whole_text
-from daylume.llm.partenum import PartEnum
+from daylume.llm.partenum import BAND_BITS, PartEnum
 from daylume.llm.shingles import shingle_sets
 from daylume.llm.tasks import annotate_rows, text_runs
 from daylume.llm.verification import BLOCK_SHINGLES, Verifier
@@ -58,13 +58,14 @@ def similar_documents(
 
     doc_id = F.col("document.doc_id")
     distinct = rows.groupBy(*TEXT_KEY).agg(F.min(doc_id).alias("first_id"), F.count("*").alias("copies"))
-    screened = distinct.join(growing(_linkless(texts, width, PartEnum(exact, parts=2, subset=1))), TEXT_KEY, "left")
+    linkless = _linkless(texts, width, PartEnum(exact, parts=2, subset=1))
+    screened = distinct.withColumn("tag", _tag()).join(growing(linkless), "tag", "left").drop("tag")
     nodes = materialize(screened.withColumn("node", F.monotonically_increasing_id()), "texts")
 
     sets = _shingle_sets(texts, nodes.where(F.col("n_shingles").isNull()), width)
     members, verifier = _cells(sets, PartEnum(exact, parts=3, subset=2)), Verifier(sets, exact, block_shingles)
     linked = verifier.count_links(members) if count_links else verifier.connect(members).withColumn("links", F.lit(0))
-    judged = join_groups(rows, _verdicts(nodes, sets, linked), TEXT_KEY, "copies", doc_id)
+    judged = join_groups(rows, _outcomes(nodes, sets, linked), TEXT_KEY, "copies", doc_id)
 
     has_words = F.col("n_shingles") > 0
     component_id = F.when(has_words, F.col("component_id")).otherwise(doc_id)
@@ -81,21 +82,25 @@ def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     return fetch(docs, judged.where("kept").select("row_key").distinct(), key)
 
 
-def _signature_rows(keys: pa.RecordBatch, sets: Sequence[np.ndarray], scheme: PartEnum) -> pa.RecordBatch:
-    """A row for each signature of each set: the set's row of ``keys``, its size, the band and the signature."""
-    signed = [(at, len(features), band) for at, features in enumerate(sets) for band in scheme.bands(len(features))]
-    signatures = [scheme.sign(sets[at], band) for at, _, band in signed]
-    at, size, band = np.repeat(np.array(signed, np.int64).reshape(-1, 3).T, list(map(len, signatures)), axis=1)
-    columns = [*keys.take(at).columns, size, band, np.concatenate([np.empty(0, np.int64), *signatures])]
-    return pa.record_batch(columns, names=[*keys.schema.names, "n_shingles", "band", "signature"])
+def _tag() -> Column:
+    """A short hash of a text, which leaves room for the number of a band in the same 64 bits."""
+    return F.shiftright("text_hash", BAND_BITS)
 
 
 def _linkless(texts: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
-    """The key and ``n_shingles`` of texts with so many signatures of their own that they cannot link with another."""
+    """The ``tag`` and ``n_shingles`` of texts with so many signatures of their own that they cannot have a link.
+
+    This is the one shuffle that grows with the length of all texts, so its rows are just a signature and its holder.
+    A text's size travels in one further row, in band 0. Two such rows show that texts share a tag; they stay suspects.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in text_runs(batches):
-            yield _signature_rows(run.select(TEXT_KEY), shingle_sets(run["content"].to_pylist(), width), scheme)
+            sets, tags = shingle_sets(run["content"].to_pylist(), width), run["tag"].to_numpy() << BAND_BITS
+            owner, band, signature = scheme.sign_all(sets)
+            names = ["signature", "holder", "n_shingles"]
+            yield pa.record_batch([signature, tags[owner] | band, pa.nulls(len(owner), pa.int64())], names)
+            yield pa.record_batch([run["text_check"], tags, list(map(len, sets))], names)
 
     def ruled_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,19 +108,20 @@ def _linkless(texts: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
             alone = pa.array([scheme.rules_out(size, dict(unshared)) for size, unshared in evidence], pa.bool_())
             yield batch.filter(alone).drop_columns("unshared")
 
-    text_schema = "text_hash long, text_check long, n_shingles long"
-    contents = texts.select(*TEXT_KEY, F.col("text").cast("binary").alias("content"))
-    holder = [*TEXT_KEY, "n_shingles", "band"]
+    size = F.max("n_shingles").alias("n_shingles")
+    by_band = F.map_from_entries(F.collect_list(F.struct(F.pmod("holder", 1 << BAND_BITS), "signatures")))
     return (
-        contents.mapInArrow(sign, f"{text_schema}, band long, signature long")
+        texts.select(_tag().alias("tag"), "text_check", F.col("text").cast("binary").alias("content"))
+        .mapInArrow(sign, "signature long, holder long, n_shingles long")
         .groupBy("signature")
-        .agg(*(F.min(name).alias(name) for name in holder), F.max("text_hash").alias("other_hash"))
-        .where(F.col("text_hash") == F.col("other_hash"))
-        .groupBy(*holder)
-        .count()
-        .groupBy(*TEXT_KEY, "n_shingles")
-        .agg(F.map_from_entries(F.collect_list(F.struct("band", "count"))).alias("unshared"))
-        .mapInArrow(ruled_out, text_schema)
+        .agg(F.min("holder").alias("holder"), F.max("holder").alias("other_holder"), size)
+        .where(F.col("holder") == F.col("other_holder"))
+        .groupBy("holder")
+        .agg(F.count("*").alias("signatures"), size)
+        .groupBy(F.shiftright("holder", BAND_BITS).alias("tag"))
+        .agg(size, by_band.alias("unshared"))
+        .where(F.try_element_at("unshared", F.lit(0)) == 1)
+        .mapInArrow(ruled_out, "tag long, n_shingles long")
     )
 
 
@@ -143,13 +149,15 @@ def _cells(sets: DataFrame, scheme: PartEnum) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in text_runs(batches):
             features = [np.frombuffer(content, np.uint64) for content in run["content"].to_pylist()]
-            rows = _signature_rows(run.select(["node"]), features, scheme)
-            cases, case = np.unique(rows["n_shingles"].to_numpy() << 6 | rows["band"].to_numpy(), return_inverse=True)
-            needed = np.array([scheme.shared(code >> 6, code & 63) for code in cases.tolist()], np.int64)
-            yield rows.append_column("needed", pa.array(needed[case]))
+            owner, band, signature = scheme.sign_all(features)
+            size = run["n_shingles"].to_numpy()[owner]
+            _, first, case = np.unique(owner << BAND_BITS | band, return_index=True, return_inverse=True)
+            needed = np.array(list(map(scheme.shared, size[first].tolist(), band[first].tolist())), np.int64)
+            columns = [run["node"].take(owner), size, band, signature, needed[case]]
+            yield pa.record_batch(columns, ["node", "n_shingles", "band", "signature", "needed"])
 
     schema = "node long, n_shingles long, band long, signature long, needed long"
-    signatures = sets.select("node", "content").mapInArrow(sign, schema)
+    signatures = sets.select("node", "n_shingles", "content").mapInArrow(sign, schema)
     buckets = signatures.groupBy("signature").agg(F.count("*").alias("holders"), F.min("node").alias("pivot"))
     buckets = materialize(buckets.where(F.col("holders") > 1), "buckets")
 
@@ -170,7 +178,7 @@ def _cells(sets: DataFrame, scheme: PartEnum) -> DataFrame:
     return join_groups(visits, cells, ["pivot"], "count", "node").select("cell", "node", "n_shingles").distinct()
 
 
-def _verdicts(nodes: DataFrame, sets: DataFrame, linked: DataFrame) -> DataFrame:
+def _outcomes(nodes: DataFrame, sets: DataFrame, linked: DataFrame) -> DataFrame:
     """Each distinct text's ``copies``, ``n_shingles``, ``links`` and ``component_id``, and whether it ``leads``."""
     placed = sets.drop("content").join(growing(linked), "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
@@ -181,4 +189,4 @@ def _verdicts(nodes: DataFrame, sets: DataFrame, linked: DataFrame) -> DataFrame
     facts = [*TEXT_KEY, "copies", "n_shingles"]
     suspects = led.select(*facts, F.zeroifnull("links"), "leader.first_id", F.col("leader") == precedence)
     linkless = nodes.where(F.col("n_shingles").isNotNull()).select(*facts, F.lit(0), "first_id", F.lit(True))
-    return materialize(suspects.union(linkless).toDF(*facts, "links", "component_id", "leads"), "verdicts")
+    return materialize(suspects.union(linkless).toDF(*facts, "links", "component_id", "leads"), "outcomes")

@@ -11,7 +11,7 @@ A set need not give all its signatures. Let them be in an order that all sets ag
 most s are spoilt, the first s + e of one set and the first s + e of the other have e in common.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -26,6 +26,9 @@ from daylume.llm.numeric import scramble
 # empty signatures, which unrelated sets share.
 EXTRA_GROUPS = 16
 
+# The bits that the number of a band takes.
+BAND_BITS = 6
+
 
 @dataclass(frozen=True)
 class PartEnum:
@@ -65,9 +68,17 @@ class PartEnum:
         np.add.at(contents, part, features)
 
         fullness = (counts.reshape(groups, self.parts) @ self._subsets).ravel()
-        chosen = np.argsort(-np.minimum(fullness, 127).astype(np.int8), kind="stable")[: self.given(len(features), band)]
+        fullest_first = np.argsort(-np.minimum(fullness, 127).astype(np.int8), kind="stable")
+        chosen = fullest_first[: self.given(len(features), band)]
         sums = (contents.reshape(groups, self.parts) @ self._subsets.astype(np.uint64)).ravel()[chosen]
-        return (sums + scramble((chosen << 6 | band).astype(np.uint64))).view(np.int64)
+        return (sums + scramble((chosen << BAND_BITS | band).astype(np.uint64))).view(np.int64)
+
+    def sign_all(self, sets: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every signature of the sets in all their bands: the index of its set, its band and its hash."""
+        signed = [(at, band) for at, features in enumerate(sets) for band in self.bands(len(features))]
+        signatures = [self.sign(sets[at], band) for at, band in signed]
+        owner, band = np.repeat(np.array(signed, np.int64).reshape(-1, 2).T, list(map(len, signatures)), axis=1)
+        return owner, band, np.concatenate([np.empty(0, np.int64), *signatures])
 
     @cached_property
     def _subsets(self) -> np.ndarray:
