@@ -156,8 +156,10 @@ class BytePairCodec:
 
 
 def unpack_ids(packed: Sequence[bytes]) -> pa.ListArray:
-    """Packed ids as lists of integers."""
-    offsets = np.cumsum([0, *map(len, packed)]) // 4
+    """Packed ids as lists of integers. A value that ends within an id is an error, since it would shift the others."""
+    offsets, stray_bytes = np.divmod(np.cumsum([0, *map(len, packed)]), 4)
+    if stray_bytes.any():
+        raise ValueError("packed ids must have four bytes for each id")
     return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(packed), "<i4"))
 
 
@@ -181,7 +183,10 @@ def encode_documents(
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str, carry: Sequence[str] = ()) -> DataFrame:
-    """Each row with the text ``decoded`` from its ``packed_ids``. Null ids decode to the empty text."""
+    """Each row with the text ``decoded`` from its ``packed_ids``. Null ids decode to the empty text.
+
+    An id that is cut short or lies beyond the vocabulary is an error: the data is damaged, or of another tokenizer.
+    """
     codec = BytePairCodec(tokenizer_path)
     content = F.coalesce("packed_ids", F.lit(b""))
     return map_texts(encoded, lambda packed: [codec.decode(packed)], "decoded string", carry, content)

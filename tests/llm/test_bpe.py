@@ -68,6 +68,18 @@ def test_unsupported_tokenizers_are_refused(tokenizer_dir, tmp_path):
         BytePairCodec(str(tmp_path / "random.json"))
 
 
+def test_ids_that_are_cut_short_never_shift_those_of_other_rows():
+    assert bpe.unpack_ids([packed([1, 2]), b"", packed([7])]).to_pylist() == [[1, 2], [], [7]]
+    # Made up for the test: two cut values whose lengths add up to one id.
+    with pytest.raises(ValueError, match="four bytes"):
+        bpe.unpack_ids([packed([1])[:2], packed([7]), packed([0])[:2]])
+
+
+def test_ids_beyond_the_vocabulary_are_refused(tokenizer_dir):
+    with pytest.raises(IndexError):
+        BytePairCodec(str(tokenizer_dir / "word_bpe_49k.json")).decode([packed([50_256])])
+
+
 def test_odd_rows_survive_an_exact_round_trip(spark, tokenizer_dir):
     path = str(tokenizer_dir / "byte_bpe_50k.json")
     rows = [*enumerate(AWKWARD), (None, None), (20, ""), (21, "twice"), (21, "twice"), (22, "long text. " * 100_000)]
