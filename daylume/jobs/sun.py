@@ -11,7 +11,7 @@ from daylume.sinks.sql import SqlTable
 from daylume.sinks.tables import add_rejects, rejects_path, write_screened, write_table
 from daylume.sources import sun_pages
 from daylume.sources.screening import Screened
-from daylume.sources.sun_times import PLAIN_TIMES_SCHEMA, read_sun_times
+from daylume.sources.sun_times import PLAIN_TIMES_SCHEMA, read_exported_times, read_plain_times
 from daylume.sources.tables import read_pages
 
 SUN_TIMES_SCHEMA = f"station_code bigint, {PLAIN_TIMES_SCHEMA}"
@@ -57,12 +57,12 @@ def export_sun_times(spark: SparkSession, pages: str, output: str) -> None:
 
 def convert_sun_times(spark: SparkSession, export: str, output: str, station_code: int | None = None) -> DataFrame:
     """Convert CSV files of sun times to Parquet, with the station of their folder or else the one given."""
-    return _convert(read_sun_times(spark, export, station_code), output, SUN_TIMES_SCHEMA)
+    return _convert(read_exported_times(spark, export, station_code), output, SUN_TIMES_SCHEMA)
 
 
 def import_sun_times(spark: SparkSession, files: str, output: str) -> DataFrame:
     """Convert a plain four-column CSV file of sun times, or a folder of them, to a Parquet table of four texts."""
-    return _convert(read_sun_times(spark, files), output, PLAIN_TIMES_SCHEMA)
+    return _convert(read_plain_times(spark, files), output, PLAIN_TIMES_SCHEMA)
 
 
 def _convert(lines: Screened, output: str, schema: str) -> DataFrame:

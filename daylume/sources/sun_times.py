@@ -1,23 +1,46 @@
 """Headerless CSV files of a date and the times of its sunrise, culmination and sunset."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylume.functions.numbers import to_integer
+from daylume.functions.text import BYTE_ORDER_MARK, decode_utf8, lines
+from daylume.sources.files import screen_contents
+from daylume.sources.folders import list_folders, with_content
 from daylume.sources.screening import Screened
 
 FIELDS = ("datetime", "rise", "culmination", "set")
 PLAIN_TIMES_SCHEMA = ", ".join(f"{name} string" for name in FIELDS)
 
+# What Spark leaves beside the files that it writes: the marker of a finished job, and the attempts of a stopped one.
+_WRITERS_OWN = r"/_SUCCESS\z|/_temporary/\d+/"
 
-def read_sun_times(spark: SparkSession, path: str, station_code: int | None = None) -> Screened:
-    """The first four fields of each line of a file or folder, as the text they are. Shorter lines are rejected.
 
-    Lines are split at every comma. The station is that of a folder ``station_code=CODE`` above the file, or else the
-    one given. Spark often writes such folders, so names that start with ``_`` or ``.`` are taken for its markers.
+def read_plain_times(spark: SparkSession, path: str) -> Screened:
+    """The first four fields of each line of a file or folder, as the text they are. Lines are split at every comma.
+
+    Files may have any name. Shorter lines are rejected, and so are empty and unreadable files, with a null ``line``.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True).select(F.col("value").alias("line"), "_metadata.file_path")
+    listed = list_folders(spark, [path]).where(~F.col("location").rlike(_WRITERS_OWN))
+    files = screen_contents(with_content(listed).withColumnRenamed("location", "file_path")).rows
+    text = F.regexp_replace(decode_utf8(F.col("content")), rf"\A{BYTE_ORDER_MARK}|\r?\n\z", "")
+    line = F.explode_outer(F.when(F.isnull("reason"), lines(text))).alias("line")
+    return _screen_lines(files.select("file_path", "reason", line))
+
+
+def read_exported_times(spark: SparkSession, path: str, station_code: int | None = None) -> Screened:
+    """The same fields of an export, with the station of a folder ``station_code=CODE`` or else the one given.
+
+    Spark writes such folders, so names that start with ``_`` or ``.`` are taken for its markers.
+    """
+    rows = spark.read.text(path, recursiveFileLookup=True).select(F.col("value").alias("line"), "_metadata.file_path")
     in_path = to_integer(F.regexp_extract("file_path", r"/station_code=([^/]+)/", 1), "bigint")
+    station = F.coalesce(in_path, F.lit(station_code))
+    return _screen_lines(rows.withColumns({"station_code": station, "reason": F.lit(None)}))
+
+
+def _screen_lines(rows: DataFrame) -> Screened:
+    """Cut each ``line`` into its fields. A row keeps the ``reason`` for which its whole file was rejected."""
     fields = {name: F.get(F.split("line", ","), at) for at, name in enumerate(FIELDS)}
-    rows = lines.withColumns({"station_code": F.coalesce(in_path, F.lit(station_code)), **fields})
-    return Screened.by(rows, {"fewer than four fields": F.isnull("set")}, ["file_path", "line"])
+    reason = F.coalesce("reason", F.when(F.isnull("set"), "fewer than four fields"))
+    return Screened(rows.withColumns(fields).withColumn("reason", reason), ["file_path", "line"])

@@ -310,6 +310,16 @@ def test_plain_sun_times_keep_their_four_columns(spark, tmp_path):
     assert_same_rows(sun.convert_sun_times(spark, f"{folder}/a.csv", output, 13), [(13, *first), (13, *second)])
 
 
+def test_plain_sun_times_lose_no_file_and_no_line(spark, tmp_path):
+    files = {"_a.csv": "\ufeffa,1,2,3\n\n", "_late/b.csv": "b,1,2,3\r\n", ".c.csv": "c,1,2,3", "empty.csv": ""}
+    leftovers = {"_SUCCESS": "", "_temporary/0/task/part-0.csv": "a,1,2,3"}
+    folder = write_files(tmp_path / "times", files | leftovers)
+    imported = sun.import_sun_times(spark, folder, str(tmp_path / "out"))
+    assert_same_rows(imported, [(name, "1", "2", "3") for name in "abc"])
+    rejects = sorted((row["reason"], row["line"]) for row in stored_rows(tmp_path / "out.rejects"))
+    assert rejects == [("empty file", None), ("fewer than four fields", "")]
+
+
 def test_a_cluster_without_a_database_publishes_to_the_catalog(spark, odd_archive):
     with mock.patch("daylume.sinks.sql.is_local", return_value=False):
         published = air_sql_table_publish(spark, odd_archive)
