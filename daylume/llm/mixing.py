@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import cycle
-from math import ceil
+from math import ceil, log1p
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,23 +98,32 @@ def repeating_weights(pattern: Sequence[float]) -> Callable[[list[Source]], Weig
 
 
 def _queues(sized: DataFrame, seed: int) -> DataFrame:
-    """Every queued document with its virtual finish time, which is 1 where its source reaches the target."""
+    """Every queued document with its virtual finish time, which is 1 where its source reaches the target.
+
+    ``surplus`` is the size that the source has queued beyond its target before the document.
+    """
     shuffled = (
         sized.where((F.col("size") > 0) & (F.col("epochs") > 0))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("epochs") - 1)))
         .withColumn("place", (F.col("epoch") + lottery(seed, "epoch", "row_key")) / F.col("epochs"))
     )
     queued = with_total_before(shuffled, "place", ["epoch", "row_key", "row_no"], ["source"], ahead=F.col("size"))
-    finish = (F.col("ahead") + F.col("size")) / F.col("target")
-    return materialize(queued.select("row_no", "row_key", "source", "size", "epoch", finish.alias("finish")), "queues")
+    finish = ((F.col("ahead") + F.col("size")) / F.col("target")).alias("finish")
+    surplus = (F.col("ahead") - F.ceil("target")).alias("surplus")
+    return materialize(queued.select("row_no", "row_key", "source", "size", "epoch", finish, surplus), "queues")
 
 
 def _merge_queues(queues: DataFrame, budget: int, last_finish: float) -> DataFrame:
-    """The start of the merged queues that fits the budget."""
-    # Half of the sort's ranges go to the times up to 1, and half to the surplus of sources that exceed their target.
+    """The start of the merged queues that fits the budget.
+
+    The documents that finish by time 1 leave some slack, less than a document for each source. Once a source's surplus
+    alone exceeds that, the stream has ended, so the rest of its queue need not be sorted.
+    """
     finish = F.col("finish")
-    place = F.when(finish <= 1, finish).otherwise(1 + (finish - 1) / last_finish) / 2
-    merged = with_total_before(
-        queues.withColumn("place", place), "place", ["finish", "source"], spent=F.col("size"), position=F.lit(1)
-    )
+    slack = budget - queues.where(finish <= 1).agg(F.zeroifnull(F.sum("size"))).first()[0]
+    # Half of the sort's ranges go to the later times, on a log scale, since targets differ by orders of magnitude.
+    overtime = F.log1p((finish - 1) * budget) / log1p(last_finish * (budget + 1))
+    in_reach = queues.where(F.col("surplus") <= slack).drop("surplus")
+    placed = in_reach.withColumn("place", F.when(finish <= 1, finish).otherwise(1 + overtime) / 2)
+    merged = with_total_before(placed, "place", ["finish", "source"], spent=F.col("size"), position=F.lit(1))
     return merged.where(F.col("spent") + F.col("size") <= budget).drop("place", "spent")

@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import accumulate
+from unittest import mock
 
 import pytest
 from hypothesis import given
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from daylume.llm import queries, sources
 from daylume.llm.mixing import mix_sources, repeating_weights, source_targets
-from daylume.llm.ordering import with_total_before
+from daylume.llm.ordering import lottery, with_total_before
 from tests.llm.corpora import corpus, prose, tuples, with_clashing_columns
 
 WEIGHTS = {"web": 1, "books": 3, "rare": 4, None: 1}
@@ -76,6 +78,27 @@ def test_the_stream_is_a_fair_queue(spark, rows):
     assert served["unlisted"] == 0
 
 
+@pytest.mark.parametrize("budget", [0, 25, 3000])
+def test_the_stream_is_the_start_of_all_queues_sorted_whole(spark, rows, budget):
+    mix = mix_sources(corpus(spark, rows), WEIGHTS | {"unlisted": 1e-6}, budget, max_epochs=1)
+    queued, stream = Counter(), []
+    for row in mix.sized.where("target > 0").orderBy(lottery(0, F.lit(0), "row_key")).collect():
+        queued[row.source] += row.size
+        stream.append((queued[row.source] / row.target, row.source or "", row.row_no, row.size))
+    stream.sort()
+    spent = accumulate(size for *_, size in stream)
+    expected = [row_no for (_, _, row_no, _), total in zip(stream, spent) if total <= budget]
+    assert [draw.row_no for draw in mix.draws.orderBy("position").collect()] == expected
+
+
+def test_the_surplus_of_a_large_source_is_not_sorted(spark):
+    rows = [(n, "a b", "web" if n < 5000 else "rare") for n in range(5010)]
+    with mock.patch("daylume.llm.mixing.with_total_before", wraps=with_total_before) as sort:
+        mix = mix_sources(corpus(spark, rows), {"web": 1, "rare": 1e-9}, budget=100)
+    assert mix.draws.count() == 50
+    assert sort.call_args.args[0].count() < 60
+
+
 def test_only_the_seed_changes_the_draws(spark, rows):
     first = tuples(mix_sources(corpus(spark, rows), WEIGHTS).usage())
     assert tuples(mix_sources(corpus(spark, rows[::-1]).repartition(7), WEIGHTS).usage()) == first
