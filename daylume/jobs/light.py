@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylume.analysis import air, hourly, light, spectra, weather
-from daylume.archive import Archive
+from daylume.archive import STATION_HOUR_TABLES, Archive
 from daylume.functions.clock import datehour_column, minute_column, parse_datehour
+from daylume.operators.sizing import tasks_for_rows
 from daylume.sinks.tables import write_table
 from daylume.sources.air_final import workbook_hour
 from daylume.workspace import materialize
@@ -26,11 +27,12 @@ def build_light_environment(spark: SparkSession, folder: str, output: str) -> Da
     archive = Archive(spark, folder)
     minutes = materialize(archive.sunlit_minutes(light.ENVIRONMENT_QUANTITIES), "sunlit-minutes")
     weather_hour = parse_datehour(F.substring("datetime", 1, len("yyyy-MM-dd HH")))
-    weather_rows = light.around_measurements(archive.table("weather_minutes"), weather_hour, minutes)
+    all_weather = archive.table("weather_minutes")
+    weather_rows = light.around_measurements(all_weather, weather_hour, minutes)
     air_rows = light.around_measurements(archive.table("air_hourly"), workbook_hour() - 1, minutes)
     table = light.environment(
         minutes,
-        weather.minute_series(weather_rows, ["temperature", "humidity"]),
+        weather.minute_series(weather_rows, ["temperature", "humidity"], tasks_for_rows(all_weather)),
         air.hourly_series(air_rows, ["pm10", "pm25"], by_start=True),
         archive.sky_hours(),
         archive.table("clear_days"),
@@ -40,5 +42,7 @@ def build_light_environment(spark: SparkSession, folder: str, output: str) -> Da
 
 def build_station_hours(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Write air quality, weather, UV energy, the published UV index and sky cover as one row per station and hour."""
-    hours = Archive(spark, folder).station_hours()
-    return write_table(hours.select("*", datehour_column()), output, hourly.STATION_HOUR_SCHEMA)
+    archive = Archive(spark, folder)
+    hours = archive.station_hours()
+    with archive.sized_for(STATION_HOUR_TABLES):
+        return write_table(hours.select("*", datehour_column()), output, hourly.STATION_HOUR_SCHEMA)
