@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from daylume.analysis.hourly import correlations
-from daylume.archive import Archive
+from daylume.archive import STATION_HOUR_TABLES, Archive
 from daylume.jobs.light import build_station_hours
-from daylume.workspace import scratch_path
+from daylume.workspace import materialize, scratch_path
 
 
 def station_hour_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,4 +15,7 @@ def station_hour_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def environment_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """How particulates, ozone, weather, cloud and UV vary with each other at equal season and hour of day."""
-    return correlations(Archive(spark, folder).station_hours())
+    archive = Archive(spark, folder)
+    hours = archive.station_hours()
+    with archive.sized_for(STATION_HOUR_TABLES):
+        return materialize(correlations(hours), "correlations")

@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from daylume.archive import Archive
+from daylume.archive import STATION_HOUR_TABLES, Archive
 from daylume.jobs.light import build_station_hours
 from daylume.operators import sizing
+from daylume.plans.environment.queries import environment_correlations
 from daylume.session import session_settings
 from tests.support import assert_same_rows, write_archive
 
@@ -72,3 +73,17 @@ def test_station_hours_are_built_in_small_tasks(spark, tmp_path, few_bytes_a_tas
     assert max(map(len, stored_parts(tmp_path / "hours"))) <= 120
     expected = [(station, f"{day} 12", 24.0, 5) for station in range(160) for day in DAYS]
     assert_same_rows(hours.select("station_code", "datehour", "temperature", "weather_rows"), expected)
+
+
+def test_correlations_take_as_many_tasks_as_the_archive_calls_for(spark, tmp_path, few_bytes_a_task):
+    folder = write_archive(tmp_path, weather_minutes=weather_rows(160))
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", folder)
+    try:
+        found = environment_correlations(spark, folder).where("correlation IS NOT NULL")
+        assert_same_rows(found, [(1, 12, "humidity", "wind_speed", 1600, 1.0)])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = (stage for job in tracker.getJobIdsForGroup(folder) for stage in tracker.getJobInfo(job).stageIds)
+    size = sum((tmp_path / f"{name}.parquet").stat().st_size for name in STATION_HOUR_TABLES)
+    assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) >= size / sizing.TASK_BYTES
