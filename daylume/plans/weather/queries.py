@@ -6,6 +6,7 @@ from daylume.analysis import uv, weather
 from daylume.analysis.calendar import with_datetime_parts
 from daylume.archive import Archive
 from daylume.jobs import weather as jobs
+from daylume.operators.sizing import TASK_ROWS
 from daylume.sinks.compaction import compact_log
 from daylume.sources.tables import read_as
 from daylume.workspace import scratch_path
@@ -29,7 +30,7 @@ def sky_cover_load(spark: SparkSession, folder: str) -> DataFrame:
 def log_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """A copy of the weather log after it is rewritten in place, without repeats and ordered by station and time."""
     log = scratch_path(spark, "weather-log")
-    Archive(spark, folder).table("weather_minutes").write.parquet(log)
+    Archive(spark, folder).table("weather_minutes").write.option("maxRecordsPerFile", TASK_ROWS).parquet(log)
     compact_log(spark, log, ["station_code", "datetime"])
     return read_as(spark, log, "weather_minutes")
 

@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from daylume.operators.sizing import small_tasks, tasks_for_bytes, tasks_for_rows
 from daylume.session import session_settings
 from daylume.storage import StoragePath
 
@@ -37,8 +38,11 @@ def compact_log(spark: SparkSession, path: str, sort_columns: Sequence[str] = ("
         rows = spark.read.parquet(path, mergeSchema=True)
     # The remaining columns break ties, so a sort key with very many rows is split between tasks, while repeats meet.
     order = dict.fromkeys([*partition_columns, *sort_columns, *rows.columns])
-    ordered = rows.repartitionByRange(*order).distinct().sortWithinPartitions(*order)
-    ordered.write.partitionBy(*partition_columns).parquet(str(compacted))
+    # A task holds its rows whole, both to drop repeats and to sort them. Bytes decide where the rows are few but long.
+    tasks = max(tasks_for_rows(rows, weight=2), tasks_for_bytes(size_before))
+    ordered = rows.repartitionByRange(tasks, *order).distinct().sortWithinPartitions(*order)
+    with small_tasks(spark, size_before):
+        ordered.write.partitionBy(*partition_columns).parquet(str(compacted))
     if log.size() != size_before:
         raise RuntimeError(f"{log} was written to during compaction and is left as it is")
 

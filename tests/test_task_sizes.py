@@ -12,7 +12,8 @@ from daylume.jobs.light import build_station_hours
 from daylume.operators import sizing
 from daylume.plans.environment.queries import environment_correlations
 from daylume.session import session_settings
-from tests.support import assert_same_rows, write_archive
+from daylume.sinks.compaction import compact_log
+from tests.support import assert_same_rows, write_archive, write_parquet
 
 TASK_ROWS = 400
 DAYS = [f"2018-06-{day:02}" for day in range(1, 11)]
@@ -87,3 +88,13 @@ def test_correlations_take_as_many_tasks_as_the_archive_calls_for(spark, tmp_pat
     stages = (stage for job in tracker.getJobIdsForGroup(folder) for stage in tracker.getJobInfo(job).stageIds)
     size = sum((tmp_path / f"{name}.parquet").stat().st_size for name in STATION_HOUR_TABLES)
     assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) >= size / sizing.TASK_BYTES
+
+
+@pytest.mark.parametrize("stations", [20, 80])
+def test_a_log_is_compacted_in_tasks_of_a_fixed_size(spark, tmp_path, few_rows_a_task, stations):
+    rows, log = weather_rows(stations), tmp_path / "log"
+    write_parquet(log / "part.parquet", rows[::-1] + rows[::7], "weather_minutes")
+    compact_log(spark, str(log), ["station_code", "datetime"])
+    parts = stored_parts(log)
+    assert [row for part in parts for row in part] == rows
+    assert max(map(len, parts)) <= TASK_ROWS
