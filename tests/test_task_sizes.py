@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from daylume.analysis.hourly import WEATHER
+from daylume.analysis.weather import time_buckets
 from daylume.archive import STATION_HOUR_TABLES, Archive
 from daylume.jobs.light import build_station_hours
 from daylume.operators import sizing
@@ -98,3 +100,18 @@ def test_a_log_is_compacted_in_tasks_of_a_fixed_size(spark, tmp_path, few_rows_a
     parts = stored_parts(log)
     assert [row for part in parts for row in part] == rows
     assert max(map(len, parts)) <= TASK_ROWS
+
+
+def test_slots_are_summed_in_the_tasks_that_hold_their_minutes(spark, tmp_path, capsys, few_rows_a_task):
+    series = Archive(spark, write_archive(tmp_path, weather_minutes=weather_rows(160))).weather_minutes(WEATHER)
+    slots = time_buckets(series)
+    slots.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert largest_task(slots.where("width = 10")) <= 1.5 * TASK_ROWS
+
+
+def test_a_slot_across_midnight_stays_whole(spark, tmp_path):
+    readings = {"1970-01-01 23:59": "1", "1970-01-02 00:01": "3"}
+    folder = write_archive(tmp_path, weather_minutes=[(1, *reading, *[None] * 8) for reading in readings.items()])
+    slots = time_buckets(Archive(spark, folder).weather_minutes(WEATHER), [7])
+    assert_same_rows(slots, [(1, 7, "1970-01-01 23:55", 2, 2.0, None, None)])
