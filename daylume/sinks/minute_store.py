@@ -2,16 +2,19 @@
 
 import datetime
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylume.functions.clock import HOUR_PATTERN, MINUTE_PATTERN
 from daylume.functions.text import matches
+from daylume.operators.crowding import split_crowded
 from daylume.operators.evaluation import cached, growing
 from daylume.operators.key_filter import sieve
 from daylume.operators.latest import latest_per_key
-from daylume.operators.reshape import absent_from, conform
+from daylume.operators.reshape import absent_from, conform, union_all
+from daylume.operators.sizing import input_bytes, small_tasks, tasks_for_count
 from daylume.sinks.period_table import Grain, PeriodTable
 from daylume.sources.spectrometer import FAMILIES
 from daylume.sources.tables import SCHEMAS
@@ -22,6 +25,10 @@ CELL_KEY = ("station_code", "rowkey", "family", "qualifier")
 OVERSIZED_ABOVE = 2000
 
 _SALTS = 32
+# A cell is mostly text, and takes about twice the room of a reading in a sort.
+_CELL_WEIGHT = 2
+# A shuffle compresses text several times less than Parquet does.
+_SHUFFLE_GROWTH = 4
 
 
 class MinuteStore:
@@ -40,7 +47,8 @@ class MinuteStore:
 
     def import_cells(self, cells: DataFrame) -> None:
         """Take over the cells of an earlier store with all their versions, as load 0."""
-        self.table.append(cells.withColumn("load_no", F.lit(0)))
+        with _sized_for_cells(cells):
+            self.table.append(cells.withColumn("load_no", F.lit(0)))
 
     def put(self, minutes: DataFrame, parse: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Overwrite or add cells and keep all others. Cells that an earlier put left with the same value are skipped.
@@ -54,9 +62,10 @@ class MinuteStore:
         load_no = len(self._loads.names()) + 1
         (self._loads / str(load_no)).write_text("")
         if load_no == 1:
-            self.table.append(_as_cells(parse(self.table.cluster(minutes)), load_no), clustered=True)
+            with _sized_for_cells(minutes):
+                self.table.append(_as_cells(parse(self.table.cluster(minutes)), load_no), clustered=True)
             return
-        with cached(minutes):
+        with _sized_for_cells(minutes), cached(minutes):
             put_before = _current(self.table.read(self.table.periods_of(minutes)).where(F.col("load_no") > 0))
             cells = _as_cells(parse(minutes), load_no)
             self.table.append(absent_from(cells, growing(put_before), [*CELL_KEY, "cell_value"]))
@@ -69,12 +78,17 @@ class MinuteStore:
         """The current version of every cell.
 
         A minute that only one put has written has one version of each cell, and passes through without a shuffle.
+        The others are dealt to tasks of a fixed size before their versions are sorted. Only crowded minutes are sorted
+        where they are read, so that the many versions of a cell never meet in one task.
         """
         stored, minute = self.table.read(), ["station_code", "rowkey"]
         several = (F.min("load_no") < F.max("load_no")) | (F.min("load_no") == 0)
-        contested = stored.groupBy(*minute).agg(several.alias("several")).where("several").select(*minute)
-        versioned, single = sieve(stored, minute, materialize(contested, "contested-minutes"))
-        return _current(versioned).unionByName(single)
+        minutes = stored.groupBy(*minute).agg(several.alias("several"), F.count("*").alias("count"))
+        contested = materialize(minutes.where("several").drop("several"), "contested-minutes")
+        versioned, single = sieve(stored, minute, contested.select(*minute))
+        crowded, ordinary = split_crowded(versioned, minute, contested)
+        dealt = ordinary.repartition(tasks_for_cells(contested), *minute)
+        return union_all([_current(dealt), _current(crowded), single])
 
     def lookup(self, key: str, family: str) -> DataFrame:
         """The current cells of one family of one minute, at all stations. Only that minute's period is read."""
@@ -110,6 +124,19 @@ def cells_at(cells: DataFrame, key: str, family: str) -> DataFrame:
     return cells.where((F.col("rowkey") == key) & (F.col("family") == family))
 
 
+def tasks_for_cells(minutes: DataFrame) -> int:
+    """Enough tasks of a fixed size for the versions that ``minutes`` count in their column ``count``."""
+    return tasks_for_count(minutes.sparkSession, minutes.agg(F.sum("count")).first()[0] or 0, _CELL_WEIGHT)
+
+
+def _sized_for_cells(rows: DataFrame) -> AbstractContextManager[None]:
+    """A block that writes the cells of ``rows`` in small tasks, since each sorts all its cells by period first.
+
+    With a partition for every task, only large periods are split, and the others still get one file each.
+    """
+    return small_tasks(rows.sparkSession, _SHUFFLE_GROWTH * input_bytes(rows), _CELL_WEIGHT)
+
+
 def _as_cells(minutes: DataFrame, load_no: int) -> DataFrame:
     by_family = F.map_from_arrays(F.lit(list(FAMILIES)), F.array(*FAMILIES))
     return (
