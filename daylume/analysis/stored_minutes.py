minute_store_export: shuffle the cells once, by minute

Symptom: Exporting the minute store shuffled about thirteen times the size of its table.
Evidence: On 0.009 GB, every cell moved twice: 52 MB by cell to pick its latest version, which removed 1% of the rows beforehand, and 65 MB by minute to gather the scattered cells again.
Fix: Cells are dealt by minute to tasks of a fixed size, sorted once and gathered one minute at a time. A count over the two key columns sizes the tasks and finds crowded minutes, whose versions still collapse where they are read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 619 -> 667 s, shuffle 1.35 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.31 GB, longest task 22 -> 7 s, peak JVM execution memory of a task 336 -> 42 MB; at 6 GB of input CPU 1932 -> 1588 s, shuffle 8.58 -> 2.04 GB, spill 1.51 -> 0.00 GB, read 1.05 -> 1.84 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 973 -> 805 MB; with hot keys, at 1 GB of input CPU 596 -> 461 s, shuffle 1.35 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.31 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 336 -> 42 MB.

@@ -1,5 +1,7 @@
 """Measurements rebuilt from the versioned cells of the minute store."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,13 @@ from daylume.functions.arrays import last_wins
 from daylume.functions.integrals import band_integrals
 from daylume.functions.numbers import to_number
 from daylume.functions.spectra import SPECTRUM_TYPE
+from daylume.operators.crowding import split_crowded, tasks_for_groups
 from daylume.sources.spectrometer import ATTRIBUTE_SECTIONS, FAMILIES
+from daylume.workspace import materialize
+
+_MINUTE_KEY = ("station_code", "rowkey")
+# A cell takes about twice the room of a reading, and a task holds it twice: to sort it and to gather it.
+_GATHERING_WEIGHT = 4
 
 _MAPS = (*ATTRIBUTE_SECTIONS, "uv")
 STORED_MINUTE_SCHEMA = (
@@ -23,21 +31,24 @@ def rebuild_measurements(versions: DataFrame) -> DataFrame:
     Versions are ordered by ``load_no``, if there is one, and ``written_at``. Wavelengths that only earlier puts had are
     counted as ``leftovers``. ``uvi`` is computed anew from the spectrum, for comparison with ``stored_uvi``. Versions
     collapse before a minute's cells are gathered, so a row is bounded by the minute's distinct qualifiers.
+
+    Cells are shuffled once, by minute, into tasks of a fixed size. Only crowded minutes take a shuffle before that,
+    for which they lose their superseded versions in the tasks that read them.
     """
-    version = F.struct(*(name for name in ("load_no", "written_at") if name in versions.columns)).alias("version")
-    family = F.when(F.col("family").isin(*FAMILIES), F.col("family"))
-    cells = (
-        versions.withColumns({"family": family, "qualifier": F.when(F.isnotnull(family), F.col("qualifier"))})
-        .groupBy("station_code", "rowkey", "family", "qualifier")
-        .agg(F.max(F.struct(version, "cell_value")).alias("latest"))
-        .select("*", "latest.*")
-    )
+    order = [name for name in ("load_no", "written_at") if name in versions.columns]
+    is_known = F.col("family").isin(*FAMILIES)
+    contents = (F.when(is_known, F.col(name)).alias(name) for name in ("family", "qualifier", "cell_value"))
+    sizes = materialize(versions.groupBy(*_MINUTE_KEY).count(), "minute-sizes")
+    crowded, ordinary = split_crowded(versions.select(*_MINUTE_KEY, *contents, *order), _MINUTE_KEY, sizes)
+    thinned = ordinary.unionByName(_latest_versions(crowded, order))
+    dealt = thinned.repartition(tasks_for_groups(sizes, _GATHERING_WEIGHT), *_MINUTE_KEY)
+    cells = _latest_versions(dealt, order).withColumn("version", F.struct(*order))
 
     def gathered(name: str, *fields: Column | str) -> Column:
         return F.collect_list(F.when((F.col("family") == name) & F.isnotnull("qualifier"), F.struct(*fields)))
 
     numbers = to_number(F.col("qualifier")).alias("wl"), "qualifier", to_number(F.col("cell_value")).alias("ird")
-    minutes = cells.groupBy("station_code", "rowkey").agg(
+    minutes = cells.groupBy(*_MINUTE_KEY).agg(
         *(F.map_from_entries(F.sort_array(gathered(name, "qualifier", "cell_value"))).alias(name) for name in _MAPS),
         gathered("sp_ird", *numbers, "version").alias("stored"),
         F.max(F.when(F.col("family") == "sp_ird", F.col("version"))).alias("last_version"),
@@ -56,3 +67,13 @@ def rebuild_measurements(versions: DataFrame) -> DataFrame:
             }
         )
     )
+
+
+def _latest_versions(versions: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The last version of each cell by ``order``, and among equally late ones the greatest text."""
+    return (
+        versions.groupBy(*_MINUTE_KEY, "family", "qualifier")
+        .agg(F.max(F.struct(*order, "cell_value")).alias("latest"))
+        .select("*", "latest.*")
+        .drop("latest")
+    )

@@ -13,6 +13,7 @@ from daylume.analysis import records, spectra
 from daylume.analysis.stored_minutes import STORED_MINUTE_SCHEMA, rebuild_measurements
 from daylume.functions.text import folder_of
 from daylume.jobs.intake import accounted
+from daylume.session import tuning
 from daylume.sinks import documents
 from daylume.sinks.csv_files import write_csv_per_folder, write_matrices
 from daylume.sinks.minute_store import MinuteStore
@@ -136,7 +137,9 @@ def export_minute_store(spark: SparkSession, store: str, output: str) -> DataFra
     if StoragePath(spark, store).overlaps(StoragePath(spark, output)):
         raise ValueError("the export must lie apart from the store")
     versions = read_as(spark, store, "minute_cells") if is_packed(store) else MinuteStore(spark, store).table.read()
-    return write_table(rebuild_measurements(versions), output, STORED_MINUTE_SCHEMA)
+    # The cells are sorted when they are gathered, so without a hash table a task gathers one minute at a time.
+    with tuning(spark, {"spark.sql.execution.useObjectHashAggregateExec": "false"}):
+        return write_table(rebuild_measurements(versions), output, STORED_MINUTE_SCHEMA)
 
 
 def look_up_minute(spark: SparkSession, store: str, rowkey: str, family: str = "sp_ird") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daylume.operators.key_filter import sieve
-from daylume.operators.sizing import TASK_ROWS
+from daylume.operators.sizing import TASK_ROWS, tasks_for_count
 
 # Groups up to this size are small against a task, so dealing them out whole leaves the tasks even.
 CROWDED_ABOVE = TASK_ROWS // 100
@@ -22,3 +22,8 @@ def split_crowded(rows: DataFrame, keys: Sequence[str], sizes: DataFrame) -> tup
     if crowded.isEmpty():
         return rows.limit(0), rows
     return sieve(rows, keys, crowded)
+
+
+def tasks_for_groups(sizes: DataFrame, weight: int = 1) -> int:
+    """Enough tasks of a fixed size for the rows that ``sizes`` counts in its column ``count``."""
+    return tasks_for_count(sizes.sparkSession, sizes.agg(F.sum("count")).first()[0] or 0, weight)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from daylume.functions.clock import HOUR_PATTERN, MINUTE_PATTERN
 from daylume.functions.text import matches
-from daylume.operators.crowding import split_crowded
+from daylume.operators.crowding import split_crowded, tasks_for_groups
 from daylume.operators.evaluation import cached, growing
 from daylume.operators.key_filter import sieve
 from daylume.operators.latest import latest_per_key
 from daylume.operators.reshape import absent_from, conform, union_all
-from daylume.operators.sizing import input_bytes, small_tasks, tasks_for_count
+from daylume.operators.sizing import input_bytes, small_tasks
 from daylume.sinks.period_table import Grain, PeriodTable
 from daylume.sources.spectrometer import FAMILIES
 from daylume.sources.tables import SCHEMAS
@@ -87,7 +87,7 @@ class MinuteStore:
         contested = materialize(minutes.where("several").drop("several"), "contested-minutes")
         versioned, single = sieve(stored, minute, contested.select(*minute))
         crowded, ordinary = split_crowded(versioned, minute, contested)
-        dealt = ordinary.repartition(tasks_for_cells(contested), *minute)
+        dealt = ordinary.repartition(tasks_for_groups(contested, _CELL_WEIGHT), *minute)
         return union_all([_current(dealt), _current(crowded), single])
 
     def lookup(self, key: str, family: str) -> DataFrame:
@@ -124,11 +124,6 @@ def cells_at(cells: DataFrame, key: str, family: str) -> DataFrame:
     return cells.where((F.col("rowkey") == key) & (F.col("family") == family))
 
 
-def tasks_for_cells(minutes: DataFrame) -> int:
-    """Enough tasks of a fixed size for the versions that ``minutes`` count in their column ``count``."""
-    return tasks_for_count(minutes.sparkSession, minutes.agg(F.sum("count")).first()[0] or 0, _CELL_WEIGHT)
-
-
 def _sized_for_cells(rows: DataFrame) -> AbstractContextManager[None]:
     """A block that writes the cells of ``rows`` in small tasks, since each sorts all its cells by period first.
 

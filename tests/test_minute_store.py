@@ -6,10 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from daylume.analysis.stored_minutes import rebuild_measurements
 from daylume.jobs import spectra
 from daylume.operators import crowding, sizing
 from daylume.sinks.minute_store import CELL_KEY, MinuteStore
-from tests.support import assert_same_rows, at, measurement_text, write_parquet
+from tests.support import assert_same_rows, at, measurement_text, table, write_parquet
 
 NOON = "2018-06-01 1200"
 EARLY, LATE = at("2018-06-02 00:00"), at("2018-06-03 00:00")
@@ -94,3 +95,40 @@ def test_odd_and_repeated_cells_keep_their_latest_version(spark, tmp_path, any_c
 
 def test_an_empty_import_leaves_no_cells(spark, tmp_path):
     assert MinuteStore(spark, imported(spark, tmp_path, [])).cells().isEmpty()
+
+
+@pytest.mark.parametrize("stations", [200, 800])
+def test_an_export_shuffles_cells_once_into_tasks_of_a_fixed_size(spark, monkeypatch, capsys, stations):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 800)
+    minutes = rebuild_measurements(table(spark, plain_cells(stations), "minute_cells"))
+    assert steps(minutes, capsys, r"\b(Sort|Exchange) ") == ["Sort", "Exchange"]
+    assert minutes.count() == stations
+    assert 5 * largest_task(minutes) <= sizing.TASK_ROWS
+
+
+def test_an_export_gathers_minutes_in_the_order_that_their_cells_have(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(spectra, "write_table", lambda rows, *_: steps(rows, capsys, r"\b(Sort|\w*HashAggregate)\b"))
+    assert spectra.export_minute_store(spark, imported(spark, tmp_path, CURRENT), str(tmp_path / "out")) == ["Sort"]
+
+
+def test_an_export_thins_a_crowded_minute_before_it_meets_in_one_task(spark, monkeypatch, capsys):
+    monkeypatch.setattr(crowding, "CROWDED_ABOVE", 10)
+    minutes = rebuild_measurements(table(spark, SUPERSEDED, "minute_cells"))
+    assert steps(minutes, capsys, r"Exchange hashpartitioning.*qualifier.*\n.*partial_max")
+
+
+def test_an_export_has_one_row_for_each_minute_of_odd_and_repeated_cells(spark, any_crowding):
+    tied = [(1, NOON, "sp_ird", "300.0", "1", LATE)]
+    minutes = rebuild_measurements(table(spark, tied + CURRENT + SUPERSEDED + CURRENT + tied, "minute_cells"))
+    assert_same_rows(
+        minutes.select("station_code", "rowkey", "results", "spectrum", "leftovers", "stored_uvi"),
+        [
+            (1, NOON, {"CCT": None}, [{"wl": 300.0, "ird": 2.0}], 1, None),
+            (None, None, {}, [], 0, 4.0),
+            (2, "no minute", {}, [], 0, None),
+        ],
+    )
+
+
+def test_an_export_of_no_cells_has_no_minutes(spark):
+    assert rebuild_measurements(table(spark, [], "minute_cells")).isEmpty()
